@@ -8,7 +8,7 @@ HOT_DEGREES = 35
 
 def calendar_days(first: int, last: int) -> WindowSpec:
     """A city's days from ``first`` to ``last``, counted from the current one; missing days count too."""
-    return Window.partitionBy("city_code").orderBy("observed_on").rangeBetween(first, last)
+    return Window.partitionBy("city_code").orderBy(F.unix_date("observed_on")).rangeBetween(first, last)
 
 
 def rolling_peaks(peaks: DataFrame) -> DataFrame:
