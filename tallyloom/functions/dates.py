@@ -4,20 +4,30 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Year, month and day: each is optional spaces and a whole run of digits worth at most 9999.
-_LEADING_DATE = r"^ *0*[0-9]{1,4}- *0*[0-9]{1,4}- *0*[0-9]{1,4}(?![0-9])"
+_LEADING_DATE = r"^ *0*([0-9]{1,4})- *0*([0-9]{1,4})- *0*([0-9]{1,4})(?![0-9])"
+# A text that starts like this is read the same way by Spark's own cast, if the cast accepts it at all.
+_PLAIN_DATE = r"^[1-9][0-9]{3}-[0-9]+-[0-9]"
 
 
-def leading_date(text: Column | str) -> Column:
+def leading_date(text: Column) -> Column:
     """The ``year-month-day`` date that starts a text, or null if there is none.
 
     Whatever follows the day is ignored. The year is literal, so ``21`` is the year 21. Months and
-    days roll over: ``2023-2-30`` is 2 March and ``2023-3-0`` is 28 February. A result outside the
-    years 1 to 9999 is no date.
+    days roll over: ``2023-2-30`` is 2 March and ``2023-3-0`` is 28 February.
     """
-    matched = F.nullif(F.regexp_extract(text, _LEADING_DATE, 0), F.lit(""))
-    year, month, day = (F.split(matched, "-")[index].cast("int") for index in range(3))
-    date = F.date_add(F.add_months(F.make_date(year, F.lit(1), F.lit(1)), month - 1), day - 1)
-    return F.when(F.year(date).between(1, 9999), date)
+    # Nearly all dates take the cast, which is several times faster than taking the text apart.
+    plain = F.when(text.rlike(_PLAIN_DATE), text.try_cast("date"))
+    return F.coalesce(plain, F.when(text.rlike(_LEADING_DATE), _rolled_over(text)))
+
+
+def within_calendar(date: Column) -> Column:
+    """A date of the years 1 to 9999, and null for any other."""
+    return F.when(date.between(iso_day("0001-01-01"), iso_day("9999-12-31")), date)
+
+
+def iso_day(day: str) -> Column:
+    """A day such as ``2024-07-01``, as a date."""
+    return F.lit(day).cast("date")
 
 
 def month_start(timestamp: Column | str) -> Column:
@@ -38,3 +48,8 @@ def midnight(day: str) -> Column:
 def epoch_seconds(timestamp: Column) -> Column:
     """Exact seconds from 1970 to a timestamp without time zone."""
     return (timestamp - midnight("1970-01-01")).cast("decimal(20, 6)")
+
+
+def _rolled_over(text: Column) -> Column:
+    year, month, day = (F.regexp_extract(text, _LEADING_DATE, group).cast("int") for group in (1, 2, 3))
+    return F.date_add(F.add_months(F.make_date(year, F.lit(1), F.lit(1)), month - 1), day - 1)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -12,11 +13,11 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.aggregates import count_by_key
 from tallyloom.settings import BROADCAST_BYTES, HOT_KEY_ROWS, task_count
-from tallyloom.workspace import checkpoint
+from tallyloom.workspace import checkpoint_and_measure
 
 OnMissing = Literal["fail", "drop", "keep"]
 
-# Any key beyond this many heavier ones holds less than a ten-thousandth of the rows.
+# Any key beyond this many heavier ones holds less than a ten-thousandth of the rows, and joins unsalted.
 _MAX_HOT_KEYS = 10_000
 # Memory that a row takes in a broadcast hash table, on top of its content.
 _ROW_OVERHEAD_BYTES = 64
@@ -25,54 +26,44 @@ _SALT = "_salt"
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The heaviest keys of a table, and the number of parts to split each of them into.
+    """The heaviest keys of a table, by the number of parts to split each of them into.
 
-    Keys are held as hashes, so the list is small however long the keys are. A collision only salts
+    Keys are held as hashes, so the lists are small however long the keys are. A collision only salts
     a key that did not need it.
     """
 
-    hashes: tuple[int, ...] = ()
-    parts: int = 1
-
-    @classmethod
-    def from_counts(cls, counts: DataFrame, keys: Sequence[str], count: str) -> HotKeys:
-        """Find the hot keys in a table that already gives the number of rows per key."""
-        spark = counts.sparkSession
-        limit = HOT_KEY_ROWS.of(spark)
-        heavy = counts.where(F.col(count) > limit).select(F.xxhash64(*keys), count)
-        heaviest = heavy.orderBy(F.desc(count)).take(_MAX_HOT_KEYS)
-        if not heaviest:
-            return cls()
-        parts = min(math.ceil(heaviest[0][count] / limit), task_count(spark))
-        # Several parts per task even out the parts that hash to the same task.
-        return cls(tuple(row[0] for row in heaviest), 4 * parts)
+    hashes_by_parts: Mapping[int, Sequence[int]] = field(default_factory=dict)
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         """Find the hot keys by counting the rows."""
         return cls.from_counts(count_by_key(rows, keys, "_rows"), keys, "_rows")
 
-    def join_keys(self, on: Sequence[str]) -> list[str]:
-        """The columns on which a ``salted`` and a ``replicated`` table match."""
-        return [*on, _SALT] if self.hashes else list(on)
+    @classmethod
+    def from_counts(cls, counts: DataFrame, keys: Sequence[str], count: str) -> HotKeys:
+        """Find the hot keys in a table that already gives the number of rows per key."""
+        limit, n_tasks = HOT_KEY_ROWS.of(counts.sparkSession), task_count(counts.sparkSession)
+        heavy = counts.where(F.col(count) > limit).select(F.xxhash64(*keys), count)
+        hashes_by_parts = defaultdict(list)
+        for key_hash, n_rows in heavy.orderBy(F.desc(count)).take(_MAX_HOT_KEYS):
+            # Powers of four make for few cases, and spare parts even out those that hash to one task.
+            needed = min(n_rows / limit, n_tasks)
+            hashes_by_parts[4 ** math.ceil(math.log(needed, 4) + 1)].append(key_hash)
+        return cls(dict(hashes_by_parts))
+
+    def join(self, skewed: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """An inner, left, semi or anti join of the table that has these hot keys with another."""
+        return self.join_salted(self.salted(skewed, on), other, on, how)
 
     def salted(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """Assign each row of a hot key to one of its parts, the same way on every retry."""
-        if not self.hashes:
-            return rows
-        part = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(self.parts))
-        return rows.withColumn(_SALT, F.when(self._is_hot(on), part).otherwise(0))
-
-    def replicated(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-        """Copy each row of a hot key to all of its parts."""
-        if not self.hashes:
+        if not self.hashes_by_parts:
             return rows
-        last_part = F.when(self._is_hot(on), self.parts - 1).otherwise(0)
-        return rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_part)))
+        return rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), self._parts(on)))
 
-    def join(self, skewed: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-        """An inner, left, semi or anti join of the table that has these hot keys with another."""
-        return self.join_salted(self.salted(skewed, on), other, on, how)
+    def join_keys(self, on: Sequence[str]) -> list[str]:
+        """The columns on which a ``salted`` table is joined."""
+        return [*on, _SALT] if self.hashes_by_parts else list(on)
 
     def join_salted(
         self, salted: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner"
@@ -80,11 +71,26 @@ class HotKeys:
         """As ``join``, for a table that was ``salted`` beforehand in order to be joined many times."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"A salted {how} join would repeat unmatched rows")
-        return salted.join(self.replicated(other, on), self.join_keys(on), how).drop(_SALT)
+        if not self.hashes_by_parts:
+            return salted.join(other, list(on), how)
+        copies = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._parts(on) - 1)))
+        return salted.join(copies, self.join_keys(on), how).drop(_SALT)
+
+    def _parts(self, on: Sequence[str]) -> Column:
+        # One SQL text is parsed at once, where ``isin`` would call the JVM for every hash.
+        key_hash = f"xxhash64({', '.join(f'`{name}`' for name in on)})"
+        cases = (
+            f"WHEN {key_hash} IN ({', '.join(map(str, hashes))}) THEN {parts}"
+            for parts, hashes in self.hashes_by_parts.items()
+        )
+        return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
 
-    def _is_hot(self, on: Sequence[str]) -> Column:
-        columns = ", ".join(f"`{name}`" for name in on)
-        return F.expr(f"xxhash64({columns}) IN ({', '.join(map(str, self.hashes))})")
+
+def checkpoint_counts(counts: DataFrame, keys: Sequence[str], count: str) -> tuple[DataFrame, HotKeys]:
+    """Checkpoint a table that gives the number of rows per key, and find the hot keys in it."""
+    saved, heaviest = checkpoint_and_measure(counts, F.max(count))
+    is_even = (heaviest or 0) <= HOT_KEY_ROWS.of(counts.sparkSession)
+    return saved, HotKeys() if is_even else HotKeys.from_counts(saved, keys, count)
 
 
 def skew_join(skewed: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -100,17 +106,11 @@ def with_group_size(rows: DataFrame, sizes: Mapping[str, str]) -> DataFrame:
     """
     sized = rows
     for key, output in sizes.items():
-        counts = checkpoint(count_by_key(rows, [key], output))
-        sized = HotKeys.from_counts(counts, [key], output).join(sized, counts, [key])
+        counts, hot = checkpoint_counts(count_by_key(rows, [key], output), [key], output)
+        sized = hot.join(sized, counts, [key])
     return sized
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure a table, and tell whether it is small enough to send to every executor."""
-    row_bytes = F.octet_length(F.to_json(F.struct(*rows.columns))) + _ROW_OVERHEAD_BYTES
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES.of(rows.sparkSession)
-
-
 def lookup_join(
     facts: DataFrame, dictionary: DataFrame, on: Sequence[str], on_missing: OnMissing = "fail"
 ) -> DataFrame:
@@ -122,8 +122,10 @@ def lookup_join(
     if on_missing not in ("fail", "drop", "keep"):
         raise ValueError(f"on_missing must be 'fail', 'drop' or 'keep', not {on_missing!r}")
     how = "inner" if on_missing == "drop" else "left"
-    entries = dictionary.withColumn("_found", F.lit(True))
-    if fits_broadcast(dictionary):
+    row_bytes = F.octet_length(F.struct(*dictionary.columns).cast("string")) + _ROW_OVERHEAD_BYTES
+    saved, n_bytes = checkpoint_and_measure(dictionary, F.sum(row_bytes))
+    entries = saved.withColumn("_found", F.lit(True))
+    if (n_bytes or 0) <= BROADCAST_BYTES.of(facts.sparkSession):
         joined = facts.join(F.broadcast(entries), list(on), how)
     else:
         joined = skew_join(facts, entries.hint("merge"), on, how)

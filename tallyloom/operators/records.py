@@ -6,7 +6,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.dates import leading_date
+from tallyloom.functions.dates import leading_date, within_calendar
 from tallyloom.functions.numbers import strict_int
 from tallyloom.functions.text import pieces, words
 
@@ -28,8 +28,8 @@ def split_fields(rows: DataFrame, names: Sequence[str], text: str = "line") -> D
 
 
 def normalize_dates(rows: DataFrame, text: str, output: str) -> DataFrame:
-    """Add the date that starts a text column, or null if it starts with none."""
-    return rows.withColumn(output, leading_date(text))
+    """Add the date that starts a text column, or null unless there is one of the years 1 to 9999."""
+    return rows.withColumn(output, leading_date(F.col(text))).withColumn(output, within_calendar(F.col(output)))
 
 
 def with_date_parts(rows: DataFrame, date: str) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.plans import inputs
 from tallyloom.sources.replay import as_stream
-from tallyloom.sources.tables import read_table
 from tallyloom.streaming import friends, readings, sessions, words
 from tallyloom.workspace import scratch_path
 
@@ -12,25 +11,25 @@ from tallyloom.workspace import scratch_path
 def stream_word_count(spark: SparkSession, tables: str) -> DataFrame:
     """A running word count with each word's first and last sighting."""
     job = words.RunningWordCount(spark, scratch_path(spark, "stream"))
-    return job.catch_up(as_stream(inputs.text_lines(spark, tables).select("arrived_at", "line")))
+    return job.catch_up(as_stream(spark, tables, "text_lines"))
 
 
 def stream_window_top_words(spark: SparkSession, tables: str) -> DataFrame:
     """The twenty most frequent words of every two weeks from a Monday."""
     job = words.WindowTopWords(spark, scratch_path(spark, "stream"))
-    return job.catch_up(as_stream(inputs.text_lines(spark, tables).select("arrived_at", "line")))
+    return job.catch_up(as_stream(spark, tables, "text_lines"))
 
 
 def stream_friend_recommendations(spark: SparkSession, tables: str) -> DataFrame:
     """Mutual-friend scores, from which a pair is withdrawn once it turns out to be friends."""
     job = friends.RunningRecommendations(spark, scratch_path(spark, "stream"))
-    return job.catch_up(as_stream(read_table(spark, tables, "friend_lines").select("line")))
+    return job.catch_up(as_stream(spark, tables, "friend_lines"))
 
 
 def stream_feed_sessions(spark: SparkSession, tables: str) -> DataFrame:
     """Each feed's periods of steady delivery."""
     job = sessions.FeedSessions(spark, scratch_path(spark, "stream"))
-    return job.catch_up(as_stream(inputs.reading_lines(spark, tables).select("feed", "arrived_at")))
+    return job.catch_up(as_stream(spark, tables, "reading_lines"))
 
 
 def stream_readings_ingest(spark: SparkSession, tables: str) -> DataFrame:
@@ -55,4 +54,4 @@ def stream_heat_alerts(spark: SparkSession, tables: str) -> DataFrame:
 
 def _run_on_readings(spark: SparkSession, tables: str, job_type: type[readings.ReadingsJob]) -> DataFrame:
     job = job_type(spark, scratch_path(spark, "stream"), inputs.cities(spark, tables))
-    return job.catch_up(as_stream(inputs.reading_lines(spark, tables)))
+    return job.catch_up(as_stream(spark, tables, "reading_lines"))

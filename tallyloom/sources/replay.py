@@ -3,10 +3,13 @@
 The rows are passed on unchanged. This is how a stored result is rebuilt from its history.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import midnight
+from tallyloom.sources.tables import read_rows, stream_rows, table_path
 from tallyloom.sources.text_files import write_lines
 from tallyloom.workspace import scratch_path
 
@@ -20,14 +23,21 @@ def as_text_files(lines: DataFrame) -> str:
 
 def as_two_loads(lines: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
     """The rows that arrived before a day, or at an unknown time, and those that arrived from then on."""
-    is_earlier = F.col("arrived_at").isNull() | (F.col("arrived_at") < midnight(cutoff))
-    return lines.where(is_earlier), lines.where(~is_earlier)
-
-
-def as_stream(rows: DataFrame, n_batches: int = 3) -> DataFrame:
-    """A stream that delivers every row once, in several batches and in no particular order."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "arrivals")
-    files_per_batch = spark.sparkContext.defaultParallelism
-    rows.repartition(n_batches * files_per_batch).write.parquet(path)
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    arrived_at, start = F.col("arrived_at"), midnight(cutoff)
+    return lines.where(arrived_at.isNull() | (arrived_at < start)), lines.where(arrived_at >= start)
+
+
+def as_stream(spark: SparkSession, folder: str, name: str, n_batches: int = 3) -> DataFrame:
+    """A stream that delivers every row of a table once, in about ``n_batches`` batches.
+
+    A stream takes whole files. A table of many files is streamed where it lies; only one with too
+    few to fill the batches is first copied into more.
+    """
+    path = table_path(folder, name)
+    table = read_rows(spark, path, name)
+    if len(table.inputFiles()) < n_batches:
+        path = scratch_path(spark, "arrivals")
+        rows_per_file = math.ceil(table.count() / (n_batches * spark.sparkContext.defaultParallelism))
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        table = read_rows(spark, path, name)
+    return stream_rows(spark, path, name, math.ceil(len(table.inputFiles()) / n_batches))

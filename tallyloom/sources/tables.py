@@ -12,6 +12,21 @@ SCHEMAS = {
 }
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where a folder of tables keeps the named one, which may be one file or a folder of files."""
+    return f"{folder}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``<folder>/<name>.parquet``, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    """The named table of a folder, with its declared schema."""
+    return read_rows(spark, table_path(folder, name), name)
+
+
+def read_rows(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Parquet files at any path, such as one day's delivery, with the schema of the named table."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
+def stream_rows(spark: SparkSession, path: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+    """The Parquet files that arrive in a folder, as a stream with the schema of the named table."""
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)

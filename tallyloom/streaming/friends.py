@@ -12,6 +12,7 @@ from tallyloom.streaming.job import StreamJob
 class RunningRecommendations(StreamJob):
     """Mutual-friend scores of all lists so far. A pair is withdrawn for good once either lists the other."""
 
+    reads = "friend_lines"
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, path: str):

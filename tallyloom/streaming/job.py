@@ -14,6 +14,8 @@ class StreamJob(ABC):
     row is ever too late to count.
     """
 
+    # The input table whose schema the stream has.
+    reads: str
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, path: str):

@@ -23,6 +23,8 @@ _CITY_DAY = ["city_code", "observed_on"]
 class ReadingsJob(StreamJob):
     """A job that looks up cities in a dictionary, which stays fixed while the job runs."""
 
+    reads = "reading_lines"
+
     def __init__(self, spark: SparkSession, path: str, cities: DataFrame):
         super().__init__(spark, path)
         self.cities = checkpoint(cities)

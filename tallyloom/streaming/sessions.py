@@ -14,6 +14,8 @@ class FeedSessions(StreamJob):
     A late row may join two stored sessions into one.
     """
 
+    reads = "reading_lines"
+
     def __init__(self, spark: SparkSession, path: str, gap_hours: int = 12):
         super().__init__(spark, path)
         self.gap_seconds = gap_hours * 3600

@@ -14,6 +14,7 @@ from tallyloom.streaming.job import StreamJob
 class RunningWordCount(StreamJob):
     """Each word's count with its first and last sighting. A batch writes only the words it holds."""
 
+    reads = "text_lines"
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, path: str):
@@ -42,6 +43,7 @@ class RunningWordCount(StreamJob):
 class WindowTopWords(StreamJob):
     """The ``n`` most frequent words of windows that start every Monday and last some ``weeks``."""
 
+    reads = "text_lines"
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, path: str, n: int = 20, weeks: int = 2):

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -33,11 +33,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_and_measure(rows: DataFrame, *measures: Column) -> tuple:
+    """The ``checkpoint`` of the rows, followed by the value of each aggregate over them.
+
+    The aggregates are computed while the rows are written, so they need no pass of their own.
+    """
+    observation = Observation()
+    named = (measure.alias(f"measure_{index}") for index, measure in enumerate(measures))
+    saved = checkpoint(rows.observe(observation, *named))
+    return saved, *observation.get.values()
+
+
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Compute the rows once into Parquet.
 
-    This costs a little more than a checkpoint, but readers can prune columns and the optimizer
-    learns the true size.
+    Unlike with a checkpoint, readers can prune columns and the optimizer learns the true size.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
