@@ -39,7 +39,8 @@ def approx_frequent_words(lines: DataFrame, one_word_in: int = 1000) -> DataFram
     partial = occurrences.groupBy("group").agg(
         F.count("*").alias("n_words"), F.expr(f"approx_top_k_accumulate(word, {tracked}) AS sketch")
     )
-    merged = partial.agg(
+    # Without a grouping key, an empty partition would yield an empty merge, on which Spark fails.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.sum("n_words").alias("n_words"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
     )
     items = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * one_word_in}))", "n_words")

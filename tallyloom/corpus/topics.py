@@ -17,11 +17,13 @@ from tallyloom.workspace import checkpoint
 
 # Each training step looks at about this many files, so its cost does not grow with the corpus.
 _FILES_PER_STEP = 2000
+# Under a sparser prior, files commit to the random starting topics, and distinct themes stay merged.
+_FLAT_PRIOR = 1.0
 _LABEL_TERMS = 8
 
 
 def file_topics(
-    lines: DataFrame, n_topics: int = 10, n_terms: int = 5000, n_steps: int = 30, seed: int = 1
+    lines: DataFrame, n_topics: int = 10, n_terms: int = 5000, n_steps: int = 20, seed: int = 1
 ) -> DataFrame:
     """One row per file and ``topic``, with the topic's ``weight`` in the file and its ``top_terms``.
 
@@ -48,6 +50,7 @@ def file_topics(
         seed=seed,
         subsamplingRate=min(1.0, _FILES_PER_STEP / n_files),
         learningOffset=1.0,
+        docConcentration=[_FLAT_PRIOR],
         optimizeDocConcentration=False,
     ).fit(vectors)
     mixes = model.transform(vectors).select(*FILE, vector_to_array("topicDistribution").alias("mix"))

@@ -5,12 +5,8 @@ import random
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-
 from tallyloom.sources.tables import SCHEMAS
-
-_ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string(), "timestamp_ntz": pa.timestamp("us")}
+from tests.support import write_rows
 
 CITY_LINES = [
     *("1 Old", "2 New Town", "3  Gap", "1 Alder", "4 Alder", "5 Birch  ", "05 Zero", "10 Émile", "9 Flat"),
@@ -65,10 +61,7 @@ def write_empty_tables(folder: Path) -> None:
 
 def _write(folder: Path, **tables: list[tuple]) -> None:
     for name, rows in tables.items():
-        fields = [field.split() for field in SCHEMAS[name].split(", ")]
-        schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields])
-        records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+        write_rows(folder / f"{name}.parquet", name, rows)
 
 
 def _reading_lines(chance: random.Random) -> list[tuple]:

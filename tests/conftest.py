@@ -42,6 +42,11 @@ def empty_tables(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def cities(spark):
+    return spark.sql("VALUES ('1', 'Alder'), ('2', 'Birch') AS cities(city_code, location)")
+
+
 @pytest.fixture
 def as_if_huge(spark):
     with settings(spark, AS_IF_HUGE):

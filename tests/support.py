@@ -1,15 +1,19 @@
 """Helpers shared by the tests."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyloom.friends.lists import parse_adjacency
 from tallyloom.settings import BROADCAST_BYTES, HOT_KEY_ROWS, TILE_ITEMS
-from tallyloom.sources.tables import SCHEMAS
+from tallyloom.sources.tables import SCHEMAS, table_path
 
 # With these settings, small tables take the paths that are meant for huge ones.
 AS_IF_HUGE = {
@@ -21,6 +25,7 @@ AS_IF_HUGE = {
 }
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+_ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string(), "timestamp_ntz": pa.timestamp("us")}
 
 
 @contextmanager
@@ -42,7 +47,7 @@ def run_sql(tables: str, sql: str):
     """The column names with their Spark types, and the rows, of a DuckDB statement."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
-            connection.read_parquet(f"{tables}/{name}.parquet").create_view(name)
+            connection.read_parquet(table_path(tables, name)).create_view(name)
         result = connection.sql(sql)
         types = [_spark_type(str(column_type)) for column_type in result.types]
         return list(zip(result.columns, types, strict=True)), result.fetchall()
@@ -70,6 +75,21 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return sorted(map(tuple, result.collect()), key=_sort_key)
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
+def largest_partition_share(result: DataFrame) -> float:
+    sizes = [row[1] for row in result.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def table_of(spark, name: str, rows) -> DataFrame:
+    return spark.createDataFrame(_arrow_table(name, rows), SCHEMAS[name])
+
+
 def lines_of(spark, lines) -> DataFrame:
     return spark.createDataFrame([(line,) for line in lines], "line string")
 
@@ -78,12 +98,30 @@ def adjacency_of(spark, lines) -> DataFrame:
     return parse_adjacency(lines_of(spark, lines))
 
 
+def write_rows(path: Path, name: str, rows) -> None:
+    """Write rows of the named input table as one Parquet file."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow_table(name, rows), path)
+
+
+def write_files(folder: Path, contents: dict[str, str | bytes]) -> None:
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+
+
 def published_lines(folder: Path) -> list[str]:
     """The lines of a text output, read from its files in name order."""
     text = "".join(part.read_bytes().decode() for part in sorted(folder.glob("part-*")))
     return text.split("\n")[:-1]
 
 
+def _arrow_table(name: str, rows) -> pa.Table:
+    fields = [field.split() for field in SCHEMAS[name].split(", ")]
+    schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields])
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
 def _spark_type(name: str) -> str:
     if name.endswith("[]"):
         return f"array<{_spark_type(name[:-2])}>"
