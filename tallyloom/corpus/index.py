@@ -42,6 +42,6 @@ def file_keywords(lines: DataFrame, n: int = 5) -> DataFrame:
         .where(F.col("n_files") < n_files)
         .withColumn("score", F.col("count") * F.log(n_files / F.col("n_files")))
     )
-    # Scores that differ only by floating-point noise count as tied.
-    top = top_n_per_group(scored, FILE, F.round("score", 9), "word", n)
+    # Scores that agree to nine decimals count as tied; ``round`` would take a slow decimal detour.
+    top = top_n_per_group(scored, FILE, F.rint(F.col("score") * 1e9), "word", n)
     return top.select(*FILE, "place", "word", "count", "score")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.friends.graph import FriendGraph
-from tallyloom.workspace import checkpoint, save_step
+from tallyloom.workspace import checkpoint, checkpoint_and_measure
 
 _LEVELS_PER_UNION = 32
 
@@ -23,12 +23,13 @@ def degrees_of_separation(graph: FriendGraph) -> DataFrame:
     levels = [frontier]
     with graph.messaging() as send:
         for hops in count(1):
+            offers = send(frontier.select("id")).selectExpr("id", f"{hops} AS hops", "src AS via")
             # In an undirected graph, a link from the frontier cannot lead back more than one level.
-            known = frontier.union(behind).selectExpr("id", "hops", "via")
-            offers = send(frontier.select("id")).selectExpr("id", f"{hops}", "src")
-            nearest = known.union(offers).groupBy("id").agg(F.expr("min(hops) hops"), F.expr("min(via) via"))
-            behind, frontier = frontier, save_step(nearest.where(f"hops = {hops}"), hops)
-            if frontier.isEmpty():
+            by_person = offers.unionByName(frontier).unionByName(behind).groupBy("id")
+            nearest = by_person.agg(F.min("hops").alias("hops"), F.min("via").alias("via"))
+            behind = frontier
+            frontier, n_reached = checkpoint_and_measure(nearest.where(F.col("hops") == hops), F.count("*"))
+            if not n_reached:
                 break
             levels.append(frontier)
             if len(levels) == _LEVELS_PER_UNION:

@@ -15,22 +15,19 @@ def friend_embeddings(graph: FriendGraph, dimensions: int = 64, n_steps: int = 4
     ``n_steps`` from both people end in the same places, which needs no mutual friend. A neighbour weighs
     less the more links it has, so that a hub does not make all of its followers alike.
     """
+    # One column per axis, rather than an array, lets the sums be combined before each shuffle.
     axes = [f"x{axis}" for axis in range(dimensions)]
     signs = (f"sign(xxhash64(person, {seed}, {index})) AS {axis}" for index, axis in enumerate(axes))
     state = graph.people.join(graph.degrees(), "id", "left").selectExpr(
         "id", "coalesce(degree, 0) + 1 AS n_routes", *signs
     )
-    length = f"greatest(sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)}), 1e-30)"
     sums = [F.expr(f"sum({axis}) AS {axis}") for axis in axes]
     with graph.messaging(graph.links_and_loops()) as send:
         for _ in range(n_steps):
-            shares = state.withColumn("scale", F.expr(f"{length} * n_routes")).selectExpr(
-                "id", *(f"float({axis} / scale) AS {axis}" for axis in axes)
-            )
-            state = checkpoint(send(shares).groupBy("id").agg(F.expr("count(*) AS n_routes"), *sums))
-    unit = ", ".join(f"float({axis} / scale)" for axis in axes)
-    vectors = state.withColumn("scale", F.expr(length)).selectExpr("id", f"array({unit}) AS embedding")
-    return graph.named(vectors)
+            shares = _scaled(state, axes, "1 / n_routes")
+            state = send(shares).groupBy("id").agg(F.count("*").alias("n_routes"), *sums)
+        vectors = _scaled(state, axes, "1").selectExpr("id", f"array({', '.join(axes)}) AS embedding")
+        return graph.named(checkpoint(vectors))
 
 
 def similar_strangers(graph: FriendGraph, embeddings: DataFrame, person: str, n: int = 10) -> DataFrame:
@@ -47,5 +44,11 @@ def similar_strangers(graph: FriendGraph, embeddings: DataFrame, person: str, n:
     return strangers.select("person", similarity).orderBy(F.desc("similarity"), "person").limit(n)
 
 
+def _scaled(vectors: DataFrame, axes: list[str], new_length: str) -> DataFrame:
+    length = f"greatest(sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)}), 1e-30)"
+    with_factor = vectors.withColumn("factor", F.expr(f"{new_length} / {length}"))
+    return with_factor.selectExpr("id", *(f"float({axis} * factor) AS {axis}" for axis in axes))
+
+
 def _dot(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, term: total + term)

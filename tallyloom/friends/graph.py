@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.friends.lists import both_ways, mentions, other_friends
 from tallyloom.operators.aggregates import count_by_key, sum_by_key
-from tallyloom.operators.joins import HotKeys, skew_join
-from tallyloom.workspace import checkpoint, scratch_table
+from tallyloom.operators.joins import HotKeys, checkpoint_counts, skew_join
+from tallyloom.workspace import scratch_table
 
 Send = Callable[[DataFrame], DataFrame]
 
@@ -88,14 +88,15 @@ class FriendGraph:
 
 
 def _with_ids(adjacency: DataFrame) -> tuple[DataFrame, DataFrame, HotKeys]:
+    """The numbered people, who lists whom by those numbers, and the hubs among them."""
     lists = adjacency.select("person", other_friends().alias("friends"))
-    # A name's links are at most its mentions plus the lengths of its own lists.
+    # A name has no more links than its mentions plus the lengths of its own lists.
     ends = mentions(lists).withColumn("n", F.lit(1)).union(lists.select("person", F.size("friends")))
     ordered = sum_by_key(ends, ["person"], "n", "n").orderBy("person")
-    counted = checkpoint(ordered.withColumn("id", F.monotonically_increasing_id()))
+    numbered = ordered.withColumn("id", F.monotonically_increasing_id())
+    counted, hub_names = checkpoint_counts(numbered, ["person"], "n")
     people = counted.select("id", "person")
 
-    hot_names = HotKeys.from_counts(counted, ["person"], "n")
-    owned = hot_names.join(lists, people, ["person"]).selectExpr("id AS src", "explode(friends) AS person")
-    listed = hot_names.join(owned, people, ["person"]).selectExpr("src", "id AS dst")
-    return people, listed, HotKeys.from_counts(counted, ["id"], "n")
+    owned = hub_names.join(lists, people, ["person"]).selectExpr("id AS src", "explode(friends) AS person")
+    listed = hub_names.join(owned, people, ["person"]).selectExpr("src", "id AS dst")
+    return people, listed, HotKeys.from_counts(counted, ["id"], "n") if hub_names else HotKeys()

@@ -1,44 +1,42 @@
 """Dividing the undirected friend graph into components, communities and cores."""
 
-from itertools import count
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.friends.graph import FriendGraph
-from tallyloom.operators.aggregates import count_by_key
-from tallyloom.operators.joins import HotKeys, skew_join
-from tallyloom.workspace import checkpoint, save_step
+from tallyloom.friends.graph import FriendGraph, Send
+from tallyloom.operators.aggregates import count_by_key, sum_by_key
+from tallyloom.operators.joins import HotKeys, checkpoint_counts
+from tallyloom.workspace import checkpoint, checkpoint_and_measure, scratch_table
 
 # A fixed order lets a large group keep winning; a fresh one now and then shortens long chains.
 _STEPS_PER_ORDER = 4
+_STEPS_PER_CHECKPOINT = 5
 
 
 def components(graph: FriendGraph) -> DataFrame:
     """Each person's ``component``: the smallest name that any chain of links joins them to.
 
-    Each step merges everyone into the first of their neighbours in a pseudo-random order. The graph
-    shrinks geometrically, so even a very long chain takes few steps.
+    Each step merges everyone into the first of their neighbours in a pseudo-random order (Bögeholz, Brand
+    and Todor, 2020). The graph shrinks geometrically, so even a very long chain takes few steps.
     """
     links, merges = graph.links, []
     while not links.isEmpty():
-        step = len(merges) + 1
-        neighbours = links.select(F.col("src").alias("id"), F.explode(F.array("src", "dst")).alias("root"))
-        first = F.min_by("root", F.xxhash64("root", F.lit(step // _STEPS_PER_ORDER)))
-        roots = checkpoint(neighbours.groupBy("id").agg(first.alias("root"), F.count("*").alias("n")))
-        hubs = HotKeys.from_counts(roots, ["id"], "n")
-        merges.append(roots.drop("n"))
+        merge, hubs = _first_neighbours(links, seed=len(merges) // _STEPS_PER_ORDER)
+        merges.append((merge, hubs))
         for end in ("src", "dst"):
-            moved = hubs.join(links, merges[-1].toDF(end, "root"), [end])
-            links = moved.withColumn(end, F.col("root")).select("src", "dst")
-        links = save_step(links.where("src != dst").distinct(), step)
+            links = hubs.join(links, merge.toDF(end, "root"), [end]).drop(end).withColumnRenamed("root", end)
+        # A checkpoint would inherit the estimated size of the joins, which grows until planning stalls.
+        links = scratch_table(links.where("src != dst").distinct())
 
-    roots = merges.pop() if merges else graph.people.selectExpr("id", "id AS root")
-    for step, merge in enumerate(reversed(merges), start=1):
-        followed = skew_join(merge, roots.toDF("root", "final"), ["root"], "left")
-        roots = save_step(followed.selectExpr("id", "coalesce(final, root) AS root"), step)
+    roots = graph.people.selectExpr("id", "id AS root").limit(0)
+    for merge, hubs in reversed(merges):
+        followed = hubs.join(merge, roots.toDF("root", "final"), ["root"], "left")
+        roots = followed.selectExpr("id", "coalesce(final, root) AS root")
 
-    members = graph.people.join(roots, "id", "left").selectExpr("person", "coalesce(root, id) AS root")
+    everyone = graph.people.join(roots, "id", "left")
+    members = checkpoint(everyone.selectExpr("person", "coalesce(root, id) AS root"))
     groups = members.groupBy("root").agg(
         F.min("person").alias("component"), F.count("*").alias("component_size")
     )
@@ -52,10 +50,12 @@ def communities(graph: FriendGraph, n_steps: int = 10) -> DataFrame:
     links. The smallest label wins a tie, so the result is repeatable.
     """
     labels = graph.people.selectExpr("id", "id AS label")
-    winner = F.expr("min(struct(-count, label)).label AS label")
+    winner = F.min(F.struct(-F.col("votes"), "label"))["label"].alias("label")
     with graph.messaging(graph.links_and_loops()) as send:
         for step in range(1, n_steps + 1):
-            labels = save_step(count_by_key(send(labels), ["id", "label"]).groupBy("id").agg(winner), step)
+            labels = count_by_key(send(labels), ["id", "label"], "votes").groupBy("id").agg(winner)
+            if step % _STEPS_PER_CHECKPOINT == 0 or step == n_steps:
+                labels = checkpoint(labels)
     sizes = count_by_key(labels, ["label"], "community_size")
     groups = graph.people.toDF("label", "community").join(sizes, "label")
     return _describe_members(graph.named(labels), groups, "label", "community_size")
@@ -64,40 +64,59 @@ def communities(graph: FriendGraph, n_steps: int = 10) -> DataFrame:
 def core_numbers(graph: FriendGraph) -> DataFrame:
     """Per person, the largest ``k`` such that they are in a group where all have ``k`` links inside it.
 
-    Estimates start at the degree and fall to the h-index of the neighbours' estimates until none moves
-    (Montresor, De Pellegrini and Miorandi, 2013). Each person keeps a tally of those estimates, which is
-    short even for a hub, and only people whose estimate fell send corrections.
+    The cores of all levels are peeled at once. Per person and level ``k``, ``support`` counts the links
+    that are left at that level. Whoever has fewer than ``k`` drops out of it and tells the neighbours.
     """
     degrees = checkpoint(graph.degrees())
-    with graph.messaging() as send:
-        votes = send(degrees).selectExpr("id", "degree AS level", "1L AS n", "NULL AS previous")
-        for step in count(1):
-            tallies = save_step(_with_h_index(votes), step)
-            fallen = tallies.where("is_first AND core < previous").select("id", "core", "previous")
-            if fallen.isEmpty():
+    routes = graph.links
+    for end in ("src", "dst"):
+        routes = graph.hubs.join(routes, degrees.toDF(end, f"{end}_degree"), [end])
+    # A link counts only up to the smaller degree of its ends, so a hub costs no more than its followers.
+    routes = scratch_table(routes.select("src", "dst", F.least("src_degree", "dst_degree").alias("top")))
+    levels = routes.select(F.col("src").alias("id"), F.explode(F.sequence(F.lit(1), "top")).alias("k"))
+    state = count_by_key(levels, ["id", "k"], "support")
+
+    shaken_level = F.when(F.col("support") < F.col("k"), F.col("k"))
+    settled, open_levels = [], None
+    with graph.messaging(routes) as send:
+        while True:
+            state, lowest, highest = checkpoint_and_measure(state, F.min(shaken_level), F.max(shaken_level))
+            if lowest is None:
                 break
-            corrections = send(fallen).selectExpr("id", "stack(2, previous, -1L, core, 1L)", "NULL")
-            votes = tallies.selectExpr("id", "level", "n", "core AS previous").union(corrections)
-    cores = tallies.where("is_first").selectExpr("id", "degree", "int(core) AS core_number")
-    return graph.named(cores).fillna(0)
-
-
-def _with_h_index(votes: DataFrame) -> DataFrame:
-    """Tally the votes per person and level, and add each person's new estimate as ``core``."""
-    tallies = votes.groupBy("id", "level").agg(F.expr("sum(n) AS n"), F.expr("max(previous) AS previous"))
-    downward = Window.partitionBy("id").orderBy(F.desc("level"))
-    summed = tallies.withColumn("at_least", F.sum("n").over(downward)).selectExpr(
-        "id",
-        "level",
-        "n",
-        "at_least = n AS is_first",
-        "sum(n) OVER (PARTITION BY id) AS degree",
-        "max(previous) OVER (PARTITION BY id) AS previous",
-        "max(least(level, at_least)) OVER (PARTITION BY id) AS core",
+            # A level from which nobody drops out is final, and need not be carried along.
+            if (lowest, highest) != open_levels:
+                open_levels = (lowest, highest)
+                settled.append(state.where(~F.col("k").between(*open_levels)))
+                state = state.where(F.col("k").between(*open_levels))
+            state = _peel(state, send)
+    members = reduce(DataFrame.unionByName, settled, state)
+    cores = members.groupBy("id").agg(F.max("k").cast("int").alias("core_number"))
+    return graph.named(degrees.join(cores, "id")).fillna(0)
+
+
+def _first_neighbours(links: DataFrame, seed: int) -> tuple[DataFrame, HotKeys]:
+    """Per ``id``, the ``root`` that comes first among itself and its neighbours; and the hubs."""
+    options = links.select(F.col("src").alias("id"), F.explode(F.array("src", "dst")).alias("root"))
+    first = F.min_by("root", F.xxhash64("root", F.lit(seed)))
+    chosen = options.groupBy("id").agg(first.alias("root"), F.count("*").alias("n"))
+    saved, hubs = checkpoint_counts(chosen, ["id"], "n")
+    return saved.drop("n"), hubs
+
+
+def _peel(state: DataFrame, send: Send) -> DataFrame:
+    """Remove everyone from the levels at which they lack support, and lower their neighbours' support."""
+    stays = F.col("support") >= F.col("k")
+    leavers = state.where(~stays).groupBy("id").agg(F.min("k").alias("low"), F.max("k").alias("high"))
+    losses = (
+        send(leavers)
+        .where("low <= top")
+        .selectExpr("id", "explode(sequence(low, least(high, top))) AS k", "-1L AS support")
     )
-    return summed.where("n > 0").withColumn("previous", F.coalesce("previous", "degree"))
+    summed = sum_by_key(state.where(stays).unionByName(losses), ["id", "k"], "support", "support")
+    # A negative sum is a loss for someone who has left that level already.
+    return summed.where(F.col("support") >= 0)
 
 
 def _describe_members(members: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
-    groups = checkpoint(groups)
-    return HotKeys.from_counts(groups, [key], size).join(members, groups, [key]).drop(key)
+    groups, large = checkpoint_counts(groups, [key], size)
+    return large.join(members, groups, [key]).drop(key)

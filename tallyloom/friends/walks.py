@@ -1,53 +1,34 @@
 """Measures defined by random walks along the directed friend graph."""
 
-import math
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.friends.graph import FriendGraph, Send
 from tallyloom.friends.lists import both_ways
 from tallyloom.operators.aggregates import count_by_key
-from tallyloom.operators.joins import HotKeys
-from tallyloom.workspace import checkpoint, save_step
+from tallyloom.operators.joins import checkpoint_counts
+from tallyloom.workspace import checkpoint, checkpoint_and_measure
 
 DAMPING = 0.85
 
-_STEPS_PER_CHECK = 6
+_STEPS_PER_BLOCK = 5
 _STEPS_PER_RETIREMENT = 4
+# Setting finished targets aside pays only for a large state of which few rows are still moving.
+_MIN_ROWS_TO_RETIRE = 200_000
+_MAX_MOVING_SHARE = 0.1
 
 
 def influence(graph: FriendGraph, damping: float = DAMPING, tolerance: float = 0.01) -> DataFrame:
     """Each person's PageRank as ``influence``, within a relative ``tolerance``, and ``n_listed_by``.
 
-    The iteration solves for the expected visits of walks that start once from every person. PageRank is
-    proportional to those, so people who list nobody need no special treatment.
+    PageRank is proportional to the expected visits of walks that start once from every person, so people
+    who list nobody need no special treatment.
     """
-    n_people = graph.people.count()
-    # With residuals below `fixed + relative * visits`, the relative error of any person's visits is at
-    # most `fixed + relative * depth`. Dividing by the total can double that.
-    depth = math.log(max(n_people, 1)) / -math.log(damping) + 2 / (1 - damping)
-    fixed = tolerance / (2 + tolerance) / 2
-    unsettled = f"abs(visits - previous) > {fixed}D + {fixed / depth}D * previous"
-
-    # A loop that is never taken keeps everyone in the table and brings them their previous value.
-    routes = graph.walk_steps().union(graph.people.selectExpr("id", "id", "0D"))
-    updated = (
-        F.expr(f"1 + {damping}D * sum(chance * visits) AS visits"),
-        F.expr("max(CASE WHEN src = id THEN visits END) AS previous"),
-    )
-    state = graph.people.select("id", F.lit(1 / (1 - damping)).alias("visits"))
-    with graph.messaging(routes) as send:
-        for check in count(1):
-            for _ in range(_STEPS_PER_CHECK):
-                state = send(state.select("id", "visits")).groupBy("id").agg(*updated)
-            state = save_step(state, check)
-            if state.where(unsettled).isEmpty():
-                break
-
-    ranks = state.select("id", (F.col("visits") / state.agg(F.sum("visits")).scalar()).alias("influence"))
+    visits = _expected_visits(graph, damping, tolerance)
+    ranks = visits.select("id", (F.col("visits") / visits.agg(F.sum("visits")).scalar()).alias("influence"))
     listed_by = count_by_key(graph.links, ["dst"], "n_listed_by").withColumnRenamed("dst", "id")
     return graph.named(ranks.join(listed_by, "id", "left")).fillna(0)
 
@@ -77,6 +58,36 @@ def random_walk_recommendations(
     return graph.people.join(named, "id").drop("id")
 
 
+def _expected_visits(graph: FriendGraph, damping: float, tolerance: float) -> DataFrame:
+    """Iterate in blocks of steps until everyone's share of the ``visits`` is provably within the tolerance.
+
+    The true visits are what the first block yields, ``base``, carried on for ever. The error is the last
+    block's change carried on in the same way. So no relative error exceeds the extremes of change / base.
+    """
+    # A loop that is never taken keeps those in the table whom nobody lists.
+    loops = graph.people.selectExpr("id AS src", "id AS dst", "0D AS chance")
+    with graph.messaging(graph.walk_steps().unionByName(loops)) as send:
+        start = graph.people.selectExpr("id", "1D AS visits")
+        base = _walk_on(start, send, damping, _STEPS_PER_BLOCK - 1).withColumnRenamed("visits", "base")
+        state = checkpoint(base.withColumn("visits", F.col("base") / (1 - damping**_STEPS_PER_BLOCK)))
+        while True:
+            after = _walk_on(state.select("id", "visits"), send, damping, _STEPS_PER_BLOCK)
+            before = state.selectExpr("id", "base", "visits AS earlier")
+            both = before.unionByName(after, allowMissingColumns=True).groupBy("id")
+            compared = both.agg(*(F.max(name).alias(name) for name in ("base", "earlier", "visits")))
+            change = (F.col("visits") - F.col("earlier")) / F.col("base")
+            state, fall, rise = checkpoint_and_measure(compared, F.min(change), F.max(change))
+            if fall is None or 1 - min(fall, 0) <= (1 + tolerance) * (1 - max(rise, 0)):
+                return state.select("id", "visits")
+
+
+def _walk_on(visits: DataFrame, send: Send, damping: float, n_steps: int) -> DataFrame:
+    arrivals = (1 + damping * F.sum(F.col("chance") * F.col("visits"))).alias("visits")
+    for _ in range(n_steps):
+        visits = send(visits).groupBy("id").agg(arrivals)
+    return visits
+
+
 def _visits_to_targets(graph: FriendGraph, damping: float, max_pending: float) -> DataFrame:
     """Lower bounds on the expected ``visits`` of a walk from ``id`` to ``target``.
 
@@ -84,31 +95,34 @@ def _visits_to_targets(graph: FriendGraph, damping: float, max_pending: float) -
     ``pending`` until it exceeds ``max_pending``, which bounds both the error and the work per link.
     """
     state = graph.people.selectExpr("id", "id AS target", "1D AS visits", "1D AS pending")
-    is_due = f"pending > {max_pending}D"
+    is_due = F.col("pending") > max_pending
     finished = []
     backwards = graph.walk_steps().selectExpr("dst AS src", "src AS dst", f"chance * {damping}D AS chance")
     with graph.messaging(backwards) as send:
         for step in count(1):
-            state = save_step(_push(state, is_due, send), step)
-            if step % _STEPS_PER_RETIREMENT == 0:
-                if state.where(is_due).isEmpty():
-                    break
+            pushed = _push(state, is_due, send)
+            state, n_rows, n_due = checkpoint_and_measure(pushed, F.count("*"), F.count_if(is_due))
+            if not n_due:
+                break
+            is_mostly_still = n_rows >= max(_MIN_ROWS_TO_RETIRE, n_due / _MAX_MOVING_SHARE)
+            if is_mostly_still and step % _STEPS_PER_RETIREMENT == 0:
                 done, state = _retire_targets(state, is_due)
                 finished.append(done)
     return reduce(DataFrame.unionByName, finished, state)
 
 
-def _push(state: DataFrame, is_due: str, send: Send) -> DataFrame:
+def _push(state: DataFrame, is_due: Column, send: Send) -> DataFrame:
     sent = send(state.where(is_due).select("id", "target", "pending"))
     arrived = sent.selectExpr("id", "target", "chance * pending AS visits", "chance * pending AS pending")
-    held = state.selectExpr("id", "target", "visits", f"if({is_due}, 0D, pending)")
-    grouped = arrived.union(held).groupBy("id", "target")
-    return grouped.agg(F.expr("sum(visits) AS visits"), F.expr("sum(pending) AS pending"))
+    held = state.withColumn("pending", F.when(is_due, 0.0).otherwise(F.col("pending")))
+    grouped = arrived.unionByName(held).groupBy("id", "target")
+    return grouped.agg(F.sum("visits").alias("visits"), F.sum("pending").alias("pending"))
 
 
-def _retire_targets(state: DataFrame, is_due: str) -> tuple[DataFrame, DataFrame]:
+def _retire_targets(state: DataFrame, is_due: Column) -> tuple[DataFrame, DataFrame]:
     """Split off the targets with nothing left to spread, so that later steps no longer carry them."""
-    targets = checkpoint(state.groupBy("target").agg(F.expr(f"any({is_due}) AS busy"), F.expr("count(*) AS n")))
-    hot = HotKeys.from_counts(targets, ["target"], "n")
+    activity = state.groupBy("target").agg(F.bool_or(is_due).alias("busy"), F.count("*").alias("n"))
+    targets, hot = checkpoint_counts(activity, ["target"], "n")
     busy = targets.where("busy").select("target")
-    return hot.join(state, busy, ["target"], "left_anti"), checkpoint(hot.join(state, busy, ["target"], "left_semi"))
+    done, moving = (hot.join(state, busy, ["target"], how) for how in ("left_anti", "left_semi"))
+    return done, checkpoint(moving)

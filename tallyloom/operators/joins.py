@@ -51,19 +51,22 @@ class HotKeys:
             hashes_by_parts[4 ** math.ceil(math.log(needed, 4) + 1)].append(key_hash)
         return cls(dict(hashes_by_parts))
 
+    def __bool__(self) -> bool:
+        return bool(self.hashes_by_parts)
+
     def join(self, skewed: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join of the table that has these hot keys with another."""
         return self.join_salted(self.salted(skewed, on), other, on, how)
 
     def salted(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """Assign each row of a hot key to one of its parts, the same way on every retry."""
-        if not self.hashes_by_parts:
+        if not self:
             return rows
         return rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), self._parts(on)))
 
     def join_keys(self, on: Sequence[str]) -> list[str]:
         """The columns on which a ``salted`` table is joined."""
-        return [*on, _SALT] if self.hashes_by_parts else list(on)
+        return [*on, _SALT] if self else list(on)
 
     def join_salted(
         self, salted: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner"
@@ -71,7 +74,7 @@ class HotKeys:
         """As ``join``, for a table that was ``salted`` beforehand in order to be joined many times."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"A salted {how} join would repeat unmatched rows")
-        if not self.hashes_by_parts:
+        if not self:
             return salted.join(other, list(on), how)
         copies = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._parts(on) - 1)))
         return salted.join(copies, self.join_keys(on), how).drop(_SALT)

@@ -7,8 +7,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_STEPS_PER_TABLE = 6
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may do without the setting."""
@@ -53,12 +51,3 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-def save_step(state: DataFrame, step: int) -> DataFrame:
-    """Cut the lineage of an iteration's state.
-
-    Checkpoints inherit size estimates, which multiply with every join until planning stalls, so a
-    table takes their place every few steps.
-    """
-    return checkpoint(state) if step % _STEPS_PER_TABLE else scratch_table(state)
