@@ -48,7 +48,8 @@ def frequent_word_pairs(lines: DataFrame, one_line_in: int = 1000) -> DataFrame:
         .groupBy("line_id")
         .agg(F.sort_array(F.collect_list("id")).alias("ids"))
     )
-    pairs = count_by_key(list_pairs(baskets.select("ids"), "ids"), ["left", "right"], "n_lines")
+    distinct_baskets = count_by_key(baskets, ["ids"], "n_lines")
+    pairs = sum_by_key(list_pairs(distinct_baskets, "ids"), ["left", "right"], "n_lines", "n_lines")
     named = checkpoint(pairs.where(is_frequent))
     for side in ("left", "right"):
         named = lookup_join(named, vocabulary.toDF(side, f"{side}_word", f"{side}_lines"), [side], "drop")

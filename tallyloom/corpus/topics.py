@@ -92,4 +92,4 @@ def _labels(topics: DataFrame, vocabulary: DataFrame) -> DataFrame:
     ranked = topics.select("topic", F.posexplode("termIndices").alias("rank", "index"))
     terms = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
     labelled = ranked.join(vocabulary, "index").groupBy("topic")
-    return checkpoint(labelled.agg(F.array_join(terms, " ").alias("top_terms")))
+    return labelled.agg(F.array_join(terms, " ").alias("top_terms"))

@@ -23,6 +23,11 @@ def parse_adjacency(lines: DataFrame) -> DataFrame:
     return named.where(F.size("names") > 0).withColumns(split).drop("names")
 
 
+def counted_lines(adjacency: DataFrame) -> DataFrame:
+    """Each distinct line once, with its number of ``copies``."""
+    return count_by_key(adjacency, ["person", "friends"], "copies")
+
+
 def listings(adjacency: DataFrame) -> DataFrame:
     """Replace ``friends`` by one row per ``friend`` position."""
     return adjacency.withColumn("friend", F.explode("friends")).drop("friends")

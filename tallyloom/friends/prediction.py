@@ -9,8 +9,9 @@ from tallyloom.friends.lists import PAIR
 from tallyloom.friends.recommendations import direct_pairs
 from tallyloom.functions.dates import midnight
 from tallyloom.operators.aggregates import count_by_key
+from tallyloom.operators.joins import with_group_size
 from tallyloom.operators.pairs import canonical_pairs, list_pairs
-from tallyloom.workspace import scratch_table
+from tallyloom.workspace import checkpoint, scratch_table
 
 # How many lists a pair shares, how much they tell given their lengths, and how close the closest is.
 _FEATURES = ("ln(shared_lists)", "ln(attention)", "-ln(shortest_list)")
@@ -32,15 +33,8 @@ def friend_link_prediction(adjacency: DataFrame, updates: DataFrame, learn_befor
 
 
 def _candidates(adjacency: DataFrame, updates: DataFrame) -> DataFrame:
-    lists = adjacency.select("person", F.array_distinct("friends").alias("friends"))
-    pairs = list_pairs(lists.withColumn("length", F.size("friends")), "friends")
-    per_owner = (
-        canonical_pairs(pairs, "left", "right", PAIR)
-        .groupBy(*PAIR, "person")
-        .agg(F.min("length").alias("length"))
-    )
     facts = direct_pairs(adjacency).withColumn("listed", F.lit(True))
-    for more in (per_owner, direct_pairs(updates).withColumn("formed", F.lit(True))):
+    for more in (_pairs_per_owner(adjacency), direct_pairs(updates).withColumn("formed", F.lit(True))):
         facts = facts.unionByName(more, allowMissingColumns=True)
     described = facts.groupBy(*PAIR).agg(
         F.expr("count(length) AS shared_lists"),
@@ -52,6 +46,16 @@ def _candidates(adjacency: DataFrame, updates: DataFrame) -> DataFrame:
     return described.where("shared_lists > 0 AND NOT listed").drop("listed")
 
 
+def _pairs_per_owner(adjacency: DataFrame) -> DataFrame:
+    """Each pair once per owner who has both on a line, with the ``length`` of the shortest such line."""
+    lines = adjacency.select("person", F.sort_array(F.array_distinct("friends")).alias("friends")).distinct()
+    sized = with_group_size(checkpoint(lines.withColumn("length", F.size("friends"))), {"person": "n_lines"})
+    pairs = canonical_pairs(list_pairs(sized, "friends"), "left", "right", PAIR)
+    # Only an owner with several lines can repeat a pair, so all other pairs are spared this shuffle.
+    merged = pairs.where("n_lines > 1").groupBy(*PAIR, "person").agg(F.min("length").alias("length"))
+    return pairs.where("n_lines = 1").drop("n_lines").unionByName(merged)
+
+
 def _fit_score(candidates: DataFrame) -> Column:
     # Pairs with nearly equal features become one weighted example, so the optimiser's many passes run
     # over a small table although every pair counts.

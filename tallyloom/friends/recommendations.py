@@ -1,13 +1,14 @@
 """Friend suggestions: people who stand on the same list without listing each other.
 
-The results are themselves tables of pairs, so a long list makes many rows. ``list_pairs`` spreads that
-work over all tasks, and the sums per pair are combined before they are shuffled.
+The results are themselves tables of pairs, so a long list makes many rows. A repeated line is expanded
+only once, ``list_pairs`` spreads that work over all tasks, and the sums per pair are combined before
+they are shuffled.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.friends.lists import PAIR, both_ways, circles, listings
+from tallyloom.friends.lists import PAIR, both_ways, circles, counted_lines, listings
 from tallyloom.operators.joins import with_group_size
 from tallyloom.operators.pairs import canonical_pairs, group_pairs, list_pairs
 from tallyloom.operators.ranking import top_n_per_group
@@ -20,28 +21,30 @@ def direct_pairs(adjacency: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(adjacency: DataFrame) -> DataFrame:
-    """One pair per two friend positions of a line, with the line's owner as ``via``."""
-    pairs = list_pairs(adjacency.select(F.col("person").alias("via"), "friends"), "friends")
+    """Replace ``friends`` by one pair per two of its positions; the line's owner becomes ``via``."""
+    pairs = list_pairs(adjacency.withColumnRenamed("person", "via"), "friends")
     return canonical_pairs(pairs, "left", "right", PAIR)
 
 
-def tagged_pairs(direct: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Direct pairs with ``indirect`` 0 and candidate pairs with ``indirect`` 1, in one table."""
-    return direct.withColumn("indirect", F.lit(0)).unionByName(
-        candidates.withColumn("indirect", F.lit(1)), allowMissingColumns=True
-    )
+def tagged_pairs(direct: DataFrame, candidates: DataFrame, copies: str | None = None) -> DataFrame:
+    """Direct pairs with ``indirect`` 0 and candidate pairs with ``indirect`` 1, in one table.
+
+    If a column counts the ``copies`` that a candidate row stands for, that count takes the place of the 1.
+    """
+    weighted = candidates.withColumn("indirect", F.col(copies) if copies else F.lit(1))
+    return direct.withColumn("indirect", F.lit(0)).unionByName(weighted, allowMissingColumns=True)
 
 
 def sum_unless_direct(tagged: DataFrame, *measures: Column) -> DataFrame:
-    """Count each pair's candidate rows as ``mutual_friends``, and drop the pairs that have a direct row.
+    """Sum each pair's tags as ``mutual_friends``, and drop the pairs that have a direct row.
 
     One shuffle does the work of both an aggregation and an anti-join. Further aggregates over a pair's
     rows can be passed as ``measures``.
     """
     summed = tagged.groupBy(*PAIR).agg(
-        F.count("*").alias("mutual_friends"), *measures, F.min("indirect").alias("indirect")
+        F.sum("indirect").alias("mutual_friends"), *measures, F.min("indirect").alias("indirect")
     )
-    return summed.where(F.col("indirect") == 1).drop("indirect")
+    return summed.where(F.col("indirect") > 0).drop("indirect")
 
 
 def exclude_direct_pairs(candidates: DataFrame, direct: DataFrame) -> DataFrame:
@@ -57,16 +60,13 @@ def friend_recommendations(adjacency: DataFrame, max_list_length: int | None = N
 
     With ``max_list_length``, longer lists suggest nobody, but still show who is a friend already.
     """
-    suggesting = adjacency
-    if max_list_length is not None:
-        suggesting = adjacency.where(F.size("friends") <= max_list_length)
-    return sum_unless_direct(tagged_pairs(direct_pairs(adjacency), candidate_pairs(suggesting)))
+    return sum_unless_direct(_tagged_lines(adjacency, max_list_length))
 
 
 def top_recommendations(adjacency: DataFrame, n: int = 5) -> DataFrame:
     """Each person's ``n`` best candidates, with the smallest name that lists both as ``via``."""
-    tagged = tagged_pairs(direct_pairs(adjacency), candidate_pairs(adjacency))
-    pairs = sum_unless_direct(tagged.where("person_a != person_b"), F.min("via").alias("via"))
+    tagged = _tagged_lines(adjacency).where("person_a != person_b")
+    pairs = sum_unless_direct(tagged, F.min("via").alias("via"))
     suggestions = both_ways(pairs.toDF("person", "candidate", "mutual_friends", "via"), "person", "candidate")
     top = top_n_per_group(suggestions, ["person"], "mutual_friends", "candidate", n)
     return top.select("person", "place", "candidate", "mutual_friends", "via")
@@ -102,3 +102,9 @@ def weighted_recommendations(adjacency: DataFrame) -> DataFrame:
         "weighted_score",
         "mutual_friends / (memberships - mutual_friends) AS jaccard",
     )
+
+
+def _tagged_lines(adjacency: DataFrame, max_list_length: int | None = None) -> DataFrame:
+    lines = counted_lines(adjacency)
+    suggesting = lines if max_list_length is None else lines.where(F.size("friends") <= max_list_length)
+    return tagged_pairs(direct_pairs(lines), candidate_pairs(suggesting), "copies")

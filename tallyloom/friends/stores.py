@@ -7,10 +7,10 @@ order, and applying one again, also after a stop, changes nothing.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.friends.lists import PAIR, listings, other_friends
+from tallyloom.friends.lists import PAIR, counted_lines, listings, other_friends
 from tallyloom.friends.recommendations import tagged_pairs
 from tallyloom.friends.updates import RECENCY, dated_updates
-from tallyloom.operators.aggregates import count_by_key, latest_per_key, sum_by_key
+from tallyloom.operators.aggregates import latest_per_key, sum_by_key
 from tallyloom.operators.joins import lookup_join
 from tallyloom.operators.pairs import canonical_pairs, list_pairs
 from tallyloom.sources.keyed_table import KeyedTable
@@ -62,7 +62,7 @@ class RecommendationStore:
     def load(self, adjacency: DataFrame) -> None:
         """Start over from a whole set of lists."""
         version = self.lines.version() + 1
-        lines = checkpoint(count_by_key(adjacency, ["person", "friends"], "copies"))
+        lines = checkpoint(counted_lines(adjacency))
         self.pairs.replace(_pair_totals(lines.withColumn("n_changed", F.size("friends"))), version)
         self.lines.replace(lines.selectExpr("*", *_NEVER_UPDATED), version)
 
@@ -74,10 +74,9 @@ class RecommendationStore:
         version = self.lines.version()
         accepted, replaced = self._compare(updates)
         changes = _pair_totals(_line_changes(accepted, replaced))
-        # A table rather than a checkpoint: its size cannot be guessed from the size of the updates.
+        compared = self.pairs.with_stored(changes.toDF(*PAIR, "more_mutual", "more_listings"), version)
         touched = scratch_table(
-            changes.toDF(*PAIR, "more_mutual", "more_listings")
-            .join(self.pairs.read(version), list(PAIR), "left")
+            compared.select("*", "stored.*")
             .fillna(0)
             .select(
                 *PAIR,

@@ -114,6 +114,13 @@ def with_group_size(rows: DataFrame, sizes: Mapping[str, str]) -> DataFrame:
     return sized
 
 
+def checkpoint_and_check_size(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Checkpoint a table, and tell whether its measured size allows sending it to every executor."""
+    row_bytes = F.octet_length(F.struct(*rows.columns).cast("string")) + _ROW_OVERHEAD_BYTES
+    saved, n_bytes = checkpoint_and_measure(rows, F.sum(row_bytes))
+    return saved, (n_bytes or 0) <= BROADCAST_BYTES.of(rows.sparkSession)
+
+
 def lookup_join(
     facts: DataFrame, dictionary: DataFrame, on: Sequence[str], on_missing: OnMissing = "fail"
 ) -> DataFrame:
@@ -125,10 +132,9 @@ def lookup_join(
     if on_missing not in ("fail", "drop", "keep"):
         raise ValueError(f"on_missing must be 'fail', 'drop' or 'keep', not {on_missing!r}")
     how = "inner" if on_missing == "drop" else "left"
-    row_bytes = F.octet_length(F.struct(*dictionary.columns).cast("string")) + _ROW_OVERHEAD_BYTES
-    saved, n_bytes = checkpoint_and_measure(dictionary, F.sum(row_bytes))
+    saved, is_small = checkpoint_and_check_size(dictionary)
     entries = saved.withColumn("_found", F.lit(True))
-    if (n_bytes or 0) <= BROADCAST_BYTES.of(facts.sparkSession):
+    if is_small:
         joined = facts.join(F.broadcast(entries), list(on), how)
     else:
         joined = skew_join(facts, entries.hint("merge"), on, how)

@@ -3,9 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyloom.operators.aggregates import count_by_key
 from tallyloom.plans import inputs
 from tallyloom.sources import replay
 from tallyloom.sources.tables import read_table
@@ -88,17 +86,10 @@ def reading_corrections_upsert(spark: SparkSession, tables: str, cutoff: str = S
 
 def year_folder_backfill(spark: SparkSession, tables: str, cutoff: str = SECOND_LOAD_FROM) -> DataFrame:
     """Fill the year folders with the arrivals before and from the cutoff, and account for each year."""
+    earlier, later = _two_loads(spark, tables, cutoff)
     store = stores.YearStore(spark, scratch_path(spark, "years"))
-    earlier, added = (store.merge(load) for load in _two_loads(spark, tables, cutoff))
-    stored = (
-        store.read()
-        .groupBy("year")
-        .agg(F.count("*").alias("total_rows"), F.max("temperature").alias("max_temperature"))
-    )
-    loaded = count_by_key(earlier, ["year"], "earlier_rows").join(
-        count_by_key(added, ["year"], "added_rows"), "year", "full"
-    )
-    return loaded.fillna(0).join(stored, "year", "right")
+    store.merge(earlier)
+    return store.backfill(later)
 
 
 def temperature_rollup(spark: SparkSession, tables: str) -> DataFrame:

@@ -14,6 +14,8 @@ DEFAULTS = {
     # Running counts never expire, so stream state belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state for the progress report costs an extra lookup per write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Recording a Python call site for every column makes building plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyloom.operators.aggregates import latest_per_key
+from tallyloom.operators.joins import checkpoint_and_check_size
 from tallyloom.sources.filesystem import child_names, exists
 from tallyloom.sources.results import empty_table
 
@@ -57,6 +58,17 @@ class KeyedTable:
         untouched = snapshot.join(changes.select(*self.keys), self.keys, "left_anti")
         return latest.where(~F.col("_deleted")).select(*self.columns).unionByName(untouched)
 
+    def with_stored(self, rows: DataFrame, as_of: int | None = None) -> DataFrame:
+        """Add to rows of distinct keys the ``stored`` values of each key, or null if there are none."""
+        values = [name for name in self.columns if name not in self.keys]
+        stored = self.read(as_of).select(*self.keys, F.struct(*values).alias("stored"))
+        if self._live(as_of):
+            rows, is_small = checkpoint_and_check_size(rows)
+            if is_small:
+                # Picking the keys out during the scan saves shuffling the whole table.
+                stored = stored.join(F.broadcast(rows), self.keys, "left_semi")
+        return rows.join(stored, self.keys, "left")
+
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make the rows the whole table, as the given version or else the next one."""
         self._write(rows.select(*self.columns), _Commit(self._next(version), "snapshot"))
@@ -76,9 +88,9 @@ class KeyedTable:
     def upsert_latest(self, rows: DataFrame, recency: Sequence[str]) -> None:
         """Upsert each key's latest row by the ``recency`` columns, unless the stored row is as late."""
         latest = latest_per_key(rows.select(*self.columns), self.keys, recency)
-        stored = self.read().select(*self.keys, F.struct(*recency).alias("_stored"))
-        is_later = F.col("_stored").isNull() | (F.struct(*recency) > F.col("_stored"))
-        self.upsert(latest.join(stored, self.keys, "left").where(is_later))
+        stored = F.col("stored")
+        is_later = stored.isNull() | (F.struct(*recency) > F.struct(*(stored[name] for name in recency)))
+        self.upsert(self.with_stored(latest).where(is_later))
 
     def superseded_folders(self) -> list[str]:
         """Folders from before the latest snapshot, which a retention job may remove once unread."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyloom.sources.filesystem import exists
+from tallyloom.workspace import checkpoint_and_measure
 
 
 def write_result(
@@ -38,15 +39,16 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(_struct(schema)).alias("row")).select("row.*").limit(0)
 
 
-def not_yet_stored(rows: DataFrame, stored: DataFrame, id_column: str) -> DataFrame:
-    """The rows whose id is not stored. They are read twice.
+def not_yet_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose integer keys are not stored.
 
-    Only the range of ids in ``rows`` is looked up. Where ids rise with time, Parquet's statistics
-    skip the older part of the stored table.
+    Only the range of keys in ``rows`` is looked up. Where keys rise with time, folder names and
+    Parquet's statistics skip the older part of the stored table.
     """
-    lowest, highest = rows.agg(F.min(id_column), F.max(id_column)).first()
-    in_range = stored.where(F.col(id_column).between(F.lit(lowest), F.lit(highest)))
-    return rows.join(in_range.select(id_column), id_column, "left_anti")
+    batch, *ranges = checkpoint_and_measure(rows, *(F.struct(F.min(key), F.max(key)) for key in keys))
+    for key, (lowest, highest) in zip(keys, ranges, strict=True):
+        stored = stored.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+    return batch.join(stored, list(keys), "left_anti")
 
 
 def _struct(schema: StructType | str) -> StructType:

@@ -44,8 +44,8 @@ class ReadingsIngest(ReadingsJob):
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         self.store.merge(self.readings(batch))
-        rejected = checkpoint(rejected_lines(classify_lines(batch, self.cities)).distinct())
-        append_rows(not_yet_stored(rejected, self.quarantine(), "line_id"), self.quarantine_path)
+        rejected = rejected_lines(classify_lines(batch, self.cities)).distinct()
+        append_rows(not_yet_stored(rejected, self.quarantine(), ["line_id"]), self.quarantine_path)
 
     def result(self) -> DataFrame:
         observed_on = F.make_date("year", "month", "day").alias("observed_on")
@@ -95,9 +95,9 @@ class CityDailySummary(ReadingsJob):
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         on_time = F.datediff(F.to_date("arrived_at"), "observed_on") <= self.grace_days
         timely = F.when(on_time, F.col("temperature")).alias("timely")
-        readings = checkpoint(self.readings(batch).select("line_id", *_CITY_DAY, timely).distinct())
+        readings = self.readings(batch).select("line_id", *_CITY_DAY, timely).distinct()
         counted = read_stored(self.spark, self.counted_path, "line_id bigint")
-        fresh = not_yet_stored(readings, counted, "line_id")
+        fresh = not_yet_stored(readings, counted, ["line_id"])
         # The sums go first and only once. Ids that a stop keeps from being noted are noted on the repeat.
         if self.days.version() < batch_id:
             self.days.upsert(self._added_to_stored(fresh), version=batch_id)
@@ -115,13 +115,13 @@ class CityDailySummary(ReadingsJob):
             F.max("timely").alias("high"),
             F.sum("timely").alias("more_total"),
         )
-        return added.join(self.days.read(), _CITY_DAY, "left").selectExpr(
+        return self.days.with_stored(added).selectExpr(
             *_CITY_DAY,
-            "coalesce(n_on_time, 0) + more_on_time AS n_on_time",
-            "coalesce(n_late, 0) + more_late AS n_late",
-            "least(min_temperature, low) AS min_temperature",
-            "greatest(max_temperature, high) AS max_temperature",
-            "coalesce(total, 0) + coalesce(more_total, 0) AS total",
+            "coalesce(stored.n_on_time, 0) + more_on_time AS n_on_time",
+            "coalesce(stored.n_late, 0) + more_late AS n_late",
+            "least(stored.min_temperature, low) AS min_temperature",
+            "greatest(stored.max_temperature, high) AS max_temperature",
+            "coalesce(stored.total, 0) + coalesce(more_total, 0) AS total",
         )
 
 

@@ -64,7 +64,7 @@ def temperature_outliers(readings: DataFrame, spreads: int = 3, min_readings: in
     columns = ["line_id", "city_code", "observed_on", "temperature"]
     distinct = with_date_parts(checkpoint(readings.select(*columns).distinct()), "observed_on")
     quartiles = values_at_ranks(distinct, SEASON, "temperature", q1=lambda n: n / 4, q3=lambda n: n * 3 / 4)
-    reliable = checkpoint(quartiles.where(F.col("n") >= min_readings))
+    reliable = quartiles.where(F.col("n") >= min_readings)
     margin = (F.col("q3").cast("bigint") - F.col("q1")) * spreads
     is_usual = F.col("temperature").between(F.col("q1") - margin, F.col("q3") + margin)
     return lookup_join(distinct, reliable, SEASON, "drop").where(~is_usual).select(*columns, "q1", "q3")

@@ -7,14 +7,16 @@ can be applied again, also after a stop, without changing anything.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.operators.aggregates import count_by_key
 from tallyloom.operators.records import with_date_parts
 from tallyloom.sources.keyed_table import KeyedTable
 from tallyloom.sources.results import append_rows, not_yet_stored, read_stored, write_result
 from tallyloom.weather.peaks import daily_peak
-from tallyloom.workspace import checkpoint
 
 READING_COLUMNS = ("year", "month", "day", "city_code", "location", "temperature")
 
+_WRITERS_PER_YEAR = 16
+
 
 def write_by_year(readings: DataFrame, path: str) -> DataFrame:
     """Replace a table by the readings, in one folder per year, and return what is stored."""
@@ -34,17 +36,23 @@ class YearStore:
         self.path = path
 
     def read(self) -> DataFrame:
-        """All stored readings."""
+        """The readings stored by now. Later merges do not affect the result."""
         return read_stored(self.spark, self.path, self.SCHEMA)
 
-    def merge(self, readings: DataFrame) -> DataFrame:
-        """Add the readings that are not stored yet, as new files in their years, and return them."""
+    def merge(self, readings: DataFrame) -> None:
+        """Add the readings that are not stored yet, as new files in their years."""
         typed = with_date_parts(readings, "observed_on").select("line_id", *READING_COLUMNS)
-        batch = checkpoint(typed.distinct())
-        years = batch.agg(F.collect_set("year")).first()[0]
-        added = not_yet_stored(batch, self.read().where(F.col("year").isin(years)), "line_id")
+        added = not_yet_stored(typed.distinct(), self.read(), ["line_id", "year"])
         append_rows(_arrange_by_year(added), self.path, ["year"])
-        return added
+
+    def backfill(self, readings: DataFrame) -> DataFrame:
+        """As ``merge``, but also tell each year's earlier, added and total rows and its highest reading."""
+        before = count_by_key(self.read(), ["year"], "earlier_rows")
+        self.merge(readings)
+        totals = F.count("*").alias("total_rows"), F.max("temperature").alias("max_temperature")
+        years = self.read().groupBy("year").agg(*totals).join(before, "year", "left").fillna(0)
+        added_rows = (F.col("total_rows") - F.col("earlier_rows")).alias("added_rows")
+        return years.select("year", "earlier_rows", added_rows, "total_rows", "max_temperature")
 
 
 class DailyPeakStore:
@@ -92,6 +100,7 @@ class CorrectionStore:
 
 
 def _arrange_by_year(readings: DataFrame) -> DataFrame:
-    """Bring each year's rows together in order; adaptive execution splits a large year into many files."""
-    by_year = readings.hint("rebalance", "year")
+    """Gather each year's rows into a few ordered files; adaptive execution splits a large year further."""
+    writer = F.spark_partition_id() % _WRITERS_PER_YEAR
+    by_year = readings.withColumn("_writer", writer).hint("rebalance", "year", "_writer").drop("_writer")
     return by_year.sortWithinPartitions("year", "month", "day", F.desc("temperature"))
