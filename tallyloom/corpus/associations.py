@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.text import WORD_PATTERN, words
 from tallyloom.operators.aggregates import count_by_key, sum_by_key
-from tallyloom.operators.joins import lookup_join, skew_join
+from tallyloom.operators.joins import checkpoint_counts, lookup_join
 from tallyloom.operators.pairs import canonical_pairs, list_pairs
 from tallyloom.operators.records import evaluate_once
-from tallyloom.workspace import checkpoint
+from tallyloom.workspace import checkpoint, checkpoint_and_measure
 
 
 def word_collocations(lines: DataFrame, min_count: int = 5) -> DataFrame:
@@ -16,16 +16,17 @@ def word_collocations(lines: DataFrame, min_count: int = 5) -> DataFrame:
     split = evaluate_once(lines.select(words("line").alias("words")), ["words"])
     followers = F.posexplode(F.slice("words", 2, F.size("words"))).alias("index", "second_word")
     adjacent = split.select("words", followers).withColumn("first_word", F.get("words", F.col("index")))
-    pairs = checkpoint(count_by_key(adjacent, ["first_word", "second_word"]))
+    counted = count_by_key(adjacent, ["first_word", "second_word"])
+    pairs, n_pairs = checkpoint_and_measure(counted, F.sum("count"))
 
-    frequent = pairs.where(F.col("count") >= min_count)
-    with_totals = frequent
+    is_frequent = F.col("count") >= min_count
+    frequent = pairs.where(is_frequent)
     for word, total in (("first_word", "n_starting"), ("second_word", "n_ending")):
-        totals = sum_by_key(pairs, [word], "count", total).where(F.col(total) >= min_count)
-        with_totals = skew_join(with_totals, totals, [word])
-    n_pairs = pairs.agg(F.sum("count")).scalar()
-    lift = (F.col("count") / F.col("n_starting")) * (n_pairs / F.col("n_ending"))
-    return with_totals.select("first_word", "second_word", "count", lift.alias("lift"))
+        per_word = pairs.groupBy(word).agg(F.sum("count").alias(total), F.count_if(is_frequent).alias("uses"))
+        totals, hot = checkpoint_counts(per_word.where("uses > 0"), [word], "uses")
+        frequent = hot.join(frequent, totals.drop("uses"), [word])
+    lift = (F.col("count") / F.col("n_starting")) * (F.lit(n_pairs) / F.col("n_ending"))
+    return frequent.select("first_word", "second_word", "count", lift.alias("lift"))
 
 
 def frequent_word_pairs(lines: DataFrame, one_line_in: int = 1000) -> DataFrame:

@@ -15,7 +15,7 @@ from tallyloom.operators.aggregates import count_by_key, sum_by_key
 from tallyloom.operators.ordering import running_totals
 from tallyloom.operators.ranking import top_n_per_group
 from tallyloom.operators.records import evaluate_once, tokenize
-from tallyloom.workspace import checkpoint
+from tallyloom.workspace import checkpoint, checkpoint_and_measure
 
 
 def word_count(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -76,9 +76,9 @@ def top_words_per_folder(lines: DataFrame, n: int = 20) -> DataFrame:
 
 def word_frequency_ranks(lines: DataFrame) -> DataFrame:
     """Every word's ``place`` by frequency, and the share of the corpus covered up to that place."""
-    counts = checkpoint(word_count(lines))
+    counts, n_words = checkpoint_and_measure(word_count(lines), F.sum("count"))
     ranked = running_totals(counts, [F.desc("count"), "word"], place=F.lit(1), running_count=F.col("count"))
-    return ranked.withColumn("coverage", F.col("running_count") / counts.agg(F.sum("count")).scalar())
+    return ranked.withColumn("coverage", F.col("running_count") / F.lit(n_words))
 
 
 def trending_words(lines: DataFrame, n: int = 10, min_count: int = 5) -> DataFrame:

@@ -9,8 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.friends.lists import both_ways, mentions, other_friends
-from tallyloom.operators.aggregates import count_by_key, sum_by_key
+from tallyloom.friends.lists import both_ways, link_bounds, other_friends
+from tallyloom.operators.aggregates import count_by_key
 from tallyloom.operators.joins import HotKeys, checkpoint_counts, skew_join
 from tallyloom.workspace import scratch_table
 
@@ -90,13 +90,10 @@ class FriendGraph:
 def _with_ids(adjacency: DataFrame) -> tuple[DataFrame, DataFrame, HotKeys]:
     """The numbered people, who lists whom by those numbers, and the hubs among them."""
     lists = adjacency.select("person", other_friends().alias("friends"))
-    # A name has no more links than its mentions plus the lengths of its own lists.
-    ends = mentions(lists).withColumn("n", F.lit(1)).union(lists.select("person", F.size("friends")))
-    ordered = sum_by_key(ends, ["person"], "n", "n").orderBy("person")
-    numbered = ordered.withColumn("id", F.monotonically_increasing_id())
-    counted, hub_names = checkpoint_counts(numbered, ["person"], "n")
+    numbered = link_bounds(lists).orderBy("person").withColumn("id", F.monotonically_increasing_id())
+    counted, hub_names = checkpoint_counts(numbered, ["person"], "max_links")
     people = counted.select("id", "person")
 
     owned = hub_names.join(lists, people, ["person"]).selectExpr("id AS src", "explode(friends) AS person")
     listed = hub_names.join(owned, people, ["person"]).selectExpr("src", "id AS dst")
-    return people, listed, HotKeys.from_counts(counted, ["id"], "n") if hub_names else HotKeys()
+    return people, listed, HotKeys.from_counts(counted, ["id"], "max_links") if hub_names else HotKeys()

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import pieces
-from tallyloom.operators.aggregates import count_by_key
+from tallyloom.operators.aggregates import count_by_key, sum_by_key
 from tallyloom.operators.ordering import running_totals
 from tallyloom.operators.pairs import canonical_pairs
 from tallyloom.operators.records import evaluate_once
@@ -49,9 +49,11 @@ def links(adjacency: DataFrame) -> DataFrame:
     return canonical_pairs(listed, "person", "friend", PAIR).distinct()
 
 
-def mentions(adjacency: DataFrame) -> DataFrame:
-    """One ``person`` row per occurrence of a name, as owner or as friend."""
-    return adjacency.select(F.explode(F.array_prepend("friends", F.col("person"))).alias("person"))
+def link_bounds(adjacency: DataFrame) -> DataFrame:
+    """Every name as ``person``, with the number of listings by or of it: an upper bound, ``max_links``."""
+    own = adjacency.select("person", F.size("friends").alias("n"))
+    others = adjacency.select(F.explode("friends").alias("person"), F.lit(1).alias("n"))
+    return sum_by_key(own.unionByName(others), ["person"], "n", "max_links")
 
 
 def both_ways(pairs: DataFrame, first: str, second: str) -> DataFrame:

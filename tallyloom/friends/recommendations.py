@@ -8,7 +8,8 @@ they are shuffled.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.friends.lists import PAIR, both_ways, circles, counted_lines, listings
+from tallyloom.friends.cohorts import split_long_lines
+from tallyloom.friends.lists import PAIR, both_ways, circles, counted_lines, link_bounds, listings
 from tallyloom.operators.joins import with_group_size
 from tallyloom.operators.pairs import canonical_pairs, group_pairs, list_pairs
 from tallyloom.operators.ranking import top_n_per_group
@@ -26,25 +27,23 @@ def candidate_pairs(adjacency: DataFrame) -> DataFrame:
     return canonical_pairs(pairs, "left", "right", PAIR)
 
 
-def tagged_pairs(direct: DataFrame, candidates: DataFrame, copies: str | None = None) -> DataFrame:
-    """Direct pairs with ``indirect`` 0 and candidate pairs with ``indirect`` 1, in one table.
-
-    If a column counts the ``copies`` that a candidate row stands for, that count takes the place of the 1.
-    """
-    weighted = candidates.withColumn("indirect", F.col(copies) if copies else F.lit(1))
-    return direct.withColumn("indirect", F.lit(0)).unionByName(weighted, allowMissingColumns=True)
+def tagged_pairs(direct: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Direct pairs with ``indirect`` 0 and candidate pairs with ``indirect`` 1, in one table."""
+    return direct.withColumn("indirect", F.lit(0)).unionByName(
+        candidates.withColumn("indirect", F.lit(1)), allowMissingColumns=True
+    )
 
 
-def sum_unless_direct(tagged: DataFrame, *measures: Column) -> DataFrame:
-    """Sum each pair's tags as ``mutual_friends``, and drop the pairs that have a direct row.
+def sum_unless_direct(tagged: DataFrame, *measures: Column, weight: str = "indirect") -> DataFrame:
+    """Sum each pair's tags, or another ``weight``, as ``mutual_friends``; drop pairs with a direct row.
 
     One shuffle does the work of both an aggregation and an anti-join. Further aggregates over a pair's
     rows can be passed as ``measures``.
     """
     summed = tagged.groupBy(*PAIR).agg(
-        F.sum("indirect").alias("mutual_friends"), *measures, F.min("indirect").alias("indirect")
+        F.sum(weight).alias("mutual_friends"), *measures, F.min("indirect").alias("indirect")
     )
-    return summed.where(F.col("indirect") > 0).drop("indirect")
+    return summed.where(F.col("indirect") == 1).drop("indirect")
 
 
 def exclude_direct_pairs(candidates: DataFrame, direct: DataFrame) -> DataFrame:
@@ -60,14 +59,30 @@ def friend_recommendations(adjacency: DataFrame, max_list_length: int | None = N
 
     With ``max_list_length``, longer lists suggest nobody, but still show who is a friend already.
     """
-    return sum_unless_direct(_tagged_lines(adjacency, max_list_length))
+    lines = counted_lines(adjacency)
+    suggesting = lines if max_list_length is None else lines.where(F.size("friends") <= max_list_length)
+    return sum_unless_direct(tagged_pairs(direct_pairs(lines), candidate_pairs(suggesting)), weight="copies")
 
 
 def top_recommendations(adjacency: DataFrame, n: int = 5) -> DataFrame:
-    """Each person's ``n`` best candidates, with the smallest name that lists both as ``via``."""
-    tagged = _tagged_lines(adjacency).where("person_a != person_b")
-    pairs = sum_unless_direct(tagged, F.min("via").alias("via"))
-    suggestions = both_ways(pairs.toDF("person", "candidate", "mutual_friends", "via"), "person", "candidate")
+    """Each person's ``n`` best candidates, with the smallest name that lists both as ``via``.
+
+    Very long lists are not expanded. Of the people who share only such lists with a person, the best
+    ``n`` strangers are among the best ``n + 1`` plus as many as the person has links.
+    """
+    lines, short_lines, cohorts = split_long_lines(adjacency)
+    candidates = candidate_pairs(short_lines)
+    if cohorts:
+        best = cohorts.best_partners(link_bounds(lines).withColumn("n_wanted", F.col("max_links") + n + 1))
+        chosen = canonical_pairs(best, "person", "candidate", PAIR).withColumn("copies", F.lit(0))
+        candidates = candidates.unionByName(chosen, allowMissingColumns=True)
+    tagged = tagged_pairs(direct_pairs(lines), candidates).where("person_a != person_b")
+    pairs = sum_unless_direct(tagged, F.min("via").alias("via"), weight="copies")
+    if cohorts:
+        pairs = cohorts.with_long_scores(checkpoint(pairs)).selectExpr(
+            *PAIR, "mutual_friends + long_score AS mutual_friends", "least(via, long_via) AS via"
+        )
+    suggestions = both_ways(pairs, *PAIR).withColumnsRenamed({"person_a": "person", "person_b": "candidate"})
     top = top_n_per_group(suggestions, ["person"], "mutual_friends", "candidate", n)
     return top.select("person", "place", "candidate", "mutual_friends", "via")
 
@@ -102,9 +117,3 @@ def weighted_recommendations(adjacency: DataFrame) -> DataFrame:
         "weighted_score",
         "mutual_friends / (memberships - mutual_friends) AS jaccard",
     )
-
-
-def _tagged_lines(adjacency: DataFrame, max_list_length: int | None = None) -> DataFrame:
-    lines = counted_lines(adjacency)
-    suggesting = lines if max_list_length is None else lines.where(F.size("friends") <= max_list_length)
-    return tagged_pairs(direct_pairs(lines), candidate_pairs(suggesting), "copies")

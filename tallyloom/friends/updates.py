@@ -7,12 +7,11 @@ whole new list. Updates are ordered by ``changed_at``, then by ``update_id``.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.friends.lists import PAIR, circles, other_friends
-from tallyloom.friends.recommendations import direct_pairs, friend_recommendations
+from tallyloom.friends.lists import circles, other_friends
 from tallyloom.functions.dates import epoch_seconds
 from tallyloom.operators.aggregates import latest_per_key, sum_by_key
 from tallyloom.operators.joins import skew_join
-from tallyloom.operators.ordering import next_per_group, running_total_per_group, running_totals
+from tallyloom.operators.ordering import next_per_group, running_total_per_group
 from tallyloom.workspace import checkpoint
 
 RECENCY = ("changed_at", "update_id")
@@ -50,23 +49,6 @@ def friendship_history(adjacency: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def recommendation_backtest(adjacency: DataFrame, updates: DataFrame) -> DataFrame:
-    """Per score, the share of recommended pairs of which one listed the other in any later update."""
-    recommended = friend_recommendations(adjacency).where("person_a != person_b")
-    formed = direct_pairs(updates).distinct().withColumn("formed", F.lit(True))
-    scores = (
-        recommended.join(formed, list(PAIR), "left")
-        .groupBy("mutual_friends")
-        .agg(F.count("*").alias("n_pairs"), F.count("formed").alias("n_formed"))
-    )
-    summed = running_totals(
-        scores, [F.desc("mutual_friends")], pairs_so_far=F.col("n_pairs"), formed_so_far=F.col("n_formed")
-    )
-    return summed.selectExpr(
-        *scores.columns, "n_formed / n_pairs AS hit_rate", "formed_so_far / pairs_so_far AS hit_rate_at_least"
-    )
-
-
 def _listed_periods(adjacency: DataFrame, updates: DataFrame) -> DataFrame:
     """One row per version of a list and friend in it, from ``changed_at`` until ``replaced_at``."""
     versions = checkpoint(latest_per_key(dated_updates(updates), ["person", "changed_at"], ["update_id"]))

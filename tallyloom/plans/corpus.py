@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.corpus import associations, counts, index, jobs, sketches, topics
+from tallyloom.operators.partitioning import spread
 from tallyloom.plans.inputs import text_lines
 from tallyloom.sources import replay
 from tallyloom.sources.tables import read_table
@@ -25,7 +26,7 @@ def word_count_merge(spark: SparkSession, tables: str, cutoff: str = "2024-10-01
 
 def word_count_by_language(spark: SparkSession, tables: str) -> DataFrame:
     """Occurrences and document counts of each word per language."""
-    return counts.word_count_by_language(read_table(spark, tables, "documents"))
+    return counts.word_count_by_language(spread(read_table(spark, tables, "documents")))
 
 
 def word_count_folded(spark: SparkSession, tables: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.friends import (
+    backtest,
     distances,
     embeddings,
     groups,
@@ -88,7 +89,7 @@ def friendship_history(spark: SparkSession, tables: str) -> DataFrame:
 
 def recommendation_backtest(spark: SparkSession, tables: str) -> DataFrame:
     """How often recommended pairs later became friends, by their score."""
-    return updates.recommendation_backtest(inputs.adjacency(spark, tables), inputs.updates(spark, tables))
+    return backtest.recommendation_backtest(inputs.adjacency(spark, tables), inputs.updates(spark, tables))
 
 
 def friend_link_prediction(spark: SparkSession, tables: str, learn_before: str = "2025-03-01") -> DataFrame:

@@ -26,6 +26,8 @@ BROADCAST_BYTES = Setting("spark.tallyloom.broadcastBytes", 64 * 1024 * 1024)
 HOT_KEY_ROWS = Setting("spark.tallyloom.hotKeyRows", 50_000)
 # A list with more items than this is cut into tiles before its pairs are formed.
 TILE_ITEMS = Setting("spark.tallyloom.tileItems", 128)
+# A friend list with more names than this is expanded into pairs only if the result consists of them.
+LONG_LIST_ITEMS = Setting("spark.tallyloom.longListItems", 4096)
 
 
 def task_count(spark: SparkSession) -> int:

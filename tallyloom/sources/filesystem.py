@@ -1,7 +1,12 @@
 """Questions about paths on any file system that Spark can read. Nothing here changes a file."""
 
+import re
+
 from pyspark.sql import SparkSession
 
+# What Spark leaves in an output folder: part files, markers, checksums and ``column=value`` folders.
+_OUTPUT_NAME = re.compile(r"\.?(part-|_)|\.spark-staging|\w+=")
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
@@ -35,6 +40,13 @@ def require_separate(spark: SparkSession, output_path: str, *input_paths: str) -
             raise ValueError(f"The output {output_path} overlaps the input {input_path}")
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but a job's output, so that a mistyped path destroys nothing."""
+    foreign = [name for name in child_names(spark, path) if not _OUTPUT_NAME.match(name)]
+    if foreign:
+        raise FileExistsError(f"{path} holds {foreign[0]}, which is no earlier output")
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyloom.sources.filesystem import exists
+from tallyloom.sources.filesystem import exists, require_replaceable
 from tallyloom.workspace import checkpoint_and_measure
 
 
@@ -18,6 +18,8 @@ def write_result(
 
     The mode ``overwrite`` replaces earlier output, and ``errorifexists`` refuses to.
     """
+    if mode == "overwrite":
+        require_replaceable(rows.sparkSession, path)
     rows.write.option("partitionOverwriteMode", "static").parquet(path, mode, list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 

@@ -6,6 +6,7 @@ tiles, where a few matrix products give the sums for all of a tile's pairs at on
 
 import math
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -13,84 +14,86 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.operators.pairs import deal_to_tiles
-from tallyloom.workspace import checkpoint
+from tallyloom.operators.pairs import canonical_pairs, deal_to_tiles
+from tallyloom.settings import task_count
+from tallyloom.workspace import checkpoint_and_measure
 
 # The tile function travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_TILE = ("tile_row", "tile_column")
 _SCHEMA = "left string, right string, n_days bigint, correlation double"
+_DAYS_PER_SLICE = 2048
 # Where the variance is a smaller share of the sum of squares, the one-pass formula loses digits.
 _WELL_CONDITIONED = 1e-3
 
 
-def city_correlations(peaks: DataFrame, min_days: int = 10, cities_per_block: int = 96) -> DataFrame:
+def city_correlations(peaks: DataFrame, min_days: int = 10, cities_per_block: int = 48) -> DataFrame:
     """The Pearson correlation of daily anomalies for every two cities with ``min_days`` days in common.
 
     An anomaly is a peak minus the city's mean peak in that month of the year. The correlation is null
     if either city's anomalies are constant over the common days.
     """
+    series, n_cities = checkpoint_and_measure(_anomaly_series(peaks), F.count("*"))
+    n_blocks = max(1, math.ceil(n_cities / cities_per_block))
+    dealt = deal_to_tiles(series, "city_code", F.lit(n_blocks))
+    tiles = dealt.repartition(task_count(peaks.sparkSession), *_TILE).groupBy(*_TILE)
+    pairs = tiles.applyInPandas(lambda tile: _correlate_tile(tile, min_days), _SCHEMA)
+    return canonical_pairs(pairs, "left", "right", ["city_a", "city_b"])
+
+
+def _anomaly_series(peaks: DataFrame) -> DataFrame:
+    """One row per city, with its ``days`` and their ``anomalies``; the calendar bounds its size."""
     season = Window.partitionBy("city_code", F.month("observed_on"))
     n_days, total = F.count("*").over(season), F.sum("peak").over(season)
     # One division of exact integers, so that equal anomalies of different months are equal doubles.
     anomaly = (F.col("peak") * n_days - total) / n_days
-    series = checkpoint(
-        peaks.select("city_code", F.unix_date("observed_on").alias("day"), anomaly.alias("anomaly"))
+    return (
+        peaks.repartition("city_code")
+        .select("city_code", F.unix_date("observed_on").alias("day"), anomaly.alias("anomaly"))
         .groupBy("city_code")
         .agg(F.collect_list(F.struct("day", "anomaly")).alias("series"))
         .selectExpr("city_code", "series.day AS days", "series.anomaly AS anomalies")
     )
-    n_blocks = max(1, math.ceil(series.count() / cities_per_block))
-    tiles = deal_to_tiles(series, "city_code", F.lit(n_blocks)).groupBy("tile_row", "tile_column")
-    return tiles.applyInPandas(lambda tile: _correlate_tile(tile, min_days), _SCHEMA).select(
-        F.greatest("left", "right").alias("city_a"),
-        F.least("left", "right").alias("city_b"),
-        "n_days",
-        "correlation",
-    )
 
 
 def _correlate_tile(tile: pd.DataFrame, min_days: int) -> pd.DataFrame:
-    values, present = _city_by_day(tile)
-    counts = present @ present.T
-    on_left = tile["on_left"].to_numpy()
-    if tile["tile_row"].iat[0] == tile["tile_column"].iat[0]:
-        wanted = np.tri(len(tile), k=-1, dtype=bool)
-    else:
-        wanted = np.outer(on_left, ~on_left)
-    left, right = np.nonzero(wanted & (counts >= max(min_days, 1)))
-
-    # Entry (i, j) sums city i over the days that it shares with city j.
-    sums, squares = values @ present.T, (values * values) @ present.T
+    # Entry (i, j) of each matrix sums over the days that city i shares with city j.
+    counts, sums, squares, products = sum(
+        np.stack([present @ present.T, values @ present.T, values**2 @ present.T, values @ values.T])
+        for values, present in _slices_of_days(tile)
+    )
     with np.errstate(divide="ignore", invalid="ignore"):
         spreads = squares - sums * sums / counts
-        correlations = (values @ values.T - sums * sums.T / counts) / np.sqrt(spreads * spreads.T)
+        correlations = (products - sums * sums.T / counts) / np.sqrt(spreads * spreads.T)
+
+    on_left = tile["on_left"].to_numpy()
+    is_diagonal = tile["tile_row"].iat[0] == tile["tile_column"].iat[0]
+    wanted = np.tri(len(tile), k=-1, dtype=bool) if is_diagonal else np.outer(on_left, ~on_left)
+    wanted &= counts >= max(min_days, 1)
     sound = spreads > _WELL_CONDITIONED * squares
-    doubtful = ~(sound & sound.T)[left, right]
-    for i, j in zip(left[doubtful], right[doubtful], strict=True):
-        common = present[i] * present[j] > 0
-        correlations[i, j] = _two_pass_correlation(values[i, common], values[j, common])
-
-    codes = tile["city_code"].to_numpy()
-    return pd.DataFrame(
-        {
-            "left": codes[left],
-            "right": codes[right],
-            "n_days": counts[left, right].astype(np.int64),
-            "correlation": np.clip(correlations[left, right], -1, 1),
-        }
-    )
+    for i, j in np.argwhere(wanted & ~(sound & sound.T)):
+        correlations[i, j] = _two_pass_correlation(tile.iloc[i], tile.iloc[j])
+
+    left, right = (tile["city_code"].to_numpy()[side] for side in np.nonzero(wanted))
+    measures = {"n_days": counts[wanted].astype(np.int64), "correlation": correlations[wanted].clip(-1, 1)}
+    return pd.DataFrame({"left": left, "right": right} | measures)
 
 
-def _city_by_day(tile: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Two matrices of cities by days: the anomalies, 0 where missing, and 1 where there is one."""
+def _slices_of_days(tile: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Matrices of cities by some days at a time: the anomalies, 0 where missing, and 1 where present."""
     days, columns = np.unique(np.concatenate(tile["days"].tolist()), return_inverse=True)
     rows = np.repeat(np.arange(len(tile)), tile["days"].map(len))
-    values, present = np.zeros((2, len(tile), len(days)))
-    values[rows, columns] = np.concatenate(tile["anomalies"].tolist())
-    present[rows, columns] = 1
-    return values, present
-
-
-def _two_pass_correlation(x: np.ndarray, y: np.ndarray) -> float:
+    anomalies = np.concatenate(tile["anomalies"].tolist())
+    for start in range(0, len(days), _DAYS_PER_SLICE):
+        inside = (start <= columns) & (columns < start + _DAYS_PER_SLICE)
+        cells = rows[inside], columns[inside] - start
+        values, present = np.zeros((2, len(tile), _DAYS_PER_SLICE))
+        values[cells], present[cells] = anomalies[inside], 1
+        yield values, present
+
+
+def _two_pass_correlation(one: pd.Series, other: pd.Series) -> float:
+    _, in_one, in_other = np.intersect1d(one["days"], other["days"], return_indices=True)
+    x, y = one["anomalies"][in_one], other["anomalies"][in_other]
     return np.corrcoef(x, y)[0, 1] if np.ptp(x) > 0 and np.ptp(y) > 0 else np.nan

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.friends.lists import parse_adjacency
-from tallyloom.settings import BROADCAST_BYTES, HOT_KEY_ROWS, TILE_ITEMS
+from tallyloom.settings import BROADCAST_BYTES, HOT_KEY_ROWS, LONG_LIST_ITEMS, TILE_ITEMS
 from tallyloom.sources.tables import SCHEMAS, table_path
 
 # With these settings, small tables take the paths that are meant for huge ones.
@@ -20,6 +20,7 @@ AS_IF_HUGE = {
     BROADCAST_BYTES.key: 0,
     HOT_KEY_ROWS.key: 4,
     TILE_ITEMS.key: 2,
+    LONG_LIST_ITEMS.key: 5,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
 }

@@ -98,6 +98,15 @@ def test_a_job_never_replaces_its_own_input(tmp_path, command, given, output):
     assert (tmp_path / "in/lists.txt").exists()
 
 
+@pytest.mark.parametrize("command", ["monthly-first-days", "write-by-year"])
+@pytest.mark.parametrize("name", ["thesis.txt", ".profile"])
+def test_a_job_replaces_nothing_but_earlier_output(weather_paths, command, name):
+    write_files(weather_paths[2], {name: "keep"})
+    with pytest.raises(FileExistsError, match=name):
+        run(command, *weather_paths)
+    assert (weather_paths[2] / name).exists()
+
+
 def test_recommendations_are_ordered_by_their_joined_key(tmp_path):
     write_files(tmp_path, {"lists.txt": "x c-b a\ny c b-a\nz c! a\nz c! a", "out/part-9": "stale\n"})
     run("friend-recommendations", tmp_path / "lists.txt", tmp_path / "out")
