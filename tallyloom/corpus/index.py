@@ -1,10 +1,14 @@
 """Which words stand in which file. A file is a pair of ``folder`` and ``file_name``."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.corpus.counts import word_count
 from tallyloom.functions.text import words
+from tallyloom.operators.aggregates import count_by_key
 from tallyloom.operators.joins import with_group_size
 from tallyloom.operators.ordering import running_total_per_group
 from tallyloom.operators.ranking import top_n_per_group
@@ -16,21 +20,36 @@ FILE = ("folder", "file_name")
 def inverted_index(lines: DataFrame) -> DataFrame:
     """Per word and file, the word's ascending ``positions``, counted from 1 through the file's lines.
 
-    A large file is numbered by many tasks; only the positions of one word in it come together.
+    The rows are in word order. A large file is numbered by many tasks; only the positions of one word
+    in it come together.
     """
-    numbered = running_total_per_group(
-        lines.select(*FILE, "line_id", "line").where(F.col("line").isNotNull()),
-        FILE,
-        ["line_id"],
-        F.size(words("line")),
-        "last_position",
-    ).withColumn("words", words("line"))
-    first_position = F.col("last_position") - F.size("words") + 1
-    occurrences = numbered.select(*FILE, first_position.alias("start"), F.posexplode("words"))
-    positions = F.sort_array(F.collect_list(F.col("start") + F.col("pos")))
-    return occurrences.groupBy(F.col("col").alias("word"), *FILE).agg(
-        F.count("*").alias("count"), positions.alias("positions")
+    present = lines.select(*FILE, "line_id", "line").where(F.col("line").isNotNull())
+    numbered = running_total_per_group(present, FILE, ["line_id"], F.size(words("line")), "last_position")
+    occurrences = (
+        numbered.withColumn("words", words("line"))
+        .withColumn("first_position", F.col("last_position") - F.size("words") + 1)
+        .select(*FILE, "first_position", F.posexplode("words").alias("offset", "word"))
+        .select("word", *FILE, (F.col("first_position") + F.col("offset")).alias("position"))
+    )
+    # One shuffle by range serves both the grouping and the order.
+    entries = occurrences.repartitionByRange("word", *FILE).groupBy("word", *FILE)
+    positions = F.sort_array(F.collect_list("position")).alias("positions")
+    return entries.agg(F.count("*").alias("count"), positions).sortWithinPartitions("word", *FILE)
+
+
+def find_phrase(index: DataFrame, phrase: Sequence[str]) -> DataFrame:
+    """Every file and ``position`` at which the given words start in a row, from an inverted index."""
+    if not phrase:
+        raise ValueError("A phrase needs at least one word")
+    # Each occurrence votes for the position at which the phrase would have to start.
+    votes = (
+        index.where(F.col("word") == word)
+        .select(*FILE, F.explode("positions").alias("position"))
+        .withColumn("position", F.col("position") - offset)
+        for offset, word in enumerate(phrase)
     )
+    starts = count_by_key(reduce(DataFrame.unionByName, votes), [*FILE, "position"])
+    return starts.where(F.col("count") == len(phrase)).drop("count")
 
 
 def file_keywords(lines: DataFrame, n: int = 5) -> DataFrame:
@@ -42,6 +61,6 @@ def file_keywords(lines: DataFrame, n: int = 5) -> DataFrame:
         .where(F.col("n_files") < n_files)
         .withColumn("score", F.col("count") * F.log(n_files / F.col("n_files")))
     )
-    # Scores that agree to nine decimals count as tied; ``round`` would take a slow decimal detour.
+    # Scores that agree to nine decimals count as tied, so that floating-point noise decides nothing.
     top = top_n_per_group(scored, FILE, F.rint(F.col("score") * 1e9), "word", n)
     return top.select(*FILE, "place", "word", "count", "score")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.corpus.counts import merge_counts, word_count
-from tallyloom.corpus.index import FILE, inverted_index
+from tallyloom.corpus.index import inverted_index
 from tallyloom.operators.ordering import sort_by_key
 from tallyloom.operators.records import format_keys
 from tallyloom.sources.filesystem import exists
@@ -50,7 +50,7 @@ def publish_merged_count(new_lines: DataFrame, earlier_path: str, output_path: s
 
 def publish_index(lines: DataFrame, path: str) -> DataFrame:
     """Store the inverted index in word order, so that looking up a word skips nearly all of it."""
-    return write_result(inverted_index(lines).orderBy("word", *FILE), path)
+    return write_result(inverted_index(lines), path)
 
 
 def write_by_folder(lines: DataFrame, path: str) -> None:

@@ -7,13 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tallyloom.corpus.counts import word_count
 from tallyloom.corpus.index import FILE
 from tallyloom.functions.text import fold_term
-from tallyloom.operators.aggregates import count_by_key, sum_by_key
+from tallyloom.operators.aggregates import count_by_key
 from tallyloom.operators.joins import lookup_join
+from tallyloom.operators.records import tokenize
 from tallyloom.settings import task_count
-from tallyloom.workspace import checkpoint
+from tallyloom.workspace import checkpoint, checkpoint_and_measure, scratch_table
 
 # Each training step looks at about this many files, so its cost does not grow with the corpus.
 _FILES_PER_STEP = 2000
@@ -31,12 +31,10 @@ def file_topics(
     stand in at least two files and at most half of them; commoner terms tell topics apart no better
     than rarer ones. A file that holds none of these terms gets equal weights.
     """
-    spellings = word_count(lines, FILE).withColumn("term", fold_term("word"))
-    counts = checkpoint(sum_by_key(spellings, [*FILE, "term"], "count", "count"))
-    files = checkpoint(counts.select(*FILE).distinct())
-    n_files = files.count()
-    vocabulary = _vocabulary(counts, n_files, n_terms)
-    size = vocabulary.count()
+    terms = tokenize(lines).withColumn("term", fold_term("word"))
+    counts = scratch_table(count_by_key(terms, [*FILE, "term"]))
+    files, n_files = checkpoint_and_measure(counts.select(*FILE).distinct(), F.count("*"))
+    vocabulary, size = checkpoint_and_measure(_vocabulary(counts, n_files, n_terms), F.count("*"))
 
     even_mix = F.array_repeat(F.lit(1 / n_topics), n_topics)
     if size == 0:
@@ -66,7 +64,7 @@ def _vocabulary(counts: DataFrame, n_files: int, n_terms: int) -> DataFrame:
     telling = spread.where(F.col("n_files").between(2, max(2, n_files // 2)))
     chosen = telling.orderBy(F.desc("n_files"), "term").limit(n_terms)
     terms = chosen.agg(F.sort_array(F.collect_list("term")).alias("terms"))
-    return checkpoint(terms.select(F.posexplode("terms").alias("index", "term")))
+    return terms.select(F.posexplode("terms").alias("index", "term"))
 
 
 def _count_vectors(counts: DataFrame, vocabulary: DataFrame, size: int) -> DataFrame:

@@ -7,11 +7,11 @@ whole new list. Updates are ordered by ``changed_at``, then by ``update_id``.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.friends.lists import circles, other_friends
-from tallyloom.functions.dates import epoch_seconds
-from tallyloom.operators.aggregates import latest_per_key, sum_by_key
+from tallyloom.friends.lists import other_friends
+from tallyloom.functions.dates import epoch_seconds, week_start
+from tallyloom.operators.aggregates import latest_per_key
 from tallyloom.operators.joins import skew_join
-from tallyloom.operators.ordering import next_per_group, running_total_per_group
+from tallyloom.operators.ordering import next_per_group, running_total_per_group, running_totals
 from tallyloom.workspace import checkpoint
 
 RECENCY = ("changed_at", "update_id")
@@ -30,14 +30,16 @@ def friendship_history(adjacency: DataFrame, updates: DataFrame) -> DataFrame:
     # A version opens and closes a period for each of its friends. Where the next version keeps the
     # friend, the closing and the opening cancel, which leaves just the two ends of each spell.
     ends = _listed_periods(adjacency, updates).selectExpr(
-        "person", "friend", "stack(2, changed_at, 1, replaced_at, -1) AS (at, change)"
+        "person", "friend", "stack(2, changed_at, true, replaced_at, false) AS (at, opens)"
     )
-    netted = sum_by_key(
-        ends.where("change = 1 OR at IS NOT NULL"), ["person", "friend", "at"], "change", "change"
+    moments = (
+        ends.where("opens OR at IS NOT NULL")
+        .groupBy("person", "friend", "at")
+        .agg(F.bool_or("opens").alias("opens"), F.bool_or(~F.col("opens")).alias("closes"))
     )
-    opens = F.col("change") > 0
+    opens = F.col("opens")
     numbered = running_total_per_group(
-        checkpoint(netted.where("change != 0")),
+        checkpoint(moments.where("opens != closes")),
         ["person", "friend"],
         [epoch_seconds(F.col("at"))],
         opens.cast("int"),
@@ -49,12 +51,26 @@ def friendship_history(adjacency: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def friendship_churn(history: DataFrame) -> DataFrame:
+    """Per week with a change, the listings that were added and dropped, and those in force at its end."""
+    changes = history.selectExpr("stack(2, valid_from, true, valid_to, false) AS (at, is_added)")
+    weeks = (
+        changes.where("is_added OR at IS NOT NULL")
+        .groupBy(week_start("at").alias("week_start"))
+        .agg(F.count_if("is_added").alias("n_added"), F.count_if(~F.col("is_added")).alias("n_dropped"))
+    )
+    # The starting lists have no week, so they come first in the running total.
+    summed = running_totals(checkpoint(weeks), ["week_start"], n_listed=F.expr("n_added - n_dropped"))
+    return summed.where(F.col("week_start").isNotNull())
+
+
 def _listed_periods(adjacency: DataFrame, updates: DataFrame) -> DataFrame:
     """One row per version of a list and friend in it, from ``changed_at`` until ``replaced_at``."""
     versions = checkpoint(latest_per_key(dated_updates(updates), ["person", "changed_at"], ["update_id"]))
-    later = next_per_group(
-        versions, ["person"], "changed_at", epoch_seconds(F.col("changed_at")), "replaced_at"
-    ).select("person", F.explode(other_friends()).alias("friend"), "changed_at", "replaced_at")
+    as_number = epoch_seconds(F.col("changed_at"))
+    later = next_per_group(versions, ["person"], "changed_at", as_number, "replaced_at")
     first_changes = versions.groupBy("person").agg(F.min("changed_at").alias("replaced_at"))
-    starting = skew_join(checkpoint(circles(adjacency)), first_changes, ["person"], "left")
-    return later.unionByName(starting, allowMissingColumns=True)
+    starting = skew_join(adjacency, first_changes, ["person"], "left")
+    return later.unionByName(starting, allowMissingColumns=True).select(
+        "person", F.explode(other_friends()).alias("friend"), "changed_at", "replaced_at"
+    )

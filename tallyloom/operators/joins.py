@@ -17,8 +17,8 @@ from tallyloom.workspace import checkpoint_and_measure
 
 OnMissing = Literal["fail", "drop", "keep"]
 
-# Any key beyond this many heavier ones holds less than a ten-thousandth of the rows, and joins unsalted.
-_MAX_HOT_KEYS = 10_000
+# Any key beyond this many heavier ones per task holds less than a quarter of a task's fair share.
+_HOT_KEYS_PER_TASK = 4
 # Memory that a row takes in a broadcast hash table, on top of its content.
 _ROW_OVERHEAD_BYTES = 64
 _SALT = "_salt"
@@ -37,15 +37,19 @@ class HotKeys:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         """Find the hot keys by counting the rows."""
-        return cls.from_counts(count_by_key(rows, keys, "_rows"), keys, "_rows")
+        return cls._from_hashes(rows.groupBy(F.xxhash64(*keys)).count())
 
     @classmethod
     def from_counts(cls, counts: DataFrame, keys: Sequence[str], count: str) -> HotKeys:
         """Find the hot keys in a table that already gives the number of rows per key."""
+        return cls._from_hashes(counts.select(F.xxhash64(*keys), F.col(count).alias("count")))
+
+    @classmethod
+    def _from_hashes(cls, counts: DataFrame) -> HotKeys:
         limit, n_tasks = HOT_KEY_ROWS.of(counts.sparkSession), task_count(counts.sparkSession)
-        heavy = counts.where(F.col(count) > limit).select(F.xxhash64(*keys), count)
+        heavy = counts.where(F.col("count") > limit).orderBy(F.desc("count"))
         hashes_by_parts = defaultdict(list)
-        for key_hash, n_rows in heavy.orderBy(F.desc(count)).take(_MAX_HOT_KEYS):
+        for key_hash, n_rows in heavy.take(_HOT_KEYS_PER_TASK * n_tasks):
             # Powers of four make for few cases, and spare parts even out those that hash to one task.
             needed = min(n_rows / limit, n_tasks)
             hashes_by_parts[4 ** math.ceil(math.log(needed, 4) + 1)].append(key_hash)

@@ -1,7 +1,8 @@
 """Sorting, numbering and running totals that never put a whole table or a whole group in one task.
 
 Each operator cuts the order into ranges of about equal size, works within the ranges in parallel,
-and carries one summary per range over to the ranges that follow.
+and carries one summary per range over to the ranges that follow. Where no group is large, the operators
+per group use a plain window instead.
 """
 
 import math
@@ -9,10 +10,11 @@ from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.partitions import index_in_partition
+from tallyloom.operators.joins import HotKeys
 from tallyloom.settings import task_count
 from tallyloom.workspace import checkpoint
 
@@ -41,8 +43,7 @@ def running_totals(rows: DataFrame, order: Order, **weights: Column) -> DataFram
     """Add, per keyword, the sum of an integer weight over this row and all rows before it."""
     ranged = checkpoint(rows.repartitionByRange(*order).withColumn(_RANGE, F.spark_partition_id()))
     before = _totals_before_range(ranged, weights)
-    so_far = _up_to(Window.partitionBy(_RANGE).orderBy(*order), Window.currentRow)
-    totals = {name: before[name] + F.sum(weight).over(so_far) for name, weight in weights.items()}
+    totals = {name: before[name] + _sum_so_far(weight, [_RANGE], order) for name, weight in weights.items()}
     return ranged.withColumns(totals).drop(_RANGE)
 
 
@@ -51,18 +52,20 @@ def running_total_per_group(
 ) -> DataFrame:
     """Add the sum of a weight over this row and the earlier rows of its group.
 
-    The order is ascending and its first column is numeric. The rows are read three times.
+    The order is ascending and its first column is numeric. The rows are read several times.
     """
+    if not HotKeys.of(rows, group):
+        return rows.withColumn(output, _sum_so_far(weight, group, order))
     ranged = _with_quantile_ranges(rows, order[0])
     part = [*group, _RANGE]
-    earlier_ranges = _up_to(Window.partitionBy(*group).orderBy(_RANGE), -1)
+    earlier_ranges = Window.partitionBy(*group).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         ranged.groupBy(*part)
         .agg(F.sum(weight).alias("_total"))
         .select(*part, F.sum("_total").over(earlier_ranges).alias("_carried"))
         .where(F.col("_carried").isNotNull())
     )
-    within = F.sum(weight).over(_up_to(Window.partitionBy(*part).orderBy(*order), Window.currentRow))
+    within = _sum_so_far(weight, part, order)
     joined = ranged.join(carried, part, "left")
     return joined.withColumn(output, within + F.coalesce("_carried", F.lit(0))).drop(_RANGE, "_carried")
 
@@ -72,23 +75,30 @@ def next_per_group(
 ) -> DataFrame:
     """Add the next greater value of the row's group, or null for the greatest.
 
-    Values are distinct within a group, and ``as_number`` rises with them. The rows are read three times.
+    Values are distinct within a group, and ``as_number`` rises with them. The rows are read several times.
     """
+    if not HotKeys.of(rows, group):
+        return rows.withColumn(output, _next_value(value, group))
     ranged = _with_quantile_ranges(rows, as_number)
     part = [*group, _RANGE]
     carried = (
         ranged.groupBy(*part)
         .agg(F.min(value).alias("_first"))
-        .select(*part, F.lead("_first").over(Window.partitionBy(*group).orderBy(_RANGE)).alias("_carried"))
+        .select(*part, _next_value("_first", group).alias("_carried"))
         .where(F.col("_carried").isNotNull())
     )
-    within = F.lead(value).over(Window.partitionBy(*part).orderBy(value))
+    within = _next_value(value, part)
     joined = ranged.join(carried, part, "left")
     return joined.withColumn(output, F.coalesce(within, "_carried")).drop(_RANGE, "_carried")
 
 
-def _up_to(window: WindowSpec, last_row: int) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, last_row)
+def _sum_so_far(weight: Column, group: Sequence[str], order: Order) -> Column:
+    in_order = Window.partitionBy(*group).orderBy(*order)
+    return F.sum(weight).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+
+def _next_value(value: str, group: Sequence[str]) -> Column:
+    return F.lead(value).over(Window.partitionBy(*group).orderBy(value))
 
 
 def _totals_before_range(ranged: DataFrame, weights: dict[str, Column]) -> dict[str, Column]:

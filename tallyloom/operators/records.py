@@ -29,7 +29,8 @@ def split_fields(rows: DataFrame, names: Sequence[str], text: str = "line") -> D
 
 def normalize_dates(rows: DataFrame, text: str, output: str) -> DataFrame:
     """Add the date that starts a text column, or null unless there is one of the years 1 to 9999."""
-    return rows.withColumn(output, leading_date(F.col(text))).withColumn(output, within_calendar(F.col(output)))
+    dated = rows.withColumn(output, leading_date(F.col(text)))
+    return dated.withColumn(output, within_calendar(F.col(output)))
 
 
 def with_date_parts(rows: DataFrame, date: str) -> DataFrame:

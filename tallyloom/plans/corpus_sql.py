@@ -52,7 +52,9 @@ SELECT month_start, row_number() OVER (PARTITION BY month_start ORDER BY growth
 FROM grown QUALIFY place <= 10"""
 
 INVERTED_INDEX = f"""WITH {WORDS},
-numbered AS (SELECT *, row_number() OVER (PARTITION BY folder, file_name ORDER BY line_id, nth) AS n FROM words)
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY folder, file_name ORDER BY line_id, nth) AS n FROM words
+)
 SELECT word, folder, file_name, count(*) AS count, list(n ORDER BY n) AS positions
 FROM numbered GROUP BY ALL"""
 

@@ -87,6 +87,11 @@ def friendship_history(spark: SparkSession, tables: str) -> DataFrame:
     return updates.friendship_history(inputs.adjacency(spark, tables), inputs.updates(spark, tables))
 
 
+def friendship_churn(spark: SparkSession, tables: str) -> DataFrame:
+    """How many listings are added and dropped each week, and how many that leaves."""
+    return updates.friendship_churn(friendship_history(spark, tables))
+
+
 def recommendation_backtest(spark: SparkSession, tables: str) -> DataFrame:
     """How often recommended pairs later became friends, by their score."""
     return backtest.recommendation_backtest(inputs.adjacency(spark, tables), inputs.updates(spark, tables))

@@ -109,6 +109,18 @@ FROM runs r
 LEFT JOIN versions opening ON opening.person = r.person AND opening.nth = opened
 LEFT JOIN versions closing ON closing.person = r.person AND closing.nth = closed"""
 
+FRIENDSHIP_CHURN = f"""
+WITH spells AS MATERIALIZED (
+    SELECT date_trunc('week', valid_from)::DATE AS added, date_trunc('week', valid_to)::DATE AS dropped
+    FROM ({FRIENDSHIP_HISTORY})
+), weeks AS (SELECT added AS week_start FROM spells UNION SELECT dropped FROM spells)
+SELECT week_start,
+       (SELECT count(*) FROM spells WHERE added = week_start) AS n_added,
+       (SELECT count(*) FROM spells WHERE dropped = week_start) AS n_dropped,
+       (SELECT count(*) FROM spells
+        WHERE coalesce(added <= week_start, true) AND coalesce(dropped > week_start, true)) AS n_listed
+FROM weeks WHERE week_start IS NOT NULL"""
+
 RECOMMENDATION_BACKTEST = f"""WITH {RECOMMENDATIONS}, {UPDATES},
 formed AS (
     SELECT DISTINCT greatest(person, friend) AS person_a, least(person, friend) AS person_b, true AS is_formed

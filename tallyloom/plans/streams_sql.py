@@ -36,7 +36,9 @@ SELECT year, month, row_number() OVER (PARTITION BY year, month ORDER BY tempera
 FROM daily_peaks QUALIFY place <= 2"""
 
 CITY_DAILY_SUMMARY = f"""WITH {READINGS},
-once AS (SELECT DISTINCT *, coalesce(arrived_at < observed_on + INTERVAL 96 HOURS, false) AS on_time FROM readings)
+once AS (
+    SELECT DISTINCT *, coalesce(arrived_at < observed_on + INTERVAL 96 HOURS, false) AS on_time FROM readings
+)
 SELECT city_code, observed_on, count(*) FILTER (on_time) AS n_on_time,
        count(*) FILTER (NOT on_time) AS n_late,
        min(temperature) FILTER (on_time) AS min_temperature,

@@ -19,7 +19,7 @@ from tallyloom.weather import (
     series,
     stores,
 )
-from tallyloom.weather.readings import valid_readings
+from tallyloom.weather.readings import classify_lines, valid_readings
 from tallyloom.workspace import scratch_path
 
 SECOND_LOAD_FROM = "2024-07-01"
@@ -40,6 +40,11 @@ def city_monthly_hottest_days(spark: SparkSession, tables: str) -> DataFrame:
     return peaks.city_monthly_hottest_days(inputs.readings(spark, tables))
 
 
+def trusted_hottest_days(spark: SparkSession, tables: str) -> DataFrame:
+    """Each month's two hottest days once corrections are applied and sensor spikes left out."""
+    return peaks.monthly_hottest_days(climate.trusted_readings(inputs.readings(spark, tables)))
+
+
 def write_by_year(spark: SparkSession, tables: str) -> DataFrame:
     """Store the readings in one folder per year and return what is stored."""
     return stores.write_by_year(inputs.readings(spark, tables), scratch_path(spark, "by-year"))
@@ -62,6 +67,12 @@ def reading_file_gate(spark: SparkSession, tables: str) -> DataFrame:
     return jobs.publish_passed_files(lines, cities, scratch_path(spark, "passed"))
 
 
+def feed_scorecard(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of each feed's delivery is repeated or invalid, and how late it arrives."""
+    lines, cities = inputs.reading_lines(spark, tables), inputs.cities(spark, tables)
+    return quality.feed_scorecard(classify_lines(lines, cities))
+
+
 def city_code_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Unknown, unused and redefined city codes."""
     city_lines = read_table(spark, tables, "city_lines")
@@ -132,6 +143,11 @@ def reporting_gaps(spark: SparkSession, tables: str) -> DataFrame:
     return series.reporting_gaps(inputs.peaks(spark, tables))
 
 
+def filled_daily_peaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Each city's daily peaks, with gaps of up to three days bridged by interpolation."""
+    return series.fill_short_gaps(inputs.peaks(spark, tables))
+
+
 def rolling_peaks(spark: SparkSession, tables: str) -> DataFrame:
     """Daily peaks with their day-to-day change, seven-day mean and thirty-day high."""
     return series.rolling_peaks(inputs.peaks(spark, tables))

@@ -18,6 +18,25 @@ SELECT city_code, year, month,
        day, location, peak AS temperature
 FROM peaks QUALIFY place <= 2"""
 
+TRUSTED_HOTTEST_DAYS = f"""WITH {READINGS},
+latest AS (
+    SELECT * FROM readings QUALIFY row_number() OVER (
+        PARTITION BY city_code, observed_at ORDER BY arrived_at DESC NULLS LAST, line_id DESC
+    ) = 1
+), seasons AS (
+    SELECT city_code, month, count(*) AS n, list(temperature::BIGINT ORDER BY temperature) AS ascending
+    FROM latest GROUP BY ALL
+), quartiles AS (
+    SELECT city_code, month, n, ascending[(n + 3) // 4] AS q1, ascending[(3 * n + 3) // 4] AS q3 FROM seasons
+), days AS (
+    SELECT * FROM latest JOIN quartiles USING (city_code, month)
+    WHERE n < 20 OR temperature BETWEEN q1 - 3 * (q3 - q1) AND q3 + 3 * (q3 - q1)
+    QUALIFY row_number() OVER (PARTITION BY observed_on ORDER BY temperature DESC, location) = 1
+)
+SELECT year, month, row_number() OVER (PARTITION BY year, month ORDER BY temperature DESC, day)::INT AS place,
+       day, location, temperature
+FROM days QUALIFY place <= 2"""
+
 READINGS_BY_YEAR = f"WITH {READINGS} SELECT year, month, day, city_code, location, temperature FROM readings"
 
 SORTED_READINGS = f"""WITH {READINGS}
@@ -38,6 +57,20 @@ SELECT feed, file_name,
        n_fatal = 0 AS passed
 FROM classified GROUP BY feed, file_name"""
 
+FEED_SCORECARD = f"""WITH {READINGS},
+once AS (
+    SELECT feed, line_id, reason, count(*) AS copies,
+           CASE WHEN reason IS NULL THEN (arrived_at::DATE - observed_on)::INT END AS delay
+    FROM classified GROUP BY ALL
+), feeds AS (
+    SELECT feed, count(*) AS n_lines, sum(copies - 1)::BIGINT AS n_redelivered, count(reason) AS n_invalid,
+           count(delay) AS n, list(delay ORDER BY delay NULLS LAST) AS delays
+    FROM once GROUP BY feed
+)
+SELECT * EXCLUDE (n, delays),
+       delays[(n + 1) // 2] AS p50_delay_days, delays[(99 * n + 99) // 100] AS p99_delay_days
+FROM feeds"""
+
 CITY_CODE_AUDIT = f"""WITH {READINGS},
 used AS (
     SELECT city_code, count(*) AS n FROM parsed
@@ -126,11 +159,23 @@ SELECT city_code, min(observed_on) AS first_day, max(observed_on) AS last_day, c
 FROM hot GROUP BY city_code, run HAVING n_days >= 3"""
 
 REPORTING_GAPS = f"""WITH {CITY_PEAKS},
-steps AS (SELECT *, lag(observed_on) OVER (PARTITION BY city_code ORDER BY observed_on) AS previous FROM peaks)
+steps AS (
+    SELECT *, lag(observed_on) OVER (PARTITION BY city_code ORDER BY observed_on) AS previous FROM peaks
+)
 SELECT city_code, previous + 1 AS first_missing, observed_on - 1 AS last_missing,
        (observed_on - previous - 1)::INT AS n_days
 FROM steps WHERE n_days > 0"""
 
+FILLED_DAILY_PEAKS = f"""WITH {CITY_PEAKS},
+spans AS (
+    SELECT *, lead(observed_on) OVER days - observed_on AS span, lead(peak) OVER days AS next_peak
+    FROM peaks WINDOW days AS (PARTITION BY city_code ORDER BY observed_on)
+)
+SELECT city_code, observed_on, peak::DOUBLE AS peak, false AS is_filled FROM peaks
+UNION ALL
+SELECT city_code, observed_on + nth::INT, (peak * (span - nth) + next_peak * nth) / span, true
+FROM (SELECT *, unnest(range(1, span)) AS nth FROM spans WHERE span <= 4)"""
+
 ROLLING_PEAKS = f"""WITH {CITY_PEAKS}
 SELECT city_code, p.observed_on, p.peak,
        p.peak::BIGINT - max(e.peak) FILTER (e.observed_on = p.observed_on - 1) AS change_1d,
@@ -157,9 +202,9 @@ CITY_SEASONAL_MODEL = f"""WITH {CITY_PEAKS},
 days AS (
     SELECT *, 2 * pi() * dayofyear(observed_on) / 365.25 AS angle, cos(angle) AS c, sin(angle) AS s FROM peaks
 ), curves AS (
-    SELECT city_code, count(*) AS n_days,
-           (regr_slope(peak, c) - regr_slope(s, c) * regr_slope(peak, s)) / (1 - corr(c, s) ^ 2) AS cos_weight,
-           (regr_slope(peak, s) - regr_slope(c, s) * regr_slope(peak, c)) / (1 - corr(c, s) ^ 2) AS sin_weight,
+    SELECT city_code, count(*) AS n_days, 1 - corr(c, s) ^ 2 AS unshared,
+           (regr_slope(peak, c) - regr_slope(s, c) * regr_slope(peak, s)) / unshared AS cos_weight,
+           (regr_slope(peak, s) - regr_slope(c, s) * regr_slope(peak, c)) / unshared AS sin_weight,
            avg(peak) - cos_weight * avg(c) - sin_weight * avg(s) AS base_level
     FROM days GROUP BY city_code HAVING count(DISTINCT month) >= 6
 )

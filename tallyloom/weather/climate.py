@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.operators.aggregates import values_at_ranks
+from tallyloom.operators.aggregates import latest_per_key, values_at_ranks
 from tallyloom.operators.joins import lookup_join
 from tallyloom.operators.pairs import list_pairs
 from tallyloom.operators.records import with_date_parts
+from tallyloom.weather.readings import OBSERVATION, RECENCY
 from tallyloom.workspace import checkpoint
 
 SEASON = ("city_code", "month")
@@ -57,17 +58,31 @@ def temperature_quantiles(readings: DataFrame) -> DataFrame:
 
 
 def temperature_outliers(readings: DataFrame, spreads: int = 3, min_readings: int = 20) -> DataFrame:
-    """Readings more than ``spreads`` interquartile ranges outside the quartiles of their city and month.
+    """The readings that ``flag_outliers`` flags, with their quartiles. A redelivered row counts once."""
+    columns = ["line_id", "city_code", "observed_on", "temperature"]
+    flagged = flag_outliers(readings.select(*columns).distinct(), spreads, min_readings)
+    return flagged.where("is_outlier").select(*columns, "q1", "q3")
+
+
+def trusted_readings(readings: DataFrame) -> DataFrame:
+    """The latest version of every observation, unless it is an outlier such as a sensor spike."""
+    typed = readings.select(*OBSERVATION, *RECENCY, "observed_on", "location", "temperature")
+    flagged = flag_outliers(latest_per_key(typed, OBSERVATION, RECENCY))
+    return flagged.where("NOT is_outlier").select(*typed.columns)
 
-    A redelivered row counts once. Seasons with fewer than ``min_readings`` flag nothing.
+
+def flag_outliers(readings: DataFrame, spreads: int = 3, min_readings: int = 20) -> DataFrame:
+    """Add the quartiles ``q1`` and ``q3`` of each reading's city and month, and ``is_outlier``.
+
+    An outlier lies more than ``spreads`` interquartile ranges outside them. Seasons with fewer than
+    ``min_readings`` have no quartiles and no outliers.
     """
-    columns = ["line_id", "city_code", "observed_on", "temperature"]
-    distinct = with_date_parts(checkpoint(readings.select(*columns).distinct()), "observed_on")
-    quartiles = values_at_ranks(distinct, SEASON, "temperature", q1=lambda n: n / 4, q3=lambda n: n * 3 / 4)
-    reliable = quartiles.where(F.col("n") >= min_readings)
+    dated = with_date_parts(checkpoint(readings), "observed_on")
+    quartiles = values_at_ranks(dated, SEASON, "temperature", q1=lambda n: n / 4, q3=lambda n: n * 3 / 4)
+    compared = lookup_join(dated, quartiles.where(F.col("n") >= min_readings), SEASON, "keep")
     margin = (F.col("q3").cast("bigint") - F.col("q1")) * spreads
-    is_usual = F.col("temperature").between(F.col("q1") - margin, F.col("q3") + margin)
-    return lookup_join(distinct, reliable, SEASON, "drop").where(~is_usual).select(*columns, "q1", "q3")
+    is_usual = F.col("q1").isNull() | F.col("temperature").between(F.col("q1") - margin, F.col("q3") + margin)
+    return compared.select(*readings.columns, "q1", "q3", (~is_usual).alias("is_outlier"))
 
 
 def monthly_anomalies(peaks: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
-"""What is wrong with delivered readings: by line, by file and by city code."""
+"""What is wrong with delivered readings: by line, file, feed and city code."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.aggregates import count_by_key
+from tallyloom.operators.aggregates import count_by_key, values_at_ranks
 from tallyloom.weather.cities import city_definitions
 from tallyloom.weather.readings import HARMLESS_FAULT, filter_valid_readings, parse_readings
+from tallyloom.workspace import checkpoint
 
 FILE = ("feed", "file_name")
 REJECTED_SCHEMA = "line_id bigint, feed string, file_name string, line string, reason string, fatal boolean"
@@ -27,6 +28,29 @@ def file_verdicts(classified: DataFrame) -> DataFrame:
     return counted.withColumn("passed", F.col("n_fatal") == 0)
 
 
+def feed_scorecard(classified: DataFrame) -> DataFrame:
+    """Per feed, its distinct, redelivered and invalid lines, and how many days late its readings arrive.
+
+    The delays tell how long a daily result has to stay open for that feed.
+    """
+    delay = F.when(F.col("reason").isNull(), F.datediff(F.to_date("arrived_at"), "observed_on"))
+    described = classified.withColumns({"is_invalid": F.col("reason").isNotNull(), "delay": delay})
+    lines = checkpoint(count_by_key(described, ["feed", "line_id", "is_invalid", "delay"]).drop("line_id"))
+    totals = lines.groupBy("feed").agg(
+        F.count("*").alias("n_lines"),
+        F.sum(F.col("count") - 1).alias("n_redelivered"),
+        F.count_if("is_invalid").alias("n_invalid"),
+    )
+    delays = values_at_ranks(
+        lines.where(F.col("delay").isNotNull()),
+        ["feed"],
+        "delay",
+        p50_delay_days=lambda n: n / 2,
+        p99_delay_days=lambda n: n * 99 / 100,
+    )
+    return totals.join(delays.drop("n"), "feed", "left")
+
+
 def city_code_audit(reading_lines: DataFrame, city_lines: DataFrame) -> DataFrame:
     """Every code of the readings or the dictionary, as ``used``, ``unused`` or ``unknown``."""
     readings = filter_valid_readings(parse_readings(reading_lines), "drop")

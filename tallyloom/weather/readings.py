@@ -14,6 +14,9 @@ from tallyloom.operators.records import (
 )
 
 FIELDS = ("observed_at", "city_code", "temperature_text")
+# Readings of one observation correct each other: the latest arrival wins, then the highest id.
+OBSERVATION = ("city_code", "observed_at")
+RECENCY = ("arrived_at", "line_id")
 
 # Headers and comments start with no date, so this is the one fault that a strict job lets pass.
 HARMLESS_FAULT = "bad_date"

@@ -73,6 +73,25 @@ def reporting_gaps(peaks: DataFrame) -> DataFrame:
     )
 
 
+def fill_short_gaps(peaks: DataFrame, max_days: int = 3) -> DataFrame:
+    """The peaks, plus values on a straight line across gaps of up to ``max_days``, marked ``is_filled``."""
+    in_order = Window.partitionBy("city_code").orderBy("observed_on")
+    spans = peaks.withColumns(
+        {
+            "span": F.datediff(F.lead("observed_on").over(in_order), "observed_on"),
+            "rise": F.lead("peak").over(in_order).cast("double") - F.col("peak"),
+        }
+    )
+    n_filled = F.when(F.col("span") <= max_days + 1, F.col("span") - 1).otherwise(0)
+    offset = F.col("offset")
+    return spans.withColumn("offset", F.explode(F.sequence(F.lit(0), n_filled))).select(
+        "city_code",
+        F.date_add("observed_on", offset).alias("observed_on"),
+        (F.col("peak") + F.coalesce(F.col("rise") * offset / F.col("span"), F.lit(0))).alias("peak"),
+        (offset > 0).alias("is_filled"),
+    )
+
+
 def _first_highest() -> Column:
     """The highest ``peak`` together with the earliest ``observed_on`` that reached it."""
     return F.max(F.struct("peak", -F.unix_date("observed_on"), "observed_on"))

@@ -12,6 +12,7 @@ from tallyloom.operators.records import with_date_parts
 from tallyloom.sources.keyed_table import KeyedTable
 from tallyloom.sources.results import append_rows, not_yet_stored, read_stored, write_result
 from tallyloom.weather.peaks import daily_peak
+from tallyloom.weather.readings import OBSERVATION, RECENCY
 
 READING_COLUMNS = ("year", "month", "day", "city_code", "location", "temperature")
 
@@ -88,15 +89,15 @@ class CorrectionStore:
         schema = (
             "city_code string, observed_at string, arrived_at timestamp_ntz, line_id bigint, temperature int"
         )
-        self.table = KeyedTable(spark, path, schema, ["city_code", "observed_at"])
+        self.table = KeyedTable(spark, path, schema, OBSERVATION)
 
     def read(self) -> DataFrame:
         """The current temperatures, with the lines that gave them."""
-        return self.table.read().select("city_code", "observed_at", "temperature", "line_id")
+        return self.table.read().select(*OBSERVATION, "temperature", "line_id")
 
     def merge(self, readings: DataFrame) -> None:
         """Let the latest arrival win each key, then the highest ``line_id``; unknown arrivals are oldest."""
-        self.table.upsert_latest(readings, ["arrived_at", "line_id"])
+        self.table.upsert_latest(readings, RECENCY)
 
 
 def _arrange_by_year(readings: DataFrame) -> DataFrame:

@@ -23,19 +23,22 @@ DAMAGED_READINGS = [
 ]
 
 UNUSUAL_READINGS = [
-    *("2023-2-30\t1\t5", "2023-13-1\t2\t5", "2023-3-0\t3\t5", "21-6-1\t1\t5", "0-13-1\t4\t-0", "1582-10-10\t5\t1"),
+    *("2023-2-30\t1\t5", "2023-13-1\t2\t5", "2023-3-0\t3\t5", "21-6-1\t1\t5", "0-13-1\t4\t-0"),
+    "1582-10-10\t5\t1",
     *("9999-12-31\t5\t+7", " 2023- 6- 1 noon\t\t05\t\t007\textra", "\t0002023-000006-0000002T\t10\t3\t"),
     *("2023-9999-9999\t5\t2", "2019-1-1\t5\t2147483647", "2019-1-2\t5\t-2147483648", "2023-0-0\t2\t1"),
 ]
 
 UNUSUAL_TEXT = [
-    *(None, "", " \t ", "null NULL \\N", '"quoted" back\\slash, Back\\slash', "... !!!", "﻿mark ﻿"),
-    *("a\x0bb c\xa0d e　f", "x\fy\tz", "École école école 🌦 �", "(To) to TO, to.", "w" * 5000),
+    *(None, "", " \t ", "null NULL \\N", '"quoted" back\\slash, Back\\slash', "... !!!"),
+    *("a\x0bb c\xa0d e\u3000f", "x\fy\tz", "École école école 🌦 \ufffd"),
+    *("\ufeffmark \ufeff", "(To) to TO, to.", "w" * 5000),
 ]
 
 UNUSUAL_LISTS = [
-    *(None, "", "   ", "loner", "a b b c", "a b b c", "a a b", "  a  d   e ", "x c-b a", "y c b-a", "self self"),
-    *("tab\tname 🌦 � Z z", "﻿mark a", "isle1 isle2", "isle2 isle1", "q b b b"),
+    *(None, "", "   ", "loner", "a b b c", "a b b c", "a a b", "  a  d   e ", "x c-b a", "y c b-a"),
+    "self self",
+    *("tab\tname 🌦 \ufffd Z z", "\ufeffmark a", "isle1 isle2", "isle2 isle1", "q b b b"),
 ]
 
 

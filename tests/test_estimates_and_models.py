@@ -82,7 +82,8 @@ def test_every_city_is_nearest_to_the_centre_of_its_own_cluster(spark, tables):
 
 
 def test_equal_profiles_make_fewer_clusters(spark):
-    days = [(str(city), date(2024, month, 1), 10 * (city % 2)) for city in range(9) for month in (1, 4, 7, 10)]
+    quarters = [date(2024, month, 1) for month in (1, 4, 7, 10)]
+    days = [(str(city), day, 10 * (city % 2)) for city in range(9) for day in quarters]
     peaks = spark.createDataFrame(days, "city_code string, observed_on date, peak int")
     assert {(row.q1_peak, row.cluster) for row in city_climate_clusters(peaks).collect()} == {(0, 0), (10, 1)}
 

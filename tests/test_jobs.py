@@ -12,13 +12,14 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tallyloom import cli
+from tallyloom.corpus.index import find_phrase
 from tallyloom.corpus.jobs import publish_index
 from tallyloom.friends.stores import RecommendationStore
 from tallyloom.plans import corpus, corpus_sql, inputs
 from tallyloom.streaming.readings import HeatAlerts
 from tallyloom.weather.jobs import publish_passed_files
 from tallyloom.weather.stores import CorrectionStore
-from tests.support import published_lines, rows_of, sql_rows, table_of, write_files, write_rows
+from tests.support import plan_of, published_lines, rows_of, sql_rows, table_of, write_files, write_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_huge")
 
@@ -49,7 +50,7 @@ def many_readings(weather_paths):
 
 
 def test_word_count_is_ordered_across_files_by_bytes(tmp_path):
-    words = [f"w{n % 300}" for n in range(1000)] + ["Z", "é", "\N{REPLACEMENT CHARACTER}", "🌦", '"q"', "w1\x01"]
+    words = [f"w{n % 300}" for n in range(1000)] + ["Z", "é", "\ufffd", "🌦", '"q"', "w1\x01"]
     write_files(tmp_path, {"in/text.txt": " ".join(words)})
     run("word-count", tmp_path / "in", tmp_path / "out")
     counts = Counter(words)
@@ -90,7 +91,9 @@ def test_a_rejected_input_leaves_the_earlier_output_in_place(weather_paths):
 
 
 @pytest.mark.parametrize("command", ["friend-recommendations", "repair-lists"])
-@pytest.mark.parametrize(("given", "output"), [("in", "in"), ("in/*.txt", "in"), ("in", "in/out"), ("i*", "in")])
+@pytest.mark.parametrize(
+    ("given", "output"), [("in", "in"), ("in/*.txt", "in"), ("in", "in/out"), ("i*", "in")]
+)
 def test_a_job_never_replaces_its_own_input(tmp_path, command, given, output):
     write_files(tmp_path, {"in/lists.txt": "a b c"})
     with pytest.raises(ValueError, match="overlaps"):
@@ -145,6 +148,18 @@ def test_the_index_is_stored_in_word_order(spark, awkward_tables, tmp_path):
     assert words and words == sorted(words, key=str.encode)
 
 
+def test_a_phrase_is_found_in_the_stored_index_across_line_ends(spark, tmp_path):
+    lines = [
+        (2, "plays", "a", None, "be to be to"),
+        (1, "plays", "a", None, "not to"),
+        (3, "plays", "b", None, "be"),
+    ]
+    index = publish_index(table_of(spark, "text_lines", lines), str(tmp_path))
+    found = find_phrase(index, ["to", "be", "to"])
+    assert "EqualTo(word,be)" in plan_of(found)
+    assert rows_of(found) == [("plays", "a", 2), ("plays", "a", 4)]
+
+
 def test_the_gate_publishes_nothing_of_a_file_with_a_fatal_line(spark, cities, tmp_path):
     lines = [
         (1, "north", "day1", None, "2024-1-1\t1\t5"),

@@ -32,12 +32,11 @@ def test_cohorts_give_the_same_results_as_expansion(spark, limit):
 
 def test_a_list_with_billions_of_pairs_is_handled_whole(spark):
     n_fans = 100_000
-    adjacency = adjacency_of(spark, [" ".join(["star", *(f"f{n:05}" for n in range(n_fans))]), "f00000 f00001"])
+    fans = " ".join(f"f{n:05}" for n in range(n_fans))
+    adjacency = adjacency_of(spark, [f"star {fans}", "f00000 f00001"])
     top = top_recommendations(adjacency, n=2)
     assert top.count() == 2 * n_fans
-    assert [row.candidate for row in top.where("person = 'f00001'").orderBy("place").collect()] == [
-        "f00002",
-        "f00003",
-    ]
+    suggested = top.where("person = 'f00001'").drop("person")
+    assert rows_of(suggested) == [(1, "f00002", 1, "star"), (2, "f00003", 1, "star")]
     [tally] = rows_of(recommendation_backtest(adjacency, adjacency_of(spark, ["f00007 f99999"])))
     assert tally[:3] == (1, n_fans * (n_fans - 1) // 2 - 1, 1)

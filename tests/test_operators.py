@@ -41,7 +41,8 @@ def test_pairs_can_be_limited_to_those_with_a_leading_item(spark, leading):
 def test_tiles_give_every_pair_of_a_group_once(spark):
     sizes = (1, 2, 7, 30)
     members = [(size, item, size) for size in sizes for item in range(size)]
-    pairs = group_pairs(spark.createDataFrame(members, "group int, item int, size int"), "group", "item", "size")
+    table = spark.createDataFrame(members, "group int, item int, size int")
+    pairs = group_pairs(table, "group", "item", "size")
     found = pairs.select("group", F.least("left", "right"), F.greatest("left", "right"))
     assert rows_of(found) == [(size, *pair) for size in sizes for pair in combinations(range(size), 2)]
 
@@ -53,7 +54,8 @@ def test_the_pairs_of_one_long_list_are_spread_over_the_tasks(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
-    other = spark.createDataFrame([(0, "a"), (0, "b"), (3, "c"), (4, "d"), (None, "e")], "key long, tag string")
+    tags = [(0, "a"), (0, "b"), (3, "c"), (4, "d"), (None, "e")]
+    other = spark.createDataFrame(tags, "key long, tag string")
     assert rows_of(skew_join(skewed, other, ["key"], how)) == rows_of(skewed.join(other, "key", how))
 
 
@@ -74,7 +76,9 @@ def test_a_dictionary_is_broadcast_only_if_its_measured_size_fits(spark, limit,
     long_name = "x" * 1500
     dictionary = spark.createDataFrame([("a", long_name)], "code string, name string")
     with settings(spark, {BROADCAST_BYTES.key: limit}):
-        kept, dropped, strict = (lookup_join(facts, dictionary, ["code"], m) for m in ("keep", "drop", "fail"))
+        kept, dropped, strict = (
+            lookup_join(facts, dictionary, ["code"], on_missing) for on_missing in ("keep", "drop", "fail")
+        )
     assert ("BroadcastHashJoin" in plan_of(kept)) == is_broadcast
     assert rows_of(kept) == [(None, None), ("a", long_name), ("a", long_name), ("b", None)]
     assert dropped.count() == 2

@@ -31,7 +31,8 @@ def date_by_hand(text: str) -> date | None:
 
 def _date_field(usual: range):
     number = strategies.sampled_from(usual) | strategies.integers(0, 11_000)
-    return strategies.builds("{}{}".format, strategies.sampled_from(["", "", "", "0", "000", " ", "+"]), number)
+    padding = strategies.sampled_from(["", "", "", "0", "000", " ", "+"])
+    return strategies.builds("{}{}".format, padding, number)
 
 
 date_texts = strategies.builds(
@@ -40,7 +41,7 @@ date_texts = strategies.builds(
     _date_field(range(14)),
     strategies.sampled_from(["-", "-", "-", "/", " "]),
     _date_field(range(33)),
-    strategies.sampled_from(["", " 22:22:22", "T1", "junk", "-", "\x0b", ".5", "\N{ARABIC-INDIC DIGIT FIVE}"]),
+    strategies.sampled_from(["", " 22:22:22", "T1", "junk", "-", "\x0b", ".5", "\u0665"]),
 )
 
 
@@ -78,8 +79,8 @@ def test_a_measure_is_a_plain_32_bit_integer(spark):
 
 def test_a_strict_job_drops_lines_without_a_date(spark, cities):
     lines = ["date\tcity\ttemp", "2019/6/1\t1\t5", "junk", "2019-06-01junk\t\t1\t+5\textra"]
-    readings = valid_readings(lines_of(spark, lines), cities)
-    assert rows_of(readings.select("observed_on", "location", "temperature")) == [(date(2019, 6, 1), "Alder", 5)]
+    readings = valid_readings(lines_of(spark, lines), cities).select("observed_on", "location", "temperature")
+    assert rows_of(readings) == [(date(2019, 6, 1), "Alder", 5)]
 
 
 # These lines are damaged on purpose and made up for the test.

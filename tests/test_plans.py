@@ -32,7 +32,9 @@ def test_a_load_pushes_its_cutoff_into_the_scan(spark, sample_tables):
     assert "GreaterThanOrEqual(arrived_at" in plan_of(later)
 
 
-@pytest.mark.parametrize("query", [corpus.top_words_per_folder, corpus.file_keywords, friends.top_recommendations])
+@pytest.mark.parametrize(
+    "query", [corpus.top_words_per_folder, corpus.file_keywords, friends.top_recommendations]
+)
 def test_leaders_are_picked_in_every_task_before_the_shuffle(spark, sample_tables, query):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(query(spark, sample_tables)))
 

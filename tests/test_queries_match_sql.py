@@ -31,10 +31,12 @@ STATED_RESULTS = [
     (weather.monthly_first_days, weather_sql.MONTHLY_FIRST_DAYS),
     (weather.monthly_hottest_days, weather_sql.MONTHLY_HOTTEST_DAYS),
     (weather.city_monthly_hottest_days, weather_sql.CITY_MONTHLY_HOTTEST_DAYS),
+    (weather.trusted_hottest_days, weather_sql.TRUSTED_HOTTEST_DAYS),
     (weather.write_by_year, weather_sql.READINGS_BY_YEAR),
     (weather.secondary_sort, weather_sql.SORTED_READINGS),
     (weather.quarantine_readings, weather_sql.QUARANTINED_READINGS),
     (weather.reading_file_gate, weather_sql.FILE_VERDICTS),
+    (weather.feed_scorecard, weather_sql.FEED_SCORECARD),
     (weather.city_code_audit, weather_sql.CITY_CODE_AUDIT),
     (weather.daily_peak_upsert, weather_sql.DAILY_PEAK_OUTCOMES),
     (weather.reading_corrections_upsert, weather_sql.CORRECTED_READINGS),
@@ -47,6 +49,7 @@ STATED_RESULTS = [
     (weather.record_days, weather_sql.RECORD_DAYS),
     (weather.heat_waves, weather_sql.HEAT_WAVES),
     (weather.reporting_gaps, weather_sql.REPORTING_GAPS),
+    (weather.filled_daily_peaks, weather_sql.FILLED_DAILY_PEAKS),
     (weather.rolling_peaks, weather_sql.ROLLING_PEAKS),
     (weather.city_correlations, weather_sql.CITY_CORRELATIONS),
     (weather.city_seasonal_model, weather_sql.CITY_SEASONAL_MODEL),
@@ -61,6 +64,7 @@ STATED_RESULTS = [
     (friends.friend_lists_upsert, friends_sql.CURRENT_FRIEND_LISTS),
     (friends.recommendations_refresh, friends_sql.RECOMMENDATION_CHANGES),
     (friends.friendship_history, friends_sql.FRIENDSHIP_HISTORY),
+    (friends.friendship_churn, friends_sql.FRIENDSHIP_CHURN),
     (friends.recommendation_backtest, friends_sql.RECOMMENDATION_BACKTEST),
     (friends.similar_friend_lists, friends_sql.SIMILAR_FRIEND_LISTS),
     (friends.tie_strength, friends_sql.TIE_STRENGTH),

@@ -104,7 +104,8 @@ def test_an_earlier_or_invalid_line_never_replaces_a_correction(spark, readings_
 def test_an_older_update_never_overwrites_a_newer_list(spark, tmp_path):
     store = FriendListStore(spark, str(tmp_path))
     store.load(adjacency_of(spark, ["a b", "c b", "c a a c"]))
-    newer, older = updates_of(spark, (1, LATE, "a z y")), updates_of(spark, (2, EARLY, "a x"), (3, EARLY, "d"))
+    newer = updates_of(spark, (1, LATE, "a z y"))
+    older = updates_of(spark, (2, EARLY, "a x"), (3, EARLY, "d"))
     for batch in (newer, older, older):
         store.merge(batch)
     assert rows_of(store.read()) == [("a", ["y", "z"], LATE), ("c", ["a", "b"], None), ("d", [], EARLY)]
@@ -122,4 +123,5 @@ def test_a_refresh_that_stops_halfway_is_applied_exactly_once(spark, tmp_path):
 
     assert ("c", "b", None, 1) in rows_of(store.merge(batch))
     assert store.merge(batch).isEmpty()
-    assert rows_of(store.read()) == rows_of(friend_recommendations(adjacency_of(spark, ["a b c f f", "e c d"])))
+    recomputed = friend_recommendations(adjacency_of(spark, ["a b c f f", "e c d"]))
+    assert rows_of(store.read()) == rows_of(recomputed)

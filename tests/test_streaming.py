@@ -113,8 +113,8 @@ def test_a_late_row_joins_two_sessions(spark, deliver, tmp_path):
 
 
 def test_a_table_of_many_files_is_replayed_in_place(spark, tmp_path):
-    for index in range(6):
-        write_rows(tmp_path / f"friend_lines.parquet/{index}.parquet", "friend_lines", [(index, "file", "a b")])
+    for n in range(6):
+        write_rows(tmp_path / f"friend_lines.parquet/{n}.parquet", "friend_lines", [(n, "file", "a b")])
     batches = []
     stream = as_stream(spark, str(tmp_path), "friend_lines").select("_metadata.file_path")
     writer = stream.writeStream.option("checkpointLocation", str(tmp_path / "progress"))
