@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.corpus import jobs as corpus_jobs
+from tallyloom.corpus.index import find_phrase
 from tallyloom.friends import jobs as friend_jobs
 from tallyloom.friends.lists import parse_adjacency
 from tallyloom.friends.stores import FriendListStore, RecommendationStore
@@ -52,13 +53,16 @@ STREAM_JOBS = {
     "heat-alerts": HeatAlerts,
 }
 
+_INVALID_HELP = "what to do about a faulty line that the job does not itself report (default fail)"
 _PATH_HELP = {
     "input": "a text file, folder or glob, compressed or not",
     "dictionary": "the text file of 'code name' lines",
     "earlier": "a published word count",
     "output": "the folder to write",
     "tables": "the folder of input tables",
-    "batch": "Parquet files with the new rows",
+    "batch": "Parquet files of raw lines",
+    "index": "a stored index",
+    "verdicts": "the folder for the verdict on every file",
     "arrivals": "the folder in which Parquet files arrive",
     "store": "the folder that keeps the result between runs",
 }
@@ -83,17 +87,21 @@ def _parser() -> ArgumentParser:
         for path in paths.split():
             command.add_argument(path, help=_PATH_HELP[path])
         if "dictionary" in paths:
-            command.add_argument("--on-invalid", choices=["fail", "drop"], default="fail")
+            command.add_argument("--on-invalid", choices=["fail", "drop"], default="fail", help=_INVALID_HELP)
         return command
 
     add("word-count", _word_count, "input output")
     add("merge-word-count", _merge_word_count, "earlier input output")
+    add("build-index", _build_index, "batch output")
+    add("find-phrase", _find_phrase, "index output").add_argument("words", nargs="+")
     add("profile-files", _profile_files, "input output")
     for name, pick_days in MONTHLY_DAYS.items():
         monthly = add(name, _monthly_days, "input dictionary output", summary=pick_days.__doc__)
         monthly.add_argument("--days", type=int, default=2, help="days per month (default 2)")
     add("write-by-year", _write_by_year, "input dictionary output")
     add("sort-readings", _sort_readings, "input dictionary output")
+    add("quarantine", _quarantine, "batch dictionary output")
+    add("gate-files", _gate_files, "batch dictionary output verdicts")
     add("merge-readings", _merge_readings, "batch dictionary store", READING_STORES)
     recommend = add("friend-recommendations", _friend_recommendations, "input output")
     recommend.add_argument("--max-list-length", type=int, help="let longer lists suggest nobody")
@@ -118,6 +126,18 @@ def _merge_word_count(spark: SparkSession, options: Namespace) -> None:
     corpus_jobs.publish_merged_count(read_lines(spark, options.input), options.earlier, options.output)
 
 
+def _build_index(spark: SparkSession, options: Namespace) -> None:
+    """Store the positions of every word in every file."""
+    require_separate(spark, options.output, options.batch)
+    corpus_jobs.publish_index(read_rows(spark, options.batch, "text_lines"), options.output)
+
+
+def _find_phrase(spark: SparkSession, options: Namespace) -> None:
+    """Look up where some words stand in a row, into Parquet at a new path."""
+    found = find_phrase(spark.read.parquet(options.index), options.words)
+    write_result(found, options.output, "errorifexists")
+
+
 def _profile_files(spark: SparkSession, options: Namespace) -> None:
     """List the size and line count of every input split of text files."""
     corpus_jobs.publish_profile(spark, options.input, options.output)
@@ -145,13 +165,31 @@ def _readings(spark: SparkSession, options: Namespace) -> DataFrame:
     return weather_jobs.read_readings(spark, options.input, options.dictionary, options.on_invalid)
 
 
+def _quarantine(spark: SparkSession, options: Namespace) -> None:
+    """Store every invalid reading line with its reason."""
+    require_separate(spark, options.output, options.batch, options.dictionary)
+    weather_jobs.publish_quarantine(*_lines_and_cities(spark, options), options.output)
+
+
+def _gate_files(spark: SparkSession, options: Namespace) -> None:
+    """Store the readings of the files without a fatal line, and the verdict on every file."""
+    require_separate(spark, options.output, options.batch, options.dictionary)
+    require_separate(spark, options.verdicts, options.batch, options.dictionary, options.output)
+    verdicts = weather_jobs.publish_passed_files(*_lines_and_cities(spark, options), options.output)
+    write_result(verdicts, options.verdicts)
+
+
 def _merge_readings(spark: SparkSession, options: Namespace) -> None:
     """Merge a batch of reading lines into a store; repeating a batch changes nothing."""
-    cities = read_dictionary(spark, options.dictionary, options.on_invalid)
-    readings = valid_readings(read_rows(spark, options.batch, "reading_lines"), cities, options.on_invalid)
+    readings = valid_readings(*_lines_and_cities(spark, options), options.on_invalid)
     READING_STORES[options.name](spark, options.store).merge(readings)
 
 
+def _lines_and_cities(spark: SparkSession, options: Namespace) -> tuple[DataFrame, DataFrame]:
+    cities = read_dictionary(spark, options.dictionary, options.on_invalid)
+    return read_rows(spark, options.batch, "reading_lines"), cities
+
+
 def _friend_recommendations(spark: SparkSession, options: Namespace) -> None:
     """Count the mutual friends of all pairs who are not friends yet, into sorted text."""
     friend_jobs.publish_recommendations(spark, options.input, options.output, options.max_list_length)

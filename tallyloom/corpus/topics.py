@@ -15,8 +15,8 @@ from tallyloom.operators.records import tokenize
 from tallyloom.settings import task_count
 from tallyloom.workspace import checkpoint, checkpoint_and_measure, scratch_table
 
-# Each training step looks at about this many files, so its cost does not grow with the corpus.
-_FILES_PER_STEP = 2000
+# The training steps together pass once over a large corpus, and several times over a small one.
+_MIN_FILES_PER_STEP = 2000
 # Under a sparser prior, files commit to the random starting topics, and distinct themes stay merged.
 _FLAT_PRIOR = 1.0
 _LABEL_TERMS = 8
@@ -46,7 +46,7 @@ def file_topics(
         k=n_topics,
         maxIter=n_steps,
         seed=seed,
-        subsamplingRate=min(1.0, _FILES_PER_STEP / n_files),
+        subsamplingRate=min(1.0, max(1 / n_steps, _MIN_FILES_PER_STEP / n_files)),
         learningOffset=1.0,
         docConcentration=[_FLAT_PRIOR],
         optimizeDocConcentration=False,

@@ -47,7 +47,7 @@ class FriendGraph:
 
     def links_and_loops(self) -> DataFrame:
         """The links, and one from each person to themselves."""
-        return self.links.union(self.people.select("id", "id"))
+        return self.links.unionByName(self.people.selectExpr("id AS src", "id AS dst"))
 
     def walk_steps(self) -> DataFrame:
         """The links, each with the ``chance`` that a random walk at ``src`` takes it."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.friends.graph import FriendGraph, Send
 from tallyloom.operators.aggregates import count_by_key, sum_by_key
 from tallyloom.operators.joins import HotKeys, checkpoint_counts
+from tallyloom.sources.results import empty_table
 from tallyloom.workspace import checkpoint, checkpoint_and_measure, scratch_table
 
 # A fixed order lets a large group keep winning; a fresh one now and then shortens long chains.
@@ -30,7 +31,7 @@ def components(graph: FriendGraph) -> DataFrame:
         # A checkpoint would inherit the estimated size of the joins, which grows until planning stalls.
         links = scratch_table(links.where("src != dst").distinct())
 
-    roots = graph.people.selectExpr("id", "id AS root").limit(0)
+    roots = empty_table(links.sparkSession, "id bigint, root bigint")
     for merge, hubs in reversed(merges):
         followed = hubs.join(merge, roots.toDF("root", "final"), ["root"], "left")
         roots = followed.selectExpr("id", "coalesce(final, root) AS root")

@@ -60,8 +60,9 @@ def friend_recommendations(adjacency: DataFrame, max_list_length: int | None = N
     With ``max_list_length``, longer lists suggest nobody, but still show who is a friend already.
     """
     lines = counted_lines(adjacency)
-    suggesting = lines if max_list_length is None else lines.where(F.size("friends") <= max_list_length)
-    return sum_unless_direct(tagged_pairs(direct_pairs(lines), candidate_pairs(suggesting)), weight="copies")
+    if max_list_length is not None:
+        lines = lines.where(F.size("friends") <= max_list_length)
+    return sum_unless_direct(tagged_pairs(direct_pairs(adjacency), candidate_pairs(lines)), weight="copies")
 
 
 def top_recommendations(adjacency: DataFrame, n: int = 5) -> DataFrame:

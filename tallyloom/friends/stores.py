@@ -7,12 +7,11 @@ order, and applying one again, also after a stop, changes nothing.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.friends.lists import PAIR, counted_lines, listings, other_friends
-from tallyloom.friends.recommendations import tagged_pairs
+from tallyloom.friends.deltas import pair_deltas, replacement_lines, whole_lines
+from tallyloom.friends.lists import PAIR, counted_lines, other_friends
 from tallyloom.friends.updates import RECENCY, dated_updates
-from tallyloom.operators.aggregates import latest_per_key, sum_by_key
+from tallyloom.operators.aggregates import latest_per_key
 from tallyloom.operators.joins import lookup_join
-from tallyloom.operators.pairs import canonical_pairs, list_pairs
 from tallyloom.sources.keyed_table import KeyedTable
 from tallyloom.workspace import checkpoint, scratch_table
 
@@ -63,7 +62,7 @@ class RecommendationStore:
         """Start over from a whole set of lists."""
         version = self.lines.version() + 1
         lines = checkpoint(counted_lines(adjacency))
-        self.pairs.replace(_pair_totals(lines.withColumn("n_changed", F.size("friends"))), version)
+        self.pairs.replace(pair_deltas(whole_lines(lines)), version)
         self.lines.replace(lines.selectExpr("*", *_NEVER_UPDATED), version)
 
     def merge(self, updates: DataFrame) -> DataFrame:
@@ -73,18 +72,7 @@ class RecommendationStore:
         """
         version = self.lines.version()
         accepted, replaced = self._compare(updates)
-        changes = _pair_totals(_line_changes(accepted, replaced))
-        compared = self.pairs.with_stored(changes.toDF(*PAIR, "more_mutual", "more_listings"), version)
-        touched = scratch_table(
-            compared.select("*", "stored.*")
-            .fillna(0)
-            .select(
-                *PAIR,
-                _recommended_score().alias("old_mutual_friends"),
-                (F.col("mutual_friends") + F.col("more_mutual")).alias("mutual_friends"),
-                (F.col("n_listings") + F.col("more_listings")).alias("n_listings"),
-            )
-        )
+        touched = self._rescored(pair_deltas(checkpoint(replacement_lines(accepted, replaced))), version)
         self.pairs.upsert(touched, F.expr("mutual_friends = 0 AND n_listings = 0"), version + 1)
 
         gone = replaced.withColumn("copies", F.lit(0).cast("bigint"))
@@ -111,57 +99,19 @@ class RecommendationStore:
         )
         return accepted, lookup_join(concerned, accepted.select("person"), ["person"], "drop")
 
+    def _rescored(self, deltas: DataFrame, version: int) -> DataFrame:
+        """The new rows of the affected pairs, each with the score at which it was recommended before."""
+        compared = self.pairs.with_stored(deltas.toDF(*PAIR, "more_mutual", "more_listings"), version)
+        before = compared.select("*", "stored.*").fillna(0)
+        return scratch_table(
+            before.select(
+                *PAIR,
+                _recommended_score().alias("old_mutual_friends"),
+                (F.col("mutual_friends") + F.col("more_mutual")).alias("mutual_friends"),
+                (F.col("n_listings") + F.col("more_listings")).alias("n_listings"),
+            )
+        )
+
 
 def _recommended_score() -> Column:
     return F.expr("CASE WHEN n_listings = 0 AND mutual_friends > 0 THEN mutual_friends END")
-
-
-def _line_changes(accepted: DataFrame, replaced: DataFrame) -> DataFrame:
-    """Lines to add and, with negative ``copies``, to take away, each with its changed names first.
-
-    Pairs among the names that an update keeps would be taken away and added again, so they are never
-    formed. One new name on a long list then costs the list's length and not its square.
-    """
-    repeated = F.concat(_repeats("friends"), _repeats("previous"))
-    ordered = accepted.withColumns({names: F.sort_array(names) for names in ("friends", "previous")})
-    compared = ordered.withColumn("kept", F.array_except(F.array_intersect("friends", "previous"), repeated))
-
-    def changed_first(names: str, copies: int) -> DataFrame:
-        reordered = F.concat(F.array_except(names, "kept"), _repeats(names), "kept")
-        return compared.select(
-            "person",
-            reordered.alias("friends"),
-            F.lit(copies).alias("copies"),
-            (F.size(names) - F.size("kept")).alias("n_changed"),
-        )
-
-    # One copy of the longest line is compared with the update; the owner's other lines go whole.
-    withdrawn = replaced.selectExpr("person", "friends", "-copies AS copies").union(
-        accepted.selectExpr("person", "previous", "1")
-    )
-    further = sum_by_key(withdrawn, ["person", "friends"], "copies", "copies").where("copies < 0")
-    return checkpoint(
-        further.withColumn("n_changed", F.size("friends"))
-        .union(changed_first("previous", -1))
-        .union(changed_first("friends", 1))
-    )
-
-
-def _repeats(names: str) -> Column:
-    """Every occurrence of a name after its first, in a sorted array."""
-    return F.filter(names, lambda name, index: name == F.get(names, index - 1))
-
-
-def _pair_totals(lines: DataFrame) -> DataFrame:
-    """What the first ``n_changed`` friends of each line add to the score and the listings of each pair."""
-    changed = lines.select("person", F.slice("friends", 1, F.col("n_changed")).alias("friends"), "copies")
-    together = list_pairs(lines.select("friends", "copies", "n_changed"), "friends", F.col("n_changed"))
-    tagged = tagged_pairs(
-        canonical_pairs(listings(changed), "person", "friend", PAIR),
-        canonical_pairs(together, "left", "right", PAIR),
-    )
-    totals = tagged.groupBy(*PAIR).agg(
-        F.expr("sum(copies * indirect) AS mutual_friends"),
-        F.expr("sum(copies * (1 - indirect)) AS n_listings"),
-    )
-    return totals.where("mutual_friends != 0 OR n_listings != 0")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.friends.lists import PAIR, both_ways, links
 from tallyloom.operators.aggregates import count_by_key
-from tallyloom.operators.joins import HotKeys
+from tallyloom.operators.joins import HotKeys, checkpoint_counts
 from tallyloom.operators.pairs import canonical_pairs
 from tallyloom.workspace import checkpoint
 
@@ -33,11 +33,11 @@ def clustering_coefficients(adjacency: DataFrame) -> DataFrame:
     """Per person, the pairs of their links that are linked too, and their share of all such pairs."""
     closed = _closed_links(adjacency)
     ends = closed.selectExpr("explode(array(low, high)) AS person", "1 AS links", "size(thirds) AS triangles")
-    thirds = closed.selectExpr("explode(thirds)", "0", "1")
-    owners = adjacency.selectExpr("person", "0", "0")
+    thirds = closed.selectExpr("explode(thirds) AS person", "0 AS links", "1 AS triangles")
+    owners = adjacency.selectExpr("person", "0 AS links", "0 AS triangles")
     people = (
-        ends.union(thirds)
-        .union(owners)
+        ends.unionByName(thirds)
+        .unionByName(owners)
         .groupBy("person")
         .agg(F.sum("links").alias("degree"), F.sum("triangles").alias("triangles"))
     )
@@ -51,21 +51,27 @@ def _closed_links(adjacency: DataFrame) -> DataFrame:
     found once, and with ``m`` links nobody keeps more than ``sqrt(2 * m)``: a hub keeps almost none.
     ``degrees`` is the sum of both ends' degrees.
     """
+    oriented, hubs = _oriented_links(adjacency)
+    kept = checkpoint(oriented.groupBy("low").agg(F.collect_list(F.struct("high", "degrees")).alias("above")))
+    from_low = kept.selectExpr("low", "above.high AS above_low", "above").selectExpr(
+        "low", "above_low", "inline(above)"
+    )
+    joined = hubs.join(from_low, kept.selectExpr("low AS high", "above.high AS above_high"), ["high"], "left")
+    thirds = F.coalesce(F.array_intersect("above_low", "above_high"), F.array())
+    return checkpoint(joined.select("low", "high", "degrees", thirds.alias("thirds")))
+
+
+def _oriented_links(adjacency: DataFrame) -> tuple[DataFrame, HotKeys]:
+    """Each link from its end of ``low`` degree to that of ``high`` degree, and the hubs among the ends."""
     pairs = checkpoint(links(adjacency))
-    degrees = checkpoint(count_by_key(both_ways(pairs, *PAIR), ["person_a"], "degree"))
-    hubs = HotKeys.from_counts(degrees, ["person_a"], "degree")
+    counted = count_by_key(both_ways(pairs, *PAIR), ["person_a"], "degree")
+    degrees, hubs = checkpoint_counts(counted, ["person_a"], "degree")
     for end in PAIR:
         pairs = hubs.join(pairs, degrees.toDF(end, f"{end}_degree"), [end])
     a, b = (F.struct(F.col(f"{end}_degree").alias("degree"), F.col(end).alias("name")) for end in PAIR)
-    upward = pairs.select(
+    oriented = pairs.select(
         F.least(a, b)["name"].alias("low"),
         F.greatest(a, b)["name"].alias("high"),
         (a["degree"] + b["degree"]).alias("degrees"),
     )
-    kept = checkpoint(upward.groupBy("low").agg(F.collect_list(F.struct("high", "degrees")).alias("above")))
-    from_low = kept.selectExpr("low", "above.high AS above_low", "above").selectExpr(
-        "low", "above_low", "inline(above)"
-    )
-    joined = hubs.join(from_low, kept.selectExpr("low AS high", "above.high AS above_high"), ["high"], "left")
-    thirds = F.coalesce(F.array_intersect("above_low", "above_high"), F.array())
-    return checkpoint(joined.select("low", "high", "degrees", thirds.alias("thirds")))
+    return oriented, hubs

@@ -3,6 +3,7 @@
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 DEFAULTS = {
@@ -31,4 +32,8 @@ def get_session(app_name: str = "tallyloom") -> SparkSession:
     conf = SparkConf().setAppName(app_name)
     for key, value in DEFAULTS.items():
         conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    spark = SparkSession.builder.config(conf=conf).getOrCreate()
+    if spark.sparkContext.master.startswith("local") and not conf.contains(_SHUFFLE_PARTITIONS):
+        # On one machine, Spark's 200 partitions make every step of an iteration or a stream slow.
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark

@@ -32,4 +32,6 @@ LONG_LIST_ITEMS = Setting("spark.tallyloom.longListItems", 4096)
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for work whose cost Spark cannot tell from its input size."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    n_partitions = int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(n_partitions, spark.sparkContext.defaultParallelism)

@@ -81,6 +81,8 @@ class KeyedTable:
         if not live:
             self.replace(rows.where(~deleted), version)
             return
+        if self._is_complete(_Commit(version, "snapshot")):
+            raise RuntimeError(f"Version {version} of {self.path} belongs to a whole load; finish that first")
         if len(live) > self.max_changes:
             self.replace(self.read(live[-1].version), live[-1].version)
         self._write(rows.select(*self.columns, deleted.alias("_deleted")), _Commit(version, "changes"))
@@ -106,12 +108,15 @@ class KeyedTable:
         live = []
         for commit in reversed(self._commits()):
             wanted = as_of is None or commit.version <= as_of
-            if wanted and exists(self.spark, f"{self._folder(commit)}/_SUCCESS"):
+            if wanted and self._is_complete(commit):
                 live.insert(0, commit)
                 if commit.kind == "snapshot":
                     break
         return live
 
+    def _is_complete(self, commit: _Commit) -> bool:
+        return exists(self.spark, f"{self._folder(commit)}/_SUCCESS")
+
     def _next(self, version: int | None) -> int:
         return self.version() + 1 if version is None else version
 

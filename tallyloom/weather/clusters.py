@@ -52,9 +52,10 @@ def _settle(profiles: DataFrame, centres: list[Centre], k: int) -> list[Centre]:
 def _assign(profiles: DataFrame, centres: list[Centre]) -> DataFrame:
     options = []
     for cluster, centre in enumerate(centres):
-        squares = (f"pow({name} - ({value!r}D), 2)" for name, value in zip(PROFILE, centre, strict=True))
-        options.append(F.expr(f"struct({' + '.join(squares)} AS distance, {cluster} AS cluster)"))
-    return profiles.select("*", F.inline(F.array(F.array_min(F.array(*options)))))
+        distance = sum((F.col(name) - value) ** 2 for name, value in zip(PROFILE, centre, strict=True))
+        options.append(F.struct(distance.alias("distance"), F.lit(cluster).alias("cluster")))
+    nearest = profiles.withColumn("nearest", F.array_min(F.array(*options)))
+    return nearest.select(*profiles.columns, "nearest.*")
 
 
 def _shift(old: Centre, new: Centre) -> float:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.aggregates import count_by_key
 from tallyloom.operators.records import with_date_parts
+from tallyloom.sources.filesystem import exists
 from tallyloom.sources.keyed_table import KeyedTable
 from tallyloom.sources.results import append_rows, not_yet_stored, read_stored, write_result
 from tallyloom.weather.peaks import daily_peak
@@ -42,8 +43,9 @@ class YearStore:
 
     def merge(self, readings: DataFrame) -> None:
         """Add the readings that are not stored yet, as new files in their years."""
-        typed = with_date_parts(readings, "observed_on").select("line_id", *READING_COLUMNS)
-        added = not_yet_stored(typed.distinct(), self.read(), ["line_id", "year"])
+        added = with_date_parts(readings, "observed_on").select("line_id", *READING_COLUMNS).distinct()
+        if exists(self.spark, self.path):
+            added = not_yet_stored(added, self.read(), ["line_id", "year"])
         append_rows(_arrange_by_year(added), self.path, ["year"])
 
     def backfill(self, readings: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ DAMAGED_READINGS = [
     *("2023-5-1\t1\t2147483648", "2023-5-1\t01\t5", "2023-5-1\t1 \t5", "2023-5-1\t6\t5", "2023-5-1\t1\t+"),
     *("10000-1-1\t1\t5", "2023-5-10000\t1\t5", "9999-12-32\t1\t5", "0-1-1\t1\t5", "2023 -5-1\t1\t5"),
     "99999999999999999999-1-1\t1\t5",
-    "2023-5-1\t1\t5 ",
+    "2023-5-1\t1\t5\N{LINE SEPARATOR}",
 ]
 
 UNUSUAL_READINGS = [

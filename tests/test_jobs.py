@@ -17,9 +17,8 @@ from tallyloom.corpus.jobs import publish_index
 from tallyloom.friends.stores import RecommendationStore
 from tallyloom.plans import corpus, corpus_sql, inputs
 from tallyloom.streaming.readings import HeatAlerts
-from tallyloom.weather.jobs import publish_passed_files
 from tallyloom.weather.stores import CorrectionStore
-from tests.support import plan_of, published_lines, rows_of, sql_rows, table_of, write_files, write_rows
+from tests.support import plan_of, published_lines, rows_of, sql_rows, write_files, write_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_huge")
 
@@ -33,6 +32,10 @@ def stored_files(folder: Path) -> list[list[dict]]:
     return [pq.ParquetFile(part).read().to_pylist() for part in sorted(folder.rglob("part-*"))]
 
 
+def stored_column(folder: Path, name: str) -> list:
+    return sorted(pq.read_table(folder)[name].to_pylist())
+
+
 @pytest.fixture
 def weather_paths(tmp_path):
     """Readings, dictionary and output."""
@@ -154,22 +157,28 @@ def test_a_phrase_is_found_in_the_stored_index_across_line_ends(spark, tmp_path)
         (1, "plays", "a", None, "not to"),
         (3, "plays", "b", None, "be"),
     ]
-    index = publish_index(table_of(spark, "text_lines", lines), str(tmp_path))
-    found = find_phrase(index, ["to", "be", "to"])
-    assert "EqualTo(word,be)" in plan_of(found)
-    assert rows_of(found) == [("plays", "a", 2), ("plays", "a", 4)]
+    write_rows(tmp_path / "lines.parquet", "text_lines", lines)
+    run("build-index", tmp_path / "lines.parquet", tmp_path / "index")
+    run("find-phrase", tmp_path / "index", tmp_path / "found", "to", "be", "to")
+    assert stored_column(tmp_path / "found", "position") == [2, 4]
+    assert "EqualTo(word,be)" in plan_of(find_phrase(spark.read.parquet(str(tmp_path / "index")), ["be"]))
 
 
-def test_the_gate_publishes_nothing_of_a_file_with_a_fatal_line(spark, cities, tmp_path):
+def test_the_gate_publishes_nothing_of_a_file_with_a_fatal_line(weather_paths, tmp_path):
     lines = [
         (1, "north", "day1", None, "2024-1-1\t1\t5"),
         (2, "north", "day1", None, "# a comment is dropped, but harmless"),
         (3, "south", "day1", None, "2024-1-1\t2\t6"),
         (4, "south", "day1", None, "2024-1-1\t2\twarm"),
     ]
-    verdicts = publish_passed_files(table_of(spark, "reading_lines", lines), cities, str(tmp_path))
-    assert rows_of(verdicts.select("feed", "passed")) == [("north", True), ("south", False)]
-    assert [row["line_id"] for rows in stored_files(tmp_path) for row in rows] == [1]
+    batch, dictionary = tmp_path / "batch.parquet", weather_paths[1]
+    write_rows(batch, "reading_lines", lines)
+    run("gate-files", batch, dictionary, tmp_path / "passed", tmp_path / "verdicts")
+    run("quarantine", batch, dictionary, tmp_path / "quarantine")
+    verdicts = pq.read_table(tmp_path / "verdicts").to_pylist()
+    assert {row["feed"]: row["passed"] for row in verdicts} == {"north": True, "south": False}
+    assert stored_column(tmp_path / "passed", "line_id") == [1]
+    assert stored_column(tmp_path / "quarantine", "line_id") == [2, 4]
 
 
 def test_the_folder_profile_accounts_for_every_byte_and_line(spark, tables):

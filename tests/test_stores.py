@@ -125,3 +125,13 @@ def test_a_refresh_that_stops_halfway_is_applied_exactly_once(spark, tmp_path):
     assert store.merge(batch).isEmpty()
     recomputed = friend_recommendations(adjacency_of(spark, ["a b c f f", "e c d"]))
     assert rows_of(store.read()) == rows_of(recomputed)
+
+
+def test_a_reload_that_stopped_halfway_must_be_finished_before_a_merge(spark, tmp_path):
+    store = RecommendationStore(spark, str(tmp_path))
+    store.load(adjacency_of(spark, ["a b c"]))
+    with patch.object(store.lines, "replace", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        store.load(adjacency_of(spark, ["x y z"]))
+    with pytest.raises(RuntimeError, match="whole load"):
+        store.merge(updates_of(spark, (1, EARLY, "a b d")))
+    assert rows_of(store.read()) == [("c", "b", 1)]
