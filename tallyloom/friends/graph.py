@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.friends.lists import both_ways, link_bounds, other_friends
 from tallyloom.operators.aggregates import count_by_key
+from tallyloom.operators.broadcasts import never_broadcast
 from tallyloom.operators.joins import HotKeys, checkpoint_counts, skew_join
 from tallyloom.workspace import scratch_table
 
@@ -51,7 +52,7 @@ class FriendGraph:
 
     def walk_steps(self) -> DataFrame:
         """The links, each with the ``chance`` that a random walk at ``src`` takes it."""
-        sized = self.hubs.join(self.links, self.degrees().withColumnRenamed("id", "src"), ["src"])
+        sized = self.hubs.join(self.links, never_broadcast(self.degrees().toDF("src", "degree")), ["src"])
         return sized.select("src", "dst", (1 / F.col("degree")).alias("chance"))
 
     @contextmanager
@@ -67,8 +68,8 @@ class FriendGraph:
         placed = salted.repartition(*keys).sortWithinPartitions(*keys).persist()
 
         def send(values: DataFrame) -> DataFrame:
-            sent = self.hubs.join_salted(placed, values.withColumnRenamed("id", "src").hint("merge"), ["src"])
-            return sent.withColumnRenamed("dst", "id")
+            senders = never_broadcast(values.withColumnRenamed("id", "src"))
+            return self.hubs.join_salted(placed, senders, ["src"]).withColumnRenamed("dst", "id")
 
         try:
             # The planner learns how a cache is partitioned only once it is filled.

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyloom.friends.lists import PAIR, circles
 from tallyloom.functions.numbers import unit_hash
 from tallyloom.operators.aggregates import count_by_key
+from tallyloom.operators.broadcasts import never_broadcast
 from tallyloom.operators.joins import skew_join, with_group_size
 from tallyloom.operators.ordering import running_total_per_group
 from tallyloom.operators.pairs import canonical_pairs
@@ -28,8 +29,9 @@ def similar_friend_lists(adjacency: DataFrame, min_jaccard: float = 0.5, min_fri
     members = checkpoint(sized.where(F.col("size") >= min_friends))
     candidates = scratch_table(_candidates(members, min_jaccard - _SLACK))
 
-    to_check = skew_join(candidates, members.selectExpr("person AS small", "friend"), ["small"])
-    shared = to_check.join(members.selectExpr("person AS large", "friend"), ["large", "friend"], "left_semi")
+    listed = never_broadcast(members.select("person", "friend"))
+    to_check = skew_join(candidates, listed.toDF("small", "friend"), ["small"])
+    shared = to_check.join(listed.toDF("large", "friend"), ["large", "friend"], "left_semi")
     scored = count_by_key(shared, candidates.columns, "shared_friends").selectExpr(
         "small", "large", "shared_friends", "shared_friends / (sizes - shared_friends) AS jaccard"
     )

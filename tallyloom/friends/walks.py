@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyloom.friends.graph import FriendGraph, Send
 from tallyloom.friends.lists import both_ways
 from tallyloom.operators.aggregates import count_by_key
+from tallyloom.operators.broadcasts import never_broadcast
 from tallyloom.operators.joins import checkpoint_counts
 from tallyloom.workspace import checkpoint, checkpoint_and_measure
 
@@ -52,7 +53,8 @@ def random_walk_recommendations(
         ((1 - damping) * F.col("visits") + tolerance).alias("closeness"),
     )
     close = estimates.where((F.col("closeness") >= min_closeness) & (F.col("src") != F.col("dst")))
-    strangers = checkpoint(close.join(both_ways(graph.links, "src", "dst"), ["src", "dst"], "left_anti"))
+    listed = never_broadcast(both_ways(graph.links, "src", "dst"))
+    strangers = checkpoint(close.join(listed, ["src", "dst"], "left_anti"))
     # Closeness sums to at most 1 per person, so only candidates can repeat heavily.
     named = graph.name_column(strangers, "dst").toDF("id", "candidate", "closeness")
     return graph.people.join(named, "id").drop("id")

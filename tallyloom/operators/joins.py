@@ -12,15 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.aggregates import count_by_key
-from tallyloom.settings import BROADCAST_BYTES, HOT_KEY_ROWS, task_count
+from tallyloom.operators.broadcasts import fits_broadcast, never_broadcast, size_in_bytes
+from tallyloom.settings import HOT_KEY_ROWS, task_count
 from tallyloom.workspace import checkpoint_and_measure
 
 OnMissing = Literal["fail", "drop", "keep"]
 
 # Any key beyond this many heavier ones per task holds less than a quarter of a task's fair share.
 _HOT_KEYS_PER_TASK = 4
-# Memory that a row takes in a broadcast hash table, on top of its content.
-_ROW_OVERHEAD_BYTES = 64
 _SALT = "_salt"
 
 
@@ -118,13 +117,6 @@ def with_group_size(rows: DataFrame, sizes: Mapping[str, str]) -> DataFrame:
     return sized
 
 
-def checkpoint_and_check_size(rows: DataFrame) -> tuple[DataFrame, bool]:
-    """Checkpoint a table, and tell whether its measured size allows sending it to every executor."""
-    row_bytes = F.octet_length(F.struct(*rows.columns).cast("string")) + _ROW_OVERHEAD_BYTES
-    saved, n_bytes = checkpoint_and_measure(rows, F.sum(row_bytes))
-    return saved, (n_bytes or 0) <= BROADCAST_BYTES.of(rows.sparkSession)
-
-
 def lookup_join(
     facts: DataFrame, dictionary: DataFrame, on: Sequence[str], on_missing: OnMissing = "fail"
 ) -> DataFrame:
@@ -136,12 +128,12 @@ def lookup_join(
     if on_missing not in ("fail", "drop", "keep"):
         raise ValueError(f"on_missing must be 'fail', 'drop' or 'keep', not {on_missing!r}")
     how = "inner" if on_missing == "drop" else "left"
-    saved, is_small = checkpoint_and_check_size(dictionary)
+    saved, n_bytes = checkpoint_and_measure(dictionary, size_in_bytes(dictionary.columns))
     entries = saved.withColumn("_found", F.lit(True))
-    if is_small:
+    if fits_broadcast(facts.sparkSession, n_bytes):
         joined = facts.join(F.broadcast(entries), list(on), how)
     else:
-        joined = skew_join(facts, entries.hint("merge"), on, how)
+        joined = skew_join(facts, never_broadcast(entries), on, how)
     if on_missing == "fail":
         # In a filter, unlike in a column, the check cannot be pruned away.
         message = F.concat(F.lit("No dictionary entry for "), F.to_json(F.struct(*on)))

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyloom.operators.aggregates import latest_per_key
-from tallyloom.operators.joins import checkpoint_and_check_size
+from tallyloom.operators.broadcasts import narrowed_to, size_in_bytes
 from tallyloom.sources.filesystem import child_names, exists
 from tallyloom.sources.results import empty_table
+from tallyloom.workspace import checkpoint_and_measure
 
 _FOLDER_NAME = re.compile(r"(\d+)-(changes|snapshot)")
 
@@ -63,10 +64,8 @@ class KeyedTable:
         values = [name for name in self.columns if name not in self.keys]
         stored = self.read(as_of).select(*self.keys, F.struct(*values).alias("stored"))
         if self._live(as_of):
-            rows, is_small = checkpoint_and_check_size(rows)
-            if is_small:
-                # Picking the keys out during the scan saves shuffling the whole table.
-                stored = stored.join(F.broadcast(rows), self.keys, "left_semi")
+            rows, key_bytes = checkpoint_and_measure(rows, size_in_bytes(self.keys))
+            stored = narrowed_to(stored, rows, self.keys, key_bytes)
         return rows.join(stored, self.keys, "left")
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:

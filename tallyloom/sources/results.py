@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyloom.operators.broadcasts import narrowed_to, size_in_bytes
 from tallyloom.sources.filesystem import exists, require_replaceable
 from tallyloom.workspace import checkpoint_and_measure
 
@@ -47,10 +48,11 @@ def not_yet_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> D
     Only the range of keys in ``rows`` is looked up. Where keys rise with time, folder names and
     Parquet's statistics skip the older part of the stored table.
     """
-    batch, *ranges = checkpoint_and_measure(rows, *(F.struct(F.min(key), F.max(key)) for key in keys))
+    extremes = (F.struct(F.min(key), F.max(key)) for key in keys)
+    batch, key_bytes, *ranges = checkpoint_and_measure(rows, size_in_bytes(keys), *extremes)
     for key, (lowest, highest) in zip(keys, ranges, strict=True):
         stored = stored.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
-    return batch.join(stored, list(keys), "left_anti")
+    return batch.join(narrowed_to(stored, batch, keys, key_bytes), list(keys), "left_anti")
 
 
 def _struct(schema: StructType | str) -> StructType:

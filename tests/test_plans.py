@@ -6,8 +6,10 @@ import pytest
 
 from tallyloom.corpus.counts import word_count
 from tallyloom.plans import corpus, friends, inputs, weather
+from tallyloom.settings import BROADCAST_BYTES
 from tallyloom.sources.keyed_table import KeyedTable
 from tallyloom.sources.replay import as_two_loads
+from tallyloom.sources.results import not_yet_stored, write_result
 from tallyloom.weather.peaks import monthly_hottest_days
 from tests.support import plan_of, settings
 
@@ -62,3 +64,13 @@ def test_a_small_batch_is_matched_without_shuffling_the_stored_table(spark, tmp_
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         plan = plan_of(table.with_stored(spark.range(3)))
     assert re.search(r"BroadcastHashJoin .* LeftSemi", plan.rpartition("Exchange hashpartitioning")[2])
+
+
+@pytest.mark.parametrize(("limit", "broadcast_joins"), [(0, []), (10_000, ["LeftSemi, BuildRight"])])
+def test_only_a_small_batch_is_broadcast_and_never_the_stored_ids(spark, tmp_path, limit, broadcast_joins):
+    stored = write_result(spark.range(1000), str(tmp_path))
+    with settings(spark, {BROADCAST_BYTES.key: limit}):
+        fresh = not_yet_stored(spark.range(990, 1002), stored, ["id"])
+    assert re.findall(r"BroadcastHashJoin .* (\w+, Build\w+)", plan_of(fresh)) == broadcast_joins
+    assert "GreaterThanOrEqual(id,990)" in plan_of(fresh)
+    assert sorted(row.id for row in fresh.collect()) == [1000, 1001]

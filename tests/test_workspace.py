@@ -1,12 +1,13 @@
-"""Intermediate results go to the shared folder, and never to a local one on a cluster."""
+"""Intermediate results go to the shared folder, so that jobs survive the loss of an executor."""
 
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyloom.plans import corpus, friends, weather
 from tallyloom.workspace import checkpoint_and_measure, scratch_path, shared_folder
-from tests.support import plan_of
+from tests.support import assert_same_rows, plan_of
 
 
 def cluster_session(checkpoint_setting: str | None) -> Mock:
@@ -14,6 +15,15 @@ def cluster_session(checkpoint_setting: str | None) -> Mock:
     return Mock(sparkContext=context, **{"conf.get.return_value": checkpoint_setting})
 
 
+def lose_the_executor(spark) -> None:
+    """Drop what an executor takes with it: its shuffle output and its cached partitions."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in context.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(rdd_id, True)
+
+
 def test_the_folder_that_the_cluster_names_is_used():
     spark = cluster_session("hdfs:///shared/")
     assert scratch_path(spark, "table").startswith("hdfs:///shared/app-1/table-")
@@ -31,3 +41,21 @@ def test_a_checkpoint_cuts_the_lineage_and_measures_on_the_way(spark, n_rows, hi
     assert measures == [n_rows, highest]
     assert saved.count() == n_rows
     assert "Range" not in plan_of(saved)
+
+
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize(
+    "query", [corpus.frequent_word_pairs, weather.secondary_sort, friends.friend_communities]
+)
+def test_losing_the_executor_after_every_checkpoint_changes_nothing(spark, awkward_tables, query):
+    undisturbed = query(spark, awkward_tables)
+    save = type(undisturbed).checkpoint
+
+    def save_then_lose(rows):
+        saved = save(rows)
+        lose_the_executor(spark)
+        return saved
+
+    with patch.object(type(undisturbed), "checkpoint", autospec=True, side_effect=save_then_lose) as spy:
+        assert_same_rows(query(spark, awkward_tables).collect(), undisturbed.collect())
+    assert spy.call_count >= 2
