@@ -13,7 +13,7 @@ from tallyloom.friends.lists import parse_adjacency
 from tallyloom.friends.stores import FriendListStore, RecommendationStore
 from tallyloom.plans import corpus, friends, steps, streams, weather
 from tallyloom.session import get_session
-from tallyloom.sources.filesystem import require_separate
+from tallyloom.sources.filesystem import require_replaceable
 from tallyloom.sources.results import write_result
 from tallyloom.sources.tables import read_rows, stream_rows
 from tallyloom.sources.text_files import read_lines
@@ -88,6 +88,8 @@ def _parser() -> ArgumentParser:
             command.add_argument(path, help=_PATH_HELP[path])
         if "dictionary" in paths:
             command.add_argument("--on-invalid", choices=["fail", "drop"], default="fail", help=_INVALID_HELP)
+        if "store" in paths:
+            command.add_argument("--export", help="a folder to replace by the result, as plain Parquet")
         return command
 
     add("word-count", _word_count, "input output")
@@ -128,7 +130,7 @@ def _merge_word_count(spark: SparkSession, options: Namespace) -> None:
 
 def _build_index(spark: SparkSession, options: Namespace) -> None:
     """Store the positions of every word in every file."""
-    require_separate(spark, options.output, options.batch)
+    require_replaceable(spark, options.output, options.batch)
     corpus_jobs.publish_index(read_rows(spark, options.batch, "text_lines"), options.output)
 
 
@@ -161,20 +163,20 @@ def _sort_readings(spark: SparkSession, options: Namespace) -> None:
 
 
 def _readings(spark: SparkSession, options: Namespace) -> DataFrame:
-    require_separate(spark, options.output, options.input, options.dictionary)
+    require_replaceable(spark, options.output, options.input, options.dictionary)
     return weather_jobs.read_readings(spark, options.input, options.dictionary, options.on_invalid)
 
 
 def _quarantine(spark: SparkSession, options: Namespace) -> None:
     """Store every invalid reading line with its reason."""
-    require_separate(spark, options.output, options.batch, options.dictionary)
+    require_replaceable(spark, options.output, options.batch, options.dictionary)
     weather_jobs.publish_quarantine(*_lines_and_cities(spark, options), options.output)
 
 
 def _gate_files(spark: SparkSession, options: Namespace) -> None:
     """Store the readings of the files without a fatal line, and the verdict on every file."""
-    require_separate(spark, options.output, options.batch, options.dictionary)
-    require_separate(spark, options.verdicts, options.batch, options.dictionary, options.output)
+    require_replaceable(spark, options.output, options.batch, options.dictionary)
+    require_replaceable(spark, options.verdicts, options.batch, options.dictionary, options.output)
     verdicts = weather_jobs.publish_passed_files(*_lines_and_cities(spark, options), options.output)
     write_result(verdicts, options.verdicts)
 
@@ -182,7 +184,9 @@ def _gate_files(spark: SparkSession, options: Namespace) -> None:
 def _merge_readings(spark: SparkSession, options: Namespace) -> None:
     """Merge a batch of reading lines into a store; repeating a batch changes nothing."""
     readings = valid_readings(*_lines_and_cities(spark, options), options.on_invalid)
-    READING_STORES[options.name](spark, options.store).merge(readings)
+    store = READING_STORES[options.name](spark, options.store)
+    store.merge(readings)
+    _export(store.read(), options, options.batch, options.dictionary)
 
 
 def _lines_and_cities(spark: SparkSession, options: Namespace) -> tuple[DataFrame, DataFrame]:
@@ -197,19 +201,23 @@ def _friend_recommendations(spark: SparkSession, options: Namespace) -> None:
 
 def _repair_lists(spark: SparkSession, options: Namespace) -> None:
     """Rewrite friend lists symmetric and free of repeats."""
-    require_separate(spark, options.output, options.input)
+    require_replaceable(spark, options.output, options.input)
     friend_jobs.publish_repaired_lists(friend_jobs.read_adjacency(spark, options.input), options.output)
 
 
 def _load_friends(spark: SparkSession, options: Namespace) -> None:
     """Start a store from a whole set of friend lists."""
-    FRIEND_STORES[options.name](spark, options.store).load(friend_jobs.read_adjacency(spark, options.input))
+    store = FRIEND_STORES[options.name](spark, options.store)
+    store.load(friend_jobs.read_adjacency(spark, options.input))
+    _export(store.read(), options, options.input)
 
 
 def _merge_friends(spark: SparkSession, options: Namespace) -> None:
     """Merge a batch of list updates into a store; repeating a batch changes nothing."""
     updates = parse_adjacency(read_rows(spark, options.batch, "friend_updates"))
-    FRIEND_STORES[options.name](spark, options.store).merge(updates)
+    store = FRIEND_STORES[options.name](spark, options.store)
+    store.merge(updates)
+    _export(store.read(), options, options.batch)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -223,6 +231,13 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
         raise SystemExit(f"The {options.name} stream needs --dictionary")
     arrivals = stream_rows(spark, options.arrivals, job.reads, options.files_per_batch)
     job.start(arrivals, options.every).awaitTermination()
+    _export(job.result(), options, options.arrivals)
+
+
+def _export(result: DataFrame, options: Namespace, *input_paths: str) -> None:
+    if options.export:
+        require_replaceable(result.sparkSession, options.export, options.store, *input_paths)
+        write_result(result, options.export)
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:

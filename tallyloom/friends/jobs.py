@@ -8,7 +8,7 @@ from tallyloom.friends.recommendations import friend_recommendations
 from tallyloom.functions.keys import pair_key
 from tallyloom.operators.ordering import sort_by_key
 from tallyloom.operators.records import format_keys
-from tallyloom.sources.filesystem import require_separate
+from tallyloom.sources.filesystem import require_replaceable
 from tallyloom.sources.text_files import read_lines, write_key_values, write_lines
 from tallyloom.workspace import checkpoint
 
@@ -22,7 +22,7 @@ def publish_recommendations(
     spark: SparkSession, input_path: str, output_path: str, max_list_length: int | None = None
 ) -> DataFrame:
     """Replace the output by sorted ``person_a-person_b TAB mutual_friends`` lines, and return the pairs."""
-    require_separate(spark, output_path, input_path)
+    require_replaceable(spark, output_path, input_path)
     pairs = checkpoint(friend_recommendations(read_adjacency(spark, input_path), max_list_length))
     write_key_values(sort_by_key(format_keys(pairs, pair_key(), "mutual_friends")), output_path, "overwrite")
     return pairs

@@ -29,22 +29,23 @@ def path_parts(spark: SparkSession, path: str) -> list[str]:
     return [f"{uri.getScheme()}://{uri.getAuthority() or ''}", *filter(None, uri.getPath().split("/"))]
 
 
-def require_separate(spark: SparkSession, output_path: str, *input_paths: str) -> None:
-    """Refuse an output that is, holds or lies in an input, since writing it could destroy that input."""
-    output_store, *output_names = path_parts(spark, output_path)
-    glob = spark._jvm.org.apache.hadoop.fs.GlobPattern
+def require_replaceable(spark: SparkSession, output_path: str, *input_paths: str) -> None:
+    """Refuse an output that overlaps an input, or that holds anything but a job's earlier output."""
     for input_path in input_paths:
-        store, *patterns = path_parts(spark, input_path)
-        shared_levels = zip(patterns, output_names, strict=False)
-        if store == output_store and all(glob(pattern).matches(name) for pattern, name in shared_levels):
+        if _overlaps(spark, output_path, input_path):
             raise ValueError(f"The output {output_path} overlaps the input {input_path}")
+    foreign = [name for name in child_names(spark, output_path) if not _OUTPUT_NAME.match(name)]
+    if foreign:
+        raise FileExistsError(f"{output_path} holds {foreign[0]}, which is no earlier output")
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse a path that holds anything but a job's output, so that a mistyped path destroys nothing."""
-    foreign = [name for name in child_names(spark, path) if not _OUTPUT_NAME.match(name)]
-    if foreign:
-        raise FileExistsError(f"{path} holds {foreign[0]}, which is no earlier output")
+def _overlaps(spark: SparkSession, path: str, glob: str) -> bool:
+    """Whether a path is, holds or lies in something that a glob can match."""
+    store, *names = path_parts(spark, path)
+    glob_store, *patterns = path_parts(spark, glob)
+    compile_pattern = spark._jvm.org.apache.hadoop.fs.GlobPattern
+    shared_levels = zip(map(compile_pattern, patterns), names, strict=False)
+    return store == glob_store and all(pattern.matches(name) for pattern, name in shared_levels)
 
 
 def _locate(spark: SparkSession, path: str):

@@ -9,7 +9,7 @@ from tallyloom.functions.keys import day_key
 from tallyloom.operators.joins import lookup_join
 from tallyloom.operators.ordering import number_rows
 from tallyloom.operators.records import OnInvalid, format_keys, with_date_parts
-from tallyloom.sources.filesystem import require_separate
+from tallyloom.sources.filesystem import require_replaceable
 from tallyloom.sources.results import write_result
 from tallyloom.sources.text_files import read_lines, write_key_values
 from tallyloom.weather.cities import read_dictionary
@@ -40,7 +40,7 @@ def publish_monthly_days(
     ``pick_days`` is ``monthly_first_days`` or ``monthly_hottest_days``. Earlier output is replaced
     only after all input has been read and accepted. Returns the published days.
     """
-    require_separate(spark, output_path, input_path, dictionary_path)
+    require_replaceable(spark, output_path, input_path, dictionary_path)
     readings = read_readings(spark, input_path, dictionary_path, on_invalid)
     days = checkpoint(pick_days(readings, days_per_month).drop("place").orderBy("year", "month", "day"))
     write_key_values(format_keys(days, day_key(), "temperature"), output_path, "overwrite")

@@ -1,4 +1,7 @@
-"""The whole jobs as the command line runs them: what they write, replace and refuse."""
+"""The whole jobs as the command line runs them: what they write, replace and refuse.
+
+All input lines, the faulty ones included, are made up for the tests.
+"""
 
 import random
 import subprocess
@@ -16,8 +19,6 @@ from tallyloom.corpus.index import find_phrase
 from tallyloom.corpus.jobs import publish_index
 from tallyloom.friends.stores import RecommendationStore
 from tallyloom.plans import corpus, corpus_sql, inputs
-from tallyloom.streaming.readings import HeatAlerts
-from tallyloom.weather.stores import CorrectionStore
 from tests.support import plan_of, published_lines, rows_of, sql_rows, write_files, write_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_huge")
@@ -195,13 +196,14 @@ def test_the_split_listing_is_written(tmp_path):
     assert listed == {"file_name": "a.txt", "file_size": 8, "split_start": 0, "split_length": 8, "n_lines": 2}
 
 
-def test_reading_batches_reach_stores_and_streams(spark, weather_paths, tmp_path):
+def test_reading_batches_reach_stores_and_streams(weather_paths, tmp_path):
     batch, dictionary = tmp_path / "batch", weather_paths[1]
     write_rows(batch / "0.parquet", "reading_lines", [(1, "north", "day1", None, "2024-7-1\t1\t36")])
-    run("merge-readings", "corrections", batch, dictionary, tmp_path / "store")
-    run("stream", "heat-alerts", batch, tmp_path / "alerts", "--dictionary", dictionary)
-    assert rows_of(CorrectionStore(spark, str(tmp_path / "store")).read()) == [("1", "2024-7-1", 36, 1)]
-    assert spark.read.schema(HeatAlerts.SCHEMA).parquet(str(tmp_path / "alerts/alerts")).count() == 1
+    run("merge-readings", "corrections", batch, dictionary, tmp_path / "store", "--export", tmp_path / "now")
+    options = ["--dictionary", dictionary, "--export", tmp_path / "alerts"]
+    run("stream", "heat-alerts", batch, tmp_path / "stream", *options)
+    assert stored_column(tmp_path / "now", "temperature") == [36]
+    assert stored_column(tmp_path / "alerts", "location") == ["Alder"]
 
 
 def test_friend_updates_reach_a_store(spark, tmp_path):

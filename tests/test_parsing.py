@@ -1,4 +1,7 @@
-"""The rules by which raw lines become words, dates, readings and friend lists."""
+"""The rules by which raw lines become words, dates, readings and friend lists.
+
+All lines, the damaged ones included, are made up for the tests.
+"""
 
 import re
 from datetime import date
@@ -83,7 +86,6 @@ def test_a_strict_job_drops_lines_without_a_date(spark, cities):
     assert rows_of(readings) == [(date(2019, 6, 1), "Alder", 5)]
 
 
-# These lines are damaged on purpose and made up for the test.
 @pytest.mark.parametrize(
     ("line", "message"),
     [
