@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.friends.cohorts import Cohorts, split_long_lines
+from tallyloom.friends.cohorts import Cohorts, split_long_lists
 from tallyloom.friends.lists import PAIR
 from tallyloom.friends.recommendations import candidate_pairs, direct_pairs, tagged_pairs
 from tallyloom.operators.ordering import running_totals
@@ -15,11 +15,11 @@ def recommendation_backtest(adjacency: DataFrame, updates: DataFrame) -> DataFra
 
     Pairs that share only very long lists are counted by cohort and not one by one.
     """
-    lines, short_lines, cohorts = split_long_lines(adjacency)
+    short_lists, cohorts = split_long_lists(adjacency)
     formed = direct_pairs(updates).withColumns({"copies": F.lit(0), "formed": F.lit(1)})
-    candidates = candidate_pairs(short_lines).unionByName(formed, allowMissingColumns=True)
+    candidates = candidate_pairs(short_lists).unionByName(formed, allowMissingColumns=True)
     pairs = (
-        tagged_pairs(direct_pairs(lines), candidates)
+        tagged_pairs(direct_pairs(adjacency), candidates)
         .where("person_a != person_b")
         .groupBy(*PAIR)
         .agg(

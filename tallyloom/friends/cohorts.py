@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.friends.lists import both_ways, counted_lines
+from tallyloom.friends.lists import both_ways, counted_lists
 from tallyloom.operators.aggregates import count_by_key
 from tallyloom.operators.joins import lookup_join, with_group_size
 from tallyloom.operators.ordering import Order, number_rows
@@ -21,14 +21,11 @@ from tallyloom.settings import LONG_LIST_ITEMS
 from tallyloom.workspace import checkpoint, checkpoint_and_measure
 
 
-def split_long_lines(adjacency: DataFrame) -> tuple[DataFrame, DataFrame, Cohorts | None]:
-    """All counted lines, those short enough to expand, and the cohorts of the others if there are any."""
-    limit = LONG_LIST_ITEMS.of(adjacency.sparkSession)
-    lines, longest = checkpoint_and_measure(counted_lines(adjacency), F.max(F.size("friends")))
-    if (longest or 0) <= limit:
-        return lines, lines, None
-    is_long = F.size("friends") > limit
-    return lines, lines.where(~is_long), Cohorts.of(lines.where(is_long))
+def split_long_lists(adjacency: DataFrame) -> tuple[DataFrame, Cohorts | None]:
+    """The counted lists that are short enough to expand, and the cohorts of the others if there are any."""
+    is_long = F.size("friends") > LONG_LIST_ITEMS.of(adjacency.sparkSession)
+    long_lists, n_long = checkpoint_and_measure(counted_lists(adjacency.where(is_long)), F.count("*"))
+    return counted_lists(adjacency.where(~is_long)), Cohorts.of(long_lists) if n_long else None
 
 
 @dataclass(frozen=True)
@@ -44,7 +41,7 @@ class Cohorts:
 
     @classmethod
     def of(cls, lines: DataFrame) -> Cohorts:
-        """Group the friends on some counted lines."""
+        """Group the friends on some counted lists."""
         lines = checkpoint(lines.withColumn("line", F.monotonically_increasing_id()))
         listed = lines.select("line", F.explode("friends").alias("person"))
         places = checkpoint(count_by_key(listed, ["line", "person"], "times"))

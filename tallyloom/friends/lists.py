@@ -28,6 +28,11 @@ def counted_lines(adjacency: DataFrame) -> DataFrame:
     return count_by_key(adjacency, ["person", "friends"], "copies")
 
 
+def counted_lists(adjacency: DataFrame) -> DataFrame:
+    """Each distinct list once, whoever owns it, with its ``copies`` and its smallest owner as ``person``."""
+    return adjacency.groupBy("friends").agg(F.min("person").alias("person"), F.count("*").alias("copies"))
+
+
 def listings(adjacency: DataFrame) -> DataFrame:
     """Replace ``friends`` by one row per ``friend`` position."""
     return adjacency.withColumn("friend", F.explode("friends")).drop("friends")

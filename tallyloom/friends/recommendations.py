@@ -1,6 +1,6 @@
 """Friend suggestions: people who stand on the same list without listing each other.
 
-The results are themselves tables of pairs, so a long list makes many rows. A repeated line is expanded
+The results are themselves tables of pairs, so a long list makes many rows. A repeated list is expanded
 only once, ``list_pairs`` spreads that work over all tasks, and the sums per pair are combined before
 they are shuffled.
 """
@@ -8,8 +8,8 @@ they are shuffled.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.friends.cohorts import split_long_lines
-from tallyloom.friends.lists import PAIR, both_ways, circles, counted_lines, link_bounds, listings
+from tallyloom.friends.cohorts import split_long_lists
+from tallyloom.friends.lists import PAIR, both_ways, circles, counted_lists, link_bounds, listings
 from tallyloom.operators.joins import with_group_size
 from tallyloom.operators.pairs import canonical_pairs, group_pairs, list_pairs
 from tallyloom.operators.ranking import top_n_per_group
@@ -59,10 +59,10 @@ def friend_recommendations(adjacency: DataFrame, max_list_length: int | None = N
 
     With ``max_list_length``, longer lists suggest nobody, but still show who is a friend already.
     """
-    lines = counted_lines(adjacency)
+    lists = counted_lists(adjacency)
     if max_list_length is not None:
-        lines = lines.where(F.size("friends") <= max_list_length)
-    return sum_unless_direct(tagged_pairs(direct_pairs(adjacency), candidate_pairs(lines)), weight="copies")
+        lists = lists.where(F.size("friends") <= max_list_length)
+    return sum_unless_direct(tagged_pairs(direct_pairs(adjacency), candidate_pairs(lists)), weight="copies")
 
 
 def top_recommendations(adjacency: DataFrame, n: int = 5) -> DataFrame:
@@ -71,13 +71,14 @@ def top_recommendations(adjacency: DataFrame, n: int = 5) -> DataFrame:
     Very long lists are not expanded. Of the people who share only such lists with a person, the best
     ``n`` strangers are among the best ``n + 1`` plus as many as the person has links.
     """
-    lines, short_lines, cohorts = split_long_lines(adjacency)
-    candidates = candidate_pairs(short_lines)
+    short_lists, cohorts = split_long_lists(adjacency)
+    candidates = candidate_pairs(short_lists)
     if cohorts:
-        best = cohorts.best_partners(link_bounds(lines).withColumn("n_wanted", F.col("max_links") + n + 1))
+        wishes = link_bounds(adjacency).withColumn("n_wanted", F.col("max_links") + n + 1)
+        best = cohorts.best_partners(wishes)
         chosen = canonical_pairs(best, "person", "candidate", PAIR).withColumn("copies", F.lit(0))
         candidates = candidates.unionByName(chosen, allowMissingColumns=True)
-    tagged = tagged_pairs(direct_pairs(lines), candidates).where("person_a != person_b")
+    tagged = tagged_pairs(direct_pairs(adjacency), candidates).where("person_a != person_b")
     pairs = sum_unless_direct(tagged, F.min("via").alias("via"), weight="copies")
     if cohorts:
         pairs = cohorts.with_long_scores(checkpoint(pairs)).selectExpr(

@@ -1,11 +1,11 @@
-"""Results that are smaller than the set of all pairs stay exact without expanding long lists."""
+"""Long and much repeated lists give exact results without being expanded pair by pair."""
 
 import random
 
 import pytest
 
 from tallyloom.friends.backtest import recommendation_backtest
-from tallyloom.friends.recommendations import top_recommendations
+from tallyloom.friends.recommendations import friend_recommendations, top_recommendations
 from tallyloom.settings import LONG_LIST_ITEMS
 from tests.support import adjacency_of, assert_same_rows, rows_of, settings
 
@@ -40,3 +40,9 @@ def test_a_list_with_billions_of_pairs_is_handled_whole(spark):
     assert rows_of(suggested) == [(1, "f00002", 1, "star"), (2, "f00003", 1, "star")]
     [tally] = rows_of(recommendation_backtest(adjacency, adjacency_of(spark, ["f00007 f99999"])))
     assert tally[:3] == (1, n_fans * (n_fans - 1) // 2 - 1, 1)
+
+
+def test_a_list_that_thousands_of_owners_share_counts_for_each_of_them(spark):
+    shared = " ".join(f"f{n}" for n in range(300))
+    pairs = friend_recommendations(adjacency_of(spark, [f"owner{n} {shared}" for n in range(5000)]))
+    assert rows_of(pairs.groupBy("mutual_friends").count()) == [(5000, 300 * 299 // 2)]
