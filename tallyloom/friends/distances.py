@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.friends.graph import FriendGraph
-from tallyloom.workspace import checkpoint, checkpoint_and_measure
+from tallyloom.workspace import checkpoint, checkpoint_and_measure, scratch_table
 
 _LEVELS_PER_UNION = 32
 
@@ -33,7 +33,8 @@ def degrees_of_separation(graph: FriendGraph) -> DataFrame:
                 break
             levels.append(frontier)
             if len(levels) == _LEVELS_PER_UNION:
-                levels = [checkpoint(reduce(DataFrame.union, levels).hint("rebalance"))]
+                # A checkpoint of a union keeps constraints on which planning a further union fails.
+                levels = [scratch_table(reduce(DataFrame.union, levels).hint("rebalance"))]
     return graph.named(graph.name_column(reduce(DataFrame.union, levels), "via"))
 
 

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from tallyloom.friends.distances import degrees_of_separation
 from tallyloom.friends.embeddings import friend_embeddings, similar_strangers
 from tallyloom.friends.graph import FriendGraph
 from tallyloom.friends.groups import components
@@ -77,6 +78,12 @@ def test_degrees_of_separation(spark, tables):
     assert rows_of(friends.degrees_of_separation(spark, tables)) == expected
 
 
+def test_a_long_chain_is_followed_to_its_end(spark):
+    chain = adjacency_of(spark, ["n00 x y", *(f"n{index:02} n{index + 1:02}" for index in range(40))])
+    found = rows_of(degrees_of_separation(FriendGraph.undirected(chain)))
+    assert found[1:41] == [(f"n{hops:02}", hops, f"n{hops - 1:02}") for hops in range(1, 41)]
+
+
 def test_core_numbers(spark, tables):
     linked = linked_names(tables)
     remaining = {person: len(others) for person, others in linked.items()}
@@ -113,7 +120,9 @@ def test_influence_is_within_one_percent_of_page_rank(spark, tables):
     assert all(row.n_listed_by == sum(row.person in others for others in listed.values()) for row in rows)
 
 
-def test_random_walks_find_all_close_strangers_and_no_distant_one(spark, tables):
+def test_random_walks_find_all_close_strangers_and_no_distant_one(spark, tables, monkeypatch):
+    # Small graphs then set finished targets aside too, as large ones do.
+    monkeypatch.setattr("tallyloom.friends.walks._MIN_ROWS_TO_RETIRE", 0)
     listed = listed_names(tables)
     people, chances = list(listed), chances_of_walks_ending(listed)
     allowed = {
