@@ -7,36 +7,16 @@ from pyspark.sql import functions as F
 
 from tallyloom.friends.graph import FriendGraph, Send
 from tallyloom.operators.aggregates import count_by_key, sum_by_key
-from tallyloom.operators.joins import HotKeys, checkpoint_counts
-from tallyloom.sources.results import empty_table
+from tallyloom.operators.components import component_roots
+from tallyloom.operators.joins import checkpoint_counts
 from tallyloom.workspace import checkpoint, checkpoint_and_measure, scratch_table
 
-# A fixed order lets a large group keep winning; a fresh one now and then shortens long chains.
-_STEPS_PER_ORDER = 4
 _STEPS_PER_CHECKPOINT = 5
 
 
 def components(graph: FriendGraph) -> DataFrame:
-    """Each person's ``component``: the smallest name that any chain of links joins them to.
-
-    Each step merges everyone into the first of their neighbours in a pseudo-random order (Bögeholz, Brand
-    and Todor, 2020). The graph shrinks geometrically, so even a very long chain takes few steps.
-    """
-    links, merges = graph.links, []
-    while not links.isEmpty():
-        merge, hubs = _first_neighbours(links, seed=len(merges) // _STEPS_PER_ORDER)
-        merges.append((merge, hubs))
-        for end in ("src", "dst"):
-            links = hubs.join(links, merge.toDF(end, "root"), [end]).drop(end).withColumnRenamed("root", end)
-        # A checkpoint would inherit the estimated size of the joins, which grows until planning stalls.
-        links = scratch_table(links.where("src != dst").distinct())
-
-    roots = empty_table(links.sparkSession, "id bigint, root bigint")
-    for merge, hubs in reversed(merges):
-        followed = hubs.join(merge, roots.toDF("root", "final"), ["root"], "left")
-        roots = followed.selectExpr("id", "coalesce(final, root) AS root")
-
-    everyone = graph.people.join(roots, "id", "left")
+    """Each person's ``component``: the smallest name that any chain of links joins them to."""
+    everyone = graph.people.join(component_roots(graph.links), "id", "left")
     members = checkpoint(everyone.selectExpr("person", "coalesce(root, id) AS root"))
     groups = members.groupBy("root").agg(
         F.min("person").alias("component"), F.count("*").alias("component_size")
@@ -95,15 +75,6 @@ def core_numbers(graph: FriendGraph) -> DataFrame:
     return graph.named(degrees.join(cores, "id")).fillna(0)
 
 
-def _first_neighbours(links: DataFrame, seed: int) -> tuple[DataFrame, HotKeys]:
-    """Per ``id``, the ``root`` that comes first among itself and its neighbours; and the hubs."""
-    options = links.select(F.col("src").alias("id"), F.explode(F.array("src", "dst")).alias("root"))
-    first = F.min_by("root", F.xxhash64("root", F.lit(seed)))
-    chosen = options.groupBy("id").agg(first.alias("root"), F.count("*").alias("n"))
-    saved, hubs = checkpoint_counts(chosen, ["id"], "n")
-    return saved.drop("n"), hubs
-
-
 def _peel(state: DataFrame, send: Send) -> DataFrame:
     """Remove everyone from the levels at which they lack support, and lower their neighbours' support."""
     stays = F.col("support") >= F.col("k")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyloom.operators.aggregates import count_by_key
 from tallyloom.operators.broadcasts import fits_broadcast, never_broadcast, size_in_bytes
 from tallyloom.settings import HOT_KEY_ROWS, task_count
-from tallyloom.workspace import checkpoint_and_measure
+from tallyloom.workspace import checkpoint_and_measure, scratch_table_and_measure
 
 OnMissing = Literal["fail", "drop", "keep"]
 
@@ -95,8 +95,20 @@ class HotKeys:
 def checkpoint_counts(counts: DataFrame, keys: Sequence[str], count: str) -> tuple[DataFrame, HotKeys]:
     """Checkpoint a table that gives the number of rows per key, and find the hot keys in it."""
     saved, heaviest = checkpoint_and_measure(counts, F.max(count))
+    return saved, _hot_keys(saved, keys, count, heaviest)
+
+
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], count: str, how: str = "inner"
+) -> DataFrame:
+    """Join rows with an aggregate over them, whose column ``count`` tells which keys must be split."""
+    saved, heaviest = scratch_table_and_measure(summary, F.max(count))
+    return _hot_keys(saved, keys, count, heaviest).join(rows, never_broadcast(saved), keys, how)
+
+
+def _hot_keys(counts: DataFrame, keys: Sequence[str], count: str, heaviest: int | None) -> HotKeys:
     is_even = (heaviest or 0) <= HOT_KEY_ROWS.of(counts.sparkSession)
-    return saved, HotKeys() if is_even else HotKeys.from_counts(saved, keys, count)
+    return HotKeys() if is_even else HotKeys.from_counts(counts, keys, count)
 
 
 def skew_join(skewed: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -117,8 +129,23 @@ def with_group_size(rows: DataFrame, sizes: Mapping[str, str]) -> DataFrame:
     return sized
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A dictionary that is saved and measured once, however many tables or batches are joined with it."""
+
+    entries: DataFrame
+    n_bytes: int
+
+    @classmethod
+    def of(cls, dictionary: DataFrame | Lookup) -> Lookup:
+        """Save and measure a dictionary, unless that has been done."""
+        if isinstance(dictionary, Lookup):
+            return dictionary
+        return cls(*checkpoint_and_measure(dictionary, size_in_bytes(dictionary.columns)))
+
+
 def lookup_join(
-    facts: DataFrame, dictionary: DataFrame, on: Sequence[str], on_missing: OnMissing = "fail"
+    facts: DataFrame, dictionary: DataFrame | Lookup, on: Sequence[str], on_missing: OnMissing = "fail"
 ) -> DataFrame:
     """Add to each fact the columns of its entry in a dictionary that has one row per key.
 
@@ -128,14 +155,14 @@ def lookup_join(
     if on_missing not in ("fail", "drop", "keep"):
         raise ValueError(f"on_missing must be 'fail', 'drop' or 'keep', not {on_missing!r}")
     how = "inner" if on_missing == "drop" else "left"
-    saved, n_bytes = checkpoint_and_measure(dictionary, size_in_bytes(dictionary.columns))
-    entries = saved.withColumn("_found", F.lit(True))
-    if fits_broadcast(facts.sparkSession, n_bytes):
+    lookup = Lookup.of(dictionary)
+    entries = lookup.entries.withColumn("_found", F.lit(True)) if on_missing == "fail" else lookup.entries
+    if fits_broadcast(facts.sparkSession, lookup.n_bytes):
         joined = facts.join(F.broadcast(entries), list(on), how)
     else:
         joined = skew_join(facts, never_broadcast(entries), on, how)
-    if on_missing == "fail":
-        # In a filter, unlike in a column, the check cannot be pruned away.
-        message = F.concat(F.lit("No dictionary entry for "), F.to_json(F.struct(*on)))
-        joined = joined.where(F.coalesce("_found", F.raise_error(message)))
-    return joined.drop("_found")
+    if on_missing != "fail":
+        return joined
+    # In a filter, unlike in a column, the check cannot be pruned away.
+    message = F.concat(F.lit("No dictionary entry for "), F.to_json(F.struct(*on)))
+    return joined.where(F.coalesce("_found", F.raise_error(message))).drop("_found")

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -36,10 +37,7 @@ def checkpoint_and_measure(rows: DataFrame, *measures: Column) -> tuple:
 
     The aggregates are computed while the rows are written, so they need no pass of their own.
     """
-    observation = Observation()
-    named = (measure.alias(f"measure_{index}") for index, measure in enumerate(measures))
-    saved = checkpoint(rows.observe(observation, *named))
-    return saved, *observation.get.values()
+    return _save_and_measure(checkpoint, rows, measures)
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
@@ -49,5 +47,17 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def scratch_table_and_measure(rows: DataFrame, *measures: Column) -> tuple:
+    """The ``scratch_table`` of the rows, followed by the value of each aggregate over them."""
+    return _save_and_measure(scratch_table, rows, measures)
+
+
+def _save_and_measure(save: Callable, rows: DataFrame, measures: Sequence[Column]) -> tuple:
+    observation = Observation()
+    named = (measure.alias(f"measure_{index}") for index, measure in enumerate(measures))
+    saved = save(rows.observe(observation, *named))
+    return saved, *observation.get.values()
