@@ -5,6 +5,8 @@ from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
+ELSEWHERE, MAIN, ARTICLE = range(3)
+
 # Elements by their meaning in the HTML standard.
 _RAW_TEXT = "script|style|title|textarea|noscript|noframes|iframe"
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -52,15 +54,15 @@ _PADDED_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 class Node:
     """An element that shapes the page. Plain paragraphs and lists are content of the node around them.
 
-    ``marked`` says that its markup calls it furniture, and ``section`` counts 2 inside an article, 1 inside
-    the declared main part, and otherwise 0.
+    ``marked`` says that its markup calls it furniture, and ``section`` whether it lies in a declared
+    ``ARTICLE``, in the declared ``MAIN`` part, or ``ELSEWHERE``.
     """
 
     parent: int
     tag: str
     name: str
     marked: bool = False
-    section: int = 0
+    section: int = ELSEWHERE
     children: Counter = field(default_factory=Counter)
 
 
@@ -144,11 +146,12 @@ class _Reader:
     def _add_node(self, parent: int, tag: str, words: list[str]) -> int:
         above, kind = self.nodes[parent], ".".join([tag, *words])
         above.children[kind] += 1
-        section = max(above.section, 2 if tag == "article" else int(tag == "main" or words == ["main"]))
+        declared = ARTICLE if tag == "article" else MAIN if tag == "main" or words == ["main"] else ELSEWHERE
+        section = max(above.section, declared)
         marked = (
             tag in _FURNITURE_TAGS
             or tag == "form"
-            or (not section and (tag == "header" or words == ["header"]))
+            or (section == ELSEWHERE and (tag == "header" or words == ["header"]))
             or not _FURNITURE_WORDS.isdisjoint(words)
         )
         self.nodes.append(Node(parent, tag, f"{kind}#{above.children[kind]}", marked, section))
@@ -168,25 +171,38 @@ class _Reader:
 def block_priors(nodes: list[Node], blocks: list[Block]) -> list[bool]:
     """Per block, whether the page's own markup allows that it is part of the article.
 
-    Marked nodes do not, unless they merely wrap the page: ``<div class="has-sidebar">`` or a form around
-    everything holds the title and most of the text. If an article or a main part is declared, only that counts.
+    Marked nodes do not. If an article or a main part is declared, only that counts, with a title beside it.
     """
-    sizes, titles = [0] * len(nodes), [0] * len(nodes)
+    allowed = _unmarked_nodes(nodes, blocks)
+    section = max((nodes[block.node].section for block in blocks if allowed[block.node]), default=ELSEWHERE)
+    inside = [allowed[block.node] and nodes[block.node].section == section for block in blocks]
+    has_title = any(block.is_title for block, is_inside in zip(blocks, inside) if is_inside)
+    return [
+        is_inside or (block.is_title and allowed[block.node] and not has_title)
+        for block, is_inside in zip(blocks, inside)
+    ]
+
+
+def _unmarked_nodes(nodes: list[Node], blocks: list[Block]) -> list[bool]:
+    """Per node, whether it lies outside all furniture.
+
+    A mark does not count on a node that wraps the article, like ``<div class="has-sidebar">`` or a form around
+    the whole page. Such a node holds the declared main part, or a title and most of the text.
+    """
+    sizes, has_title = [0] * len(nodes), [False] * len(nodes)
+    has_main = [node.tag == "main" for node in nodes]
     for block in blocks:
         sizes[block.node] += len(block.text)
-        titles[block.node] += block.is_title
+        has_title[block.node] |= block.is_title
+        has_main[block.node] |= block.is_title and nodes[block.node].section != ELSEWHERE
     for index in range(len(nodes) - 1, 0, -1):
-        sizes[nodes[index].parent] += sizes[index]
-        titles[nodes[index].parent] += titles[index]
+        parent = nodes[index].parent
+        sizes[parent] += sizes[index]
+        has_title[parent] |= has_title[index]
+        has_main[parent] |= has_main[index]
     allowed = [True]
     for index, node in enumerate(nodes[1:], 1):
         may_wrap = node.tag not in _FURNITURE_TAGS and node.tag != "header"
-        wraps = may_wrap and 0 < titles[index] == titles[0] and 2 * sizes[index] > sizes[0]
+        wraps = may_wrap and (has_main[index] or (has_title[index] and 2 * sizes[index] > sizes[0]))
         allowed.append(allowed[node.parent] and (wraps or not node.marked))
-    section = max((nodes[block.node].section for block in blocks if allowed[block.node]), default=0)
-    inside = [allowed[block.node] and nodes[block.node].section == section for block in blocks]
-    has_title = any(block.is_title for block, is_inside in zip(blocks, inside) if is_inside)
-    return [
-        is_inside or (block.is_title and allowed[block.node] and not has_title)
-        for block, is_inside in zip(blocks, inside)
-    ]
+    return allowed

@@ -20,16 +20,17 @@ from pyspark.sql.types import StructType
 
 from tallyloom.llm.batches import text_blocks
 from tallyloom.llm.columns import url_host, whole_text
-from tallyloom.llm.html_blocks import block_priors, read_page
+from tallyloom.llm.html_blocks import ARTICLE, block_priors, read_page
 from tallyloom.operators.aggregates import count_by_key
 from tallyloom.operators.broadcasts import never_broadcast
 from tallyloom.operators.joins import join_summary, lookup_join
 from tallyloom.workspace import scratch_table
 
 # A layout is a page's tree without its text. ``article`` is a digest of the text that may be the article.
+# A node is an ``anchor`` if it holds a title, or text that the markup declares to be the article.
 _PARSED = """
     page_id bigint, url string, layout bigint, article bigint,
-    nodes array<struct<id: bigint, parent: int, style: bigint>>,
+    nodes array<struct<id: bigint, parent: int, style: bigint, anchor: boolean>>,
     blocks array<struct<node: int, text: string, worth: float>>
 """
 # The paper's attenuation: a node with one style owes this share of its importance to what it holds.
@@ -112,8 +113,8 @@ def _diversity(log_repeats: Column, n_pages: Column) -> Column:
 def _kept_nodes(outlines: DataFrame, tree: DataFrame, min_importance: float) -> DataFrame:
     """Per distinct ``layout``, a flag for each of its nodes that tells whether the node's text is ``kept``."""
     nodes = outlines.selectExpr("layout", "posexplode(nodes) AS (at, node)")
-    placed = nodes.select("layout", "at", "node.id", "node.parent").distinct()
-    measures = F.struct("at", "parent", "n_styles", "presentation", "size", "content")
+    placed = nodes.select("layout", "at", "node.id", "node.parent", "node.anchor").distinct()
+    measures = F.struct("at", "parent", "anchor", "n_styles", "presentation", "size", "content")
     layouts = join_summary(placed, tree, ["id"], "n_rows").groupBy("layout")
 
     @F.arrow_udf("array<boolean>")
@@ -125,43 +126,62 @@ def _kept_nodes(outlines: DataFrame, tree: DataFrame, min_importance: float) ->
 
 
 def _prune(nodes: list[dict], min_importance: float) -> list[bool]:
-    """Weigh every branch from the leaves up, then cut off those in which nothing is important.
+    """Cut off the branches of low importance from the root down, and tell which nodes keep their text.
 
-    A node's composite importance mixes that of its presentation with that of its text and children, which
-    count by their length. The bar is relative to the page's main node, so a site of near copies keeps its text.
+    The bar is relative to the main node, which has the most varied text, so that a site of near copies keeps
+    its articles. A branch that leads to the main node or to an important anchor is never cut. If there is such an
+    anchor, the smallest branch that holds them all is the article, and varied text beside it is commentary.
     """
+    main = max(range(len(nodes)), key=lambda index: nodes[index]["size"] * nodes[index]["content"])
+    bar = min_importance * nodes[main]["content"]
+    is_varied = [node["content"] > 0 and node["content"] >= bar for node in nodes]
+    anchors = {index for index, node in enumerate(nodes) if node["anchor"] and is_varied[index]}
+    n_held = [int(index == main or index in anchors) for index in range(len(nodes))]
+    for index in range(len(nodes) - 1, 0, -1):
+        n_held[nodes[index]["parent"]] += n_held[index]
+    article = max(index for index, n in enumerate(n_held) if n == n_held[0]) if anchors else 0
+
+    stays = []
+    for index, (node, importance) in enumerate(zip(nodes, _composite_importance(nodes))):
+        stays.append(index == article or (index > 0 and stays[node["parent"]] and (n_held[index] or importance >= bar)))
+    return [bool(branch and varied) for branch, varied in zip(stays, is_varied)]
+
+
+def _composite_importance(nodes: list[dict]) -> list[float]:
+    """From the leaves up, mix a node's presentation with its text and children, which count by their length."""
     sizes = [node["size"] for node in nodes]
     masses = [node["size"] * node["content"] for node in nodes]
-    main = max(range(len(nodes)), key=masses.__getitem__)
     composite = [0.0] * len(nodes)
-    for index in reversed(range(len(nodes))):
-        node = nodes[index]
+    for index, node in reversed(list(enumerate(nodes))):
         if sizes[index]:
             inner = _ATTENUATION ** node["n_styles"]
             composite[index] = (1 - inner) * node["presentation"] + inner * masses[index] / sizes[index]
         if index:
             sizes[node["parent"]] += sizes[index]
             masses[node["parent"]] += sizes[index] * composite[index]
-    # The text that stands directly in a node is a leaf of its own: a template's line beside the article goes.
-    importance = [min(weight, node["content"]) for weight, node in zip(composite, nodes)]
-    return [own > 0 and own >= min_importance * importance[main] for own in importance]
+    return composite
 
 
 def _parse_page(page_id: int | None, url: str | None, host: str, text: str) -> dict:
     nodes, blocks = read_page(text)
     priors = block_priors(nodes, blocks)
+    allowed = [block for block, is_allowed in zip(blocks, priors) if is_allowed]
+    anchors = {block.node for block in allowed if block.is_title or nodes[block.node].section == ARTICLE}
     ids = []
     for node in nodes:
         ids.append(_digest(f"{ids[node.parent]} {node.name}" if ids else host))
     return {
         "page_id": page_id,
         "url": url,
-        "layout": _digest(str(ids)),
-        "article": _digest("\n".join(block.text for block, allowed in zip(blocks, priors) if allowed)),
-        "nodes": [(own, node.parent, _digest(" ".join(node.children))) for own, node in zip(ids, nodes)],
+        "layout": _digest(f"{ids} {sorted(anchors)}"),
+        "article": _digest("\n".join(block.text for block in allowed)),
+        "nodes": [
+            (ids[index], node.parent, _digest(" ".join(node.children)), index in anchors)
+            for index, node in enumerate(nodes)
+        ],
         "blocks": [
-            (block.node, block.text, 1 - block.link_share if allowed else None)
-            for block, allowed in zip(blocks, priors)
+            (block.node, block.text, 1 - block.link_share if is_allowed else None)
+            for block, is_allowed in zip(blocks, priors)
         ],
     }
 

@@ -51,6 +51,19 @@ def test_entropy_alone_removes_a_template_that_nothing_marks(spark, as_if_huge):
     assert_extracts(spark, [*cases, (99, "http://other.test/", f"<div>{prose(100, 30)}</div>", prose(100, 30))])
 
 
+def test_a_dull_branch_goes_with_its_timestamp_and_comments_beside_the_article_go_too(spark):
+    def untitled(index):
+        return f"<div>{prose(index, 80)}</div><div><div>{prose(100, 60)}</div><div>at {index}:00</div></div>"
+
+    def titled(index):
+        post = f"<div><div><h1>No. {index}</h1></div><div>{prose(index, 80)}</div></div>"
+        return f"<div><h1>Our site</h1></div>{post}<div><div>{prose(index + 50, 20)}</div></div>"
+
+    cases = [(index, "http://a.test/", untitled(index), prose(index, 80)) for index in range(6)]
+    cases += [(index, "http://b.test/", titled(index), f"No. {index}\n\n{prose(index, 80)}") for index in range(6, 12)]
+    assert_extracts(spark, cases)
+
+
 def test_mirrors_and_near_copies_keep_their_article(spark):
     body = f"<p>{prose(1, 90)}</p><p>{prose(2, 90)}</p>"
     text = f"{prose(1, 90)}\n\n{prose(2, 90)}"
