@@ -1,93 +1,66 @@
-"""The topics of a corpus, learned by latent Dirichlet allocation."""
+"""The topics of a corpus, and each file's mix of them."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from tallyloom.corpus.index import FILE
+from tallyloom.corpus.topic_model import fit_topics, topic_mix
 from tallyloom.functions.text import fold_term
-from tallyloom.operators.aggregates import count_by_key
-from tallyloom.operators.joins import lookup_join
+from tallyloom.operators.aggregates import count_by_key, sum_by_key
+from tallyloom.operators.broadcasts import never_broadcast
+from tallyloom.operators.joins import lookup_join, with_group_size
+from tallyloom.operators.ranking import top_n_per_group
 from tallyloom.operators.records import tokenize
-from tallyloom.settings import task_count
 from tallyloom.workspace import checkpoint, checkpoint_and_measure, scratch_table
 
-# The training steps together pass once over a large corpus, and several times over a small one.
-_MIN_FILES_PER_STEP = 2000
-# Under a sparser prior, files commit to the random starting topics, and distinct themes stay merged.
-_FLAT_PRIOR = 1.0
 _LABEL_TERMS = 8
 
 
 def file_topics(
-    lines: DataFrame, n_topics: int = 10, n_terms: int = 5000, n_steps: int = 20, seed: int = 1
+    lines: DataFrame, n_topics: int = 10, n_features: int = 1 << 17, n_passes: int = 20, seed: int = 1
 ) -> DataFrame:
     """One row per file and ``topic``, with the topic's ``weight`` in the file and its ``top_terms``.
 
-    A file's weights sum to 1. The model describes files by the ``n_terms`` most widespread terms that
-    stand in at least two files and at most half of them; commoner terms tell topics apart no better
-    than rarer ones. A file that holds none of these terms gets equal weights.
+    A file's weights sum to 1. It is described by all its terms that stand in at least two files and at most
+    half of them; the others cannot tell topics apart. ``n_telling_words`` counts their occurrences, and where
+    that is 0 the weights are equal for lack of evidence. Terms are hashed to ``n_features``, so no vocabulary is
+    gathered anywhere, and each of the ``n_passes`` learns from every file.
     """
     terms = tokenize(lines).withColumn("term", fold_term("word"))
     counts = scratch_table(count_by_key(terms, [*FILE, "term"]))
     files, n_files = checkpoint_and_measure(counts.select(*FILE).distinct(), F.count("*"))
-    vocabulary, size = checkpoint_and_measure(_vocabulary(counts, n_files, n_terms), F.count("*"))
+    spread = with_group_size(counts.where("term != ''"), {"term": "n_files"})
+    is_telling = F.col("n_files").between(2, max(2, n_files // 2))
+    telling = scratch_table(spread.where(is_telling).withColumn("index", F.pmod(F.hash("term"), n_features)))
 
+    vectors = _count_vectors(telling)
+    topics = fit_topics(vectors, n_features, n_topics, n_passes, seed)
+    mixes = scratch_table(vectors.select(*FILE, "n_telling_words", topic_mix(vectors, topics).alias("mix")))
     even_mix = F.array_repeat(F.lit(1 / n_topics), n_topics)
-    if size == 0:
-        shares = files.select(*FILE, F.posexplode(even_mix).alias("topic", "weight"))
-        return shares.withColumn("top_terms", F.lit(""))
-
-    vectors = _count_vectors(counts, vocabulary, size)
-    model = LDA(
-        k=n_topics,
-        maxIter=n_steps,
-        seed=seed,
-        subsamplingRate=min(1.0, max(1 / n_steps, _MIN_FILES_PER_STEP / n_files)),
-        learningOffset=1.0,
-        docConcentration=[_FLAT_PRIOR],
-        optimizeDocConcentration=False,
-    ).fit(vectors)
-    mixes = model.transform(vectors).select(*FILE, vector_to_array("topicDistribution").alias("mix"))
-    shares = files.join(mixes, list(FILE), "left").select(
-        *FILE, F.posexplode(F.coalesce("mix", even_mix)).alias("topic", "weight")
-    )
-    labels = _labels(model.describeTopics(_LABEL_TERMS), vocabulary)
-    return lookup_join(shares, labels, ["topic"]).select(*FILE, "topic", "weight", "top_terms")
-
-
-def _vocabulary(counts: DataFrame, n_files: int, n_terms: int) -> DataFrame:
-    spread = count_by_key(counts.where(F.col("term") != ""), ["term"], "n_files")
-    telling = spread.where(F.col("n_files").between(2, max(2, n_files // 2)))
-    chosen = telling.orderBy(F.desc("n_files"), "term").limit(n_terms)
-    terms = chosen.agg(F.sort_array(F.collect_list("term")).alias("terms"))
-    return terms.select(F.posexplode("terms").alias("index", "term"))
-
-
-def _count_vectors(counts: DataFrame, vocabulary: DataFrame, size: int) -> DataFrame:
-    """One sparse vector per file, with at most ``size`` entries however long the file is."""
-    entries = F.sort_array(F.collect_list(F.struct("index", "count"))).alias("entries")
-    by_file = lookup_join(counts, vocabulary, ["term"], "drop").repartition(
-        task_count(counts.sparkSession), *FILE
+    shares = files.join(never_broadcast(mixes), list(FILE), "left").select(
+        *FILE, "n_telling_words", F.posexplode(F.coalesce("mix", even_mix)).alias("topic", "weight")
     )
-    features = _sparse_vector(size, F.col("entries.index"), F.col("entries.count"))
-    return checkpoint(by_file.groupBy(*FILE).agg(entries).select(*FILE, features.alias("features")))
+    labelled = lookup_join(shares, _labels(topics, telling, mixes), ["topic"], "keep")
+    return labelled.select(*FILE, "topic", "weight", "top_terms", "n_telling_words").fillna("").fillna(0)
 
 
-def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """MLlib has no function that builds a sparse vector, but it can read one from JSON without Python."""
-    parts = F.struct(
-        F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values")
+def _count_vectors(telling: DataFrame) -> DataFrame:
+    """One row per file, with at most one entry per feature however long the file is."""
+    by_file = sum_by_key(telling, [*FILE, "index"], "count", "count").groupBy(*FILE)
+    gathered = by_file.agg(F.expr("collect_list(struct(index, count)) AS entries"), F.sum("count").alias("n"))
+    return checkpoint(
+        gathered.selectExpr(*FILE, "n AS n_telling_words", "entries.index AS indices", "entries.count AS counts")
     )
-    schema = StructType([StructField("vector", VectorUDT())])
-    return F.from_json(F.to_json(F.struct(parts.alias("vector"))), schema)["vector"]
 
 
-def _labels(topics: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    ranked = topics.select("topic", F.posexplode("termIndices").alias("rank", "index"))
+def _labels(topics: np.ndarray, telling: DataFrame, mixes: DataFrame) -> DataFrame:
+    """Name each topic's leading features after the one of their terms that the topic's files use most."""
+    leading = np.ndenumerate(np.argsort(-topics, axis=0)[:_LABEL_TERMS])
+    rows = [(rank, topic, int(index)) for (rank, topic), index in leading]
+    ranked = telling.sparkSession.createDataFrame(rows, "rank int, topic int, index int")
+    uses = lookup_join(telling, ranked, ["index"], "drop").join(never_broadcast(mixes), list(FILE))
+    weighed = sum_by_key(uses, ["topic", "rank", "term"], F.expr("count * mix[topic]"))
+    chosen = top_n_per_group(weighed, ["topic", "rank"], "total", "term", 1)
     terms = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
-    labelled = ranked.join(vocabulary, "index").groupBy("topic")
-    return labelled.agg(F.array_join(terms, " ").alias("top_terms"))
+    return chosen.groupBy("topic").agg(F.array_join(terms, " ").alias("top_terms"))

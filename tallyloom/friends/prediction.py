@@ -11,13 +11,16 @@ from tallyloom.functions.dates import midnight
 from tallyloom.operators.aggregates import count_by_key
 from tallyloom.operators.joins import with_group_size
 from tallyloom.operators.pairs import canonical_pairs, list_pairs
-from tallyloom.workspace import checkpoint, scratch_table
+from tallyloom.workspace import checkpoint, scratch_table, scratch_table_and_measure
 
 # How many lists a pair shares, how much they tell given their lengths, and how close the closest is.
 _FEATURES = ("ln(shared_lists)", "ln(attention)", "-ln(shortest_list)")
-# The intercept and weights to use where too few friendships have formed to learn from.
-_PRIOR = (-3.0, (0.0, 1.0, 0.0))
-_MIN_EXAMPLES = 10
+# Imagined examples of features, label and weight, which say that attention helps. They let the regression
+# fit however few friendships have formed, and real examples soon outweigh them.
+_PRIOR_EXAMPLES = """
+    VALUES (array(0D, -2D, -2D), 0D, 1D), (array(0D, -2D, -2D), 1D, 0.01D),
+           (array(0D, 0D, -2D), 0D, 1D), (array(0D, 0D, -2D), 1D, 0.05D)
+"""
 
 
 def friend_link_prediction(adjacency: DataFrame, updates: DataFrame, learn_before: str) -> DataFrame:
@@ -61,13 +64,10 @@ def _fit_score(candidates: DataFrame) -> Column:
     # over a small table although every pair counts.
     features = F.array(*(F.floor(F.expr(feature) * 50 + 0.5) / 50 for feature in _FEATURES))
     rows = candidates.select(features.alias("features"), F.col("formed").cast("double").alias("label"))
-    examples = scratch_table(count_by_key(rows, ["features", "label"], "weight"))
+    counted = count_by_key(rows, ["features", "label"], "weight").union(rows.sparkSession.sql(_PRIOR_EXAMPLES))
+    examples, n_pairs = scratch_table_and_measure(counted, F.sum("weight"))
 
-    intercept, weights = _PRIOR
-    n_formed, n_pairs = examples.agg(F.expr("sum(label * weight)"), F.sum("weight")).first()
-    if n_pairs and min(n_formed, n_pairs - n_formed) >= _MIN_EXAMPLES:
-        regression = LogisticRegression(weightCol="weight", regParam=1 / n_pairs, maxIter=50)
-        model = regression.fit(examples.withColumn("features", array_to_vector("features")))
-        intercept, weights = model.intercept, model.coefficients.toArray().tolist()
-    margin = intercept + sum(F.expr(name) * weight for name, weight in zip(_FEATURES, weights, strict=True))
-    return 1 / (1 + F.exp(-margin))
+    regression = LogisticRegression(weightCol="weight", regParam=1 / n_pairs, maxIter=50)
+    model = regression.fit(examples.withColumn("features", array_to_vector("features")))
+    weights = zip(_FEATURES, model.coefficients.toArray().tolist(), strict=True)
+    return 1 / (1 + F.exp(-model.intercept - sum(F.expr(name) * weight for name, weight in weights)))

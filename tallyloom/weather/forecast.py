@@ -1,56 +1,57 @@
 """Forecasting each city's peak one day ahead."""
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloom.operators.broadcasts import never_broadcast
 from tallyloom.weather.seasons import expected_peak, fit_seasonal_curves
 from tallyloom.weather.series import calendar_days
 from tallyloom.workspace import checkpoint
 
 # Each feature is the mean departure from the seasonal curve over this many preceding days.
 _LOOKBACKS = {"last_day": 1, "last_week": 7, "last_month": 30}
-# The weights to use where there is too little history to learn them.
+# The regression is drawn towards these weights as if by some days of evidence, so it suits any history.
 _PRIOR_WEIGHTS = (0.5, 0.3, 0.2)
-_MIN_EXAMPLES = 50
-# A peak this many interquartile ranges outside the quartiles is taken for a sensor fault.
-_FAULT_SPREADS = 3
+_PRIOR_STRENGTH = 50.0
+# A peak counts only up to this many typical day-to-day changes away from the median of the last few days.
+_SPIKE_CHANGES = 5
+_SPIKE_DAYS = 5
 
 
 def next_day_peak_forecast(peaks: DataFrame, test_from: str) -> DataFrame:
     """Learn from the days before ``test_from``, and forecast each later day that follows an observed one.
 
     A forecast is the city's seasonal curve plus a learned share of its recent departures from that curve.
-    For a city with too little history for a curve, the mean of the last 30 days stands in. Sensor faults
-    are neither learned from nor carried forward. No forecast uses its own day or a later one.
+    For a city with too little history for a curve, the mean of the last 30 days stands in. Every day is
+    learned from, but a spike is damped by the standards of its own city. No forecast uses its own day or a
+    later one.
     """
-    peaks = checkpoint(peaks)
     is_past = F.col("observed_on") < F.lit(test_from).cast("date")
-    is_sound = _plausible(peaks.where(is_past))
-    curves = fit_seasonal_curves(peaks.where(is_past & is_sound))
-    days = checkpoint(_with_features(peaks.join(curves, "city_code", "left"), is_sound))
-
-    weights = _fit_weights(days.where(is_past & is_sound))
-    correction = sum(F.col(name) * weight for name, weight in zip(_LOOKBACKS, weights, strict=True))
-    forecast = (F.col("level") + correction).alias("forecast")
+    damped = checkpoint(_with_damped_peak(peaks))
+    curves = fit_seasonal_curves(damped.where(is_past).withColumn("peak", F.col("damped")))
+    days = checkpoint(_with_features(damped.join(never_broadcast(curves), "city_code", "left")))
+    forecast = (F.col("level") + _fit_correction(days.where(is_past))).alias("forecast")
     return days.where(~is_past).select("city_code", "observed_on", "peak", "previous_peak", forecast)
 
 
-def _plausible(history: DataFrame) -> Column:
-    quartiles = history.approxQuantile("peak", [0.25, 0.75], 0.001)
-    if not quartiles:
-        return F.lit(True)
-    low, high = quartiles
-    # Where the history hardly varies, ordinary weather must still pass.
-    margin = _FAULT_SPREADS * max(high - low, 10)
-    return F.col("peak").between(low - margin, high + margin)
+def _with_damped_peak(peaks: DataFrame) -> DataFrame:
+    """Pull each peak towards the recent median. A lasting change moves that median, and so passes in full."""
+    in_order = Window.partitionBy("city_code").orderBy("observed_on")
+    peak = F.col("peak").cast("double")
+    changes = peaks.withColumn("change", F.abs(peak - F.lag(peak).over(in_order)))
+    # A geometric mean is hardly moved by the spikes themselves.
+    typical = F.exp(F.avg(F.log1p("change")).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+    recent = F.sort_array(F.collect_list(peak).over(in_order.rowsBetween(1 - _SPIKE_DAYS, 0)))
+    bounded = changes.withColumns({"margin": _SPIKE_CHANGES * typical, "recent": recent})
+    median = F.expr("recent[size(recent) DIV 2]")
+    damped = F.least(F.greatest(peak, median - F.col("margin")), median + F.col("margin"))
+    return bounded.select(*peaks.columns, damped.alias("damped"))
 
 
-def _with_features(days: DataFrame, is_sound: Column) -> DataFrame:
+def _with_features(days: DataFrame) -> DataFrame:
     curved = days.withColumn("curve", expected_peak())
-    departure = F.when(is_sound, F.col("peak") - F.coalesce("curve", F.lit(0)))
-    recent = curved.withColumn("departure", departure).withColumns(
+    recent = curved.withColumn("departure", F.col("damped") - F.coalesce("curve", F.lit(0))).withColumns(
         {"previous_peak": F.max("peak").over(calendar_days(-1, -1))}
         | {name: F.avg("departure").over(calendar_days(-n_days, -1)) for name, n_days in _LOOKBACKS.items()}
     )
@@ -59,19 +60,18 @@ def _with_features(days: DataFrame, is_sound: Column) -> DataFrame:
         "city_code",
         "observed_on",
         "peak",
+        "damped",
         "previous_peak",
-        F.coalesce("curve", "last_month", "previous_peak").alias("level"),
-        *(F.coalesce(F.col(name) - stand_in, F.lit(0)).alias(name) for name in _LOOKBACKS),
+        F.coalesce("curve", "last_month").alias("level"),
+        *((F.col(name) - stand_in).alias(name) for name in _LOOKBACKS),
     )
 
 
-def _fit_weights(history: DataFrame) -> tuple[float, ...]:
-    if history.count() < _MIN_EXAMPLES:
-        return _PRIOR_WEIGHTS
-    examples = history.select(
-        array_to_vector(F.array(*_LOOKBACKS)).alias("features"), F.expr("peak - level AS label")
-    )
-    if examples.where("label != 0").isEmpty():
-        return _PRIOR_WEIGHTS
-    model = LinearRegression(fitIntercept=False, regParam=1e-3, solver="normal").fit(examples)
-    return tuple(model.coefficients.toArray().tolist())
+def _fit_correction(history: DataFrame) -> Column:
+    """Ridge regression from one aggregation, which gives the sums of the normal equations."""
+    factors = [*_LOOKBACKS, "(damped - level)"]
+    sums = history.selectExpr(*(f"coalesce(sum({x} * {y}), 0)" for x in _LOOKBACKS for y in factors)).first()
+    moments = np.reshape(sums, (len(_LOOKBACKS), -1))
+    pull = _PRIOR_STRENGTH * np.eye(len(_LOOKBACKS))
+    weights = np.linalg.lstsq(moments[:, :-1] + pull, moments[:, -1] + pull @ _PRIOR_WEIGHTS, rcond=None)[0]
+    return sum(F.col(name) * weight for name, weight in zip(_LOOKBACKS, weights.tolist(), strict=True))

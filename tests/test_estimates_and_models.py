@@ -70,6 +70,17 @@ def test_planted_topics_are_recovered(spark):
     assert all(term.startswith(row.folder) for row in leading for term in row.top_terms.split())
 
 
+def test_a_topic_whose_terms_are_rarer_than_thousands_of_others_is_recovered(spark):
+    chance = random.Random(3)
+    texts = [("wide", " ".join(f"wide{n}" for n in chance.sample(range(6000), 1500))) for _ in range(100)]
+    texts += [("niche", " ".join(f"niche{chance.randrange(20)}" for _ in range(3000))) for _ in range(6)]
+    rows = [(n, theme, f"file{n}", None, text) for n, (theme, text) in enumerate(texts)]
+    topics = file_topics(table_of(spark, "text_lines", rows), n_topics=3)
+    leading = topics.where("folder = 'niche' AND weight > 0.8").collect()
+    assert len(leading) == 6
+    assert all(term.startswith("niche") for row in leading for term in row.top_terms.split())
+
+
 def test_every_city_is_nearest_to_the_centre_of_its_own_cluster(spark, tables):
     rows = weather.city_climate_clusters(spark, tables).collect()
     assert_same_rows([row[:5] for row in rows], sql_rows(tables, weather_sql.CITY_PROFILES))
@@ -106,6 +117,19 @@ def test_the_forecast_beats_repeating_yesterday_and_never_looks_ahead(spark, sam
     assert_same_rows(after.collect(), before.collect())
 
 
+def test_a_cold_city_among_warm_ones_keeps_its_winters(spark):
+    chance, days = random.Random(4), []
+    for city, (mean, swing, noise) in enumerate([(27, 3, 1)] * 9 + [(-8, 30, 3)]):
+        departure = 0
+        for day in pd.date_range("2021-01-01", "2024-12-31"):
+            departure = 0.9 * departure + chance.gauss(0, noise)
+            days.append((str(city), day.date(), round(mean - swing * np.cos(day.dayofyear / 58.13) + departure)))
+    peaks = spark.createDataFrame(days, "city_code string, observed_on date, peak int")
+    forecasts = next_day_peak_forecast(peaks, "2024-01-01")
+    errors = forecasts.selectExpr("avg(pow(forecast - peak, 2))", "avg(pow(previous_peak - peak, 2))").first()
+    assert errors[0] < errors[1]
+
+
 def test_every_open_suggestion_gets_a_score(spark, tables):
     rows = friends.friend_link_prediction(spark, tables).collect()
     expected = sql_rows(tables, friends_sql.OPEN_SUGGESTIONS)
