@@ -1,41 +1,54 @@
 """How far apart people are in the undirected friend graph."""
 
-from functools import reduce
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.friends.chains import Skeleton, strip_trees, without_people
 from tallyloom.friends.graph import FriendGraph
+from tallyloom.friends.lists import both_ways
+from tallyloom.operators.broadcasts import never_broadcast
 from tallyloom.workspace import checkpoint, checkpoint_and_measure, scratch_table
 
-_LEVELS_PER_UNION = 32
-
 
 def degrees_of_separation(graph: FriendGraph) -> DataFrame:
     """Everyone's fewest ``hops`` to the person with the most links, and the first name on the way, ``via``.
 
     The smallest name wins any tie. Both columns are null for people whom no chain joins to the origin.
+    The search runs without the trees and with each chain as one long link. Those are filled in afterwards.
     """
     everyone = graph.people.join(graph.degrees(), "id", "left")
-    origin = everyone.orderBy(F.desc_nulls_last("degree"), "id").limit(1)
-    frontier = behind = checkpoint(origin.selectExpr("id", "0 AS hops", "CAST(NULL AS bigint) AS via"))
-    levels = [frontier]
-    with graph.messaging() as send:
-        for hops in count(1):
-            offers = send(frontier.select("id")).selectExpr("id", f"{hops} AS hops", "src AS via")
-            # In an undirected graph, a link from the frontier cannot lead back more than one level.
-            by_person = offers.unionByName(frontier).unionByName(behind).groupBy("id")
-            nearest = by_person.agg(F.min("hops").alias("hops"), F.min("via").alias("via"))
-            behind = frontier
-            frontier, n_reached = checkpoint_and_measure(nearest.where(F.col("hops") == hops), F.count("*"))
-            if not n_reached:
-                break
-            levels.append(frontier)
-            if len(levels) == _LEVELS_PER_UNION:
-                # A checkpoint of a union keeps constraints on which planning a further union fails.
-                levels = [scratch_table(reduce(DataFrame.union, levels).hint("rebalance"))]
-    return graph.named(graph.name_column(reduce(DataFrame.union, levels), "via"))
+    best_connected = everyone.orderBy(F.desc_nulls_last("degree"), "id").limit(1)
+    start, origin = checkpoint_and_measure(best_connected.selectExpr("id", "0 AS hops"), F.min("id"))
+    skeleton = strip_trees(graph, pinned=origin)
+
+    reached = _search(graph, skeleton, start)
+    for ties in [skeleton.chains, *reversed(skeleton.trees)]:
+        offers = graph.hubs.join(ties, never_broadcast(reached.toDF("end", "hops")), ["end"])
+        reached = reached.union(scratch_table(offers.groupBy("id").agg(F.expr("min(hops + length) AS hops"))))
+
+    neighbours = graph.hubs.join(graph.links, never_broadcast(reached.toDF("src", "hops")), ["src"])
+    nearest = neighbours.groupBy("dst").agg(F.min(F.struct("hops", "src")).alias("nearest"))
+    others = nearest.where(F.col("dst") != F.lit(origin)).selectExpr("dst", "nearest.hops + 1", "nearest.src")
+    ways = scratch_table(start.selectExpr("*", "CAST(NULL AS bigint) AS via").union(others))
+    return graph.named(graph.name_column(ways, "via"))
+
+
+def _search(graph: FriendGraph, skeleton: Skeleton, start: DataFrame) -> DataFrame:
+    """The ``hops`` of every junction that can be reached. Whoever learns of a shorter way passes it on."""
+    shortcuts = skeleton.chains.groupBy("id").agg(
+        F.min("end").alias("src"), F.max("end").alias("dst"), F.sum("length").cast("int").alias("length")
+    )
+    plain = without_people(skeleton.links, skeleton.chains).withColumn("length", F.lit(1))
+    state, n_improved = start.withColumn("improved", F.lit(True)), 1
+    with graph.messaging(plain.union(both_ways(shortcuts.drop("id").distinct(), "src", "dst"))) as send:
+        while n_improved:
+            offers = send(state.where("improved")).selectExpr("id", "hops + length AS offer")
+            best = offers.unionByName(state, allowMissingColumns=True).groupBy("id").agg(
+                F.expr("least(min(offer), min(hops)) AS hops"),
+                F.expr("min(hops) IS NULL OR min(offer) < min(hops) AS improved"),
+            )
+            state, n_improved = checkpoint_and_measure(best, F.count_if("improved"))
+    return scratch_table(state.drop("improved"))
 
 
 def approx_friend_reach(graph: FriendGraph, precision: int = 11) -> DataFrame:

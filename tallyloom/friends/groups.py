@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.friends.chains import strip_trees
 from tallyloom.friends.graph import FriendGraph, Send
 from tallyloom.operators.aggregates import count_by_key, sum_by_key
 from tallyloom.operators.components import component_roots
@@ -45,11 +46,12 @@ def communities(graph: FriendGraph, n_steps: int = 10) -> DataFrame:
 def core_numbers(graph: FriendGraph) -> DataFrame:
     """Per person, the largest ``k`` such that they are in a group where all have ``k`` links inside it.
 
-    The cores of all levels are peeled at once. Per person and level ``k``, ``support`` counts the links
-    that are left at that level. Whoever has fewer than ``k`` drops out of it and tells the neighbours.
+    Trees, which would be peeled one link at a time, are stripped first. The cores of all levels are then
+    peeled at once. Per person and level ``k``, ``support`` counts the links that are left at that level.
+    Whoever has fewer than ``k`` drops out of it and tells the neighbours.
     """
     degrees = checkpoint(graph.degrees())
-    routes = graph.links
+    routes = strip_trees(graph).links
     for end in ("src", "dst"):
         routes = graph.hubs.join(routes, degrees.toDF(end, f"{end}_degree"), [end])
     # A link counts only up to the smaller degree of its ends, so a hub costs no more than its followers.
@@ -72,7 +74,7 @@ def core_numbers(graph: FriendGraph) -> DataFrame:
             state = _peel(state, send)
     members = reduce(DataFrame.unionByName, settled, state)
     cores = members.groupBy("id").agg(F.max("k").cast("int").alias("core_number"))
-    return graph.named(degrees.join(cores, "id")).fillna(0)
+    return graph.named(degrees.join(cores, "id", "left").fillna(1)).fillna(0)
 
 
 def _peel(state: DataFrame, send: Send) -> DataFrame:

@@ -1,7 +1,6 @@
 """Measures defined by random walks along the directed friend graph."""
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,16 +9,17 @@ from tallyloom.friends.graph import FriendGraph, Send
 from tallyloom.friends.lists import both_ways
 from tallyloom.operators.aggregates import count_by_key
 from tallyloom.operators.broadcasts import never_broadcast
-from tallyloom.operators.joins import checkpoint_counts
+from tallyloom.operators.joins import lookup_join
 from tallyloom.workspace import checkpoint, checkpoint_and_measure
 
 DAMPING = 0.85
 
 _STEPS_PER_BLOCK = 5
-_STEPS_PER_RETIREMENT = 4
+# Pushing a little earlier than is needed keeps shares from creeping over the limit one step at a time.
+_EARLY_PUSH = 0.75
 # Setting finished targets aside pays only for a large state of which few rows are still moving.
-_MIN_ROWS_TO_RETIRE = 200_000
-_MAX_MOVING_SHARE = 0.1
+_MIN_ROWS_TO_RETIRE = 50_000
+_MAX_MOVING_SHARE = 0.15
 
 
 def influence(graph: FriendGraph, damping: float = DAMPING, tolerance: float = 0.01) -> DataFrame:
@@ -93,22 +93,21 @@ def _walk_on(visits: DataFrame, send: Send, damping: float, n_steps: int) -> Dat
 def _visits_to_targets(graph: FriendGraph, damping: float, max_pending: float) -> DataFrame:
     """Lower bounds on the expected ``visits`` of a walk from ``id`` to ``target``.
 
-    Visits spread backwards from every target (reverse push; Andersen et al., 2007). A share is held as
-    ``pending`` until it exceeds ``max_pending``, which bounds both the error and the work per link.
+    Visits spread backwards from every target (reverse push; Andersen et al., 2007). A target is finished once
+    no share of it above ``max_pending`` is still ``pending``, which bounds both the error and the work per link.
     """
     state = graph.people.selectExpr("id", "id AS target", "1D AS visits", "1D AS pending")
-    is_due = F.col("pending") > max_pending
+    is_due, is_overdue = F.col("pending") > _EARLY_PUSH * max_pending, F.col("pending") > max_pending
     finished = []
     backwards = graph.walk_steps().selectExpr("dst AS src", "src AS dst", f"chance * {damping}D AS chance")
     with graph.messaging(backwards) as send:
-        for step in count(1):
+        while True:
             pushed = _push(state, is_due, send)
-            state, n_rows, n_due = checkpoint_and_measure(pushed, F.count("*"), F.count_if(is_due))
-            if not n_due:
+            state, n_rows, n_overdue = checkpoint_and_measure(pushed, F.count("*"), F.count_if(is_overdue))
+            if not n_overdue:
                 break
-            is_mostly_still = n_rows >= max(_MIN_ROWS_TO_RETIRE, n_due / _MAX_MOVING_SHARE)
-            if is_mostly_still and step % _STEPS_PER_RETIREMENT == 0:
-                done, state = _retire_targets(state, is_due)
+            if n_rows >= max(_MIN_ROWS_TO_RETIRE, n_overdue / _MAX_MOVING_SHARE):
+                done, state = _retire_targets(state, is_overdue)
                 finished.append(done)
     return reduce(DataFrame.unionByName, finished, state)
 
@@ -121,10 +120,8 @@ def _push(state: DataFrame, is_due: Column, send: Send) -> DataFrame:
     return grouped.agg(F.sum("visits").alias("visits"), F.sum("pending").alias("pending"))
 
 
-def _retire_targets(state: DataFrame, is_due: Column) -> tuple[DataFrame, DataFrame]:
+def _retire_targets(state: DataFrame, is_overdue: Column) -> tuple[DataFrame, DataFrame]:
     """Split off the targets with nothing left to spread, so that later steps no longer carry them."""
-    activity = state.groupBy("target").agg(F.bool_or(is_due).alias("busy"), F.count("*").alias("n"))
-    targets, hot = checkpoint_counts(activity, ["target"], "n")
-    busy = targets.where("busy").select("target")
-    done, moving = (hot.join(state, busy, ["target"], how) for how in ("left_anti", "left_semi"))
-    return done, checkpoint(moving)
+    busy = state.where(is_overdue).selectExpr("target", "true AS busy").distinct()
+    marked = lookup_join(state, busy, ["target"], "keep")
+    return marked.where("busy IS NULL").drop("busy"), marked.where("busy").drop("busy")

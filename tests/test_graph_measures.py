@@ -1,15 +1,18 @@
 """The iterative graph jobs against brute-force versions."""
 
 from collections import defaultdict
+from itertools import pairwise
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from tallyloom import workspace
 from tallyloom.friends.distances import degrees_of_separation
 from tallyloom.friends.embeddings import friend_embeddings, similar_strangers
 from tallyloom.friends.graph import FriendGraph
-from tallyloom.friends.groups import components
+from tallyloom.friends.groups import components, core_numbers
 from tallyloom.plans import friends
 from tallyloom.sources.tables import table_path
 from tests.support import adjacency_of, rows_of
@@ -78,10 +81,43 @@ def test_degrees_of_separation(spark, tables):
     assert rows_of(friends.degrees_of_separation(spark, tables)) == expected
 
 
-def test_a_long_chain_is_followed_to_its_end(spark):
-    chain = adjacency_of(spark, ["n00 x y", *(f"n{index:02} n{index + 1:02}" for index in range(40))])
-    found = rows_of(degrees_of_separation(FriendGraph.undirected(chain)))
-    assert found[1:41] == [(f"n{hops:02}", hops, f"n{hops - 1:02}") for hops in range(1, 41)]
+@pytest.fixture
+def saved_steps():
+    """Counts the steps that save and measure a table, as every turn of a loop does."""
+    with patch.object(workspace, "_save_and_measure", wraps=workspace._save_and_measure) as save:
+        yield save
+
+
+def chain_of(*names: str) -> list[str]:
+    return [f"{one} {other}" for one, other in pairwise(names)]
+
+
+def test_a_long_chain_is_followed_to_its_end_in_few_steps(spark, saved_steps):
+    names = [f"n{index:04}" for index in range(3001)]
+    graph = FriendGraph.undirected(adjacency_of(spark, ["n0000 x y", "x y", *chain_of(*names)]))
+    found = rows_of(degrees_of_separation(graph))
+    assert found[1:3001] == [(names[hops], hops, names[hops - 1]) for hops in range(1, 3001)]
+    assert saved_steps.call_count < 30
+    saved_steps.reset_mock()
+    assert [core for *_, core in rows_of(core_numbers(graph))] == [2, *[1] * 3000, 2, 2]
+    assert saved_steps.call_count < 30
+
+
+def test_rings_parallel_chains_and_combs_get_exact_hops(spark):
+    def run(label, n):
+        return [f"{label}{index:02}" for index in range(n)]
+
+    lines = ["hub " + " ".join(run("fan", 9)), *chain_of(*run("ring", 7), "ring00"), "lone pair"]
+    lines += chain_of("hub", *run("long", 20), "far", *run("short", 6), "hub") + chain_of("far", *run("loop", 9), "far")
+    lines += chain_of("long15", *run("comb", 30)) + [f"{name} tooth-{name}" for name in run("comb", 30)]
+    linked = defaultdict(set)
+    for owner, *others in map(str.split, lines):
+        for other in others:
+            linked[owner].add(other)
+            linked[other].add(owner)
+    hops = hops_from("hub", linked)
+    found = degrees_of_separation(FriendGraph.undirected(adjacency_of(spark, lines)))
+    assert rows_of(found.drop("via")) == [(person, hops.get(person)) for person in sorted(linked)]
 
 
 def test_core_numbers(spark, tables):
