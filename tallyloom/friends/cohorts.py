@@ -1,24 +1,30 @@
-"""Exact scores from very long lists, without forming all their pairs.
+"""Exact scores from very long lists, without ever storing or shuffling their pairs.
 
 People who stand on exactly the same long lists, equally often, form a cohort. What those lists add to a
-pair's score depends only on the two cohorts, and one list of a million names makes one cohort. Results
-that are smaller than the set of all pairs can therefore work with cohorts and a few chosen pairs.
+pair's score depends only on the two cohorts, and one list of a million names makes one cohort. Where long lists
+overlap, there can be a cohort per person; their pairs are then scored in tiles and reduced on the spot.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.friends.lists import both_ways, counted_lists
+from tallyloom.friends.lists import counted_lists
 from tallyloom.operators.aggregates import count_by_key
-from tallyloom.operators.joins import lookup_join, with_group_size
+from tallyloom.operators.broadcasts import never_broadcast
+from tallyloom.operators.joins import lookup_join
 from tallyloom.operators.ordering import Order, number_rows
-from tallyloom.operators.pairs import group_pairs
-from tallyloom.settings import LONG_LIST_ITEMS
-from tallyloom.workspace import checkpoint, checkpoint_and_measure
+from tallyloom.operators.ranking import top_n_per_group
+from tallyloom.settings import LONG_LIST_ITEMS, task_count
+from tallyloom.workspace import checkpoint, checkpoint_and_measure, scratch_table
+
+_COHORTS_PER_BLOCK = 50_000
+# Up to this many rows per group, Spark picks the leading ones in each task before it shuffles.
+_MOST_PICKED_EARLY = 1000
 
 
 def split_long_lists(adjacency: DataFrame) -> tuple[DataFrame, Cohorts | None]:
@@ -30,67 +36,105 @@ def split_long_lists(adjacency: DataFrame) -> tuple[DataFrame, Cohorts | None]:
 
 @dataclass(frozen=True)
 class Cohorts:
-    """``members`` gives each ``person`` on a long list a ``cohort``.
+    """``members`` gives each ``person`` on a long list a ``cohort``, which is named after its first member.
 
-    ``scores`` has the ``long_score`` and the smallest shared owner, ``long_via``, of a ``cohort`` with an
-    ``other`` one or with itself, in both directions.
+    ``seats`` tells how many ``times`` a ``cohort`` stands on a ``line``, with that line's ``copies`` and smallest
+    owner ``via``. Both tables have the cohort's ``size`` and its number of lines, ``n_lines``.
     """
 
     members: DataFrame
-    scores: DataFrame
+    seats: DataFrame
+    n_cohorts: int
 
     @classmethod
     def of(cls, lines: DataFrame) -> Cohorts:
         """Group the friends on some counted lists."""
         lines = checkpoint(lines.withColumn("line", F.monotonically_increasing_id()))
-        listed = lines.select("line", F.explode("friends").alias("person"))
-        places = checkpoint(count_by_key(listed, ["line", "person"], "times"))
+        listed = lines.selectExpr("line", "copies", "person AS via", "explode(friends) AS person")
+        places = checkpoint(count_by_key(listed, listed.columns, "times"))
         # A 128-bit fingerprint is combined in each task, where the set of lines would have to be gathered.
-        halves = (F.bit_xor(F.xxhash64(F.lit(seed), "line", "times")) for seed in (1, 2))
-        members = checkpoint(places.groupBy("person").agg(F.concat_ws(":", *halves).alias("cohort")))
-        placed = lookup_join(places, members, ["person"], "drop")
-        seats = checkpoint(placed.select("line", F.struct("cohort", "times").alias("seat")).distinct())
-        return cls(members, checkpoint(_cohort_scores(seats, lines.drop("friends"))))
+        halves = (F.bit_xor(F.xxhash64(F.lit(seed), "line", "times")).alias(f"half_{seed}") for seed in (1, 2))
+        marked = checkpoint(places.groupBy("person").agg(*halves, F.count("*").alias("n_lines")))
+        groups = marked.groupBy("half_1", "half_2").agg(F.min("person").alias("cohort"), F.count("*").alias("size"))
+        members, n_cohorts = checkpoint_and_measure(
+            lookup_join(marked, groups, ["half_1", "half_2"], "drop").select("person", "cohort", "size", "n_lines"),
+            F.count_if(F.col("person") == F.col("cohort")),
+        )
+        seats = lookup_join(places, members.where("person = cohort"), ["person"], "drop").drop("person")
+        return cls(members, scratch_table(seats), n_cohorts)
 
     def with_long_scores(self, pairs: DataFrame) -> DataFrame:
         """Add ``long_score`` and ``long_via`` to pairs of different people; 0 and null if they share none."""
-        for end, cohort in (("person_a", "cohort"), ("person_b", "other")):
-            pairs = lookup_join(pairs, self.members.toDF(end, cohort), [end], "keep")
-        scored = lookup_join(pairs, self.scores, ["cohort", "other"], "keep")
+        placed = pairs
+        for end in ("person_a", "person_b"):
+            cohorts = self.members.select(F.col("person").alias(end), F.struct("n_lines", "cohort").alias(f"{end}_in"))
+            placed = lookup_join(placed, cohorts, [end], "keep")
+        # The cohort on fewer lines goes first, so that no pair costs as much as a hub has lines.
+        ordered = F.sort_array(F.array("person_a_in", "person_b_in"))["cohort"]
+        placed = scratch_table(placed.select(*pairs.columns, ordered[0].alias("cohort"), ordered[1].alias("other")))
+
+        visits = lookup_join(placed.select("cohort", "other").distinct(), self.seats, ["cohort"], "drop")
+        others = self.seats.selectExpr("line", "cohort AS other", "times AS other_times")
+        scores = _sum_meetings(lookup_join(visits, others, ["line", "other"], "drop"), "cohort", "other")
+        scored = lookup_join(placed, scores, ["cohort", "other"], "keep")
         return scored.drop("cohort", "other").fillna({"long_score": 0})
 
     def pair_counts(self) -> DataFrame:
         """Per ``long_score``, the number of pairs of different people, ``n_pairs``."""
-        sizes, sized = checkpoint(count_by_key(self.members, ["cohort"])), self.scores
-        for side in ("cohort", "other"):
-            sized = lookup_join(sized, sizes.toDF(side, f"{side}_size"), [side])
-        both_directions = "sum(cohort_size * (other_size - int(cohort = other)))"
-        return sized.groupBy("long_score").agg(F.expr(f"{both_directions} DIV 2 AS n_pairs"))
+        both_directions = "sum(size * (other_size - int(cohort = other)))"
+        return self._scores(self.seats).groupBy("long_score").agg(F.expr(f"{both_directions} DIV 2 AS n_pairs"))
 
     def best_partners(self, wishes: DataFrame) -> DataFrame:
         """For each ``person``, the ``n_wanted`` people with the highest long score, as ``candidate``.
 
-        The smaller name wins a tie, and the person counts as one of them.
+        The smaller name wins a tie, and the person counts as one of them. They lie in as many best cohorts.
+        """
+        wishing = checkpoint(self.members.join(never_broadcast(wishes), "person"))
+        is_modest = F.col("n_wanted") <= _MOST_PICKED_EARLY
+        demands, n_picked, n_demanding = checkpoint_and_measure(
+            wishing.groupBy("cohort").agg(F.max("n_wanted").alias("n_wanted")),
+            F.max(F.when(is_modest, F.col("n_wanted"))),
+            F.count_if(~is_modest),
+        )
+        asking = lookup_join(self.seats, demands, ["cohort"], "drop")
+        best = top_n_per_group(self._scores(asking.where(is_modest)), ["cohort"], "long_score", "other", n_picked or 1)
+        if n_demanding:
+            best = best.unionByName(self._scores(asking.where(~is_modest)).withColumn("place", F.lit(1)))
+        requests = lookup_join(best, demands, ["cohort"], "drop").where("place <= n_wanted")
+
+        candidates = self.members.selectExpr("person AS candidate", "cohort AS other")
+        offers = _join_first_rows(scratch_table(requests), candidates, "other", ["candidate"])
+        ranked = scratch_table(offers.select("cohort", "long_score", "candidate"))
+        partners = _join_first_rows(wishing, ranked, "cohort", [F.desc("long_score"), "candidate"])
+        return partners.select("person", "candidate")
+
+    def _scores(self, asking: DataFrame) -> DataFrame:
+        """The scores of the cohorts of some seats with every ``other`` cohort that they share a line with.
+
+        Cohorts are hashed into blocks, and a tile gets the seats of two blocks on all lines. It therefore
+        holds everything that its pairs share, and their sums need no further shuffle.
         """
-        wishing = checkpoint(self.members.join(wishes, "person"))
-        most_wanted = wishing.groupBy("cohort").agg(F.max("n_wanted").alias("n_wanted"))
-        requests = lookup_join(self.scores, most_wanted, ["cohort"], "drop")
-        offers = _join_first_rows(requests, self.members.toDF("candidate", "other"), "other", ["candidate"])
-        ranked = offers.select("cohort", "long_score", "candidate")
-        best = _join_first_rows(wishing, ranked, "cohort", [F.desc("long_score"), "candidate"])
-        return best.select("person", "candidate")
-
-
-def _cohort_scores(seats: DataFrame, lines: DataFrame) -> DataFrame:
-    """Pair up the seats of each line, a seat being a cohort with the times that each member is listed."""
-    across = group_pairs(with_group_size(seats, {"line": "n_seats"}), "line", "seat", "n_seats")
-    within = seats.selectExpr("line", "seat AS left", "seat AS right")
-    meeting = ("left.cohort AS cohort", "right.cohort AS other", "left.times * right.times AS times", "line")
-    meetings = both_ways(across.selectExpr(*meeting), "cohort", "other").union(within.selectExpr(*meeting))
-    return (
-        lookup_join(meetings, lines, ["line"], "drop")
-        .groupBy("cohort", "other")
-        .agg(F.sum(F.col("copies") * F.col("times")).alias("long_score"), F.min("person").alias("long_via"))
+        n_tasks = task_count(asking.sparkSession)
+        n_blocks = max(2 * math.isqrt(n_tasks), self.n_cohorts // _COHORTS_PER_BLOCK)
+        own, each = f"pmod(hash(cohort), {n_blocks})", f"explode(sequence(0, {n_blocks - 1}))"
+        line, seat = ["line", "copies", "via"], "struct(cohort, times, size)"
+        lefts = asking.selectExpr(f"{own} AS tile_row", f"{each} AS tile_column", *line, f"{seat} AS left")
+        rights = self.seats.selectExpr(f"{each} AS tile_row", f"{own} AS tile_column", *line, f"{seat} AS right")
+        meetings = (
+            lefts.unionByName(rights, allowMissingColumns=True)
+            .repartition(n_tasks, "tile_row", "tile_column")
+            .groupBy("tile_row", "tile_column", *line)
+            .agg(F.collect_list("left").alias("lefts"), F.collect_list("right").alias("rights"))
+            .selectExpr("*", "inline(lefts)")
+            .selectExpr("*", "inline(rights) AS (other, other_times, other_size)")
+        )
+        scores = _sum_meetings(meetings, "tile_row", "tile_column", "cohort", "size", "other", "other_size")
+        return scores.drop("tile_row", "tile_column")
+
+
+def _sum_meetings(meetings: DataFrame, *pair: str) -> DataFrame:
+    return meetings.groupBy(*pair).agg(
+        F.expr("sum(copies * times * other_times) AS long_score"), F.min("via").alias("long_via")
     )
 
 

@@ -1,5 +1,8 @@
 """People whose friends are mostly the same."""
 
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,10 +10,10 @@ from tallyloom.friends.lists import PAIR, circles
 from tallyloom.functions.numbers import unit_hash
 from tallyloom.operators.aggregates import count_by_key
 from tallyloom.operators.broadcasts import never_broadcast
-from tallyloom.operators.joins import skew_join, with_group_size
+from tallyloom.operators.joins import join_summary, skew_join, with_group_size
 from tallyloom.operators.ordering import running_total_per_group
 from tallyloom.operators.pairs import canonical_pairs
-from tallyloom.workspace import checkpoint, scratch_table
+from tallyloom.workspace import checkpoint, scratch_table, scratch_table_and_measure
 
 # Keeps floating-point error in the filters from losing a pair that lies exactly on the threshold.
 _SLACK = 1e-9
@@ -20,14 +23,15 @@ def similar_friend_lists(adjacency: DataFrame, min_jaccard: float = 0.5, min_fri
     """Every two owners with ``min_friends`` or more each whose circles overlap by ``min_jaccard`` or more.
 
     Candidates come from prefix filtering (Xiao et al., 2008): with all circles ordered from their rarest
-    name on, two similar circles must share one of their first few names. That misses no pair, and a
-    popular name, which comes last, brings no two circles together on its own.
+    name on, two similar circles must share one of their first few names. Where many circles have
+    such a name, they must share the next one too, and so on. That misses no pair, and popular names bring no
+    two circles together on their own.
     """
     if not 0 < min_jaccard <= 1:
         raise ValueError(f"min_jaccard must lie above 0 and at most at 1, not {min_jaccard}")
     sized = with_group_size(checkpoint(circles(adjacency)), {"person": "size", "friend": "popularity"})
     members = checkpoint(sized.where(F.col("size") >= min_friends))
-    candidates = scratch_table(_candidates(members, min_jaccard - _SLACK))
+    candidates = scratch_table(_candidates(members, min_jaccard - _SLACK, min_friends))
 
     listed = never_broadcast(members.select("person", "friend"))
     to_check = skew_join(candidates, listed.toDF("small", "friend"), ["small"])
@@ -38,20 +42,47 @@ def similar_friend_lists(adjacency: DataFrame, min_jaccard: float = 0.5, min_fri
     return canonical_pairs(scored.where(F.col("jaccard") >= min_jaccard), "small", "large", PAIR)
 
 
-def _candidates(members: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of a ``small`` and a ``large`` circle that can still reach the threshold after a shared name."""
+def _candidates(members: DataFrame, threshold: float, min_friends: int) -> DataFrame:
+    """Pairs of a ``small`` and a ``large`` circle that can still reach the threshold after a shared key."""
+    met = _meetings(members, threshold, min_friends).withColumn("sizes", F.col("small_size") + F.col("large_size"))
+    in_order = F.expr("small_size < large_size OR small_size = large_size AND small < large")
+    within_reach = F.least("small_reach", "large_reach") >= F.col("sizes") * (threshold / (1 + threshold))
+    return met.where(in_order & within_reach).select("small", "large", "sizes").distinct()
+
+
+def _meetings(members: DataFrame, threshold: float, min_friends: int) -> DataFrame:
+    """Join the circles on keys, each of which stands for the first names that two circles could share.
+
+    ``rest`` counts a circle's names after the key's last one, and ``reach`` is the most that it can then share.
+    """
     rarity = F.col("popularity") + unit_hash("friend")
     ranked = running_total_per_group(members, ["person"], [rarity, "friend"], F.lit(1), "rank")
-    names = ranked.where("popularity > 1").selectExpr("friend", "person", "size", "size - rank + 1 AS rest")
-    prefixes = checkpoint(names.where(F.col("rest") >= F.col("size") * threshold))
+    names = scratch_table(ranked.where("popularity > 1").selectExpr("friend", "person", "size", "size - rank AS rest"))
     # The smaller circle of a pair has to share a larger part of itself, so its prefix is shorter.
-    shorter = prefixes.where(F.col("rest") >= F.col("size") * (2 * threshold / (1 + threshold)))
+    small_share = 2 * threshold / (1 + threshold)
+    may_be_small = F.col("reach") >= F.col("size") * small_share
+    n_spare = F.col("reach") - F.ceil(F.col("size") * threshold)
 
-    met = skew_join(
-        prefixes.toDF("friend", "large", "large_size", "large_rest"),
-        shorter.toDF("friend", "small", "small_size", "small_rest"),
-        ["friend"],
-    ).withColumn("sizes", F.col("small_size") + F.col("large_size"))
-    in_order = F.expr("small_size < large_size OR small_size = large_size AND small < large")
-    within_reach = F.least("small_rest", "large_rest") >= F.col("sizes") * (threshold / (1 + threshold))
-    return met.where(in_order & within_reach).select("small", "large", "sizes").distinct()
+    keys = names.selectExpr("xxhash64(friend) AS key", "person", "size", "rest", "rest + 1 AS reach")
+    keys, settled = keys.where(n_spare >= 0), []
+    for n_names in range(2, math.ceil(min_friends * small_share) + 1):
+        # A key is worth extending if its join would make more rows than its extensions do.
+        crowds = keys.groupBy("key").agg(
+            F.count("*").alias("n"), (F.count("*") * F.count_if(may_be_small) > 4 * F.sum(n_spare + 1)).alias("crowded")
+        )
+        marked, n_crowded = scratch_table_and_measure(join_summary(keys, crowds, ["key"], "n"), F.count_if("crowded"))
+        if not n_crowded:
+            break
+        settled.append(marked.where("NOT crowded").select(*keys.columns))
+        next_rest = F.explode(F.sequence(F.col("rest") - 1, F.greatest(F.col("rest") - 1 - n_spare, F.lit(0))))
+        steps = marked.where("crowded AND rest > 0").select("key", "person", next_rest.alias("rest"))
+        keys = steps.join(never_broadcast(names), ["person", "rest"]).selectExpr(
+            "xxhash64(key, friend) AS key", "person", "size", "rest", f"rest + {n_names} AS reach"
+        )
+
+    prefixes = scratch_table(reduce(DataFrame.union, settled, keys).drop("rest"))
+    return skew_join(
+        prefixes.toDF("key", "large", "large_size", "large_reach"),
+        never_broadcast(prefixes.where(may_be_small).toDF("key", "small", "small_size", "small_reach")),
+        ["key"],
+    )

@@ -1,13 +1,17 @@
 """Long and much repeated lists give exact results without being expanded pair by pair."""
 
 import random
+import re
+from collections import Counter
+from unittest.mock import patch
 
 import pytest
 
+from tallyloom.friends import cohorts, similarity
 from tallyloom.friends.backtest import recommendation_backtest
 from tallyloom.friends.recommendations import friend_recommendations, top_recommendations
 from tallyloom.settings import LONG_LIST_ITEMS
-from tests.support import adjacency_of, assert_same_rows, rows_of, settings
+from tests.support import adjacency_of, assert_same_rows, plan_of, rows_of, settings
 
 
 def random_lists(chance: random.Random, n_lines: int) -> list[str]:
@@ -46,3 +50,30 @@ def test_a_list_that_thousands_of_owners_share_counts_for_each_of_them(spark):
     shared = " ".join(f"f{n}" for n in range(300))
     pairs = friend_recommendations(adjacency_of(spark, [f"owner{n} {shared}" for n in range(5000)]))
     assert rows_of(pairs.groupBy("mutual_friends").count()) == [(5000, 300 * 299 // 2)]
+
+
+def test_overlapping_long_lists_store_no_table_of_all_their_pairs(spark):
+    chance, names = random.Random(0), [f"p{n}" for n in range(600)]
+    adjacency = adjacency_of(spark, [" ".join([f"owner{n}", *chance.sample(names, 300)]) for n in range(16)])
+    expected = top_recommendations(adjacency).collect()
+    saved = []
+
+    def noting(save):
+        return lambda rows: saved.append(save(rows)) or saved[-1]
+
+    spies = {"scratch_table": noting(cohorts.scratch_table), "checkpoint": noting(cohorts.checkpoint)}
+    with settings(spark, {LONG_LIST_ITEMS.key: 100}), patch.multiple(cohorts, **spies):
+        assert_same_rows(top_recommendations(adjacency).collect(), expected)
+        histogram = cohorts.split_long_lists(adjacency)[1].pair_counts()
+    assert max(table.count() for table in saved) < 20 * len(names)
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(histogram)) == ["long_score", "tile_row"]
+
+
+def test_circles_from_one_pool_of_popular_names_are_not_joined_pairwise(spark):
+    chance, pool = random.Random(0), [f"star{n}" for n in range(40)]
+    circles = [frozenset(chance.sample(pool, 4)) for _ in range(4000)]
+    adjacency = adjacency_of(spark, [" ".join([f"owner{n}", f"own{n}", *stars]) for n, stars in enumerate(circles)])
+    with patch.object(similarity, "_meetings", wraps=similarity._meetings) as meetings:
+        n_found = similarity.similar_friend_lists(adjacency).count()
+    assert n_found == sum(n * (n - 1) // 2 for n in Counter(circles).values())
+    assert similarity._meetings(*meetings.call_args.args).count() < 10 * len(circles)
