@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.corpus import jobs as corpus_jobs
 from tallyloom.corpus.index import find_phrase
+from tallyloom.corpus.search import phrase_search, ranked_file_search
 from tallyloom.friends import jobs as friend_jobs
 from tallyloom.friends.lists import parse_adjacency
 from tallyloom.friends.stores import FriendListStore, RecommendationStore
 from tallyloom.plans import corpus, friends, steps, streams, weather
 from tallyloom.session import get_session
 from tallyloom.sources.filesystem import require_replaceable
+from tallyloom.sources.folder_table import TARGET_FILE_BYTES
+from tallyloom.sources.line_loader import TABLE_OF_KIND, load_text_files
 from tallyloom.sources.results import write_result
 from tallyloom.sources.tables import read_rows, stream_rows
 from tallyloom.sources.text_files import read_lines
@@ -62,6 +65,9 @@ _PATH_HELP = {
     "tables": "the folder of input tables",
     "batch": "Parquet files of raw lines",
     "index": "a stored index",
+    "phrases": "Parquet files of searches, with phrase_id and phrase",
+    "table": "the folder of raw lines to add to",
+    "years": "a store of readings by year",
     "verdicts": "the folder for the verdict on every file",
     "arrivals": "the folder in which Parquet files arrive",
     "store": "the folder that keeps the result between runs",
@@ -92,10 +98,13 @@ def _parser() -> ArgumentParser:
             command.add_argument("--export", help="a folder to replace by the result, as plain Parquet")
         return command
 
+    add("load-files", _load_files, "input table", TABLE_OF_KIND)
     add("word-count", _word_count, "input output")
     add("merge-word-count", _merge_word_count, "earlier input output")
     add("build-index", _build_index, "batch output")
     add("find-phrase", _find_phrase, "index output").add_argument("words", nargs="+")
+    add("search-phrases", _search_phrases, "index phrases output")
+    add("rank-files", _rank_files, "batch phrases output")
     add("profile-files", _profile_files, "input output")
     for name, pick_days in MONTHLY_DAYS.items():
         monthly = add(name, _monthly_days, "input dictionary output", summary=pick_days.__doc__)
@@ -105,6 +114,8 @@ def _parser() -> ArgumentParser:
     add("quarantine", _quarantine, "batch dictionary output")
     add("gate-files", _gate_files, "batch dictionary output verdicts")
     add("merge-readings", _merge_readings, "batch dictionary store", READING_STORES)
+    compact = add("compact-readings", _compact_readings, "years")
+    compact.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="file size (default 128 MiB)")
     recommend = add("friend-recommendations", _friend_recommendations, "input output")
     recommend.add_argument("--max-list-length", type=int, help="let longer lists suggest nobody")
     add("repair-lists", _repair_lists, "input output")
@@ -114,10 +125,16 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--dictionary", help=f"{_PATH_HELP['dictionary']}, for jobs that look up cities")
     stream.add_argument("--every", help="keep running, with batches at an interval such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int, default=1000)
+    stream.add_argument("--compact", action="store_true", help="first merge the small files of earlier runs")
     add("query", _query, "tables output", QUERIES)
     return parser
 
 
+def _load_files(spark: SparkSession, options: Namespace) -> None:
+    """Add text files to a table of raw lines with lasting ids; loading a file again changes nothing."""
+    load_text_files(spark, options.input, options.table, options.name)
+
+
 def _word_count(spark: SparkSession, options: Namespace) -> None:
     """Count the words of text files into sorted text at a new path."""
     corpus_jobs.publish_word_count(spark, options.input, options.output)
@@ -140,6 +157,18 @@ def _find_phrase(spark: SparkSession, options: Namespace) -> None:
     write_result(found, options.output, "errorifexists")
 
 
+def _search_phrases(spark: SparkSession, options: Namespace) -> None:
+    """Look up a whole table of phrases in a stored index, into Parquet at a new path."""
+    found = phrase_search(spark.read.parquet(options.index), read_rows(spark, options.phrases, "search_phrases"))
+    write_result(found, options.output, "errorifexists")
+
+
+def _rank_files(spark: SparkSession, options: Namespace) -> None:
+    """Find the ten most relevant files for every search, into Parquet at a new path."""
+    lines, phrases = read_rows(spark, options.batch, "text_lines"), read_rows(spark, options.phrases, "search_phrases")
+    write_result(ranked_file_search(lines, phrases), options.output, "errorifexists")
+
+
 def _profile_files(spark: SparkSession, options: Namespace) -> None:
     """List the size and line count of every input split of text files."""
     corpus_jobs.publish_profile(spark, options.input, options.output)
@@ -189,6 +218,14 @@ def _merge_readings(spark: SparkSession, options: Namespace) -> None:
     _export(store.read(), options, options.batch, options.dictionary)
 
 
+def _compact_readings(spark: SparkSession, options: Namespace) -> None:
+    """Merge the small files of a store of readings, and print the folders that are no longer needed."""
+    table = YearStore(spark, options.years).table
+    table.compact(options.target_bytes)
+    for folder in table.superseded_folders():
+        print(folder)
+
+
 def _lines_and_cities(spark: SparkSession, options: Namespace) -> tuple[DataFrame, DataFrame]:
     cities = read_dictionary(spark, options.dictionary, options.on_invalid)
     return read_rows(spark, options.batch, "reading_lines"), cities
@@ -229,6 +266,8 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
         job = job_type(spark, options.store, read_dictionary(spark, options.dictionary, "drop"))
     else:
         raise SystemExit(f"The {options.name} stream needs --dictionary")
+    if options.compact:
+        job.compact()
     arrivals = stream_rows(spark, options.arrivals, job.reads, options.files_per_batch)
     job.start(arrivals, options.every).awaitTermination()
     _export(job.result(), options, options.arrivals)

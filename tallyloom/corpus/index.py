@@ -10,12 +10,15 @@ from tallyloom.corpus.counts import word_count
 from tallyloom.functions.text import words
 from tallyloom.operators.aggregates import count_by_key
 from tallyloom.operators.joins import with_group_size
-from tallyloom.operators.ordering import running_total_per_group
+from tallyloom.operators.ordering import running_total_in_parts
 from tallyloom.operators.ranking import top_n_per_group
-from tallyloom.workspace import checkpoint
+from tallyloom.workspace import checkpoint, scratch_table
 
 FILE = ("folder", "file_name")
 
+# A line counts as one more row for every so many bytes, so that a file of few huge lines is split too.
+_LINE_BYTES = 200
+
 
 def inverted_index(lines: DataFrame) -> DataFrame:
     """Per word and file, the word's ascending ``positions``, counted from 1 through the file's lines.
@@ -24,17 +27,21 @@ def inverted_index(lines: DataFrame) -> DataFrame:
     in it come together.
     """
     present = lines.select(*FILE, "line_id", "line").where(F.col("line").isNotNull())
-    numbered = running_total_per_group(present, FILE, ["line_id"], F.size(words("line")), "last_position")
+    cost = F.expr(f"1 + octet_length(line) DIV {_LINE_BYTES}")
+    numbered, part = running_total_in_parts(present, FILE, ["line_id"], F.size(words("line")), "last_position", cost)
     occurrences = (
         numbered.withColumn("words", words("line"))
         .withColumn("first_position", F.col("last_position") - F.size("words") + 1)
-        .select(*FILE, "first_position", F.posexplode("words").alias("offset", "word"))
-        .select("word", *FILE, (F.col("first_position") + F.col("offset")).alias("position"))
+        .select(*part, "first_position", F.posexplode("words").alias("offset", "word"))
     )
-    # One shuffle by range serves both the grouping and the order.
-    entries = occurrences.repartitionByRange("word", *FILE).groupBy("word", *FILE)
-    positions = F.sort_array(F.collect_list("position")).alias("positions")
-    return entries.agg(F.count("*").alias("count"), positions).sortWithinPartitions("word", *FILE)
+    # The lines of a part lie together already, so its positions are gathered before anything moves.
+    positions = F.sort_array(F.collect_list(F.col("first_position") + F.col("offset"))).alias("positions")
+    entries = scratch_table(occurrences.groupBy("word", *part).agg(positions)).repartitionByRange("word", *FILE)
+    if len(part) > len(FILE):
+        joined = F.flatten(F.sort_array(F.collect_list("positions")))
+        entries = entries.groupBy("word", *FILE).agg(joined.alias("positions"))
+    counted = entries.selectExpr("word", *FILE, "bigint(size(positions)) AS count", "positions")
+    return counted.sortWithinPartitions("word", *FILE)
 
 
 def find_phrase(index: DataFrame, phrase: Sequence[str]) -> DataFrame:

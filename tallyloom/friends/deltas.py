@@ -15,6 +15,8 @@ from tallyloom.friends.recommendations import tagged_pairs
 from tallyloom.operators.aggregates import sum_by_key
 from tallyloom.operators.pairs import canonical_pairs, list_pairs
 
+PAIR_SCHEMA = "person_a string, person_b string, mutual_friends bigint, n_listings bigint"
+
 
 def whole_lines(counted: DataFrame) -> DataFrame:
     """Counted lines as delta lines in which every friend has changed."""

@@ -7,7 +7,7 @@ order, and applying one again, also after a stop, changes nothing.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.friends.deltas import pair_deltas, replacement_lines, whole_lines
+from tallyloom.friends.deltas import PAIR_SCHEMA, pair_deltas, replacement_lines, whole_lines
 from tallyloom.friends.lists import PAIR, counted_lines, other_friends
 from tallyloom.friends.updates import RECENCY, dated_updates
 from tallyloom.operators.aggregates import latest_per_key
@@ -49,10 +49,9 @@ class RecommendationStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        pair_schema = "person_a string, person_b string, mutual_friends bigint, n_listings bigint"
         line_schema = f"{_LIST_SCHEMA}, copies bigint"
-        self.pairs = KeyedTable(spark, f"{path}/pairs", pair_schema, PAIR)
-        self.lines = KeyedTable(spark, f"{path}/lines", line_schema, ["person", "friends"])
+        self.pairs = KeyedTable(spark, f"{path}/pairs", PAIR_SCHEMA, PAIR)
+        self.lines = KeyedTable(spark, f"{path}/lines", line_schema, ["person", "friends"], bucket_by="person")
 
     def read(self) -> DataFrame:
         """The current recommendations."""
@@ -86,7 +85,7 @@ class RecommendationStore:
     def _compare(self, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The updates that take effect, each with its owner's longest line, and the lines they replace."""
         latest = checkpoint(latest_per_key(dated_updates(updates), ["person"], RECENCY))
-        concerned = checkpoint(lookup_join(self.lines.read(), latest.select("person"), ["person"], "drop"))
+        concerned = checkpoint(lookup_join(self.lines.read_near(latest), latest.select("person"), ["person"], "drop"))
         owners = concerned.groupBy("person").agg(
             F.max(F.struct(*RECENCY)).alias("stored"),
             F.max_by("friends", F.size("friends")).alias("previous"),

@@ -54,9 +54,20 @@ def running_total_per_group(
 
     The order is ascending and its first column is numeric. The rows are read several times.
     """
-    if not HotKeys.of(rows, group):
-        return rows.withColumn(output, _sum_so_far(weight, group, order))
-    ranged = _with_quantile_ranges(rows, order[0])
+    return running_total_in_parts(rows, group, order, weight, output)[0].drop(_RANGE)
+
+
+def running_total_in_parts(
+    rows: DataFrame, group: Sequence[str], order: Order, weight: Column, output: str, cost: Column | None = None
+) -> tuple[DataFrame, list[str]]:
+    """As ``running_total_per_group``, with the columns by which the result can be grouped without a shuffle.
+
+    ``cost`` tells how many ordinary rows a row is worth, where a group can be large with few rows.
+    """
+    costs = rows.groupBy(*group).agg(F.sum(F.lit(1) if cost is None else cost).alias("_cost"))
+    if not HotKeys.from_counts(costs, group, "_cost"):
+        return rows.withColumn(output, _sum_so_far(weight, group, order)), list(group)
+    ranged = _with_quantile_ranges(rows, order[0], cost)
     part = [*group, _RANGE]
     earlier_ranges = Window.partitionBy(*group).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
@@ -67,7 +78,7 @@ def running_total_per_group(
     )
     within = _sum_so_far(weight, part, order)
     joined = ranged.join(carried, part, "left")
-    return joined.withColumn(output, within + F.coalesce("_carried", F.lit(0))).drop(_RANGE, "_carried")
+    return joined.withColumn(output, within + F.coalesce("_carried", F.lit(0))).drop("_carried"), part
 
 
 def next_per_group(
@@ -114,12 +125,13 @@ def _totals_before_range(ranged: DataFrame, weights: dict[str, Column]) -> dict[
     return expressions
 
 
-def _with_quantile_ranges(rows: DataFrame, number: Column | str) -> DataFrame:
+def _with_quantile_ranges(rows: DataFrame, number: Column | str, cost: Column | None = None) -> DataFrame:
     """Cut the whole table at the quantiles of a number, which bounds any one group's share of a range."""
     n_ranges = max(2, min(task_count(rows.sparkSession), _MAX_QUANTILE_RANGES))
     numbered = rows.withColumn("_number", F.coalesce(number, F.lit(-math.inf)).cast("double"))
     shares = [index / n_ranges for index in range(1, n_ranges)]
-    cuts = {cut for cut in numbered.approxQuantile("_number", shares, 0.1 / n_ranges) if math.isfinite(cut)}
+    weighed = numbered if cost is None else numbered.select("_number", F.explode(F.sequence(F.lit(1), cost)))
+    cuts = {cut for cut in weighed.approxQuantile("_number", shares, 0.1 / n_ranges) if math.isfinite(cut)}
     splits = [-math.inf, *sorted(cuts or {0.0}), math.inf]
     bucketed = Bucketizer(splits=splits, inputCol="_number", outputCol=_RANGE).transform(numbered)
     return bucketed.withColumn(_RANGE, F.col(_RANGE).cast("int")).drop("_number")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.corpus import associations, counts, index, jobs, sketches, topics
+from tallyloom.corpus import associations, counts, index, jobs, search, sketches, topics
 from tallyloom.operators.partitioning import spread
 from tallyloom.plans.inputs import text_lines
 from tallyloom.sources import replay
@@ -54,6 +54,16 @@ def inverted_index(spark: SparkSession, tables: str) -> DataFrame:
     return jobs.publish_index(text_lines(spark, tables), scratch_path(spark, "index"))
 
 
+def phrase_search(spark: SparkSession, tables: str) -> DataFrame:
+    """Store the index, and find in it every place at which a searched phrase stands."""
+    return search.phrase_search(inverted_index(spark, tables), read_table(spark, tables, "search_phrases"))
+
+
+def ranked_file_search(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten most relevant files for every search."""
+    return search.ranked_file_search(text_lines(spark, tables), read_table(spark, tables, "search_phrases"))
+
+
 def file_keywords(spark: SparkSession, tables: str) -> DataFrame:
     """The five words that best set each file apart."""
     return index.file_keywords(text_lines(spark, tables))

@@ -58,6 +58,37 @@ numbered AS (
 SELECT word, folder, file_name, count(*) AS count, list(n ORDER BY n) AS positions
 FROM numbered GROUP BY ALL"""
 
+_ASKED = r"""asked AS (
+    SELECT phrase_id, len(found) AS n_words, unnest(found) AS word, generate_subscripts(found, 1) AS nth
+    FROM (SELECT phrase_id, regexp_extract_all(phrase, '[^ \t\n\r\f]+') AS found FROM search_phrases)
+)"""
+
+PHRASE_OCCURRENCES = f"""WITH {WORDS}, {_ASKED},
+numbered AS (
+    SELECT word, folder, file_name, row_number() OVER (PARTITION BY folder, file_name ORDER BY line_id, nth) AS n
+    FROM words
+)
+SELECT phrase_id, folder, file_name, n - nth + 1 AS position
+FROM asked JOIN numbered USING (word) GROUP BY 1, 2, 3, 4 HAVING count(*) = min(n_words)"""
+
+RANKED_FILES = f"""WITH {WORDS}, {_ASKED},
+lengths AS (
+    SELECT folder, file_name, count(*) / avg(count(*)) OVER () AS length, count(*) OVER () AS n_files
+    FROM words GROUP BY folder, file_name
+), counts AS (
+    SELECT word, folder, file_name, count(*) AS c, count(*) OVER (PARTITION BY word) AS d
+    FROM words GROUP BY word, folder, file_name
+), scored AS (
+    SELECT phrase_id, folder, file_name,
+           sum(ln(1 + (n_files - d + 0.5) / (d + 0.5)) * 2.2 * c / (c + 1.2 * (0.25 + 0.75 * length))) AS score
+    FROM (SELECT DISTINCT phrase_id, word FROM asked) JOIN counts USING (word) JOIN lengths USING (folder, file_name)
+    GROUP BY ALL
+)
+SELECT phrase_id,
+       row_number() OVER (PARTITION BY phrase_id ORDER BY round(score, 9) DESC, folder, file_name)::INTEGER AS place,
+       folder, file_name, score
+FROM scored QUALIFY place <= 10"""
+
 FILE_KEYWORDS = f"""WITH {WORDS},
 counts AS (SELECT folder, file_name, word, count(*) AS count FROM words GROUP BY ALL),
 spread AS (

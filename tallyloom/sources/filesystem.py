@@ -1,6 +1,8 @@
-"""Questions about paths on any file system that Spark can read. Nothing here changes a file."""
+"""Paths and small files on any file system that Spark can read. Nothing here changes or removes a file."""
 
 import re
+import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +24,30 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def file_sizes(spark: SparkSession, folder: str) -> list[int]:
+    """The sizes of the data files that Spark has written to a folder."""
+    file_system, location = _locate(spark, folder)
+    is_data = spark._jvm.org.apache.hadoop.fs.GlobFilter("part-*")
+    return [status.getLen() for status in file_system.listStatus(location, is_data)]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all."""
+    file_system, location = _locate(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(f"Cannot create {path}")
+
+
 def path_parts(spark: SparkSession, path: str) -> list[str]:
     """A path made absolute and split into its file system's address and the names below that."""
     file_system, location = _locate(spark, path)

@@ -1,8 +1,8 @@
 """A Parquet table with one row per key that takes inserts, updates and deletes."""
 
-import re
-from collections.abc import Sequence
-from functools import reduce
+import json
+from bisect import bisect_left
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,30 +10,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyloom.operators.aggregates import latest_per_key
-from tallyloom.operators.broadcasts import narrowed_to, size_in_bytes
-from tallyloom.sources.filesystem import child_names, exists
+from tallyloom.operators.broadcasts import fits_broadcast, never_broadcast, size_in_bytes
+from tallyloom.sources.filesystem import child_names, exists, file_sizes, read_text, write_new_text
 from tallyloom.sources.results import empty_table
 from tallyloom.workspace import checkpoint_and_measure
 
-_FOLDER_NAME = re.compile(r"(\d+)-(changes|snapshot)")
 
+class _Contents(NamedTuple):
+    """Per bucket, the versions that hold its rows, oldest first, and the size of its later versions' keys."""
 
-class _Commit(NamedTuple):
-    version: int
-    kind: str
+    chains: list[list[int]]
+    changed_key_bytes: list[int]
+    is_whole_load: bool = True
 
 
 class KeyedTable:
-    """A snapshot folder followed by folders of changed rows.
+    """Keys are hashed into buckets. A bucket is a folder of rows, followed by folders of changes to them.
 
-    A write never touches what readers use: it fills a new folder, which counts once Spark has marked
-    it complete. A stopped write is therefore invisible, and its rerun takes its place. An upsert
-    writes the changed rows only; after ``max_changes`` of them the table is folded into a new
-    snapshot. Keys are never null, and there is one writer at a time.
+    A batch reads and writes only its own buckets. Every write fills a new version, which counts once its list
+    of contents is in place, so a stopped write is invisible and its rerun takes its place. A bucket with
+    ``max_changes`` folders of changes gets them merged, and is rewritten whole only if they have grown to half
+    its size. Keys are never null, and there is one writer at a time.
+
+    The number of buckets, by default that of the cluster's cores, is fixed by ``replace``. ``bucket_by`` is an
+    SQL expression of the keys to hash in their place, which can keep keys together that change together.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_changes: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        max_changes: int = 16,
+        n_buckets: int | None = None,
+        bucket_by: str | None = None,
     ):
         self.spark = spark
         self.path = path
@@ -41,50 +52,68 @@ class KeyedTable:
         self.columns = StructType.fromDDL(schema).names
         self.keys = list(keys)
         self.max_changes = max_changes
+        self.n_buckets = n_buckets or spark.sparkContext.defaultParallelism
+        self.bucket_by = [F.expr(bucket_by)] if bucket_by else self.keys
 
     def version(self) -> int:
-        """The number of the latest complete write, counted from 0; -1 before the first."""
-        return max((commit.version for commit in self._live()), default=-1)
+        """The number of the latest complete write, counted from 0; -1 before the first. Found by bisection."""
+        beyond = 0
+        while self._is_complete(beyond):
+            beyond = 2 * beyond + 1
+        return bisect_left(range(beyond), True, beyond // 2, key=lambda version: not self._is_complete(version)) - 1
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The current rows, or those of an earlier version. Later writes do not affect the result."""
-        live = self._live(as_of)
-        if not live:
-            return empty_table(self.spark, self.schema)
-        snapshot = self.spark.read.schema(self.schema).parquet(self._folder(live[0]))
-        if len(live) == 1:
-            return snapshot
-        changes = reduce(DataFrame.union, map(self._read_changes, live[1:]))
-        latest = changes if len(live) == 2 else latest_per_key(changes, self.keys, ["_version"])
-        untouched = snapshot.join(changes.select(*self.keys), self.keys, "left_anti")
-        return latest.where(~F.col("_deleted")).select(*self.columns).unionByName(untouched)
+        contents = self._contents(as_of)
+        return self._resolve(contents, range(len(contents.chains)))
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the buckets into which the given rows fall."""
+        contents = self._contents()
+        buckets = rows.agg(F.collect_set(self._bucket(len(contents.chains)))).first()[0] if contents.chains else []
+        return self._resolve(contents, buckets)
 
     def with_stored(self, rows: DataFrame, as_of: int | None = None) -> DataFrame:
         """Add to rows of distinct keys the ``stored`` values of each key, or null if there are none."""
-        values = [name for name in self.columns if name not in self.keys]
-        stored = self.read(as_of).select(*self.keys, F.struct(*values).alias("stored"))
-        if self._live(as_of):
-            rows, key_bytes = checkpoint_and_measure(rows, size_in_bytes(self.keys))
-            stored = narrowed_to(stored, rows, self.keys, key_bytes)
-        return rows.join(stored, self.keys, "left")
+        contents, stored = self._contents(as_of), empty_table(self.spark, self.schema)
+        if contents.chains:
+            rows, key_bytes, buckets = self._measure(rows, contents)
+            wanted = F.broadcast(rows.select(*self.keys)) if fits_broadcast(self.spark, key_bytes) else None
+            stored = self._resolve(contents, buckets, wanted)
+        values = F.struct(*(name for name in self.columns if name not in self.keys)).alias("stored")
+        return rows.join(never_broadcast(stored.select(*self.keys, values)), self.keys, "left")
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make the rows the whole table, as the given version or else the next one."""
-        self._write(rows.select(*self.columns), _Commit(self._next(version), "snapshot"))
+        placed = rows.select(*self.columns, F.lit(False).alias("_deleted"), self._bucket(self.n_buckets))
+        self._write(placed, self._next(version), _Contents([[] for _ in range(self.n_buckets)], [0] * self.n_buckets))
 
     def upsert(self, rows: DataFrame, delete_where: Column | None = None, version: int | None = None) -> None:
         """Insert or update one row per key, but delete the keys of rows that meet ``delete_where``."""
         version = self._next(version)
         deleted = F.lit(False) if delete_where is None else delete_where
-        live = self._live(version - 1)
-        if not live:
+        if version == 0:
             self.replace(rows.where(~deleted), version)
             return
-        if self._is_complete(_Commit(version, "snapshot")):
+        if self._is_complete(version) and self._contents(version).is_whole_load:
             raise RuntimeError(f"Version {version} of {self.path} belongs to a whole load; finish that first")
-        if len(live) > self.max_changes:
-            self.replace(self.read(live[-1].version), live[-1].version)
-        self._write(rows.select(*self.columns, deleted.alias("_deleted")), _Commit(version, "changes"))
+        contents = self._contents(version - 1)._replace(is_whole_load=False)
+        batch, key_bytes, buckets = self._measure(rows.select(*self.columns, deleted.alias("_deleted")), contents)
+
+        folded = []
+        for bucket in buckets:
+            chain = contents.chains[bucket]
+            n_kept = self._n_folders_to_keep(chain, bucket)
+            folded += [self._folder(earlier, bucket) for earlier in chain[n_kept:]]
+            del chain[n_kept:]
+            share = contents.changed_key_bytes[bucket] + key_bytes // len(buckets)
+            contents.changed_key_bytes[bucket] = share if chain else 0
+        placed = batch.select("*", F.lit(version).alias("_version"), self._bucket(len(contents.chains)))
+        if folded:
+            placed = latest_per_key(placed.unionByName(self._scan(folded)), self.keys, ["_version"])
+        # A deletion need not be remembered where no older folder is left that could hold the key.
+        starts_anew = F.col("_bucket").isin([bucket for bucket in buckets if not contents.chains[bucket]])
+        self._write(placed.where(~(F.col("_deleted") & starts_anew)).drop("_version"), version, contents)
 
     def upsert_latest(self, rows: DataFrame, recency: Sequence[str]) -> None:
         """Upsert each key's latest row by the ``recency`` columns, unless the stored row is as late."""
@@ -94,38 +123,74 @@ class KeyedTable:
         self.upsert(self.with_stored(latest).where(is_later))
 
     def superseded_folders(self) -> list[str]:
-        """Folders from before the latest snapshot, which a retention job may remove once unread."""
-        live = self._live()
-        return [self._folder(commit) for commit in self._commits() if live and commit < live[0]]
-
-    def _commits(self) -> list[_Commit]:
-        matches = map(_FOLDER_NAME.fullmatch, child_names(self.spark, self.path))
-        return sorted(_Commit(int(match[1]), match[2]) for match in matches if match)
-
-    def _live(self, as_of: int | None = None) -> list[_Commit]:
-        """The latest complete snapshot and the complete changes after it."""
-        live = []
-        for commit in reversed(self._commits()):
-            wanted = as_of is None or commit.version <= as_of
-            if wanted and self._is_complete(commit):
-                live.insert(0, commit)
-                if commit.kind == "snapshot":
-                    break
-        return live
-
-    def _is_complete(self, commit: _Commit) -> bool:
-        return exists(self.spark, f"{self._folder(commit)}/_SUCCESS")
+        """Folders that the latest version does not use, which a retention job may remove once unread."""
+        chains = self._contents().chains
+        return [
+            self._folder(version, bucket)
+            for version in range(self.version())
+            for bucket in self._buckets_written(version)
+            if bucket >= len(chains) or version not in chains[bucket]
+        ]
+
+    def _resolve(self, contents: _Contents, buckets: Iterable[int], wanted: DataFrame | None = None) -> DataFrame:
+        """The current rows of some buckets. The ``wanted`` keys are picked out before anything is shuffled."""
+        chains = {bucket: contents.chains[bucket] for bucket in buckets}
+        first = [self._folder(version, bucket) for bucket, chain in chains.items() for version in chain[:1]]
+        later = [self._folder(version, bucket) for bucket, chain in chains.items() for version in chain[1:]]
+        rows = self._scan(first, wanted)
+        if later:
+            changes = self._scan(later, wanted)
+            is_small = fits_broadcast(self.spark, sum(contents.changed_key_bytes))
+            changed = (F.broadcast if is_small else never_broadcast)(changes.select(*self.keys))
+            if any(len(chain) > 2 for chain in chains.values()):
+                changes = latest_per_key(changes, self.keys, ["_version"])
+            rows = changes.unionByName(rows.join(changed, self.keys, "left_anti"))
+        return rows.where(~F.col("_deleted")).select(*self.columns)
+
+    def _scan(self, folders: list[str], wanted: DataFrame | None = None) -> DataFrame:
+        schema = f"{self.schema}, _deleted boolean, _version int, _bucket int"
+        if not folders:
+            return empty_table(self.spark, schema)
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        return rows if wanted is None else rows.join(wanted, self.keys, "left_semi")
+
+    def _measure(self, rows: DataFrame, contents: _Contents) -> tuple[DataFrame, int, list[int]]:
+        return checkpoint_and_measure(rows, size_in_bytes(self.keys), F.collect_set(self._bucket(len(contents.chains))))
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.bucket_by), n_buckets).cast("int").alias("_bucket")
+
+    def _n_folders_to_keep(self, chain: list[int], bucket: int) -> int:
+        if len(chain) <= self.max_changes:
+            return len(chain)
+        first, *later = (sum(file_sizes(self.spark, self._folder(version, bucket))) for version in chain)
+        return int(first > 2 * sum(later))
+
+    def _write(self, placed: DataFrame, version: int, contents: _Contents) -> None:
+        writer = placed.hint("rebalance", "_bucket").write.option("partitionOverwriteMode", "static")
+        writer.parquet(f"{self.path}/_version={version}", "overwrite", "_bucket")
+        for bucket in self._buckets_written(version):
+            contents.chains[bucket].append(version)
+        write_new_text(self.spark, self._contents_file(version), json.dumps(contents._asdict()))
+
+    def _contents(self, as_of: int | None = None) -> _Contents:
+        version = self.version() if as_of is None else as_of
+        if version < 0:
+            return _Contents([], [])
+        return _Contents(**json.loads(read_text(self.spark, self._contents_file(version))))
+
+    def _buckets_written(self, version: int) -> list[int]:
+        names = child_names(self.spark, f"{self.path}/_version={version}")
+        return [int(name.removeprefix("_bucket=")) for name in names if name.startswith("_bucket=")]
+
+    def _is_complete(self, version: int) -> bool:
+        return exists(self.spark, self._contents_file(version))
 
     def _next(self, version: int | None) -> int:
         return self.version() + 1 if version is None else version
 
-    def _folder(self, commit: _Commit) -> str:
-        return f"{self.path}/{commit.version:08d}-{commit.kind}"
-
-    def _read_changes(self, commit: _Commit) -> DataFrame:
-        changes = self.spark.read.schema(f"{self.schema}, _deleted boolean").parquet(self._folder(commit))
-        return changes.withColumn("_version", F.lit(commit.version))
+    def _contents_file(self, version: int) -> str:
+        return f"{self.path}/_version={version}/_contents.json"
 
-    def _write(self, rows: DataFrame, commit: _Commit) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._folder(commit), "overwrite")
+    def _folder(self, version: int, bucket: int) -> str:
+        return f"{self.path}/_version={version}/_bucket={bucket}"

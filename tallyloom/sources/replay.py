@@ -35,9 +35,14 @@ def as_stream(spark: SparkSession, folder: str, name: str, n_batches: int = 3) -
     """
     path = table_path(folder, name)
     table = read_rows(spark, path, name)
-    if len(table.inputFiles()) < n_batches:
+    if _n_files(table) < n_batches:
         path = scratch_path(spark, "arrivals")
         rows_per_file = math.ceil(table.count() / (n_batches * spark.sparkContext.defaultParallelism))
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         table = read_rows(spark, path, name)
-    return stream_rows(spark, path, name, math.ceil(len(table.inputFiles()) / n_batches))
+    return stream_rows(spark, path, name, math.ceil(_n_files(table) / n_batches))
+
+
+def _n_files(table: DataFrame) -> int:
+    # The public method would copy every name into Python.
+    return len(table._jdf.inputFiles())

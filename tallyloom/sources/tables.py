@@ -8,6 +8,7 @@ SCHEMAS = {
     "text_lines": "line_id bigint, folder string, file_name string, arrived_at timestamp_ntz, line string",
     "friend_lines": "line_id bigint, file_name string, line string",
     "friend_updates": "update_id bigint, changed_at timestamp_ntz, line string",
+    "search_phrases": "phrase_id bigint, phrase string",
     "documents": "doc_id bigint, text string, lang string",
 }
 

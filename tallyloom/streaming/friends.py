@@ -1,34 +1,35 @@
 """Friend recommendations over a stream of friend lists."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyloom.friends.lists import PAIR, parse_adjacency
-from tallyloom.friends.recommendations import candidate_pairs, direct_pairs, tagged_pairs
+from tallyloom.friends.deltas import PAIR_SCHEMA, pair_deltas, whole_lines
+from tallyloom.friends.lists import PAIR, counted_lines, parse_adjacency
 from tallyloom.sources.keyed_table import KeyedTable
 from tallyloom.streaming.job import StreamJob
 
 
 class RunningRecommendations(StreamJob):
-    """Mutual-friend scores of all lists so far. A pair is withdrawn for good once either lists the other."""
+    """Mutual-friend scores of all lists so far. A pair is withdrawn for good once either lists the other.
+
+    The stored pairs are the only state. A batch expands each distinct line once, and adds its sums to the
+    buckets that it touches.
+    """
 
     reads = "friend_lines"
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        schema = "person_a string, person_b string, mutual_friends bigint"
-        self.pairs = KeyedTable(spark, f"{path}/pairs", schema, PAIR)
+        self.pairs = KeyedTable(spark, f"{path}/pairs", PAIR_SCHEMA, PAIR)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        adjacency = parse_adjacency(stream)
-        tagged = tagged_pairs(direct_pairs(adjacency), candidate_pairs(adjacency))
-        return tagged.groupBy(*PAIR).agg(
-            F.sum("indirect").alias("mutual_friends"), (F.min("indirect") == 0).alias("are_friends")
-        )
+        return parse_adjacency(stream)
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        self.pairs.upsert(batch, delete_where=F.col("are_friends"))
+        if self.pairs.version() >= batch_id:
+            return
+        added = self.pairs.with_stored(pair_deltas(whole_lines(counted_lines(batch))))
+        sums = (f"{name} + coalesce(stored.{name}, 0) AS {name}" for name in ("mutual_friends", "n_listings"))
+        self.pairs.upsert(added.selectExpr(*PAIR, *sums), version=batch_id)
 
     def result(self) -> DataFrame:
-        return self.pairs.read()
+        return self.pairs.read().where("n_listings = 0").drop("n_listings")

@@ -5,6 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyloom.sources.folder_table import FolderTable
+
 
 class StreamJob(ABC):
     """A stream's progress and its stored result, kept together under one path.
@@ -21,6 +23,8 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        # The tables that gain files with every batch.
+        self.appended: list[FolderTable] = []
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job; each batch of its result goes to ``commit``."""
@@ -46,6 +50,11 @@ class StreamJob(ABC):
             .start()
         )
 
+    def compact(self) -> None:
+        """Merge the small files that the batches have left. The job must not be running meanwhile."""
+        for table in self.appended:
+            table.compact()
+
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Work off everything that has arrived and return the result."""
         self.start(stream).awaitTermination()

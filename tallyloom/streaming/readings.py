@@ -7,15 +7,16 @@ Spark's streaming de-duplication would not do, so a much repeated row never burd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.operators.joins import Lookup
+from tallyloom.sources.folder_table import FolderTable
 from tallyloom.sources.keyed_table import KeyedTable
-from tallyloom.sources.results import append_rows, not_yet_stored, read_stored
 from tallyloom.streaming.job import StreamJob
+from tallyloom.streaming.seen_ids import SeenIds, with_id_range
 from tallyloom.weather.peaks import monthly_hottest_days
 from tallyloom.weather.quality import REJECTED_SCHEMA, rejected_lines
 from tallyloom.weather.readings import classify_lines, valid_readings
 from tallyloom.weather.series import HOT_DEGREES
 from tallyloom.weather.stores import YearStore
-from tallyloom.workspace import checkpoint
 
 _CITY_DAY = ["city_code", "observed_on"]
 
@@ -27,7 +28,7 @@ class ReadingsJob(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, cities: DataFrame):
         super().__init__(spark, path)
-        self.cities = checkpoint(cities)
+        self.cities = Lookup.of(cities)
 
     def readings(self, batch: DataFrame) -> DataFrame:
         """The valid readings of a batch."""
@@ -40,12 +41,21 @@ class ReadingsIngest(ReadingsJob):
     def __init__(self, spark: SparkSession, path: str, cities: DataFrame):
         super().__init__(spark, path, cities)
         self.store = YearStore(spark, f"{path}/readings")
-        self.quarantine_path = f"{path}/quarantine"
+        schema = f"{REJECTED_SCHEMA}, id_range int"
+        self.rejected = FolderTable(spark, f"{path}/quarantine", schema, "id_range", ["line_id"])
+        self.seen = SeenIds(spark, f"{path}/seen")
+        self.appended = [self.store.table, self.rejected, self.seen.table]
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.merge(self.readings(batch))
-        rejected = rejected_lines(classify_lines(batch, self.cities)).distinct()
-        append_rows(not_yet_stored(rejected, self.quarantine(), ["line_id"]), self.quarantine_path)
+        lines, is_repeat = self.seen.claim(batch, batch_id)
+        rejected = with_id_range(rejected_lines(classify_lines(lines, self.cities)))
+        # Only after a stop can some of these lines be stored already, so only then are the tables read.
+        if is_repeat:
+            self.store.merge(self.readings(lines))
+            rejected = self.rejected.missing(rejected, ["line_id"])
+        else:
+            self.store.add(self.readings(lines))
+        self.rejected.append(rejected)
 
     def result(self) -> DataFrame:
         observed_on = F.make_date("year", "month", "day").alias("observed_on")
@@ -53,7 +63,7 @@ class ReadingsIngest(ReadingsJob):
 
     def quarantine(self) -> DataFrame:
         """The invalid lines with their reasons."""
-        return read_stored(self.spark, self.quarantine_path, REJECTED_SCHEMA)
+        return self.rejected.read().drop("id_range")
 
 
 class RunningHottestDays(ReadingsJob):
@@ -63,7 +73,7 @@ class RunningHottestDays(ReadingsJob):
         super().__init__(spark, path, cities)
         self.n = n
         schema = "year int, month int, place int, day int, location string, temperature int"
-        self.leaders = KeyedTable(spark, f"{path}/leaders", schema, ["year", "month", "place"])
+        self.leaders = KeyedTable(spark, f"{path}/leaders", schema, ["year", "month", "place"], n_buckets=1)
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         # A displaced day can return only with a hotter reading, so its earlier peak is not needed.
@@ -89,19 +99,16 @@ class CityDailySummary(ReadingsJob):
             "city_code string, observed_on date, n_on_time bigint, n_late bigint,"
             " min_temperature int, max_temperature int, total bigint"
         )
-        self.days = KeyedTable(spark, f"{path}/days", schema, _CITY_DAY)
-        self.counted_path = f"{path}/counted"
+        self.days = KeyedTable(spark, f"{path}/days", schema, _CITY_DAY, bucket_by="observed_on")
+        self.seen = SeenIds(spark, f"{path}/seen")
+        self.appended = [self.seen.table]
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         on_time = F.datediff(F.to_date("arrived_at"), "observed_on") <= self.grace_days
         timely = F.when(on_time, F.col("temperature")).alias("timely")
-        readings = self.readings(batch).select("line_id", *_CITY_DAY, timely).distinct()
-        counted = read_stored(self.spark, self.counted_path, "line_id bigint")
-        fresh = not_yet_stored(readings, counted, ["line_id"])
-        # The sums go first and only once. Ids that a stop keeps from being noted are noted on the repeat.
+        fresh, _ = self.seen.claim(self.readings(batch).select("line_id", *_CITY_DAY, timely), batch_id)
         if self.days.version() < batch_id:
             self.days.upsert(self._added_to_stored(fresh), version=batch_id)
-        append_rows(fresh.select("line_id"), self.counted_path)
 
     def result(self) -> DataFrame:
         mean = F.try_divide("total", "n_on_time")
@@ -133,13 +140,15 @@ class HeatAlerts(ReadingsJob):
     def __init__(self, spark: SparkSession, path: str, cities: DataFrame, degrees: int = HOT_DEGREES):
         super().__init__(spark, path, cities)
         self.degrees = degrees
-        self.log_path = f"{path}/alerts"
+        self.log = FolderTable(spark, f"{path}/alerts", f"{self.SCHEMA}, year int", "year", ["observed_on"])
+        self.appended = [self.log]
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         hot = self.readings(batch).where(F.col("temperature") >= self.degrees)
         first = F.min(F.struct("line_id", "temperature")).alias("first")
         alerts = hot.groupBy(*_CITY_DAY, "location").agg(first).select(*_CITY_DAY, "location", "first.*")
-        append_rows(alerts.join(self.result(), _CITY_DAY, "left_anti"), self.log_path)
+        dated = alerts.withColumn("year", F.year("observed_on"))
+        self.log.append(self.log.missing(dated, _CITY_DAY))
 
     def result(self) -> DataFrame:
-        return read_stored(self.spark, self.log_path, self.SCHEMA)
+        return self.log.read().drop("year")

@@ -20,7 +20,7 @@ class FeedSessions(StreamJob):
         super().__init__(spark, path)
         self.gap_seconds = gap_hours * 3600
         schema = "feed string, first_arrival timestamp_ntz, last_arrival timestamp_ntz, n_lines bigint"
-        self.sessions = KeyedTable(spark, f"{path}/sessions", schema, ["feed", "first_arrival"])
+        self.sessions = KeyedTable(spark, f"{path}/sessions", schema, ["feed", "first_arrival"], n_buckets=1)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where("arrived_at IS NOT NULL").selectExpr(

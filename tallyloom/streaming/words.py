@@ -51,7 +51,7 @@ class WindowTopWords(StreamJob):
         self.n = n
         self.weeks = weeks
         schema = "window_start date, place int, word string, count bigint"
-        self.leaders = KeyedTable(spark, f"{path}/leaders", schema, ["window_start", "place"])
+        self.leaders = KeyedTable(spark, f"{path}/leaders", schema, ["window_start", "place"], n_buckets=1)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         dated = stream.where(F.col("arrived_at").isNotNull()).withColumn("monday", week_start("arrived_at"))

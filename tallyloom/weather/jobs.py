@@ -15,7 +15,7 @@ from tallyloom.sources.text_files import read_lines, write_key_values
 from tallyloom.weather.cities import read_dictionary
 from tallyloom.weather.quality import FILE, file_verdicts, rejected_lines
 from tallyloom.weather.readings import classify_lines, valid_readings
-from tallyloom.workspace import checkpoint
+from tallyloom.workspace import checkpoint, scratch_table
 
 
 def read_readings(
@@ -49,7 +49,8 @@ def publish_monthly_days(
 
 def secondary_sort(readings: DataFrame) -> DataFrame:
     """All readings numbered by ``position``: by date, and hottest first within a day."""
-    narrow = readings.select("observed_on", "location", "temperature")
+    # A range sort reads its input twice, to sample and to move it, so the lines are parsed beforehand.
+    narrow = scratch_table(readings.select("observed_on", "location", "temperature"))
     numbered = number_rows(narrow, ["observed_on", F.desc("temperature"), "location"])
     return with_date_parts(numbered, "observed_on").select(
         "position", "year", "month", "day", "location", "temperature"

@@ -14,7 +14,9 @@ def daily_peak(readings: DataFrame) -> DataFrame:
     """Each day's hottest reading over all cities; the smallest city name wins a tie."""
     coolness = -F.col("temperature").cast("bigint")
     hottest = F.min(F.struct(coolness, "location", "temperature")).alias("hottest")
-    days = readings.groupBy("observed_on").agg(hottest)
+    # An aggregate over a struct sorts its input, so a plain maximum first shrinks that to one row per city.
+    per_city = readings.groupBy("observed_on", "location").agg(F.max("temperature").alias("temperature"))
+    days = per_city.groupBy("observed_on").agg(hottest)
     return days.select("observed_on", "hottest.location", "hottest.temperature")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.joins import lookup_join
+from tallyloom.operators.joins import Lookup, lookup_join
 from tallyloom.operators.records import (
     OnInvalid,
     cast_measure,
@@ -41,7 +41,7 @@ def filter_valid_readings(parsed: DataFrame, on_invalid: OnInvalid = "fail") ->
     return tolerated.where(~fault.eqNullSafe(HARMLESS_FAULT))
 
 
-def valid_readings(lines: DataFrame, cities: DataFrame, on_invalid: OnInvalid = "fail") -> DataFrame:
+def valid_readings(lines: DataFrame, cities: DataFrame | Lookup, on_invalid: OnInvalid = "fail") -> DataFrame:
     """The valid readings among the lines, with their city's name as ``location``.
 
     An unknown city code is treated like any other invalid field.
@@ -50,7 +50,7 @@ def valid_readings(lines: DataFrame, cities: DataFrame, on_invalid: OnInvalid =
     return lookup_join(readings, cities, ["city_code"], on_invalid)
 
 
-def classify_lines(lines: DataFrame, cities: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, cities: DataFrame | Lookup) -> DataFrame:
     """Every line, parsed and looked up, with the ``reason`` why it is invalid, or null if it is valid.
 
     ``fatal`` tells whether the line would fail a strict job.

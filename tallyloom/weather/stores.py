@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tallyloom.operators.aggregates import count_by_key
 from tallyloom.operators.records import with_date_parts
 from tallyloom.sources.filesystem import exists
+from tallyloom.sources.folder_table import TARGET_FILE_BYTES, FolderTable
 from tallyloom.sources.keyed_table import KeyedTable
-from tallyloom.sources.results import append_rows, not_yet_stored, read_stored, write_result
+from tallyloom.sources.results import write_result
 from tallyloom.weather.peaks import daily_peak
 from tallyloom.weather.readings import OBSERVATION, RECENCY
 
@@ -23,7 +24,8 @@ _WRITERS_PER_YEAR = 16
 def write_by_year(readings: DataFrame, path: str) -> DataFrame:
     """Replace a table by the readings, in one folder per year, and return what is stored."""
     typed = with_date_parts(readings, "observed_on").select(*READING_COLUMNS)
-    return write_result(_arrange_by_year(typed), path, partition_by=["year"])
+    ordered = _gather_by_year(typed).sortWithinPartitions("year", *_order_in_year())
+    return write_result(ordered, path, partition_by=["year"])
 
 
 class YearStore:
@@ -34,19 +36,38 @@ class YearStore:
     )
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
+        self.table = FolderTable(spark, path, self.SCHEMA, "year", _order_in_year())
 
     def read(self) -> DataFrame:
         """The readings stored by now. Later merges do not affect the result."""
-        return read_stored(self.spark, self.path, self.SCHEMA)
+        return self.table.read()
+
+    def add(self, readings: DataFrame) -> None:
+        """Add readings that are known to be distinct and new, as new files in their years."""
+        self.table.append(_gather_by_year(stored_form(readings)))
 
     def merge(self, readings: DataFrame) -> None:
-        """Add the readings that are not stored yet, as new files in their years."""
-        added = with_date_parts(readings, "observed_on").select("line_id", *READING_COLUMNS).distinct()
-        if exists(self.spark, self.path):
-            added = not_yet_stored(added, self.read(), ["line_id", "year"])
-        append_rows(_arrange_by_year(added), self.path, ["year"])
+        """Add the readings that are not stored yet. Only the folders of their years are read."""
+        added = stored_form(readings).distinct()
+        if exists(self.table.spark, self.table.path):
+            added = self.table.missing(added, ["line_id"])
+        self.table.append(_gather_by_year(added))
+
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+        """Merge the small files that loads leave, and account for each year's readings, files and bytes."""
+        before = self.table.file_sizes()
+        self.table.compact(target_bytes)
+        files = [(year, len(before[year]), len(sizes), sum(sizes)) for year, sizes in self.table.file_sizes().items()]
+        schema = "year int, files_before bigint, files_after bigint, bytes_after bigint"
+        totals = self.read().groupBy("year").agg(
+            F.count("*").alias("n_readings"),
+            F.count_distinct("city_code").alias("n_cities"),
+            F.sum("temperature").alias("temperature_sum"),
+            F.min("line_id").alias("min_line_id"),
+            F.max("line_id").alias("max_line_id"),
+        )
+        # The calendar has fewer than ten thousand years.
+        return totals.join(F.broadcast(self.table.spark.createDataFrame(files, schema)), "year")
 
     def backfill(self, readings: DataFrame) -> DataFrame:
         """As ``merge``, but also tell each year's earlier, added and total rows and its highest reading."""
@@ -63,7 +84,7 @@ class DailyPeakStore:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = "observed_on date, location string, temperature int"
-        self.table = KeyedTable(spark, path, schema, ["observed_on"])
+        self.table = KeyedTable(spark, path, schema, ["observed_on"], n_buckets=1)
 
     def read(self) -> DataFrame:
         """The peak of every stored day."""
@@ -91,7 +112,8 @@ class CorrectionStore:
         schema = (
             "city_code string, observed_at string, arrived_at timestamp_ntz, line_id bigint, temperature int"
         )
-        self.table = KeyedTable(spark, path, schema, OBSERVATION)
+        # A delivery is about a few days, so with a day's readings in one bucket it touches few of them.
+        self.table = KeyedTable(spark, path, schema, OBSERVATION, bucket_by="substring_index(observed_at, ' ', 1)")
 
     def read(self) -> DataFrame:
         """The current temperatures, with the lines that gave them."""
@@ -102,8 +124,16 @@ class CorrectionStore:
         self.table.upsert_latest(readings, RECENCY)
 
 
-def _arrange_by_year(readings: DataFrame) -> DataFrame:
-    """Gather each year's rows into a few ordered files; adaptive execution splits a large year further."""
+def stored_form(readings: DataFrame) -> DataFrame:
+    """Readings with the columns of a ``YearStore``."""
+    return with_date_parts(readings, "observed_on").select("line_id", *READING_COLUMNS)
+
+
+def _gather_by_year(readings: DataFrame) -> DataFrame:
+    """Gather each year's rows in a few tasks; adaptive execution splits a large year further."""
     writer = F.spark_partition_id() % _WRITERS_PER_YEAR
-    by_year = readings.withColumn("_writer", writer).hint("rebalance", "year", "_writer").drop("_writer")
-    return by_year.sortWithinPartitions("year", "month", "day", F.desc("temperature"))
+    return readings.withColumn("_writer", writer).hint("rebalance", "year", "_writer").drop("_writer")
+
+
+def _order_in_year() -> list:
+    return ["month", "day", F.desc("temperature")]

@@ -52,6 +52,7 @@ def write_awkward_tables(folder: Path) -> None:
         city_lines=[(3 * index - 5, line) for index, line in enumerate(CITY_LINES)][::-1],
         reading_lines=_reading_lines(chance),
         text_lines=text,
+        search_phrases=list(enumerate(["w0", "w0 w0", " w0\tw1 ", "w0 w1", "W0", "w58 w59 w0", "w.", *UNUSUAL_TEXT])),
         friend_lines=[(index, "export", line) for index, line in enumerate(lists)],
         friend_updates=_friend_updates(chance, lists),
         documents=[(i, row[4] and f"{row[4]}\r\n{row[4]}", languages[i % 4]) for i, row in enumerate(text)],

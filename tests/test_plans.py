@@ -5,12 +5,14 @@ import re
 import pytest
 
 from tallyloom.corpus.counts import word_count
+from tallyloom.corpus.index import inverted_index
 from tallyloom.plans import corpus, friends, inputs, weather
 from tallyloom.settings import BROADCAST_BYTES
 from tallyloom.sources.keyed_table import KeyedTable
 from tallyloom.sources.replay import as_two_loads
 from tallyloom.sources.results import not_yet_stored, write_result
-from tallyloom.weather.peaks import monthly_hottest_days
+from tallyloom.weather.jobs import secondary_sort
+from tallyloom.weather.peaks import daily_peak, monthly_hottest_days
 from tests.support import plan_of, settings
 
 
@@ -58,12 +60,41 @@ def test_work_stays_in_the_jvm_and_is_never_crossed_or_gathered(spark, sample_ta
     assert not re.search(unwanted, plan_of(query(spark, sample_tables)))
 
 
-def test_a_small_batch_is_matched_without_shuffling_the_stored_table(spark, tmp_path):
+@pytest.mark.parametrize("n_changes", [0, 2])
+def test_a_small_batch_is_matched_without_shuffling_the_stored_table(spark, tmp_path, n_changes):
     table = KeyedTable(spark, str(tmp_path), "id bigint, value bigint", ["id"])
-    table.replace(spark.range(1000).selectExpr("id", "id AS value"))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        plan = plan_of(table.with_stored(spark.range(3)))
-    assert re.search(r"BroadcastHashJoin .* LeftSemi", plan.rpartition("Exchange hashpartitioning")[2])
+    for value in range(n_changes + 1):
+        table.upsert(spark.range(1000).selectExpr("id", f"{value}L AS value"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, BROADCAST_BYTES.key: 1000}):
+        matched = table.with_stored(spark.range(3))
+        above_scans = plan_of(matched).split("FileScan")[:-1]
+    assert above_scans
+    for above in above_scans:
+        assert re.search(r"BroadcastHashJoin .* LeftSemi", above.rpartition("Exchange")[2])
+    assert [row.stored.value for row in matched.collect()] == [n_changes] * 3
+
+
+def test_daily_peaks_are_reduced_by_hashing_before_anything_is_sorted(spark, sample_tables):
+    first_stage = plan_of(daily_peak(inputs.readings(spark, sample_tables))).rpartition("Exchange hashpartitioning")[2]
+    assert "HashAggregate" in first_stage and "Sort" not in first_stage
+
+
+def test_the_global_sort_reads_each_reading_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    readings = spark.range(500).selectExpr("DATE '2024-01-01' AS observed_on", "'a' AS location", "id AS temperature")
+    assert len(secondary_sort(readings.mapInArrow(counted, readings.schema)).collect()) == reads.value == 500
+
+
+def test_the_index_shuffles_lists_of_positions_and_not_occurrences(spark, sample_tables):
+    plan = plan_of(inverted_index(inputs.text_lines(spark, sample_tables)))
+    assert plan.count("Exchange") == 1
+    assert "positions:array<bigint>" in plan and "Generate" not in plan
 
 
 @pytest.mark.parametrize(("limit", "broadcast_joins"), [(0, []), (10_000, ["LeftSemi, BuildRight"])])

@@ -25,6 +25,8 @@ STATED_RESULTS = [
     (corpus.word_frequency_ranks, corpus_sql.WORD_FREQUENCY_RANKS),
     (corpus.trending_words, corpus_sql.TRENDING_WORDS),
     (corpus.inverted_index, corpus_sql.INVERTED_INDEX),
+    (corpus.phrase_search, corpus_sql.PHRASE_OCCURRENCES),
+    (corpus.ranked_file_search, corpus_sql.RANKED_FILES),
     (corpus.file_keywords, corpus_sql.FILE_KEYWORDS),
     (corpus.word_collocations, corpus_sql.WORD_COLLOCATIONS),
     (corpus.frequent_word_pairs, corpus_sql.FREQUENT_WORD_PAIRS),

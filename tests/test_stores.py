@@ -34,7 +34,7 @@ def updates_of(spark, *rows):
 
 
 def test_a_keyed_table_folds_its_changes_and_keeps_earlier_versions(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_changes=2)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_changes=2, n_buckets=1)
     batches = [[("a", 1), ("b", 1)], [("a", 2), ("c", 2)], [("b", None)], [("b", 4), ("c", None)], [("a", 5)]]
     current, history = {}, []
     for batch in batches:
@@ -45,6 +45,48 @@ def test_a_keyed_table_folds_its_changes_and_keeps_earlier_versions(spark, tmp_p
     assert table.superseded_folders()
 
 
+def test_a_batch_neither_reads_nor_rewrites_the_buckets_of_other_keys(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_changes=2, n_buckets=4)
+    table.replace(spark.range(20_000).selectExpr("md5(string(id)) AS key", "0 AS value"))
+    loaded = set(tmp_path.rglob("part-*"))
+    batch = spark.sql("SELECT md5('7') AS key")
+    for value in (1, None, 3, 4):
+        table.upsert(batch.withColumn("value", F.lit(value).cast("int")), delete_where=F.isnull("value"))
+    [bucket] = {path.parent.name for path in set(tmp_path.rglob("part-*")) - loaded}
+    assert {path.split("/")[-2] for path in table.with_stored(batch).inputFiles()} == {bucket}
+    # The changes have been merged with each other, but are too small to make rewriting their bucket worthwhile.
+    assert [folder.split("/")[-2] for folder in table.superseded_folders()] == ["_version=1", "_version=2"]
+    assert rows_of(table.read().groupBy("value").count()) == [(0, 19_999), (4, 1)]
+
+
+def test_the_latest_of_many_versions_is_found_with_few_probes(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    for latest in (-1, 0, 1, 2, 4095, 5000):
+        with patch.object(table, "_is_complete", side_effect=range(latest + 1).__contains__) as probe:
+            assert table.version() == latest and probe.call_count < 30
+
+
+def test_compaction_survives_a_stop_orders_its_files_and_then_rests(spark, readings_of, tmp_path):
+    store = YearStore(spark, str(tmp_path))
+    store.merge(readings_of((9, None, "2021-1-1\t1\t5")))
+    for n, line in enumerate(["2020-3-1\t1\t5", "2020-1-2\t1\t5", "2020-1-2\t1\t8"]):
+        store.merge(readings_of((n, None, line)))
+    before = rows_of(store.read())
+    with patch("tallyloom.sources.folder_table.write_new_text", side_effect=InterruptedError):
+        with pytest.raises(InterruptedError):
+            store.compact()
+    assert rows_of(store.read()) == before
+
+    assert rows_of(store.compact().select("year", "files_before", "files_after")) == [(2020, 3, 1), (2021, 1, 1)]
+    assert [row.line_id for row in store.table.read([2020]).collect()] == [2, 1, 0]
+    assert all("year=2020" in folder for folder in store.table.superseded_folders())
+    files = set(tmp_path.rglob("part-*"))
+    store.compact()
+    assert set(tmp_path.rglob("part-*")) == files
+    store.merge(readings_of((0, None, "2020-3-1\t1\t5"), (10, None, "2020-3-1\t1\t5")))
+    assert rows_of(store.read().select("line_id")) == [(0,), (1,), (2,), (9,), (10,)]
+
+
 def test_a_stopped_write_is_invisible_and_its_rerun_takes_its_place(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     rows = spark.createDataFrame([("a", 1)], SCHEMA)
@@ -58,7 +100,7 @@ def test_a_stopped_write_is_invisible_and_its_rerun_takes_its_place(spark, tmp_p
 
 def test_a_backfill_touches_only_its_years_and_can_be_repeated(spark, readings_of, tmp_path):
     def files():
-        return {path: path.stat().st_mtime_ns for path in tmp_path.glob("year=*/part-*")}
+        return {path: path.stat().st_mtime_ns for path in tmp_path.glob("year=*/*/part-*")}
 
     store = YearStore(spark, str(tmp_path))
     store.merge(readings_of((1, None, "2020-1-1\t1\t5"), (2, None, "2021-1-1\t1\t5")))
@@ -67,7 +109,7 @@ def test_a_backfill_touches_only_its_years_and_can_be_repeated(spark, readings_o
     store.merge(batch)
     backfilled = files()
     assert first_load.items() < backfilled.items()
-    assert {path.parent.name for path in backfilled.keys() - first_load.keys()} == {"year=2021"}
+    assert {path.parents[1].name for path in backfilled.keys() - first_load.keys()} == {"year=2021"}
     store.merge(batch)
     assert files() == backfilled
     assert rows_of(store.read().select("line_id", "year")) == [(1, 2020), (2, 2021), (3, 2021)]

@@ -16,9 +16,10 @@ from tallyloom.streaming.readings import (
     ReadingsJob,
     RunningHottestDays,
 )
+from tallyloom.streaming.seen_ids import IDS_PER_RANGE, with_id_range
 from tallyloom.streaming.sessions import FeedSessions
 from tallyloom.streaming.words import RunningWordCount, WindowTopWords
-from tests.support import assert_matches_sql, rows_of, sql_rows, write_rows
+from tests.support import assert_matches_sql, rows_of, sql_rows, table_of, write_rows
 
 
 @pytest.fixture
@@ -81,6 +82,21 @@ def test_every_line_ends_once_in_the_table_or_the_quarantine(spark, awkward_tabl
     assert_matches_sql(job.quarantine(), awkward_tables, rejected_once)
 
 
+def test_one_very_old_id_makes_a_batch_read_only_its_own_id_ranges(spark, cities, deliver, tmp_path):
+    def lines(*ids):
+        return [(line_id, "feed", "file", None, "2024-7-1\t1\t5") for line_id in ids]
+
+    job = ReadingsIngest(spark, str(tmp_path / "job"), cities)
+    deliver(job, *lines(*range(0, 10 * IDS_PER_RANGE, IDS_PER_RANGE)))
+    late = lines(0, 9 * IDS_PER_RANGE + 1)
+    _, seen = job.seen.table.look_up(with_id_range(table_of(spark, "reading_lines", late)), ["line_id"])
+    assert (len(seen.inputFiles()), len(job.seen.table.read().inputFiles())) == (2, 10)
+    assert len(deliver(job, *late)) == 11
+    job.compact()
+    assert len(deliver(job, *late)) == 11
+    assert (len(job.result().inputFiles()), len(job.seen.table.read().inputFiles())) == (1, 10)
+
+
 def test_every_hot_day_raises_one_alert(spark, tables):
     assert_one_alert_per_hot_day(streams.stream_heat_alerts(spark, tables), tables)
 
