@@ -12,10 +12,11 @@ import math
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
-from itertools import count, pairwise
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import zstandard
 from pyspark.sql import DataFrame
@@ -88,21 +89,21 @@ def encode(
 def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     """Replace the column ``ids`` by ``decoded``, the bytes of those tokens; other columns are kept.
 
-    The ids are exploded with their positions and joined with the broadcast table of token bytes. That join
-    moves no row, so a document's tokens are still in order when they are put together. Null or empty ``ids``
-    give no bytes, an earlier ``decoded`` is replaced, and an id outside the vocabulary fails the job.
+    The ids are joined with the broadcast table of token bytes inside each task, a batch of documents at a time,
+    so no row is made per token. Null or empty ``ids`` give no bytes, an earlier ``decoded`` is replaced, and an
+    id outside the vocabulary fails the job.
     """
     _require_usable(ranks)
     table = pa.table({"id": pa.array(ranks.values(), pa.int32()), "token": pa.array(ranks.keys())})
-    others = F.struct("*").withField("decoded", F.lit(True)).dropFields("ids")
-    exploded = encoded.select(others.alias("head"), "ids").selectExpr("head", "posexplode_outer(ids) AS (at, id)")
-    unknown = F.raise_error(F.concat_ws(" ", F.lit("No token has the id"), "id"))
-    tokens = exploded.join(F.broadcast(encoded.sparkSession.createDataFrame(table)), "id", "left").select(
-        F.when(F.coalesce("at", F.lit(0)) == 0, F.col("head")).alias("head"),
-        F.when(F.col("at").isNull(), F.lit(b"")).otherwise(F.coalesce("token", unknown)).alias("token"),
-    )
-    whole = tokens.mapInArrow(_concatenate, tokens.schema.toNullable())
-    return whole.select(F.col("head").withField("decoded", F.col("token")).alias("row")).select("row.*")
+    shared_table = encoded.sparkSession.sparkContext.broadcast(table)
+
+    @F.arrow_udf("binary")
+    def token_bytes(ids: pa.Array) -> pa.Array:
+        lengths = pc.list_value_length(ids).fill_null(0).to_numpy()
+        batches = slices_by_weight(lengths, _WORDS_PER_BATCH)
+        return pa.concat_arrays([_join_tokens(ids[docs], lengths[docs], shared_table.value) for docs in batches])
+
+    return encoded.withColumn("decoded", token_bytes("ids")).drop("ids")
 
 
 def merge_bytes(word: bytes, ranks: Ranks) -> list[int]:
@@ -211,21 +212,13 @@ def _reassemble(block: pa.Table, answers: pa.Table) -> pa.Table:
     return pa.Table.from_batches(batches)
 
 
-def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the tokens from each row that has a ``head`` up to the next one, also across batches."""
-    heads, pending = [], bytearray()
-    for batch in batches:
-        _, offsets, data = batch["token"].cast(pa.large_binary()).buffers()
-        firsts = np.flatnonzero(batch["head"].is_valid())
-        cuts = np.frombuffer(offsets, np.int64)[[0, *firsts, len(batch)]]
-        pending += data[cuts[0] : cuts[1]]
-        if len(firsts):
-            texts = [bytes(pending)] * len(heads) + [data[a:b].to_pybytes() for a, b in pairwise(cuts[1:])]
-            opened = pa.concat_arrays([*heads, batch["head"].take(firsts)])
-            yield pa.record_batch([opened[:-1], texts[:-1]], batch.schema)
-            heads, pending = [opened[-1:]], bytearray(texts[-1])
-    if heads:
-        yield pa.record_batch([heads[0], [bytes(pending)]], batch.schema)
+def _join_tokens(ids: pa.ListArray, lengths: np.ndarray, table: pa.Table) -> pa.Array:
+    """Hash-join the ids of some documents with the table, and put each document's bytes together."""
+    flat = ids.flatten()
+    matches = pc.index_in(flat, table["id"])
+    if matches.null_count:
+        raise ValueError(f"No token has the id {flat.filter(matches.is_null())[0]}")
+    return pc.binary_join(list_array(table["token"].combine_chunks().take(matches), lengths), b"")
 
 
 def _rows(batches: Iterator[pa.RecordBatch], *names: str) -> Iterator[tuple]:

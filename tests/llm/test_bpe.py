@@ -66,11 +66,11 @@ def test_a_word_is_merged_once_however_many_blocks_hold_it(spark, ranks, monkeyp
 
 def test_decoding_keeps_other_columns_and_needs_no_shuffle(spark, ranks):
     rows = spark.createDataFrame([([15496, 995], "old"), (None, None), ([], "x")], "ids array<int>, decoded string")
-    decoded = bpe.decode(with_clashing_columns(rows), ranks)
-    assert [(row["decoded"], row["head"], row["token"]) for row in decoded.collect()] == [
+    decoded = bpe.decode(rows.selectExpr("*", "'clash' AS id", "'clash' AS token"), ranks)
+    assert [(row["decoded"], row["id"], row["token"]) for row in decoded.collect()] == [
         (data, "clash", "clash") for data in (b"Hello world", b"", b"")
     ]
-    assert "BroadcastHashJoin" in plan_of(decoded) and "Exchange hashpartitioning" not in plan_of(decoded)
+    assert "Exchange" not in plan_of(decoded)
 
 
 def test_an_unknown_id_or_an_incomplete_vocabulary_is_refused(spark, ranks):

@@ -28,7 +28,7 @@ def test_the_sample_is_measured_exactly_and_judged_like_its_labels(spark, sample
     expected = [counted(*row) for row in sample_rows(sample_tables, "documents", "doc_id", "text")]
     assert_same_rows([row[:7] for row in rows], expected)
     labels = dict(sample_rows(sample_tables, "labels", "doc_id", "quality"))
-    judged = [row["kept"] == labels[row["doc_id"]] for row in rows if row["doc_id"] in labels and not row["base_failed"]]
+    judged = [row.kept == labels[row.doc_id] for row in rows if row.doc_id in labels and not row.base_failed]
     assert sum(judged) > 0.98 * len(judged)
     assert not any(row["kept"] and row["base_failed"] for row in rows)
 
