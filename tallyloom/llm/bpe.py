@@ -35,11 +35,12 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A vocabulary is broadcast, so its size is checked. The largest public ones take a few megabytes.
 MAX_VOCABULARY_BYTES = 64 << 20
 
-_BLOCK_BYTES = 16 << 20
+_BLOCK_BYTES = 32 << 20
 _WORDS_PER_BUCKET = 500_000
 _WORDS_PER_BATCH = 200_000
 # No UTF-8 text holds this byte, so it can stand between words.
 _BETWEEN_WORDS = b"\xff"
+_LARGE = 255
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -141,9 +142,10 @@ def _split_block(block: pa.Table, pattern: str) -> pa.RecordBatch:
     slot_of = defaultdict(count().__next__)
     layouts = [np.array([slot_of[w] for w in find_words(text.as_py())], np.int32) for text in block["text"]]
     layout = np.concatenate(layouts)
-    # With the commonest words in the first slots, the layout compresses to about a byte and a half per word.
-    by_frequency = np.argsort(-np.bincount(layout), kind="stable")
+    # The layout compresses best with the commonest words first, and the words in alphabetical order.
     words = list(slot_of)
+    alphabetical = np.array(sorted(range(len(words)), key=words.__getitem__), np.int32)
+    by_frequency = alphabetical[np.argsort(-np.bincount(layout)[alphabetical], kind="stable")]
     return pa.record_batch(
         {
             "doc_ids": pa.array([block["doc_id"].to_pylist()], pa.list_(pa.int64())),
@@ -228,13 +230,19 @@ def _rows(batches: Iterator[pa.RecordBatch], *names: str) -> Iterator[tuple]:
 
 
 def _pack_numbers(numbers) -> bytes:
-    """Compress 32-bit numbers with their bytes sorted by significance, since the upper ones vary little."""
-    return zstandard.compress(np.asarray(numbers, "<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    """Compress mostly small numbers: their count, a byte for each, and the bytes of the large ones by significance."""
+    numbers = np.asarray(numbers, "<i4")
+    planes = numbers[numbers >= _LARGE].view(np.uint8).reshape(-1, 4).T
+    small = np.minimum(numbers, _LARGE).astype(np.uint8)
+    return len(numbers).to_bytes(4, "little") + zstandard.compress(small.tobytes() + planes.tobytes(), 1)
 
 
 def _unpack_numbers(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
-    return np.frombuffer(planes.T.tobytes(), "<i4")
+    data = np.frombuffer(zstandard.decompress(packed[4:]), np.uint8)
+    small, planes = np.split(data, [int.from_bytes(packed[:4], "little")])
+    numbers = small.astype(np.int32)
+    numbers[small == _LARGE] = np.frombuffer(planes.reshape(4, -1).T.tobytes(), "<i4")
+    return numbers
 
 
 def _pack_words(words: list[bytes]) -> bytes:
