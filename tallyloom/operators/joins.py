@@ -43,6 +43,12 @@ class HotKeys:
         """Find the hot keys in a table that already gives the number of rows per key."""
         return cls._from_hashes(counts.select(F.xxhash64(*keys), F.col(count).alias("count")))
 
+    @classmethod
+    def given(cls, counts: DataFrame, keys: Sequence[str], count: str, heaviest: int | None) -> HotKeys:
+        """As ``from_counts``, but without any job if the highest count is known to be harmless."""
+        is_even = (heaviest or 0) <= HOT_KEY_ROWS.of(counts.sparkSession)
+        return cls() if is_even else cls.from_counts(counts, keys, count)
+
     @classmethod
     def _from_hashes(cls, counts: DataFrame) -> HotKeys:
         limit, n_tasks = HOT_KEY_ROWS.of(counts.sparkSession), task_count(counts.sparkSession)
@@ -95,7 +101,7 @@ class HotKeys:
 def checkpoint_counts(counts: DataFrame, keys: Sequence[str], count: str) -> tuple[DataFrame, HotKeys]:
     """Checkpoint a table that gives the number of rows per key, and find the hot keys in it."""
     saved, heaviest = checkpoint_and_measure(counts, F.max(count))
-    return saved, _hot_keys(saved, keys, count, heaviest)
+    return saved, HotKeys.given(saved, keys, count, heaviest)
 
 
 def join_summary(
@@ -103,12 +109,7 @@ def join_summary(
 ) -> DataFrame:
     """Join rows with an aggregate over them, whose column ``count`` tells which keys must be split."""
     saved, heaviest = scratch_table_and_measure(summary, F.max(count))
-    return _hot_keys(saved, keys, count, heaviest).join(rows, never_broadcast(saved), keys, how)
-
-
-def _hot_keys(counts: DataFrame, keys: Sequence[str], count: str, heaviest: int | None) -> HotKeys:
-    is_even = (heaviest or 0) <= HOT_KEY_ROWS.of(counts.sparkSession)
-    return HotKeys() if is_even else HotKeys.from_counts(counts, keys, count)
+    return HotKeys.given(saved, keys, count, heaviest).join(rows, never_broadcast(saved), keys, how)
 
 
 def skew_join(skewed: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
