@@ -11,17 +11,21 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.batches import AT_WHITE_SPACE, offsets_of, ranges, split_words, text_blocks
+from tallyloom.llm.batches import AT_WHITE_SPACE, list_array, offsets_of, ranges, split_words, text_blocks
+from tallyloom.operators.aggregates import sum_by_key
 from tallyloom.operators.broadcasts import never_broadcast
-from tallyloom.operators.joins import join_summary
+from tallyloom.operators.joins import HotKeys, join_summary
 from tallyloom.settings import task_count
-from tallyloom.workspace import scratch_table
+from tallyloom.workspace import scratch_table, scratch_table_and_measure
 
 SLICE_BYTES = 2 << 20
 # An odd multiplier for polynomial hashes: 2**64 divided by the golden ratio.
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 # Each document counts as this many shingles more, which bounds the documents of a tile as well.
 _DOCUMENT_SHINGLES = 200
+# With more parts of probes than this, counting a pool's shingles costs far less than its tiles.
+_CROWDED_PARTS = 4
+_RARE_HOLDERS = 32
 _TILE = ["pool", "row", "column"]
 
 
@@ -63,16 +67,12 @@ def verified_links(pools: DataFrame, texts: DataFrame, similarity: Similarity) -
     sets are compared, but no row is made per pair: a pool's probes and its other members are cut into
     parts, a tile holds two parts, and it returns a spanning forest of the links that it finds.
     """
-    pools = scratch_table(pools)
-    weight = F.col("n_shingles") + _DOCUMENT_SHINGLES
-    probe_parts, other_parts = (
-        F.ceil(F.sum(F.when(F.col("probe") == side, weight).otherwise(0)) / similarity.tile_shingles)
-        for side in (True, False)
-    )
-    sizes = pools.groupBy("pool").agg(
-        F.count("*").alias("n"), probe_parts.alias("probe_parts"), other_parts.alias("other_parts")
-    )
-    placed = join_summary(pools, sizes, ["pool"], "n").selectExpr(
+    sized, most_parts = _with_part_counts(pools, similarity)
+    if (most_parts or 0) > _CROWDED_PARTS:
+        is_crowded = F.col("probe_parts") > _CROWDED_PARTS
+        crowded, roomy = (sized.where(side).select(*pools.columns) for side in (is_crowded, ~is_crowded))
+        sized, _ = _with_part_counts(roomy.unionByName(_break_up(crowded, texts, similarity)), similarity)
+    placed = sized.where("probe_parts > 0").selectExpr(
         "pool",
         "id",
         "if(probe, pmod(xxhash64(id), probe_parts), probe_parts + pmod(xxhash64(id), other_parts)) AS part",
@@ -88,6 +88,67 @@ def verified_links(pools: DataFrame, texts: DataFrame, similarity: Similarity) -
     return gathered.mapInArrow(lambda batches: _link_tiles(batches, similarity), "src bigint, dst bigint")
 
 
+def _with_part_counts(pools: DataFrame, similarity: Similarity) -> tuple[DataFrame, int | None]:
+    """Add into how many parts each pool's probes and other members are cut; and the most parts of probes."""
+    pools = scratch_table(pools)
+    weight = F.col("n_shingles") + _DOCUMENT_SHINGLES
+    probe_parts, other_parts = (
+        F.ceil(F.sum(F.when(F.col("probe") == side, weight).otherwise(0)) / similarity.tile_shingles)
+        for side in (True, False)
+    )
+    sizes, n_largest, most_parts = scratch_table_and_measure(
+        pools.groupBy("pool").agg(
+            F.count("*").alias("n"), probe_parts.alias("probe_parts"), other_parts.alias("other_parts")
+        ),
+        F.max("n"),
+        F.max("probe_parts"),
+    )
+    return HotKeys.given(sizes, ["pool"], "n", n_largest).join(pools, never_broadcast(sizes), ["pool"]), most_parts
+
+
+def _break_up(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Turn crowded pools, such as pages around one template, into smaller ones that hold the same links.
+
+    Those who share a shingle that is rare in their pool meet in a small pool around its first holder. Any other
+    two share only common shingles. So a member stays in the crowd only if all its common shingles would
+    suffice, with a partner whose rare part is as small as that of any member.
+    """
+    with_text = members.select("pool", "id").distinct().join(never_broadcast(texts), "id").select("pool", "id", "text")
+    as_sets = with_text.mapInArrow(
+        lambda batches: _as_sets(batches, similarity.n_words), "pool bigint, id bigint, shingles array<bigint>"
+    )
+    sets = scratch_table(
+        as_sets.selectExpr("*", "monotonically_increasing_id() AS member", "bigint(size(shingles)) AS n_shingles")
+    )
+    held = sets.withColumn("shingle", F.explode("shingles")).drop("shingles")
+    holders = held.groupBy("pool", "shingle").agg(F.count("*").alias("n"), F.min("member").alias("first"))
+    rare = join_summary(held, holders, ["pool", "shingle"], "n").where(F.col("n") <= _RARE_HOLDERS)
+    kin = scratch_table(
+        rare.groupBy("pool", "id", "member", "n_shingles", "first").agg(
+            F.count("*").alias("n_rare"), F.bool_or(F.col("n") > 1).alias("is_shared")
+        )
+    )
+
+    counted = (
+        sets.drop("shingles")
+        .join(never_broadcast(sum_by_key(kin, ["member"], "n_rare", "n_rare")), "member", "left")
+        .selectExpr("pool", "id", "n_shingles", "n_shingles - coalesce(n_rare, 0) AS n_common")
+        .where("n_common > 0")
+    )
+    best = counted.groupBy("pool").agg(F.count("*").alias("n"), F.expr("min(n_shingles / n_common - 1) AS least_rare"))
+    at_best = F.expr("100 * n_common / (n_shingles + floor(n_common * least_rare))")
+    hopeful = join_summary(counted, best, ["pool"], "n").where(at_best >= similarity.percent)
+    families = kin.where("is_shared").selectExpr("xxhash64(pool, first) AS pool", "id", "n_shingles", "true AS probe")
+    return members.join(never_broadcast(hopeful), ["pool", "id"], "left_semi").unionByName(families)
+
+
+def _as_sets(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.RecordBatch]:
+    for block in text_blocks(batches, SLICE_BYTES):
+        sets = list(shingle_sets(block["text"], n_words))
+        listed = list_array(np.concatenate(sets).view(np.int64), [len(one) for one in sets])
+        yield from block.drop_columns("text").combine_chunks().append_column("set", listed).to_batches()
+
+
 def _link_tiles(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     links = []
     for (_, row, column), members in groupby(_members(batches, similarity.n_words), itemgetter(0)):

@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from tallyloom.llm import queries
+from tallyloom.llm import queries, shingles
 from tallyloom.llm.minhash import Banding, near_duplicates
 from tallyloom.llm.shingles import Similarity
 from tests.llm.support import ODD_ROWS, docs_of, prose, sample_rows, with_clashing_columns
@@ -59,6 +59,22 @@ def test_large_groups_chains_shared_passages_and_odd_rows_over_many_tiles(spark,
     assert_same_rows(result.collect(), compared_pairwise(rows))
 
 
+def test_a_crowd_that_only_shares_a_template_is_not_compared_pairwise(spark, monkeypatch):
+    compared, compare = spark.sparkContext.accumulator(0), shingles._spanning_pairs
+
+    def counted(sets, n_probes, *others):
+        compared.add(n_probes * len(sets))
+        return compare(sets, n_probes, *others)
+
+    monkeypatch.setattr(shingles, "_spanning_pairs", counted)
+    monkeypatch.setattr(shingles, "_CROWDED_PARTS", 1)
+    rows = [(index, f"{prose(30, 100)} {prose(1000 + index, 20)}") for index in range(600)]
+    rows += [(600 + index, f"{text} more") for index, text in rows[:5]]
+    result = near_duplicates(docs_of(spark, rows), Similarity(tile_shingles=5000))
+    assert_same_rows(result.collect(), compared_pairwise(rows))
+    assert compared.value < 20 * len(rows)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "alone")]])
 def test_tables_without_links(spark, rows):
     assert_same_rows(near_duplicates(docs_of(spark, rows)).collect(), compared_pairwise(rows))
