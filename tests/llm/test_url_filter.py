@@ -5,6 +5,7 @@ import random
 import pytest
 
 from tallyloom.llm import queries, queries_sql
+from tallyloom.llm.__main__ import main
 from tallyloom.llm.url_filter import Rule, judge_urls, parse_rules
 from tests.llm.support import assert_matches_sql, with_clashing_columns
 from tests.support import plan_of
@@ -63,3 +64,8 @@ def test_rule_lists_are_parsed_and_checked(spark):
         judged(spark, [], rules, max_rule_bytes=20)
     with pytest.raises(ValueError, match="allow or block"):
         judged(spark, [], [Rule("deny", "a.test")])
+
+
+def test_the_command_line_writes_a_query(spark, sample_tables, tmp_path):
+    main(["url_verdicts", sample_tables, str(tmp_path / "out")])
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), sample_tables, queries_sql.URL_VERDICTS)
