@@ -121,9 +121,11 @@ class _Reader:
         label = " ".join(values[name] for name in ("id", "class", "role") if name in values)
         words = [word.lower() for word in _NAME_WORD.findall(label)]
         _, node, visible = self.stack[-1]
+        # Inside a declared article, a table holds data.
+        is_layout = tag in _LAYOUT and not (tag in ("table", "td") and self.nodes[node].section == ARTICLE)
         if tag in _UNSEEN or "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", "")):
             visible = False
-        elif tag in _LAYOUT or (is_block and words):
+        elif is_layout or (is_block and words):
             node = self._add_node(node, tag, words)
         elif not _FURNITURE_WORDS.isdisjoint(words):
             visible = False

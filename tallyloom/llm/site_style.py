@@ -9,11 +9,12 @@ Entropy cannot tell rotating adverts or reader comments from an article, and say
 page. So text that is a link, or that the markup itself sets apart from the article, adds no importance.
 """
 
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -35,6 +36,7 @@ _PARSED = """
 """
 # The paper's attenuation: a node with one style owes this share of its importance to what it holds.
 _ATTENUATION = 0.9
+_BENEFIT_OF_DOUBT = 4
 
 
 def extract_main_text(pages: DataFrame, min_importance: float = 0.4) -> DataFrame:
@@ -73,10 +75,11 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 
 def site_style_tree(outlines: DataFrame) -> DataFrame:
-    """Per node ``id``: ``n_pages``, ``n_styles``, and the importance of its ``presentation`` and ``content``.
+    """Per node ``id``: ``n_pages``, ``n_styles``, the importance of its ``presentation``, and what its text is like.
 
-    Both are entropies to the base of the node's pages: 0 if they all agree, 1 if they all differ. Pages with
-    the same article count once, or a mirrored article would pass for part of the template.
+    The importance is the entropy of the styles to the base of the pages: 0 if they all agree, 1 if they all differ.
+    ``size`` is the text per page, ``worth`` its share outside links, and ``log_repeats`` the mean entropy of a
+    block over the pages. Pages with the same article count once, or a mirror would pass for a template.
     """
     nodes = outlines.selectExpr("article", "inline(nodes)")
     per_article = count_by_key(nodes, ["id", "style", "article"], "n_rows")
@@ -85,7 +88,7 @@ def site_style_tree(outlines: DataFrame) -> DataFrame:
         F.sum("n_rows").alias("n_rows"),
         F.sum("n").alias("n_pages"),
         F.count("*").alias("n_styles"),
-        _diversity(F.expr("sum(n * ln(n)) / sum(n)"), F.sum("n")).alias("presentation"),
+        F.expr("1 - coalesce(try_divide(sum(n * ln(n)), sum(n) * ln(sum(n))), 0) AS presentation"),
     )
 
     blocks = outlines.selectExpr("article", "nodes.id AS ids", "inline(blocks)").where("worth IS NOT NULL")
@@ -99,22 +102,15 @@ def site_style_tree(outlines: DataFrame) -> DataFrame:
             F.expr("sum(n * size * ln(n)) / sum(n * size) AS log_repeats"),
         )
     )
-    return presentation.join(never_broadcast(content), "id", "left").select(
-        *presentation.columns,
-        F.coalesce(F.col("size") / F.col("n_pages"), F.lit(0.0)).alias("size"),
-        F.coalesce(F.col("worth") * _diversity(F.col("log_repeats"), F.col("n_pages")), F.lit(0.0)).alias("content"),
-    )
-
-
-def _diversity(log_repeats: Column, n_pages: Column) -> Column:
-    return F.when(n_pages > 1, F.round(1 - log_repeats / F.ln(n_pages), 9)).otherwise(1.0)
+    tree = presentation.join(never_broadcast(content), "id", "left").fillna(0)
+    return tree.withColumn("size", F.expr("size / n_pages"))
 
 
 def _kept_nodes(outlines: DataFrame, tree: DataFrame, min_importance: float) -> DataFrame:
     """Per distinct ``layout``, a flag for each of its nodes that tells whether the node's text is ``kept``."""
     nodes = outlines.selectExpr("layout", "posexplode(nodes) AS (at, node)")
     placed = nodes.select("layout", "at", "node.id", "node.parent", "node.anchor").distinct()
-    measures = F.struct("at", "parent", "anchor", "n_styles", "presentation", "size", "content")
+    measures = F.struct("at", "parent", "anchor", "n_pages", "n_styles", "presentation", "size", "worth", "log_repeats")
     layouts = join_summary(placed, tree, ["id"], "n_rows").groupBy("layout")
 
     @F.arrow_udf("array<boolean>")
@@ -132,6 +128,7 @@ def _prune(nodes: list[dict], min_importance: float) -> list[bool]:
     its articles. A branch that leads to the main node or to an important anchor is never cut. If there is such an
     anchor, the smallest branch that holds them all is the article, and varied text beside it is commentary.
     """
+    nodes = [node | {"content": _content_importance(node, n_site_pages=nodes[0]["n_pages"])} for node in nodes]
     main = max(range(len(nodes)), key=lambda index: nodes[index]["size"] * nodes[index]["content"])
     bar = min_importance * nodes[main]["content"]
     is_varied = [node["content"] > 0 and node["content"] >= bar for node in nodes]
@@ -147,6 +144,16 @@ def _prune(nodes: list[dict], min_importance: float) -> list[bool]:
     return [bool(branch and varied) for branch, varied in zip(stays, is_varied)]
 
 
+def _content_importance(node: dict, n_site_pages: int) -> float:
+    """One less the entropy of a node's blocks over its pages, scaled by their worth.
+
+    That the two pages of a large site which have a node also agree on its text is weak evidence of a template, so
+    such a node is measured against more pages than its own.
+    """
+    n_pages = max(2, min(n_site_pages, _BENEFIT_OF_DOUBT * node["n_pages"]))
+    return node["worth"] * round(1 - node["log_repeats"] / math.log(n_pages), 9)
+
+
 def _composite_importance(nodes: list[dict]) -> list[float]:
     """From the leaves up, mix a node's presentation with its text and children, which count by their length."""
     sizes = [node["size"] for node in nodes]

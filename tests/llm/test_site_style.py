@@ -72,6 +72,15 @@ def test_mirrors_and_near_copies_keep_their_article(spark):
     assert_extracts(spark, [*mirrors, (9, "http://a.test/", "<nav></nav><div>Other</div>", "Other"), *variants])
 
 
+def test_table_cells_and_a_section_that_only_two_articles_share_are_no_template(spark):
+    def case(index):
+        shared = [prose(99, 30)] * (index < 2)
+        body = f"{prose(index, 50)}<table><tr><td>Yes</table>" + "".join(f"<section>{text}" for text in shared)
+        return index, "http://a.test/", f"<article>{body}</article>", "\n\n".join([prose(index, 50), "Yes", *shared])
+
+    assert_extracts(spark, [case(index) for index in range(10)])
+
+
 def test_odd_rows(spark):
     long_text = prose(3, 60_000)
     assert_extracts(
