@@ -14,14 +14,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.partitions import index_in_partition
+from tallyloom.operators.aggregates import count_by_key
 from tallyloom.operators.joins import HotKeys
 from tallyloom.settings import task_count
-from tallyloom.workspace import checkpoint
+from tallyloom.workspace import checkpoint, checkpoint_and_measure
 
 Order = Sequence[Column | str]
 
 _RANGE = "_range"
 _MAX_QUANTILE_RANGES = 10_000
+_ROWS_PER_PART = 20_000_000
 
 
 def sort_by_key(rows: DataFrame, key: str = "key") -> DataFrame:
@@ -39,6 +41,30 @@ def number_rows(rows: DataFrame, order: Order, output: str = "position") -> Data
     return ranged.withColumn(output, before + F.col(output) + 1).drop(_RANGE)
 
 
+def number_repetitive_rows(rows: DataFrame, order: Order, output: str = "position") -> DataFrame:
+    """As ``number_rows``, for a table with far fewer distinct rows than rows. It is read once.
+
+    Only the distinct rows are sorted. Their counts tell which positions each one fills, and the rows are made
+    anew in partitions of equal length, however often one of them repeats.
+    """
+    counts, n_rows = checkpoint_and_measure(count_by_key(rows, rows.columns, "_count"), F.sum("_count"))
+    n_parts = max(rows.sparkSession.sparkContext.defaultParallelism, (n_rows or 0) // _ROWS_PER_PART)
+    length = (n_rows or 0) // n_parts + 1
+    runs = (
+        running_totals(counts, order, _last=F.col("_count"))
+        .selectExpr("*", f"explode(sequence((_last - _count) DIV {length}, (_last - 1) DIV {length})) AS _part")
+        .withColumn("_first", F.expr(f"greatest(_last - _count, _part * {length}) + 1"))
+        .withColumn("_last", F.expr(f"least(_last, (_part + 1) * {length})"))
+    )
+    # A long run is expanded in two steps, so that no array grows large.
+    return (
+        runs.repartitionById(n_parts, F.col("_part").cast("int"))
+        .sortWithinPartitions("_first")
+        .withColumn("_first", F.expr("explode(sequence(_first, _last, 10000))"))
+        .select(*rows.columns, F.expr("explode(sequence(_first, least(_last, _first + 9999)))").alias(output))
+    )
+
+
 def running_totals(rows: DataFrame, order: Order, **weights: Column) -> DataFrame:
     """Add, per keyword, the sum of an integer weight over this row and all rows before it."""
     ranged = checkpoint(rows.repartitionByRange(*order).withColumn(_RANGE, F.spark_partition_id()))

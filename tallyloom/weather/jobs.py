@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.keys import day_key
 from tallyloom.operators.joins import lookup_join
-from tallyloom.operators.ordering import number_rows
+from tallyloom.operators.ordering import number_repetitive_rows
 from tallyloom.operators.records import OnInvalid, format_keys, with_date_parts
 from tallyloom.sources.filesystem import require_replaceable
 from tallyloom.sources.results import write_result
@@ -15,7 +15,7 @@ from tallyloom.sources.text_files import read_lines, write_key_values
 from tallyloom.weather.cities import read_dictionary
 from tallyloom.weather.quality import FILE, file_verdicts, rejected_lines
 from tallyloom.weather.readings import classify_lines, valid_readings
-from tallyloom.workspace import checkpoint, scratch_table
+from tallyloom.workspace import checkpoint
 
 
 def read_readings(
@@ -49,9 +49,8 @@ def publish_monthly_days(
 
 def secondary_sort(readings: DataFrame) -> DataFrame:
     """All readings numbered by ``position``: by date, and hottest first within a day."""
-    # A range sort reads its input twice, to sample and to move it, so the lines are parsed beforehand.
-    narrow = scratch_table(readings.select("observed_on", "location", "temperature"))
-    numbered = number_rows(narrow, ["observed_on", F.desc("temperature"), "location"])
+    narrow = readings.select("observed_on", "location", "temperature")
+    numbered = number_repetitive_rows(narrow, ["observed_on", F.desc("temperature"), "location"])
     return with_date_parts(numbered, "observed_on").select(
         "position", "year", "month", "day", "location", "temperature"
     )

@@ -9,7 +9,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import HotKeys, lookup_join, skew_join
-from tallyloom.operators.ordering import next_per_group, number_rows, running_total_per_group, running_totals
+from tallyloom.operators.ordering import (
+    next_per_group,
+    number_repetitive_rows,
+    number_rows,
+    running_total_per_group,
+    running_totals,
+)
 from tallyloom.operators.pairs import group_pairs, list_pairs
 from tallyloom.operators.ranking import first_n_per_group
 from tallyloom.settings import BROADCAST_BYTES
@@ -119,3 +125,11 @@ def test_ordered_work_within_groups_is_split_but_exact(spark):
 def test_a_limit_below_one_is_refused(skewed):
     with pytest.raises(ValueError, match="at least 1"):
         first_n_per_group(skewed, ["key"], ["id"], 0)
+
+
+def test_one_much_repeated_row_is_numbered_in_partitions_of_equal_length(spark):
+    rows = spark.range(200_000).selectExpr("if(id % 1000 = 0, id, 500) AS value")
+    numbered = number_repetitive_rows(rows, ["value"])
+    values = sorted(row.value for row in rows.collect())
+    assert numbered.collect() == [(value, position) for position, value in enumerate(values, 1)]
+    assert largest_partition_share(numbered) < 1.01 / spark.sparkContext.defaultParallelism
