@@ -84,3 +84,15 @@ def text_blocks(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.
 def list_array(values: np.ndarray, lengths) -> pa.ListArray:
     """Cut values into consecutive lists of the given lengths."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
+
+
+def releasing_memory(results: Iterable) -> Iterator:
+    """Pass results on, and then hand freed memory back, which an idle Python worker would keep from its executor."""
+    yield from results
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return to the system what the allocators of Arrow and of C have kept for later."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

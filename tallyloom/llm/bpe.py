@@ -10,19 +10,19 @@ import base64
 import heapq
 import math
 import zlib
-from collections import defaultdict
 from collections.abc import Iterator, Mapping
-from itertools import count
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm.batches import list_array, offsets_of, ranges, slices_by_weight, text_blocks
+from tallyloom.llm.batches import list_array, offsets_of, ranges, releasing_memory, slices_by_weight, text_blocks
 from tallyloom.llm.columns import whole_text
 from tallyloom.settings import task_count
 from tallyloom.workspace import scratch_table_and_measure
@@ -36,7 +36,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MAX_VOCABULARY_BYTES = 64 << 20
 
 _BLOCK_BYTES = 32 << 20
-_WORDS_PER_BUCKET = 500_000
+_SLICE_BYTES = 1 << 20
+_WORDS_PER_BUCKET = 200_000
 _WORDS_PER_BATCH = 200_000
 # No UTF-8 text holds this byte, so it can stand between words.
 _BETWEEN_WORDS = b"\xff"
@@ -51,10 +52,16 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def encode(
-    docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, block_bytes: int = _BLOCK_BYTES
+    docs: DataFrame,
+    ranks: Ranks,
+    pattern: str = SPLIT_PATTERN,
+    block_bytes: int = _BLOCK_BYTES,
+    with_decoded: bool = False,
 ) -> DataFrame:
     """The ``doc_id`` and token ``ids`` of every whole ``text``, without special tokens.
 
+    ``with_decoded`` adds what ``decode`` makes of the ids, without sending them to a second Python worker.
+
     Every row gives one row, also if it is repeated or its ``doc_id`` is null. A null or empty text has no
     ids, and texts and words of any length are encoded whole. Other columns are ignored, and an empty table
     gives an empty result.
@@ -63,7 +70,7 @@ def encode(
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     split = texts.mapInArrow(
-        lambda batches: (_split_block(block, pattern) for block in text_blocks(batches, block_bytes)),
+        lambda batches: releasing_memory(_split_blocks(batches, pattern, block_bytes)),
         "doc_ids array<bigint>, lengths binary, layout binary, words binary, n_words bigint",
     )
     numbered = split.withColumn("block", F.monotonically_increasing_id())
@@ -71,20 +78,27 @@ def encode(
 
     n_buckets = max(4 * task_count(spark), math.ceil((n_words or 0) / _WORDS_PER_BUCKET))
     dealt = blocks.select("block", "words").mapInArrow(
-        lambda batches: _deal_words(batches, n_buckets),
+        lambda batches: releasing_memory(_deal_words(batches, n_buckets)),
         "bucket bigint, block bigint, slots binary, words binary",
     )
     shared_ranks = spark.sparkContext.broadcast(dict(ranks))
 
     def encode_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _encode_bucket(batches, shared_ranks.value)
+        return releasing_memory(_encode_bucket(batches, shared_ranks.value))
 
     encoded = dealt.groupBy("bucket").applyInArrow(
         encode_bucket, "block bigint, slots binary, lengths binary, ids binary"
     )
-    layouts = blocks.select("block", "doc_ids", "lengths", "layout")
-    joined = layouts.groupBy("block").cogroup(encoded.groupBy("block"))
-    return joined.applyInArrow(_reassemble, "doc_id bigint, ids array<int>")
+
+    tokens = _token_table(spark, ranks) if with_decoded else None
+
+    def reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in releasing_memory(_reassemble(pa.Table.from_batches(list(batches)))):
+            yield batch.append_column("decoded", _decode(batch["ids"], tokens.value)) if with_decoded else batch
+
+    joined = blocks.select("block", "doc_ids", "lengths", "layout").unionByName(encoded, allowMissingColumns=True)
+    schema = "doc_id bigint, ids array<int>" + ", decoded binary" * with_decoded
+    return joined.groupBy("block").applyInArrow(reassemble, schema)
 
 
 def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
@@ -95,14 +109,11 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     id outside the vocabulary fails the job.
     """
     _require_usable(ranks)
-    table = pa.table({"id": pa.array(ranks.values(), pa.int32()), "token": pa.array(ranks.keys())})
-    shared_table = encoded.sparkSession.sparkContext.broadcast(table)
+    tokens = _token_table(encoded.sparkSession, ranks)
 
     @F.arrow_udf("binary")
     def token_bytes(ids: pa.Array) -> pa.Array:
-        lengths = pc.list_value_length(ids).fill_null(0).to_numpy()
-        batches = slices_by_weight(lengths, _WORDS_PER_BATCH)
-        return pa.concat_arrays([_join_tokens(ids[docs], lengths[docs], shared_table.value) for docs in batches])
+        return _decode(ids, tokens.value)
 
     return encoded.withColumn("decoded", token_bytes("ids")).drop("ids")
 
@@ -136,23 +147,40 @@ def _require_usable(ranks: Ranks) -> None:
         raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
 
 
-def _split_block(block: pa.Table, pattern: str) -> pa.RecordBatch:
-    """One row with the block's distinct words, and the slot of the word at each position."""
+def _split_blocks(batches: Iterator[pa.RecordBatch], pattern: str, block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Split a little text at a time, so that a block is held as compact arrays and never as Python strings."""
     find_words = regex.compile(pattern).findall
-    slot_of = defaultdict(count().__next__)
-    layouts = [np.array([slot_of[w] for w in find_words(text.as_py())], np.int32) for text in block["text"]]
-    layout = np.concatenate(layouts)
+    doc_ids, lengths, pieces, size = [], [], [], 0
+    for texts in text_blocks(batches, min(block_bytes, _SLICE_BYTES)):
+        words = [find_words(text) for text in texts["text"].to_pylist()]
+        doc_ids += texts["doc_id"].to_pylist()
+        lengths += map(len, words)
+        pieces.append(pa.array(list(chain.from_iterable(words)), pa.binary()).dictionary_encode())
+        size += texts.nbytes
+        if size >= block_bytes:
+            yield _block_row(doc_ids, lengths, pieces)
+            doc_ids, lengths, pieces, size = [], [], [], 0
+    if doc_ids:
+        yield _block_row(doc_ids, lengths, pieces)
+
+
+def _block_row(doc_ids: list, lengths: list[int], pieces: list[pa.DictionaryArray]) -> pa.RecordBatch:
+    """One row with the block's distinct words, and the slot of the word at each position."""
+    merged = pa.concat_arrays([piece.dictionary for piece in pieces]).dictionary_encode()
+    counts = np.bincount(merged.indices, np.concatenate([np.bincount(piece.indices) for piece in pieces]))
     # The layout compresses best with the commonest words first, and the words in alphabetical order.
-    words = list(slot_of)
-    alphabetical = np.array(sorted(range(len(words)), key=words.__getitem__), np.int32)
-    by_frequency = alphabetical[np.argsort(-np.bincount(layout)[alphabetical], kind="stable")]
+    ranking = [("count", "descending"), ("word", "ascending")]
+    order = pc.sort_indices(pa.table({"count": counts, "word": merged.dictionary}), ranking)
+    slots = np.argsort(order).astype(np.int32)[merged.indices]
+    starts = offsets_of([len(piece.dictionary) for piece in pieces])
+    layout = np.concatenate([slots[start:][piece.indices] for start, piece in zip(starts, pieces)])
     return pa.record_batch(
         {
-            "doc_ids": pa.array([block["doc_id"].to_pylist()], pa.list_(pa.int64())),
-            "lengths": [_pack_numbers([len(one) for one in layouts])],
-            "layout": [_pack_numbers(np.argsort(by_frequency).astype(np.int32)[layout])],
-            "words": [_pack_words([words[slot].encode() for slot in by_frequency])],
-            "n_words": [len(words)],
+            "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
+            "lengths": [_pack_numbers(lengths)],
+            "layout": [_pack_numbers(layout)],
+            "words": [_pack_words(merged.dictionary.take(order))],
+            "n_words": [len(order)],
         }
     )
 
@@ -161,16 +189,16 @@ def _deal_words(batches: Iterator[pa.RecordBatch], n_buckets: int) -> Iterator[p
     """Divide each block's words by their hash, so that equal words of all blocks meet in one bucket."""
     for block, packed in _rows(batches, "block", "words"):
         words = _unpack_words(packed)
-        slots_by_bucket = defaultdict(list)
-        for slot, word in enumerate(words):
-            slots_by_bucket[zlib.crc32(word) % n_buckets].append(slot)
-        if words:
+        buckets = np.fromiter((zlib.crc32(word.as_py()) for word in words), np.int64) % n_buckets
+        used, sizes = np.unique(buckets, return_counts=True)
+        shares = np.split(np.argsort(buckets, kind="stable"), offsets_of(sizes)[1:-1])
+        if len(words):
             yield pa.record_batch(
                 {
-                    "bucket": list(slots_by_bucket),
-                    "block": [block] * len(slots_by_bucket),
-                    "slots": [_pack_numbers(np.diff(slots, prepend=0)) for slots in slots_by_bucket.values()],
-                    "words": [_pack_words([words[s] for s in slots]) for slots in slots_by_bucket.values()],
+                    "bucket": used,
+                    "block": [block] * len(used),
+                    "slots": [_pack_numbers(np.diff(slots, prepend=0)) for slots in shares],
+                    "words": [_pack_words(words.take(slots)) for slots in shares],
                 }
             )
 
@@ -179,7 +207,7 @@ def _encode_bucket(batches: Iterator[pa.RecordBatch], ranks: Ranks) -> Iterator[
     """Answer every block that sent words to this bucket, merging each distinct word once."""
     known: dict[bytes, list[int]] = {}
     for block, slots, packed in _rows(batches, "block", "slots", "words"):
-        words = _unpack_words(packed)
+        words = _unpack_words(packed).to_pylist()
         known.update({word: merge_bytes(word, ranks) for word in words if word not in known})
         ids = [known[word] for word in words]
         yield pa.record_batch(
@@ -192,11 +220,10 @@ def _encode_bucket(batches: Iterator[pa.RecordBatch], ranks: Ranks) -> Iterator[
         )
 
 
-def _reassemble(block: pa.Table, answers: pa.Table) -> pa.Table:
-    """Lay the ids of a block's words out by position, and cut them into documents."""
-    slots, lengths, ids = (
-        map(_unpack_numbers, answers[name].to_pylist()) for name in ("slots", "lengths", "ids")
-    )
+def _reassemble(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+    """From a block's own row and the answers of all buckets, lay the ids out by position and cut out the documents."""
+    block, answers = rows.filter(rows["layout"].is_valid()), rows.filter(rows["layout"].is_null())
+    slots, lengths, ids = (map(_unpack_numbers, answers[name].to_pylist()) for name in ("slots", "lengths", "ids"))
     nothing = np.empty(0, np.int32)
     by_slot = np.argsort(np.concatenate([nothing, *map(np.cumsum, slots)]))
     lengths, ids = np.concatenate([nothing, *lengths]), np.concatenate([nothing, *ids])
@@ -205,13 +232,22 @@ def _reassemble(block: pa.Table, answers: pa.Table) -> pa.Table:
     doc_ids = block["doc_ids"][0].values
     n_words, layout = (_unpack_numbers(block[name][0].as_py()) for name in ("lengths", "layout"))
     bounds = offsets_of(n_words)
-    batches = []
     for docs in slices_by_weight(n_words, _WORDS_PER_BATCH):
         placed = layout[bounds[docs.start] : bounds[docs.stop]]
         n_ids = np.diff(offsets_of(length_of_slot[placed])[offsets_of(n_words[docs])])
         laid_out = ids[ranges(start_of_slot[placed], length_of_slot[placed])]
-        batches.append(pa.record_batch({"doc_id": doc_ids[docs], "ids": list_array(laid_out, n_ids)}))
-    return pa.Table.from_batches(batches)
+        yield pa.record_batch({"doc_id": doc_ids[docs], "ids": list_array(laid_out, n_ids)})
+
+
+def _token_table(spark: SparkSession, ranks: Ranks) -> Broadcast:
+    table = pa.table({"id": pa.array(ranks.values(), pa.int32()), "token": pa.array(ranks.keys())})
+    return spark.sparkContext.broadcast(table)
+
+
+def _decode(ids: pa.ListArray, table: pa.Table) -> pa.Array:
+    lengths = pc.list_value_length(ids).fill_null(0).to_numpy()
+    batches = slices_by_weight(lengths, 4 * _WORDS_PER_BATCH)
+    return pa.concat_arrays([_join_tokens(ids[docs], lengths[docs], table) for docs in batches])
 
 
 def _join_tokens(ids: pa.ListArray, lengths: np.ndarray, table: pa.Table) -> pa.Array:
@@ -245,9 +281,10 @@ def _unpack_numbers(packed: bytes) -> np.ndarray:
     return numbers
 
 
-def _pack_words(words: list[bytes]) -> bytes:
-    return zstandard.compress(_BETWEEN_WORDS.join([*words, b""]))
+def _pack_words(words: pa.Array) -> bytes:
+    ended = pc.binary_join_element_wise(words, b"", _BETWEEN_WORDS)
+    return zstandard.compress(pc.binary_join(list_array(ended, [len(words)]), b"")[0].as_py())
 
 
-def _unpack_words(packed: bytes) -> list[bytes]:
-    return zstandard.decompress(packed).split(_BETWEEN_WORDS)[:-1]
+def _unpack_words(packed: bytes) -> pa.Array:
+    return pc.split_pattern(zstandard.decompress(packed), _BETWEEN_WORDS).values[:-1]

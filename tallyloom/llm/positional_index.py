@@ -25,6 +25,7 @@ from tallyloom.llm.batches import (
     list_array,
     offsets_of,
     ranges,
+    releasing_memory,
     slices_by_weight,
     split_words,
     text_blocks,
@@ -60,7 +61,7 @@ class PositionalIndex:
     def build(cls, docs: DataFrame, path: str, segment_bytes: int = _SEGMENT_BYTES) -> PositionalIndex:
         """Index every word of every ``text`` at a new path. Each row is a document, whatever its id."""
         texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-        postings = texts.mapInArrow(lambda batches: _invert(batches, segment_bytes), _SCHEMA)
+        postings = texts.mapInArrow(lambda batches: releasing_memory(_invert(batches, segment_bytes)), _SCHEMA)
         postings.write.parquet(path, compression="zstd")
         return cls.open(docs.sparkSession, path)
 
@@ -97,7 +98,7 @@ class PositionalIndex:
         wanted = terms.union(block.select(F.lit(_DOCUMENTS_TERM))).distinct()
 
         def search_segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _search_segment(pa.Table.from_batches(list(batches)), *query.value, slop)
+            return releasing_memory(_search_segment(pa.Table.from_batches(list(batches)), *query.value, slop))
 
         lists = self.postings.join(F.broadcast(wanted), "term", "left_semi")
         return lists.groupBy("segment").applyInArrow(search_segment, _MATCHES)

@@ -7,6 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.llm.batches import release_memory, releasing_memory
 from tallyloom.llm.columns import whole_text
 from tallyloom.llm.toxicity_model import ToxicityModel, Training, fit
 from tallyloom.operators.broadcasts import never_broadcast
@@ -51,7 +52,9 @@ def train_toxicity(
     fetched = texts.join(wanted, ["doc_id", "digest"]).distinct().toArrow().sort_by("digest")
     toxic, clean = (fetched["text"].filter(pc.equal(fetched["toxic"], kind)) for kind in (True, False))
     # Where labels are scarce, the share leans towards a mostly clean corpus.
-    return fit(toxic.combine_chunks(), clean.combine_chunks(), (n_toxic + 1) / (n_examples + 10), training)
+    model = fit(toxic.combine_chunks(), clean.combine_chunks(), (n_toxic + 1) / (n_examples + 10), training)
+    release_memory()
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -72,7 +75,7 @@ def toxicity_score(docs: DataFrame, model: ToxicityModel) -> Column:
     @F.arrow_udf("double")
     def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own_model = ToxicityModel(training, *parts.value)
-        return (pa.array(own_model.scores(texts)) for texts in batches)
+        return releasing_memory(pa.array(own_model.scores(texts)) for texts in batches)
 
     return toxicity(whole_text())
 
