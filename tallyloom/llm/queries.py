@@ -30,8 +30,19 @@ URL_RULES = (
 )
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 4 MiB at a time, unless the session has a limit of its own. No result changes.
+
+    Spark's default is 64 MiB, of which every task holds several copies outside the heap.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, 4 << 20)
+
+
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """One of ``documents``, ``pages``, ``benchmark`` and ``labels``."""
+    """One of ``documents``, ``pages``, ``benchmark`` and ``labels``, to be processed in small batches."""
+    prefer_small_batches(spark)
     return spark.read.parquet(table_path(tables, name))
 
 
@@ -40,18 +51,6 @@ def default_ranks(tokenizer_folder: str | None = None) -> dict[bytes, int]:
     return bpe.read_ranks(os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
-def verified_tokens(encoded: DataFrame, ranks: bpe.Ranks) -> DataFrame:
-    """Replace ``ids`` by their number and the SHA-256 of them (as 32-bit words) and of what they decode to."""
-
-    @F.arrow_udf("string")
-    def ids_sha256(ids: pa.Array) -> pa.Array:
-        packed = (of_text.values.to_numpy().astype("<u4") for of_text in ids)
-        return pa.array([hashlib.sha256(words).hexdigest() for words in packed], pa.string())
-
-    counted = encoded.withColumns({"n_tokens": F.size("ids").cast("bigint"), "ids_sha256": ids_sha256("ids")})
-    return bpe.decode(counted, ranks).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
-
-
 def toxicity_model(spark: SparkSession, tables: str) -> ToxicityModel:
     """The classifier, trained on the labelled documents outside the held-out fold."""
     return train_toxicity(read(spark, tables, "documents"), read(spark, tables, "labels").where(~is_held_out()))
@@ -59,8 +58,16 @@ def toxicity_model(spark: SparkSession, tables: str) -> ToxicityModel:
 
 def bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Per document, its number of tokens and digests of its ids and of their decoded bytes."""
+
+    @F.arrow_udf("string")
+    def ids_sha256(ids: pa.Array) -> pa.Array:
+        packed = (of_text.values.to_numpy().astype("<u4") for of_text in ids)
+        return pa.array([hashlib.sha256(words).hexdigest() for words in packed], pa.string())
+
     ranks = default_ranks()
-    return verified_tokens(bpe.encode(read(spark, tables, "documents"), ranks), ranks)
+    encoded = bpe.encode(read(spark, tables, "documents"), ranks)
+    counted = encoded.withColumns({"n_tokens": F.size("ids").cast("bigint"), "ids_sha256": ids_sha256("ids")})
+    return bpe.decode(counted, ranks).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
