@@ -12,7 +12,7 @@ from tallyloom.llm import bpe
 from tallyloom.llm.decontamination import find_contamination
 from tallyloom.llm.minhash import near_duplicates
 from tallyloom.llm.pii import redact_pii
-from tallyloom.llm.queries import default_ranks, read, toxicity_model, verified_tokens
+from tallyloom.llm.queries import default_ranks, prefer_small_batches, read, toxicity_model
 from tallyloom.llm.selection import without_documents, without_repeated_rows
 from tallyloom.llm.toxicity import toxicity_score
 from tallyloom.workspace import scratch_table
@@ -25,6 +25,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies, and one of rows equal in id and text."""
+    prefer_small_batches(spark)
     return without_repeated_rows(without_documents(docs, near_duplicates(docs).where("NOT kept")))
 
 
@@ -35,13 +36,16 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every row, with tags in place of personal data and ``n_chars`` counted anew."""
+    prefer_small_batches(spark)
     return redact_pii(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row, its ``token_ids`` and their number, with digests of the ids and of the bytes they decode to."""
-    ranks = default_ranks()
-    return verified_tokens(bpe.encode(docs, ranks).withColumn("token_ids", F.col("ids")), ranks)
+    """Per row, its ``token_ids`` and their number, with a digest of the bytes that they decode to."""
+    prefer_small_batches(spark)
+    return bpe.encode(docs, default_ranks(), with_decoded=True).selectExpr(
+        "doc_id", "ids AS token_ids", "bigint(size(ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256"
+    )
 
 
 STAGES = [
