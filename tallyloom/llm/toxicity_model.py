@@ -1,9 +1,9 @@
 """The toxicity classifier: word and character inputs, overlapping windows, and learning from document labels.
 
-A word enters the network as an embedding of the word, the mean embedding of its character n-grams, and two
-numbers that tell how strongly the word and its most telling n-gram went with toxic documents in training
-(after Wang and Manning, 2012). Those two let the network learn from a few hundred labels, and the n-grams let
-it know inflections and misspellings that it has never seen.
+A word enters the network as an embedding of the word, the mean embedding of its character n-grams, and a few
+numbers that tell how strongly the word, its stems and its most telling n-gram went with toxic documents in
+training (after Wang and Manning, 2012). Those numbers let the network learn from a few hundred labels. Stems, which
+are a word's first bytes, let it know inflections that it has never seen, and the n-grams do so for misspellings.
 """
 
 from dataclasses import dataclass
@@ -17,12 +17,13 @@ from tallyloom.llm import gru
 from tallyloom.llm.batches import AT_PUNCTUATION, offsets_of, ranges, split_words, text_slices
 
 _GRAM_LENGTHS = (4, 5)
+_STEM_LENGTHS = (4, 5, 6, 7, 8)
 # Words and n-grams are hashed into one table. Embeddings need less room, so several features share each.
 _FEATURE_BITS = 21
 _N_EMBEDDINGS = 1 << 16
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 # A feature's share of toxic documents starts from this many imagined documents with the overall share.
-_PRIOR_DOCUMENTS = 4
+_PRIOR_DOCUMENTS = 16
 _SLICE_BYTES = 2 << 20
 _WINDOWS_AT_ONCE = 1024
 
@@ -43,7 +44,10 @@ class Training:
 
 
 class _Windows(NamedTuple):
-    """Texts cut into windows of term numbers; the number after the last term fills a window up."""
+    """Texts cut into windows of term numbers; the number after the last term fills a window up.
+
+    A row of ``word_features`` holds the feature of a whole term, and then those of its stems.
+    """
 
     word_features: np.ndarray
     gram_features: np.ndarray
@@ -77,9 +81,9 @@ class ToxicityModel:
         words, grams, firsts = windows.word_features, windows.gram_features, offsets_of(windows.n_grams)[:-1]
         spelling = np.add.reduceat(self.embeddings.take(grams % _N_EMBEDDINGS, axis=0), firsts)
         parts = [
-            self.embeddings[words % _N_EMBEDDINGS],
+            self.embeddings[words[:, 0] % _N_EMBEDDINGS],
             spelling / windows.n_grams[:, None],
-            evidence[words, None],
+            evidence[words],
             np.maximum.reduceat(evidence[grams], firsts)[:, None],
         ]
         return np.pad(np.hstack(parts, dtype=np.float32), [(0, 1), (0, 0)])
@@ -99,7 +103,7 @@ def fit(toxic: pa.Array, clean: pa.Array, toxic_share: float, training: Training
     if not 0 < training.stride <= training.window:
         raise ValueError("The stride must be positive and no longer than a window")
     random = np.random.default_rng(training.seed)
-    weights = gru.initial_weights(2 * training.n_embedding + 2, training.n_hidden, random)
+    weights = gru.initial_weights(2 * training.n_embedding + len(_STEM_LENGTHS) + 2, training.n_hidden, random)
     in_toxic, in_clean = _document_counts(toxic), _document_counts(clean)
     share = (len(toxic) + 1) / (len(toxic) + len(clean) + 2)
     embeddings = np.zeros((_N_EMBEDDINGS, training.n_embedding), np.float32)
@@ -143,11 +147,11 @@ def _learn(model: ToxicityModel, optimiser: gru.Adam, classes: list[tuple], pace
         moves = np.zeros((len(windows.n_grams) + 1, d_class.shape[1]), np.float32)
         np.add.at(moves, terms, -pace * training.embedding_rate * d_class.transpose(2, 0, 1))
         met = np.flatnonzero(moves[:-1].any(axis=1))
-        of_words, of_spellings = np.split(moves[met, :-2], 2, axis=1)
+        of_words, of_spellings = np.split(moves[met, : 2 * training.n_embedding], 2, axis=1)
         n_grams = windows.n_grams[met]
         grams = windows.gram_features[ranges(offsets_of(windows.n_grams)[met], n_grams)]
         of_grams = np.repeat(of_spellings / np.float32(n_grams)[:, None], n_grams, axis=0)
-        np.add.at(model.embeddings, windows.word_features[met] % _N_EMBEDDINGS, of_words)
+        np.add.at(model.embeddings, windows.word_features[met, 0] % _N_EMBEDDINGS, of_words)
         np.add.at(model.embeddings, grams % _N_EMBEDDINGS, of_grams)
 
 
@@ -167,10 +171,13 @@ def _cut(texts: pa.Array, training: Training) -> _Windows:
 
 
 def _features(terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The feature of each term, the features of all their byte n-grams, and how many of those each has."""
+    """The features of each term and its stems, those of all their byte n-grams, and how many of these each has."""
     words = terms.to_pylist()
     unused_bits = np.uint64(64 - _FEATURE_BITS)
-    word_features = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64) >> unused_bits
+    whole = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)
+    # Inverting a stem's bits keeps it apart from the same bytes in the middle of a word.
+    stems = ~_first_bytes(np.array(words, "S8").view("<u8"), _STEM_LENGTHS)
+    word_features = np.column_stack([whole, stems * _MIXER]) >> unused_bits
     # Blanks mark both ends of a word, and keep its n-grams from reaching the next one.
     gap = max(_GRAM_LENGTHS)
     spelled = b" " + (b" " * gap).join(words) + b" " * 8
@@ -178,11 +185,14 @@ def _features(terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     n_starts = np.maximum(sizes + 3 - min(_GRAM_LENGTHS), 1)
     eight_bytes = np.ndarray(len(spelled) - 7, "<u8", spelled, strides=(1,))
     ahead = eight_bytes[ranges(offsets_of(sizes + gap)[:-1], n_starts)]
-    grams = np.stack([ahead & np.uint64(256**length - 1) for length in _GRAM_LENGTHS], axis=1).ravel()
-    gram_features = grams * _MIXER >> unused_bits
+    gram_features = _first_bytes(ahead, _GRAM_LENGTHS).ravel() * _MIXER >> unused_bits
     return word_features.astype(np.int32), gram_features.astype(np.int32), n_starts * len(_GRAM_LENGTHS)
 
 
+def _first_bytes(eight_bytes: np.ndarray, lengths: tuple[int, ...]) -> np.ndarray:
+    return eight_bytes[:, None] & np.array([256**length - 1 for length in lengths], np.uint64)
+
+
 def _document_counts(texts: pa.Array) -> np.ndarray:
     """Per feature, the number of texts that have it."""
     counts = np.zeros(1 << _FEATURE_BITS, np.float32)
