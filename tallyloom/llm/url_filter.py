@@ -7,7 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.columns import url_host, url_path, whole_text
+from tallyloom.llm.columns import ascii_lower, url_host, url_path, whole_text
+from tallyloom.operators.broadcasts import never_broadcast
+from tallyloom.operators.joins import lookup_join, skew_join
+from tallyloom.workspace import scratch_table, scratch_table_and_measure
 
 # The trie is broadcast and takes some twenty times the text of its rules, so that text is bounded.
 MAX_RULE_BYTES = 16 << 20
@@ -43,8 +46,7 @@ def judge_urls(
     null or has no ``://`` has an empty host and path, and gets the default. Rows are judged one by one without a
     shuffle, so repeated rows stay, and columns of the four new names are replaced.
     """
-    if default not in _VERDICTS:
-        raise ValueError(f"The default must be allow or block, not {default!r}")
+    _require_verdict(default)
     trie = pages.sparkSession.sparkContext.broadcast(_build_trie(rules, max_rule_bytes))
 
     @F.arrow_udf("struct<rule: string, verdict: string>")
@@ -53,19 +55,76 @@ def judge_urls(
         found = [_longest_match(trie.value, host, path) or (None, default) for host, path in urls]
         return pa.array(found, pa.struct({"rule": pa.string(), "verdict": pa.string()}))
 
-    split = pages.withColumns({"host": url_host(whole_text("url")), "path": url_path(whole_text("url"))})
-    matched = split.withColumn("rule", longest_match("host", "path"))
+    matched = _with_host_and_path(pages).withColumn("rule", longest_match("host", "path"))
     return matched.withColumns({"rule": F.col("rule")["rule"], "verdict": F.col("rule")["verdict"]})
 
 
+def judge_urls_by_table(
+    pages: DataFrame, rules: DataFrame, default: str = "allow", max_rule_bytes: int = MAX_RULE_BYTES
+) -> DataFrame:
+    """As ``judge_urls``, for a table of any size with ``verdict``, ``host`` and ``path``.
+
+    The rules are measured. Up to ``max_rule_bytes`` they become the broadcast trie; beyond that they stay a
+    table and are walked by joins, with the same result. A null host or path of a rule is empty.
+    """
+    _require_verdict(default)
+    saved, n_bytes, n_invalid = scratch_table_and_measure(
+        rules.select("verdict", ascii_lower(whole_text("host")).alias("host"), whole_text("path").alias("path")),
+        F.sum(F.octet_length(F.concat_ws(" ", *Rule._fields))),
+        F.count_if(~whole_text("verdict").isin(*_VERDICTS)),
+    )
+    if n_invalid:
+        raise ValueError(f"A verdict must be allow or block, and that of {n_invalid} rules is not")
+    if (n_bytes or 0) <= max_rule_bytes:
+        return judge_urls(pages, map(Rule._make, saved.collect()), default, max_rule_bytes)
+
+    # Inside a struct, the pages' own columns cannot clash with those of the joins.
+    split = _with_host_and_path(pages).select("host", "path", F.struct("*").alias("page"))
+    best = _longest_by_joins(scratch_table(split.select("host", "path").distinct()), saved)
+    page = F.col("page").withField("rule", F.col("rule")).withField("verdict", F.coalesce("verdict", F.lit(default)))
+    return lookup_join(split, best, ["host", "path"], "keep").select(page.alias("page")).select("page.*")
+
+
+def _longest_by_joins(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """The longest ``rule`` and its ``verdict`` for each distinct ``host`` and ``path`` that has one.
+
+    A url visits its host and those above it, and there tries one prefix of its path per length that a rule has. So
+    its work does not grow with the number of rules, even if one site has most of them.
+    """
+    # Of two equal rules the greater verdict wins, which is block.
+    ends = rules.toDF("verdict", "site", "prefix").groupBy("site", "prefix").agg(F.max("verdict").alias("verdict"))
+    sites, n_labels = scratch_table_and_measure(
+        ends.groupBy("site").agg(F.collect_set(F.length("prefix")).alias("lengths")),
+        F.max(F.size(F.split("site", r"\."))),
+    )
+    depths = F.sequence(F.lit(1), F.least(F.size(F.split("host", r"\.")), F.lit(n_labels)))
+    visits = urls.withColumn("depth", F.explode(depths)).selectExpr("*", "substring_index(host, '.', -depth) AS site")
+    probes = scratch_table(
+        skew_join(visits, never_broadcast(sites), ["site"])
+        .selectExpr("*", "explode(filter(lengths, n -> n <= length(path))) AS length")
+        .selectExpr("host", "path", "depth", "length", "site", "left(path, length) AS prefix")
+    )
+    longest = F.max(F.struct("depth", "length", F.concat("site", "prefix").alias("rule"), "verdict"))
+    fitting = skew_join(probes, never_broadcast(ends), ["site", "prefix"]).groupBy("host", "path")
+    return fitting.agg(longest.alias("longest")).select("host", "path", "longest.rule", "longest.verdict")
+
+
+def _with_host_and_path(pages: DataFrame) -> DataFrame:
+    return pages.withColumns({"host": url_host(whole_text("url")), "path": url_path(whole_text("url"))})
+
+
+def _require_verdict(verdict: str) -> None:
+    if verdict not in _VERDICTS:
+        raise ValueError(f"A verdict must be allow or block, not {verdict!r}")
+
+
 def _build_trie(rules: Iterable[Rule], max_bytes: int) -> dict:
     root, n_bytes = {}, 0
     for verdict, host, path in rules:
-        if verdict not in _VERDICTS:
-            raise ValueError(f"A rule must allow or block, not {verdict!r}")
+        _require_verdict(verdict)
         n_bytes += len(f"{verdict} {host}{path}\n".encode())
         if n_bytes > max_bytes:
-            raise ValueError(f"The rules take more than max_rule_bytes ({max_bytes})")
+            raise ValueError(f"The rules take more than max_rule_bytes ({max_bytes}); use judge_urls_by_table")
         host, node = host.encode().lower().decode(), root
         segments, rest = _split_path(path)
         for edge in [*reversed(host.split(".")), _PATHS, *segments, _RULES]:

@@ -1,19 +1,35 @@
 """The trie picks the rule that trying all of them would."""
 
 import random
+from functools import partial
 
 import pytest
 
 from tallyloom.llm import queries, queries_sql
 from tallyloom.llm.__main__ import main
-from tallyloom.llm.url_filter import Rule, judge_urls, parse_rules
+from tallyloom.llm.url_filter import Rule, judge_urls, judge_urls_by_table, parse_rules
 from tests.llm.support import assert_matches_sql, with_clashing_columns
 from tests.support import plan_of
 
 
-def judged(spark, urls, rules, **options):
-    pages = with_clashing_columns(spark.createDataFrame([(url,) for url in urls], "url string"))
-    return [tuple(row) for row in judge_urls(pages, rules, **options)["host", "path", "rule", "verdict"].collect()]
+def by_table(pages, rules, **options):
+    table = pages.sparkSession.createDataFrame(list(rules), "verdict string, host string, path string")
+    return judge_urls_by_table(pages, table, **options)
+
+
+@pytest.fixture(params=["list", "small table", "large table"])
+def judge(request):
+    ways = {"list": judge_urls, "small table": by_table, "large table": partial(by_table, max_rule_bytes=0)}
+    if request.param == "large table":
+        request.getfixturevalue("as_if_huge")
+    return ways[request.param]
+
+
+def judged(spark, urls, rules, judge=judge_urls, **options):
+    pages = with_clashing_columns(spark.createDataFrame(list(enumerate(urls)), "place int, url string"))
+    result = judge(pages, rules, **options)
+    assert result.columns == pages.columns
+    return [tuple(row[1:]) for row in sorted(result["place", "host", "path", "rule", "verdict"].collect())]
 
 
 def test_the_sample_matches_its_sql_without_reading_the_html(spark, sample_tables):
@@ -22,7 +38,7 @@ def test_the_sample_matches_its_sql_without_reading_the_html(spark, sample_table
     assert "html" not in plan_of(result) and "Exchange" not in plan_of(result)
 
 
-def test_odd_urls(spark):
+def test_odd_urls(spark, judge):
     long_path = "/es/" + "a/" * 50_000
     cases = [
         (None, "", "", None, "allow"),
@@ -37,11 +53,12 @@ def test_odd_urls(spark):
         ("http://É.com/de/\nx?u=http://a.org/", "É.com", "/de/\nx", "com/de/", "block"),
         ("http://example.org" + long_path, "example.org", long_path, "example.org/es/", "block"),
     ] * 2
-    assert judged(spark, [case[0] for case in cases], queries.URL_RULES) == [case[1:] for case in cases]
-    assert judged(spark, [], queries.URL_RULES) == []
+    assert judged(spark, [case[0] for case in cases], queries.URL_RULES, judge) == [case[1:] for case in cases]
+    assert judged(spark, [], queries.URL_RULES, judge) == []
+    assert judged(spark, ["x://a/"], [], judge) == [("a", "/", None, "allow")]
 
 
-def test_random_rules_agree_with_trying_each(spark):
+def test_random_rules_agree_with_trying_each(spark, judge):
     draw = random.Random(0)
 
     def target(most):
@@ -54,7 +71,7 @@ def test_random_rules_agree_with_trying_each(spark):
         fitting = [rule for rule in rules if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
         best = max(fitting, key=lambda rule: (len(rule.host), len(rule.path), rule.verdict), default=None)
         expected.append((host, path, *((best.host + best.path, best.verdict) if best else (None, "block"))))
-    assert judged(spark, [f"x://{host}{path}" for host, path in urls], rules, default="block") == expected
+    assert judged(spark, [f"x://{host}{path}" for host, path in urls], rules, judge, default="block") == expected
 
 
 def test_rule_lists_are_parsed_and_checked(spark):
@@ -64,6 +81,8 @@ def test_rule_lists_are_parsed_and_checked(spark):
         judged(spark, [], rules, max_rule_bytes=20)
     with pytest.raises(ValueError, match="allow or block"):
         judged(spark, [], [Rule("deny", "a.test")])
+    with pytest.raises(ValueError, match="allow or block"):
+        judged(spark, [], [Rule(None, "a.test")], by_table)
 
 
 def test_the_command_line_writes_a_query(spark, sample_tables, tmp_path):
