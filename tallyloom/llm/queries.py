@@ -95,8 +95,8 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
-    """Per document, its text without the passages of twenty words or more that have occurred before."""
-    return remove_repeated_units(read(spark, tables, "documents"), unit="sentence", min_words=20)
+    """Per document, its text without earlier passages of twenty words or more. None of fifty is overlooked."""
+    return remove_repeated_units(read(spark, tables, "documents"), unit="sentence", min_words=20, passage_words=50)
 
 
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:

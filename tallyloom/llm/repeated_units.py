@@ -1,32 +1,27 @@
 """Removing passages that repeat anywhere in a corpus, by hashing its paragraphs, lines or sentences."""
 
-import re
-import unicodedata
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.llm.batches import list_array, text_blocks
 from tallyloom.llm.columns import array_sum, whole_text
+from tallyloom.llm.text_units import FIELDS, UNIT_ENDS, anchored_units, delimited_units
 from tallyloom.operators.joins import join_summary, lookup_join
 from tallyloom.workspace import scratch_table
 
-# What ends a unit. It belongs to the unit that it ends, so the units of a text add up to the text.
-UNIT_ENDS = {
-    "paragraph": r"\n[^\S\n]*\n\s*",
-    "line": r"\n\s*",
-    "sentence": r"[\n.!?。！？](?:(?<![.!?])|(?=\s))\s*",
-}
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 
 
 def remove_repeated_units(
-    docs: DataFrame, unit: str = "line", min_words: int = 1, rank: Column | None = None
+    docs: DataFrame,
+    unit: str = "line",
+    min_words: int = 1,
+    rank: Column | None = None,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Keep the earliest occurrence of every unit and cut the others out of their texts.
 
@@ -35,6 +30,10 @@ def remove_repeated_units(
     first in its text. Adjacent repeats are cut only if they have ``min_words`` words together, which spares
     stock phrases. The unit ``sentence`` divides lines further, for passages pasted into the middle of one.
 
+    A passage that starts and ends inside long sentences, or was wrapped anew, has no whole unit. With
+    ``passage_words``, runs of half that length are units too, chosen so that every repeated passage of that length
+    loses at least one of them. Only in text that overlaps its own repeat can this cut into an earliest occurrence.
+
     Per row: ``doc_id``, the remaining ``text``, the ``removed`` spans in code points of the original (end
     exclusive), ``n_removed_chars`` and ``has_repeats``. A null text counts as empty, and long ones are read
     whole. A tie in rank goes by a hash of id and text, and rows equal in all three are one document that is
@@ -42,11 +41,13 @@ def remove_repeated_units(
     """
     if unit not in UNIT_ENDS:
         raise ValueError(f"unit must be one of {sorted(UNIT_ENDS)}, not {unit!r}")
+    if passage_words is not None and passage_words < max(min_words, 2):
+        raise ValueError("passage_words must be at least 2 and at least min_words")
     place = F.coalesce((F.col("doc_id") if rank is None else rank).cast("bigint"), F.lit(2**63 - 1))
     texts = docs.select(
         "doc_id", whole_text().alias("text"), place.alias("rank"), F.xxhash64("doc_id", "text").alias("tie")
     )
-    cuts = _repeated_spans(_units(texts, unit), min_words)
+    cuts = _repeated_spans(_units(texts, unit, min_words, passage_words), min_words)
     marked = lookup_join(texts, cuts, ["rank", "tie"], "keep")
     removed = F.coalesce("removed", F.array().cast(_SPANS))
 
@@ -63,10 +64,10 @@ def remove_repeated_units(
     )
 
 
-def _units(texts: DataFrame, unit: str) -> DataFrame:
+def _units(texts: DataFrame, unit: str, min_words: int, passage_words: int | None) -> DataFrame:
     """One row per unit that has a word, stored without any text."""
     hashed = texts.select("rank", "tie", "text").mapInArrow(
-        lambda batches: _hash_units(batches, re.compile(UNIT_ENDS[unit])),
+        lambda batches: _hash_units(batches, unit, min_words, passage_words),
         "rank bigint, tie bigint, units array<struct<digest: bigint, start: bigint, size: bigint, n_words: bigint>>",
     )
     return scratch_table(hashed).selectExpr("rank", "tie", "inline(units)")
@@ -77,14 +78,17 @@ def _repeated_spans(units: DataFrame, min_words: int) -> DataFrame:
     occurrence = F.struct("rank", "tie", "start")
     groups = units.groupBy("digest").agg(F.min(occurrence).alias("earliest"), F.count("*").alias("n"))
     repeats = join_summary(units, groups.where("n > 1"), ["digest"], "n").where(occurrence != F.col("earliest"))
-    repeats = repeats.select("rank", "tie", "start", "size", "n_words").distinct()
+    repeats = repeats.selectExpr("rank", "tie", "start", "start + size AS end", "n_words")
 
-    # Within a run of adjacent repeats, the amount of text that stays before a unit is the same.
-    so_far = Window.partitionBy("rank", "tie").orderBy("start")
-    run = F.col("start") + F.col("size") - F.sum("size").over(so_far)
-    span = F.struct(F.min("start").alias("start"), F.max(F.col("start") + F.col("size")).alias("end"))
+    # Overlapping units count words twice, but any run that has such units is long enough anyway.
+    in_order = Window.partitionBy("rank", "tie").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    span = F.struct(F.min("start").alias("start"), F.max("end").alias("end"))
     return (
-        repeats.withColumn("run", run)
+        repeats.repartition("rank", "tie")
+        .distinct()
+        .withColumn("follows_gap", F.col("start") > reached)
+        .withColumn("run", F.count_if("follows_gap").over(in_order))
         .groupBy("rank", "tie", "run")
         .agg(span.alias("span"), F.sum("n_words").alias("n_words"))
         .where(F.col("n_words") >= min_words)
@@ -93,21 +97,20 @@ def _repeated_spans(units: DataFrame, min_words: int) -> DataFrame:
     )
 
 
-def _hash_units(batches: Iterator[pa.RecordBatch], unit_end: re.Pattern) -> Iterator[pa.RecordBatch]:
+def _hash_units(
+    batches: Iterator[pa.RecordBatch], unit: str, min_words: int, passage_words: int | None
+) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, 2 << 20):
-        per_text = [list(_units_of(text, unit_end)) for text in block["text"].to_pylist()]
-        fields = np.array([one for units in per_text for one in units], np.int64).reshape(-1, 4).T
-        units = pa.StructArray.from_arrays(fields, ["digest", "start", "size", "n_words"])
+        texts = block["text"].to_pylist()
+        per_text = [delimited_units(text, unit) for text in texts]
+        if passage_words is not None:
+            anchored = anchored_units(texts, max(min_words, passage_words // 2), passage_words)
+            per_text = [np.concatenate(both) for both in zip(per_text, anchored)]
+        units = pa.StructArray.from_arrays(np.concatenate(per_text).T, FIELDS)
         listed = list_array(units, [len(of_text) for of_text in per_text])
         yield from block.select(["rank", "tie"]).combine_chunks().append_column("units", listed).to_batches()
 
 
-def _units_of(text: str, unit_end: re.Pattern) -> Iterator[tuple[int, int, int, int]]:
-    for start, end in pairwise([0, *(match.end() for match in unit_end.finditer(text)), len(text)]):
-        if words := unicodedata.normalize("NFKC", text[start:end]).casefold().split():
-            yield xxhash.xxh3_64_intdigest(" ".join(words).encode()) - 2**63, start, end - start, len(words)
-
-
 def _cut(text: str, spans: list[dict]) -> str:
     starts, ends = [0, *(span["end"] for span in spans)], [*(span["start"] for span in spans), len(text)]
     return "".join(text[start:end] for start, end in zip(starts, ends))

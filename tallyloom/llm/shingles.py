@@ -41,6 +41,16 @@ class Similarity:
     tile_shingles: int = 250_000
 
 
+def window_hashes(word_hashes: np.ndarray, n_words: int) -> np.ndarray:
+    """A 64-bit hash of every run of ``n_words`` consecutive words."""
+    hashes = np.zeros(max(len(word_hashes) - n_words + 1, 0), np.uint64)
+    for offset in range(n_words):
+        hashes += word_hashes[offset : offset + len(hashes)]
+        hashes *= MIXER
+        hashes ^= hashes >> np.uint64(32)
+    return hashes
+
+
 def shingle_sets(texts: pa.Array | pa.ChunkedArray, n_words: int) -> Iterator[np.ndarray]:
     """Per text, the sorted distinct 64-bit hashes of its shingles; fewer words make a single shingle."""
     terms, codes, bounds = split_words(texts, AT_WHITE_SPACE)
@@ -50,11 +60,7 @@ def shingle_sets(texts: pa.Array | pa.ChunkedArray, n_words: int) -> Iterator[np
     starts = offsets_of(lengths + n_words)
     padded = np.zeros(starts[-1] + n_words, np.uint64)
     padded[ranges(starts[:-1], lengths)] = term_hashes[codes]
-    hashes = np.zeros(starts[-1], np.uint64)
-    for offset in range(n_words):
-        hashes += padded[offset : offset + len(hashes)]
-        hashes *= MIXER
-        hashes ^= hashes >> np.uint64(32)
+    hashes = window_hashes(padded, n_words)
     for start, length in zip(starts.tolist(), lengths.tolist()):
         own = np.sort(hashes[start : start + max(length - n_words + 1, min(length, 1))])
         yield np.concatenate([own[:1], own[1:][own[1:] != own[:-1]]])

@@ -1,5 +1,7 @@
 """The earliest occurrence of a unit stays, and the others are cut at their original offsets."""
 
+import textwrap
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,6 +61,29 @@ def test_sentences_catch_a_passage_inside_a_line_and_spare_stock_phrases(spark):
     assert texts_after(spark, texts, unit="sentence", min_words=20) == [texts[0], f"{before} {after} Thank you."]
 
 
+def test_no_passage_of_fifty_words_is_overlooked_and_nothing_around_it_is_cut(spark):
+    def bare(seed, n_words):
+        return prose(seed, n_words).replace(".", "")
+
+    passages = [bare(seed, 50) for seed in range(60)]
+    firsts = [f"{bare(100 + at, at)} {passage} {bare(200 + at, 7)}" for at, passage in enumerate(passages)]
+    hosts = [(f"😀\u3000{bare(300 + at, 9)} ", f" {bare(400 + at, at)}") for at in range(60)]
+    rewrapped = [textwrap.fill(passage.upper(), 60).join(host) for passage, host in zip(passages, hosts)]
+    left = texts_after(spark, firsts + rewrapped, unit="sentence", min_words=20, passage_words=50)
+    assert left[:60] == firsts
+    for text, original, (before, after) in zip(left[60:], rewrapped, hosts, strict=True):
+        assert text.startswith(before) and text.endswith(after.lstrip())
+        assert 25 <= len(original.split()) - len(text.split()) <= 50
+
+
+def test_odd_rows_with_passages_lose_only_a_word_that_is_said_over_and_over(spark):
+    result = remove_repeated_units(docs_of(spark, ODD_ROWS), unit="sentence", min_words=20, passage_words=50)
+    (stammer,) = result.where("has_repeats").collect()
+    assert stammer["text"].startswith("la ") and len(stammer["text"].split()) < 75
+    assert result.count() == len(ODD_ROWS)
+    assert texts_after(spark, [None, ""], passage_words=50) == ["", ""]
+
+
 def test_odd_rows(spark):
     result = remove_repeated_units(with_clashing_columns(docs_of(spark, [*ODD_ROWS, (None, "ONE")])))
     expected = [(doc_id, text or "") for doc_id, text in ODD_ROWS]
