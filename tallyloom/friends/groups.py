@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyloom.friends.chains import strip_trees
 from tallyloom.friends.graph import FriendGraph, Send
-from tallyloom.operators.aggregates import count_by_key, sum_by_key
+from tallyloom.operators.aggregates import count_by_key
 from tallyloom.operators.components import component_roots
 from tallyloom.operators.joins import checkpoint_counts
+from tallyloom.operators.partitioning import add_in_place, keeping_partitions
 from tallyloom.workspace import checkpoint, checkpoint_and_measure, scratch_table
 
 _STEPS_PER_CHECKPOINT = 5
@@ -61,7 +62,7 @@ def core_numbers(graph: FriendGraph) -> DataFrame:
 
     shaken_level = F.when(F.col("support") < F.col("k"), F.col("k"))
     settled, open_levels = [], None
-    with graph.messaging(routes) as send:
+    with graph.messaging(routes) as send, keeping_partitions(state.sparkSession):
         while True:
             state, lowest, highest = checkpoint_and_measure(state, F.min(shaken_level), F.max(shaken_level))
             if lowest is None:
@@ -86,7 +87,7 @@ def _peel(state: DataFrame, send: Send) -> DataFrame:
         .where("low <= top")
         .selectExpr("id", "explode(sequence(low, least(high, top))) AS k", "-1L AS support")
     )
-    summed = sum_by_key(state.where(stays).unionByName(losses), ["id", "k"], "support", "support")
+    summed = add_in_place(state.where(stays), losses, ["id", "k"])
     # A negative sum is a loss for someone who has left that level already.
     return summed.where(F.col("support") >= 0)
 

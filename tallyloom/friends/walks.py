@@ -10,6 +10,7 @@ from tallyloom.friends.lists import both_ways
 from tallyloom.operators.aggregates import count_by_key
 from tallyloom.operators.broadcasts import never_broadcast
 from tallyloom.operators.joins import lookup_join
+from tallyloom.operators.partitioning import add_in_place, keeping_partitions
 from tallyloom.workspace import checkpoint, checkpoint_and_measure
 
 DAMPING = 0.85
@@ -95,12 +96,13 @@ def _visits_to_targets(graph: FriendGraph, damping: float, max_pending: float) -
 
     Visits spread backwards from every target (reverse push; Andersen et al., 2007). A target is finished once
     no share of it above ``max_pending`` is still ``pending``, which bounds both the error and the work per link.
+    Only the shares that move are shuffled.
     """
     state = graph.people.selectExpr("id", "id AS target", "1D AS visits", "1D AS pending")
     is_due, is_overdue = F.col("pending") > _EARLY_PUSH * max_pending, F.col("pending") > max_pending
     finished = []
     backwards = graph.walk_steps().selectExpr("dst AS src", "src AS dst", f"chance * {damping}D AS chance")
-    with graph.messaging(backwards) as send:
+    with graph.messaging(backwards) as send, keeping_partitions(state.sparkSession):
         while True:
             pushed = _push(state, is_due, send)
             state, n_rows, n_overdue = checkpoint_and_measure(pushed, F.count("*"), F.count_if(is_overdue))
@@ -116,8 +118,7 @@ def _push(state: DataFrame, is_due: Column, send: Send) -> DataFrame:
     sent = send(state.where(is_due).select("id", "target", "pending"))
     arrived = sent.selectExpr("id", "target", "chance * pending AS visits", "chance * pending AS pending")
     held = state.withColumn("pending", F.when(is_due, 0.0).otherwise(F.col("pending")))
-    grouped = arrived.unionByName(held).groupBy("id", "target")
-    return grouped.agg(F.sum("visits").alias("visits"), F.sum("pending").alias("pending"))
+    return add_in_place(held, arrived, ["id", "target"])
 
 
 def _retire_targets(state: DataFrame, is_overdue: Column) -> tuple[DataFrame, DataFrame]:

@@ -1,6 +1,12 @@
-"""Spreading work that a scan leaves on too few tasks."""
+"""Spreading work that a scan leaves on too few tasks, and leaving rows in place between the steps of a loop."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 def spread(scanned: DataFrame) -> DataFrame:
@@ -10,3 +16,27 @@ def spread(scanned: DataFrame) -> DataFrame:
     """
     n_cores = scanned.sparkSession.sparkContext.defaultParallelism
     return scanned.repartition(n_cores) if 2 * scanned.rdd.getNumPartitions() <= n_cores else scanned
+
+
+@contextmanager
+def keeping_partitions(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a checkpoint remembers the keys by which its rows are partitioned.
+
+    Adaptive execution hides them, so it is off for the whole session meanwhile. Hot keys must be salted.
+    """
+    earlier = spark.conf.get(_ADAPTIVE)
+    spark.conf.set(_ADAPTIVE, False)
+    try:
+        yield
+    finally:
+        spark.conf.set(_ADAPTIVE, earlier)
+
+
+def add_in_place(totals: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add changes to a table of sums per key, which has the same columns.
+
+    If the totals are an earlier result, checkpointed while ``keeping_partitions``, only the changes are shuffled.
+    They may be filtered in between, but a filter on a nullable key makes Spark shuffle them again.
+    """
+    sums = [F.sum(name).alias(name) for name in totals.columns if name not in keys]
+    return totals.unionByName(changes.groupBy(*keys).agg(*sums)).groupBy(*keys).agg(*sums)

@@ -6,14 +6,17 @@ import pytest
 
 from tallyloom.corpus.counts import word_count
 from tallyloom.corpus.index import inverted_index
+from tallyloom.operators.partitioning import add_in_place, keeping_partitions
 from tallyloom.plans import corpus, friends, inputs, weather
 from tallyloom.settings import BROADCAST_BYTES
 from tallyloom.sources.keyed_table import KeyedTable
 from tallyloom.sources.replay import as_two_loads
 from tallyloom.sources.results import not_yet_stored, write_result
+from tallyloom.sources.text_files import read_lines
 from tallyloom.weather.jobs import secondary_sort
 from tallyloom.weather.peaks import daily_peak, monthly_hottest_days
-from tests.support import plan_of, settings
+from tallyloom.workspace import checkpoint
+from tests.support import plan_of, rows_of, settings
 
 
 def test_word_count_reads_one_column_and_combines_before_its_only_shuffle(spark, sample_tables):
@@ -74,6 +77,26 @@ def test_a_small_batch_is_matched_without_shuffling_the_stored_table(spark, tmp_
     assert [row.stored.value for row in matched.collect()] == [n_changes] * 3
 
 
+def test_a_step_shuffles_its_changes_and_leaves_the_totals_in_place(spark):
+    changes = spark.range(90).selectExpr("id % 30 AS key", "id % 30 AS amount")
+    with keeping_partitions(spark):
+        totals = checkpoint(add_in_place(changes, changes, ["key"]))
+        stepped = add_in_place(totals.where("amount < 60"), changes.where("key < 20"), ["key"])
+        assert plan_of(stepped).count("Exchange") == 1
+        assert "ExistingRDD" not in plan_of(stepped).partition("Exchange")[2]
+        assert rows_of(stepped) == [(key, key * (9 if key < 10 else 3)) for key in range(20)]
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+def test_text_is_scanned_without_fetching_file_names_or_filtering_lines(spark, tmp_path, monkeypatch):
+    (tmp_path / "shown").write_text("one\n")
+    (tmp_path / "_hidden").write_text("two\n")
+    monkeypatch.setattr(type(spark.range(0)), "inputFiles", None)
+    lines = read_lines(spark, str(tmp_path))
+    assert not re.search(r"Exchange|\bFilter ", plan_of(lines))
+    assert rows_of(lines) == [("one",)]
+
+
 def test_daily_peaks_are_reduced_by_hashing_before_anything_is_sorted(spark, sample_tables):
     first_stage = plan_of(daily_peak(inputs.readings(spark, sample_tables))).rpartition("Exchange hashpartitioning")[2]
     assert "HashAggregate" in first_stage and "Sort" not in first_stage
