@@ -1,9 +1,14 @@
 """A vector per person, such that people in the same part of the friend graph point the same way."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.friends import projection
+from tallyloom.friends.blocks import GraphBlocks
 from tallyloom.friends.graph import FriendGraph
+from tallyloom.friends.homes import with_homes
 from tallyloom.workspace import checkpoint, scratch_table
 
 
@@ -15,19 +20,14 @@ def friend_embeddings(graph: FriendGraph, dimensions: int = 64, n_steps: int = 4
     ``n_steps`` from both people end in the same places, which needs no mutual friend. A neighbour weighs
     less the more links it has, so that a hub does not make all of its followers alike.
     """
-    # One column per axis, rather than an array, lets the sums be combined before each shuffle.
-    axes = [f"x{axis}" for axis in range(dimensions)]
-    signs = (f"sign(xxhash64(person, {seed}, {index})) AS {axis}" for index, axis in enumerate(axes))
-    state = graph.people.join(graph.degrees(), "id", "left").selectExpr(
-        "id", "coalesce(degree, 0) + 1 AS n_routes", *signs
-    )
-    sums = [F.expr(f"sum({axis}) AS {axis}") for axis in axes]
-    with graph.messaging(graph.links_and_loops()) as send:
+    signs = [f"shiftleft(bigint(xxhash64(person, {seed}, {axis}) < 0), {axis % 64})" for axis in range(dimensions)]
+    sign_bits = (F.expr(" | ".join(signs[first : first + 64])) for first in range(0, dimensions, 64))
+    people, links = with_homes(graph)
+    seeded = people.select("id", "home", F.array(*sign_bits).alias("facts"))
+    with GraphBlocks(seeded, links, partial(projection.start, dimensions=dimensions)) as blocks:
         for _ in range(n_steps):
-            shares = _scaled(state, axes, "1 / n_routes")
-            state = send(shares).groupBy("id").agg(F.count("*").alias("n_routes"), *sums)
-        vectors = _scaled(state, axes, "1").selectExpr("id", f"array({', '.join(axes)}) AS embedding")
-        return graph.named(checkpoint(vectors))
+            blocks.step(projection.send, projection.receive)
+        return graph.named(checkpoint(blocks.rows(projection.vectors, "id bigint, embedding array<float>")))
 
 
 def similar_strangers(graph: FriendGraph, embeddings: DataFrame, person: str, n: int = 10) -> DataFrame:
@@ -44,11 +44,5 @@ def similar_strangers(graph: FriendGraph, embeddings: DataFrame, person: str, n:
     return strangers.select("person", similarity).orderBy(F.desc("similarity"), "person").limit(n)
 
 
-def _scaled(vectors: DataFrame, axes: list[str], new_length: str) -> DataFrame:
-    length = f"greatest(sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)}), 1e-30)"
-    with_factor = vectors.withColumn("factor", F.expr(f"{new_length} / {length}"))
-    return with_factor.selectExpr("id", *(f"float({axis} * factor) AS {axis}" for axis in axes))
-
-
 def _dot(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, term: total + term)
