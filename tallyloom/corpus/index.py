@@ -12,23 +12,29 @@ from tallyloom.operators.aggregates import count_by_key
 from tallyloom.operators.joins import with_group_size
 from tallyloom.operators.ordering import running_total_in_parts
 from tallyloom.operators.ranking import top_n_per_group
+from tallyloom.settings import task_count
 from tallyloom.workspace import checkpoint, scratch_table
 
 FILE = ("folder", "file_name")
 
 # A line counts as one more row for every so many bytes, so that a file of few huge lines is split too.
 _LINE_BYTES = 200
+# A short word with its space, by which the number of words is told from the size of a text.
+_WORD_BYTES = 6
 
 
 def inverted_index(lines: DataFrame) -> DataFrame:
     """Per word and file, the word's ascending ``positions``, counted from 1 through the file's lines.
 
     The rows are in word order. A large file is numbered by many tasks; only the positions of one word
-    in it come together.
+    in it come together. The number of tasks follows the words, which take far more memory than their lines.
     """
     present = lines.select(*FILE, "line_id", "line").where(F.col("line").isNotNull())
     cost = F.expr(f"1 + octet_length(line) DIV {_LINE_BYTES}")
-    numbered, part = running_total_in_parts(present, FILE, ["line_id"], F.size(words("line")), "last_position", cost)
+    n_bytes = present.agg(F.sum(F.octet_length("line"))).first()[0] or 0
+    n_tasks = task_count(lines.sparkSession, n_bytes / _WORD_BYTES)
+    n_words = F.size(words("line"))
+    numbered, part = running_total_in_parts(present, FILE, ["line_id"], n_words, "last_position", cost, n_tasks)
     occurrences = (
         numbered.withColumn("words", words("line"))
         .withColumn("first_position", F.col("last_position") - F.size("words") + 1)

@@ -9,6 +9,7 @@ from tallyloom.operators.aggregates import count_by_key, sum_by_key
 from tallyloom.operators.joins import lookup_join
 from tallyloom.operators.ranking import first_n_per_group
 from tallyloom.operators.records import tokenize
+from tallyloom.settings import task_count
 from tallyloom.workspace import scratch_table, scratch_table_and_measure
 
 
@@ -28,11 +29,14 @@ def phrase_search(index: DataFrame, phrases: DataFrame, block_words: int = 1 <<
 
     blocks = f"sequence({block_of('positions[0]')}, {block_of('element_at(positions, -1)')})"
     starts = f"transform(filter(positions, at -> {block_of('at')} = block), at -> at - offset)"
+    hits = lookup_join(index, slots, ["word"], "drop")
+    # The words of a phrase lie far apart in the index, so gathering lists before the shuffle would only sort them.
     lists = (
-        lookup_join(index, slots, ["word"], "drop")
-        .selectExpr("*", f"explode({blocks}) AS block")
+        hits.selectExpr("*", f"explode({blocks}) AS block")
+        .selectExpr("search", "n_words", *FILE, "block", f"{starts} AS starts")
+        .repartition(task_count(index.sparkSession, hits.count()), "search", *FILE, "block")
         .groupBy("search", "n_words", *FILE, "block")
-        .agg(F.collect_list(F.expr(starts)).alias("lists"))
+        .agg(F.collect_list("starts").alias("lists"))
         .where("size(lists) = n_words")
     )
     agreed = F.aggregate("lists", F.col("lists")[0], F.array_intersect)
