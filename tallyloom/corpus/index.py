@@ -42,7 +42,8 @@ def inverted_index(lines: DataFrame) -> DataFrame:
     )
     # The lines of a part lie together already, so its positions are gathered before anything moves.
     positions = F.sort_array(F.collect_list(F.col("first_position") + F.col("offset"))).alias("positions")
-    entries = scratch_table(occurrences.groupBy("word", *part).agg(positions)).repartitionByRange("word", *FILE)
+    gathered = scratch_table(occurrences.groupBy("word", *part).agg(positions))
+    entries = gathered.repartitionByRange(n_tasks, "word", *FILE)
     if len(part) > len(FILE):
         joined = F.flatten(F.sort_array(F.collect_list("positions")))
         entries = entries.groupBy("word", *FILE).agg(joined.alias("positions"))
