@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyloom.friends.lists import PAIR, listings
 from tallyloom.friends.recommendations import tagged_pairs
 from tallyloom.operators.aggregates import sum_by_key
+from tallyloom.operators.packed_sums import packed_sums
 from tallyloom.operators.pairs import canonical_pairs, list_pairs
 
 PAIR_SCHEMA = "person_a string, person_b string, mutual_friends bigint, n_listings bigint"
@@ -44,17 +45,21 @@ def replacement_lines(updates: DataFrame, replaced: DataFrame) -> DataFrame:
 
 
 def pair_deltas(lines: DataFrame) -> DataFrame:
-    """What delta lines add to the ``mutual_friends`` and the ``n_listings`` of each pair that they affect."""
+    """What delta lines add to the ``mutual_friends`` and the ``n_listings`` of each pair that they affect.
+
+    The lines are read several times.
+    """
     changed = lines.select("person", F.slice("friends", 1, F.col("n_changed")).alias("friends"), "copies")
     together = list_pairs(lines.drop("person"), "friends", leading=F.col("n_changed"))
     tagged = tagged_pairs(
         canonical_pairs(listings(changed), "person", "friend", PAIR),
         canonical_pairs(together, "left", "right", PAIR),
     )
-    totals = tagged.groupBy(*PAIR).agg(
-        F.expr("sum(copies * indirect) AS mutual_friends"),
-        F.expr("sum(copies * (1 - indirect)) AS n_listings"),
+    added = tagged.selectExpr(
+        *PAIR, "bigint(copies * indirect) AS mutual_friends", "bigint(copies * (1 - indirect)) AS n_listings"
     )
+    n_pairs = lines.agg(F.expr("sum(n_changed * (2L * size(friends) - n_changed + 1) DIV 2)")).first()[0]
+    totals = packed_sums(added, PAIR, n_pairs or 0)
     return totals.where("mutual_friends != 0 OR n_listings != 0")
 
 

@@ -11,9 +11,12 @@ from pyspark.sql.types import StructType
 
 from tallyloom.operators.aggregates import latest_per_key
 from tallyloom.operators.broadcasts import fits_broadcast, never_broadcast, size_in_bytes
+from tallyloom.operators.packed_sums import packed_sums
 from tallyloom.sources.filesystem import child_names, exists, file_sizes, read_text, write_new_text
 from tallyloom.sources.results import empty_table
-from tallyloom.workspace import checkpoint_and_measure
+from tallyloom.workspace import checkpoint_and_measure, scratch_table
+
+_MAX_FILES_PER_TASK = 64
 
 
 class _Contents(NamedTuple):
@@ -22,6 +25,7 @@ class _Contents(NamedTuple):
     chains: list[list[int]]
     changed_key_bytes: list[int]
     is_whole_load: bool = True
+    changes_are_added: bool = False
 
 
 class KeyedTable:
@@ -34,6 +38,9 @@ class KeyedTable:
 
     The number of buckets, by default that of the cluster's cores, is fixed by ``replace``. ``bucket_by`` is an
     SQL expression of the keys to hash in their place, which can keep keys together that change together.
+
+    Rows are gathered by bucket before they are written. Where they come straight from a shuffle, ``gather=False``
+    saves that second one, and each task writes a file per bucket as long as these are few.
     """
 
     def __init__(
@@ -45,6 +52,7 @@ class KeyedTable:
         max_changes: int = 16,
         n_buckets: int | None = None,
         bucket_by: str | None = None,
+        gather: bool = True,
     ):
         self.spark = spark
         self.path = path
@@ -54,6 +62,7 @@ class KeyedTable:
         self.max_changes = max_changes
         self.n_buckets = n_buckets or spark.sparkContext.defaultParallelism
         self.bucket_by = [F.expr(bucket_by)] if bucket_by else self.keys
+        self.gather = gather
 
     def version(self) -> int:
         """The number of the latest complete write, counted from 0; -1 before the first. Found by bisection."""
@@ -95,9 +104,7 @@ class KeyedTable:
         if version == 0:
             self.replace(rows.where(~deleted), version)
             return
-        if self._is_complete(version) and self._contents(version).is_whole_load:
-            raise RuntimeError(f"Version {version} of {self.path} belongs to a whole load; finish that first")
-        contents = self._contents(version - 1)._replace(is_whole_load=False)
+        contents = self._contents_before(version, changes_are_added=False)
         batch, key_bytes, buckets = self._measure(rows.select(*self.columns, deleted.alias("_deleted")), contents)
 
         folded = []
@@ -115,6 +122,29 @@ class KeyedTable:
         starts_anew = F.col("_bucket").isin([bucket for bucket in buckets if not contents.chains[bucket]])
         self._write(placed.where(~(F.col("_deleted") & starts_anew)).drop("_version"), version, contents)
 
+    def add(self, rows: DataFrame, version: int | None = None) -> None:
+        """Add the values in rows of distinct keys to those stored, which need not be read for it.
+
+        A table that last took upserts is rewritten whole. After additions, it takes no upserts until it is replaced.
+        """
+        version = self._next(version)
+        if version == 0:
+            self.replace(rows, version)
+            return
+        earlier = self._contents(version - 1)
+        if not (earlier.is_whole_load or earlier.changes_are_added):
+            self.replace(self._summed(self.read(version - 1), rows), version)
+            return
+        contents, folded = self._contents_before(version, changes_are_added=True), []
+        for bucket, chain in enumerate(contents.chains):
+            n_kept = self._n_folders_to_keep(chain, bucket)
+            folded += [self._folder(earlier, bucket) for earlier in chain[n_kept:]]
+            del chain[n_kept:]
+        if folded:
+            rows = self._summed(self._scan(folded), rows)
+        placed = rows.select(*self.columns, F.lit(False).alias("_deleted"), self._bucket(len(contents.chains)))
+        self._write(placed, version, contents)
+
     def upsert_latest(self, rows: DataFrame, recency: Sequence[str]) -> None:
         """Upsert each key's latest row by the ``recency`` columns, unless the stored row is as late."""
         latest = latest_per_key(rows.select(*self.columns), self.keys, recency)
@@ -137,6 +167,8 @@ class KeyedTable:
         chains = {bucket: contents.chains[bucket] for bucket in buckets}
         first = [self._folder(version, bucket) for bucket, chain in chains.items() for version in chain[:1]]
         later = [self._folder(version, bucket) for bucket, chain in chains.items() for version in chain[1:]]
+        if later and contents.changes_are_added:
+            return self._summed(self._scan(first + later, wanted))
         rows = self._scan(first, wanted)
         if later:
             changes = self._scan(later, wanted)
@@ -147,6 +179,12 @@ class KeyedTable:
             rows = changes.unionByName(rows.join(changed, self.keys, "left_anti"))
         return rows.where(~F.col("_deleted")).select(*self.columns)
 
+    def _summed(self, stored: DataFrame, added: DataFrame | None = None) -> DataFrame:
+        rows = stored.select(*self.columns)
+        if added is not None:
+            rows = rows.unionByName(scratch_table(added.select(*self.columns)))
+        return packed_sums(rows, self.keys, rows.count())
+
     def _scan(self, folders: list[str], wanted: DataFrame | None = None) -> DataFrame:
         schema = f"{self.schema}, _deleted boolean, _version int, _bucket int"
         if not folders:
@@ -167,8 +205,10 @@ class KeyedTable:
         return int(first > 2 * sum(later))
 
     def _write(self, placed: DataFrame, version: int, contents: _Contents) -> None:
-        writer = placed.hint("rebalance", "_bucket").write.option("partitionOverwriteMode", "static")
-        writer.parquet(f"{self.path}/_version={version}", "overwrite", "_bucket")
+        if self.gather or len(contents.chains) > _MAX_FILES_PER_TASK:
+            placed = placed.hint("rebalance", "_bucket")
+        writer = placed.write.option("partitionOverwriteMode", "static")
+        writer.parquet(f"{self.path}/_version={version}", "overwrite", "_bucket", compression="zstd")
         for bucket in self._buckets_written(version):
             contents.chains[bucket].append(version)
         write_new_text(self.spark, self._contents_file(version), json.dumps(contents._asdict()))
@@ -179,6 +219,15 @@ class KeyedTable:
             return _Contents([], [])
         return _Contents(**json.loads(read_text(self.spark, self._contents_file(version))))
 
+    def _contents_before(self, version: int, changes_are_added: bool) -> _Contents:
+        """The contents on which a version of changes builds."""
+        if self._is_complete(version) and self._contents(version).is_whole_load:
+            raise RuntimeError(f"Version {version} of {self.path} belongs to a whole load; finish that first")
+        contents = self._contents(version - 1)
+        if contents.changes_are_added != changes_are_added and any(len(chain) > 1 for chain in contents.chains):
+            raise RuntimeError(f"{self.path} cannot mix additions and upserts; load it whole first")
+        return contents._replace(is_whole_load=False, changes_are_added=changes_are_added)
+
     def _buckets_written(self, version: int) -> list[int]:
         names = child_names(self.spark, f"{self.path}/_version={version}")
         return [int(name.removeprefix("_bucket=")) for name in names if name.startswith("_bucket=")]

@@ -6,20 +6,21 @@ from tallyloom.friends.deltas import PAIR_SCHEMA, pair_deltas, whole_lines
 from tallyloom.friends.lists import PAIR, counted_lines, parse_adjacency
 from tallyloom.sources.keyed_table import KeyedTable
 from tallyloom.streaming.job import StreamJob
+from tallyloom.workspace import checkpoint
 
 
 class RunningRecommendations(StreamJob):
     """Mutual-friend scores of all lists so far. A pair is withdrawn for good once either lists the other.
 
     The stored pairs are the only state. A batch expands each distinct line once, and adds its sums to the
-    buckets that it touches.
+    buckets that it touches, without a join with what they hold.
     """
 
     reads = "friend_lines"
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.pairs = KeyedTable(spark, f"{path}/pairs", PAIR_SCHEMA, PAIR)
+        self.pairs = KeyedTable(spark, f"{path}/pairs", PAIR_SCHEMA, PAIR, gather=False)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return parse_adjacency(stream)
@@ -27,9 +28,7 @@ class RunningRecommendations(StreamJob):
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         if self.pairs.version() >= batch_id:
             return
-        added = self.pairs.with_stored(pair_deltas(whole_lines(counted_lines(batch))))
-        sums = (f"{name} + coalesce(stored.{name}, 0) AS {name}" for name in ("mutual_friends", "n_listings"))
-        self.pairs.upsert(added.selectExpr(*PAIR, *sums), version=batch_id)
+        self.pairs.add(pair_deltas(whole_lines(checkpoint(counted_lines(batch)))), batch_id)
 
     def result(self) -> DataFrame:
         return self.pairs.read().where("n_listings = 0").drop("n_listings")
