@@ -6,7 +6,6 @@ whose size is fixed by those two parameters and not by the corpus.
 
 import sys
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +38,10 @@ def topic_mix(files: DataFrame, topics: np.ndarray) -> Column:
 
     @F.arrow_udf("array<double>")
     def mix(indices: pa.Array, counts: pa.Array) -> pa.Array:
-        return pa.array([row for mixes, _, _ in _explain(indices, counts, shared.value) for row in mixes])
+        mixes = np.empty((len(indices), shared.value.shape[1]))
+        for rows, features, weights in _similar_lengths(indices, counts):
+            mixes[rows], _ = _explain(features, weights, shared.value)
+        return pa.array(list(mixes))
 
     return mix("indices", "counts")
 
@@ -49,12 +51,15 @@ def _expected_counts(files: DataFrame, topics: np.ndarray) -> np.ndarray:
     names = [f"topic_{topic}" for topic in range(topics.shape[1])]
 
     def sum_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(shared.value.shape)
+        sums = np.zeros(shared.value.shape[::-1])
         for batch in batches:
-            for _, features, shares in _explain(batch["indices"], batch["counts"], shared.value):
-                np.add.at(sums, features, shares)
-        used = np.flatnonzero(sums.any(axis=1))
-        yield pa.record_batch([used, *sums[used].T], ["index", *names])
+            for _, features, weights in _similar_lengths(batch["indices"], batch["counts"]):
+                _, shares = _explain(features, weights, shared.value)
+                # Adding at indices is many times faster in one dimension than in two.
+                for topic_sums, topic_shares in zip(sums, shares, strict=True):
+                    np.add.at(topic_sums, features.ravel(), topic_shares.ravel())
+        used = np.flatnonzero(sums.any(axis=0))
+        yield pa.record_batch([used, *sums[:, used]], ["index", *names])
 
     schema = ", ".join(["index bigint", *(f"{name} double" for name in names)])
     per_task = files.select("indices", "counts").mapInArrow(sum_shares, schema)
@@ -65,16 +70,32 @@ def _expected_counts(files: DataFrame, topics: np.ndarray) -> np.ndarray:
     return expected
 
 
-def _explain(indices: pa.ListArray, counts: pa.ListArray, topics: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """For some files at a time: their mixes, their features, and each feature's count shared among the topics."""
-    lengths = indices.value_lengths().to_numpy()
-    cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // _ENTRIES_AT_ONCE, prepend=-1))
-    for start, stop in pairwise([*cuts, len(lengths)]):
-        features, weights = (lists[start:stop].flatten().to_numpy() for lists in (indices, counts))
-        own_lengths, chances = lengths[start:stop], topics[features]
-        mixes = np.ones((stop - start, topics.shape[1]))
-        for _ in range(_STEPS_PER_FILE):
-            shares = chances * np.repeat(mixes, own_lengths, axis=0)
-            shares *= (weights / shares.sum(axis=1))[:, None]
-            mixes = np.add.reduceat(shares, np.cumsum(own_lengths) - own_lengths) + _FILE_PRIOR
-        yield mixes / mixes.sum(axis=1, keepdims=True), features, shares
+def _similar_lengths(indices: pa.ListArray, counts: pa.ListArray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For some files at a time: their rows, and matrices of their features and counts, padded with counts of 0."""
+    lengths = indices.value_lengths().to_numpy().astype(np.int64)
+    features, weights = (lists.flatten().to_numpy() for lists in (indices, counts))
+    starts, waiting = np.cumsum(lengths) - lengths, np.argsort(-lengths, kind="stable")
+    while len(waiting):
+        longest = lengths[waiting[0]]
+        rows = waiting[: max(1, _ENTRIES_AT_ONCE // max(1, longest))]
+        rows = rows[2 * lengths[rows] >= longest]
+        waiting, offsets = waiting[len(rows) :], np.arange(longest)
+        is_entry = offsets < lengths[rows, None]
+        entries = starts[rows, None] + offsets * is_entry
+        yield rows, features[entries].astype(np.intp), np.where(is_entry, weights[entries], 0.0)
+
+
+def _explain(features: np.ndarray, weights: np.ndarray, topics: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The mixes of some files, and per topic its share of every count.
+
+    A step is two products of a file's matrix with a vector; only the last one's shares are spelled out.
+    """
+    chances = np.ascontiguousarray(topics.take(features, axis=0).transpose(0, 2, 1), np.float64)
+    mixes = np.ones((len(features), topics.shape[1]))
+    for _ in range(_STEPS_PER_FILE):
+        earlier = mixes
+        scales = weights / (earlier[:, None, :] @ chances)[:, 0, :]
+        mixes = earlier * (chances @ scales[:, :, None])[:, :, 0] + _FILE_PRIOR
+    chances *= earlier[:, :, None]
+    chances *= scales[:, None, :]
+    return mixes / mixes.sum(axis=1, keepdims=True), chances.transpose(1, 0, 2)
