@@ -11,9 +11,11 @@ from tallyloom.friends.deltas import PAIR_SCHEMA, pair_deltas, replacement_lines
 from tallyloom.friends.lists import PAIR, counted_lines, other_friends
 from tallyloom.friends.updates import RECENCY, dated_updates
 from tallyloom.operators.aggregates import latest_per_key
+from tallyloom.operators.broadcasts import fits_broadcast, size_in_bytes
 from tallyloom.operators.joins import lookup_join
+from tallyloom.operators.packed_sums import packed_sums
 from tallyloom.sources.keyed_table import KeyedTable
-from tallyloom.workspace import checkpoint, scratch_table
+from tallyloom.workspace import checkpoint, checkpoint_and_measure, scratch_table
 
 _LIST_SCHEMA = "person string, friends array<string>, changed_at timestamp_ntz, update_id bigint"
 _NEVER_UPDATED = ("CAST(NULL AS timestamp_ntz) AS changed_at", "CAST(NULL AS bigint) AS update_id")
@@ -50,7 +52,7 @@ class RecommendationStore:
 
     def __init__(self, spark: SparkSession, path: str):
         line_schema = f"{_LIST_SCHEMA}, copies bigint"
-        self.pairs = KeyedTable(spark, f"{path}/pairs", PAIR_SCHEMA, PAIR)
+        self.pairs = KeyedTable(spark, f"{path}/pairs", PAIR_SCHEMA, PAIR, gather=False)
         self.lines = KeyedTable(spark, f"{path}/lines", line_schema, ["person", "friends"], bucket_by="person")
 
     def read(self) -> DataFrame:
@@ -100,8 +102,17 @@ class RecommendationStore:
 
     def _rescored(self, deltas: DataFrame, version: int) -> DataFrame:
         """The new rows of the affected pairs, each with the score at which it was recommended before."""
-        compared = self.pairs.with_stored(deltas.toDF(*PAIR, "more_mutual", "more_listings"), version)
-        before = compared.select("*", "stored.*").fillna(0)
+        more, key_bytes, n_more = checkpoint_and_measure(
+            deltas.toDF(*PAIR, "more_mutual", "more_listings"), size_in_bytes(PAIR), F.count("*")
+        )
+        if fits_broadcast(more.sparkSession, key_bytes):
+            compared = self.pairs.with_stored(more, version).select("*", "stored.*")
+        else:
+            # A pair stands at most once on either side, so the sums are a join with a far smaller shuffle.
+            both = self.pairs.read(version).unionByName(more, allowMissingColumns=True)
+            n_rows = self.pairs.n_stored_rows(version) + n_more
+            compared = packed_sums(both, PAIR, n_rows).where("more_mutual IS NOT NULL")
+        before = compared.fillna(0)
         return scratch_table(
             before.select(
                 *PAIR,

@@ -76,6 +76,11 @@ class KeyedTable:
         contents = self._contents(as_of)
         return self._resolve(contents, range(len(contents.chains)))
 
+    def n_stored_rows(self, as_of: int | None = None) -> int:
+        """How many rows a whole read would scan, changes included. Only the files' footers are read."""
+        chains = enumerate(self._contents(as_of).chains)
+        return self._scan([self._folder(version, bucket) for bucket, chain in chains for version in chain]).count()
+
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The current rows of the buckets into which the given rows fall."""
         contents = self._contents()
