@@ -8,10 +8,10 @@ they are shuffled.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.friends.circle_pairs import shared_circles
 from tallyloom.friends.cohorts import split_long_lists
 from tallyloom.friends.lists import PAIR, both_ways, circles, counted_lists, link_bounds, listings
-from tallyloom.operators.joins import with_group_size
-from tallyloom.operators.pairs import canonical_pairs, group_pairs, list_pairs
+from tallyloom.operators.pairs import canonical_pairs, list_pairs
 from tallyloom.operators.ranking import top_n_per_group
 from tallyloom.workspace import checkpoint
 
@@ -96,26 +96,7 @@ def weighted_recommendations(adjacency: DataFrame) -> DataFrame:
     ``1 / ln(size)`` over the circles that hold both names, and ``jaccard`` is those circles' share of the
     circles that hold either.
     """
-    members = checkpoint(circles(adjacency))
-    sized = with_group_size(members, {"person": "circle_size", "friend": "n_circles"})
-    described = sized.select("person", "circle_size", F.struct("friend", "n_circles").alias("member"))
-    together = group_pairs(described, "person", "member", "circle_size").selectExpr(
-        "left.friend AS left",
-        "right.friend AS right",
-        "left.n_circles + right.n_circles AS memberships",
-        "circle_size",
-    )
-    tagged = tagged_pairs(
-        canonical_pairs(members, "person", "friend", PAIR), canonical_pairs(together, "left", "right", PAIR)
-    )
-    scored = sum_unless_direct(
-        tagged,
-        F.sum(1 / F.log("circle_size")).alias("weighted_score"),
-        F.max("memberships").alias("memberships"),
-    )
+    scored = canonical_pairs(shared_circles(checkpoint(circles(adjacency))), "left", "right", PAIR)
     return scored.selectExpr(
-        *PAIR,
-        "mutual_friends AS shared_circles",
-        "weighted_score",
-        "mutual_friends / (memberships - mutual_friends) AS jaccard",
+        *PAIR, "shared_circles", "weighted_score", "shared_circles / (memberships - shared_circles) AS jaccard"
     )
